@@ -2,6 +2,7 @@ import os
 
 import pytest
 
+from tests import awkward_tables
 from wardlake.session import build_session, session_settings
 from wardlake.sources.store import TableStore
 
@@ -23,6 +24,17 @@ def sample_folder():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def awkward_folder(sample_folder, tmp_path_factory):
+    return awkward_tables.write(awkward_tables.build(), sample_folder, tmp_path_factory.mktemp("odd"))
+
+
+@pytest.fixture(scope="session")
+def empty_folder(sample_folder, tmp_path_factory):
+    tables = dict.fromkeys(awkward_tables.build(), [])
+    return awkward_tables.write(tables, sample_folder, tmp_path_factory.mktemp("empty"))
+
+
 @pytest.fixture
 def store(spark, tmp_path):
     return TableStore(spark, str(tmp_path / "store"))

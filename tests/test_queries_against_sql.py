@@ -1,5 +1,7 @@
 """Every query that SQL can state gives the same columns, types and rows as DuckDB does."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.support import assert_matches_sql
@@ -93,6 +95,20 @@ STATEMENTS = {
 }
 
 
+@pytest.fixture(scope="module", params=["sample_folder", "awkward_folder", "empty_folder"])
+def comparisons(spark, request):
+    """The selected comparisons on one set of tables, run side by side to save time."""
+    folder = request.getfixturevalue(request.param)
+    selected = {item.callspec.params["query"] for item in request.session.items if item.module is request.module}
+
+    def compare(query):
+        assert_matches_sql(query(spark, folder), STATEMENTS[query], folder)
+
+    with ThreadPoolExecutor(max_workers=6) as pool:
+        yield {query: pool.submit(compare, query) for query in STATEMENTS if query in selected}
+        pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
-def test_query_on_sample_tables(spark, sample_folder, query):
-    assert_matches_sql(query(spark, sample_folder), STATEMENTS[query], sample_folder)
+def test_query_matches_sql(comparisons, query):
+    comparisons[query].result()

@@ -9,38 +9,45 @@ from pyspark.sql import functions as F
 
 from wardlake.functions.text import strip
 
-# 1678 to 2261: the years that survive an export to tools with nanosecond timestamps.
-_YEAR = "(167[89]|16[89][0-9]|1[7-9][0-9]{2}|2[01][0-9]{2}|22[0-5][0-9]|226[01])"
-_START = r"\A\p{IsWhite_Space}*+"
-_END = r"(?:[ T](?:[01][0-9]|2[0-3]):[0-5][0-9](?::[0-5][0-9])?)?\p{IsWhite_Space}*+\z"
-
-_YEAR_FIRST = _START + _YEAR + "-([0-9]{1,2})-([0-9]{1,2})" + _END
-_COMPACT = _START + _YEAR + "([0-9]{2})([0-9]{2})" + _END
-_DAY_FIRST = _START + r"([0-3]?[0-9])([/-])(0?[1-9]|1[0-2])\2" + _YEAR + _END
-_MONTH_FIRST = _START + r"(0?[1-9]|1[0-2])([/-])([0-3]?[0-9])\2" + _YEAR + _END
+# The parts of a date. Years run from 1678 to 2261, the span that survives an export to tools
+# with nanosecond timestamps. Upper-case M and D have exactly two digits.
+_PARTS = {
+    "Y": "2[01][0-9]{2}|1[7-9][0-9]{2}|16[89][0-9]|167[89]|22[0-5][0-9]|226[01]",
+    "M": "0[1-9]|1[0-2]",
+    "m": "0?[1-9]|1[0-2]",
+    "D": "[0-3][0-9]",
+    "d": "[0-3]?[0-9]",
+}
+_TIME = "(?:[ T](?:[01][0-9]|2[0-3]):[0-5][0-9](?::[0-5][0-9])?)?"
 
 
 def parse_date(
-    text: Column, *, day_first: bool = True, extra_formats: Sequence[str] = ()
+    text: Column, *, day_first: bool = True, extra_formats: Sequence[str] = (), trim: bool = True
 ) -> Column:
     """Read Y-M-D, YYYYMMDD, D/M/Y or D-M-Y, ignoring a trailing time; anything else is null.
 
-    ``day_first`` settles dates such as 05/01/2023; the other order is tried only where the
-    preferred one gives no calendar date. ``extra_formats`` are Spark datetime patterns, tried last.
+    ``day_first`` settles dates such as 05/01/2023; the other order is used only where the preferred
+    one gives no calendar date. ``extra_formats`` are Spark datetime patterns, tried last. The text
+    is read several times, so on large tables select it trimmed first and pass ``trim=False``.
     """
-
-    def spelled(pattern: str, as_iso: str) -> Column:
-        return F.when(text.rlike(pattern), F.regexp_replace(text, pattern, as_iso).try_cast("date"))
-
-    ambiguous = [spelled(_DAY_FIRST, "$4-$3-$1"), spelled(_MONTH_FIRST, "$4-$1-$3")]
-    preferred, fallback = ambiguous if day_first else reversed(ambiguous)
-    return F.coalesce(
-        spelled(_YEAR_FIRST, "$1-$2-$3"),
-        preferred,
-        spelled(_COMPACT, "$1-$2-$3"),
-        fallback,
-        *(F.try_to_date(strip(text), pattern) for pattern in extra_formats),
+    text = strip(text) if trim else text
+    dashed = F.replace(text, F.lit("/"), F.lit("-"))
+    first = F.substring_index(dashed, "-", 1)
+    second = F.substring_index(F.substring_index(dashed, "-", 2), "-", -1)
+    year = F.substring_index(dashed, "-", -1).substr(1, 4)
+    orders = [
+        (_is_spelled(text, "d/m/Y", "d-m-Y"), F.concat_ws("-", year, second, first)),
+        (_is_spelled(text, "m/d/Y", "m-d-Y"), F.concat_ws("-", year, first, second)),
+    ]
+    preferred, fallback = orders if day_first else reversed(orders)
+    compact = F.concat_ws("-", text.substr(1, 4), text.substr(5, 2), text.substr(7, 2))
+    iso = (
+        F.when(_is_spelled(text, "Y-m-d"), text)
+        .when(*preferred)
+        .when(_is_spelled(text, "YMD"), compact)
+        .when(*fallback)
     )
+    return F.coalesce(iso.try_cast("date"), *(F.try_to_date(text, form) for form in extra_formats))
 
 
 def date_key(date: Column) -> Column:
@@ -70,3 +77,8 @@ def key_date(key: Column) -> Column:
         key_year(key), key_month(key) % 100, key % 100, zero, zero, zero
     )
     return F.when(key.between(10_000_000, 99_999_999), midnight.cast("date"))
+
+
+def _is_spelled(text: Column, *spellings: str) -> Column:
+    date = "".join(f"(?:{_PARTS[c]})" if c in _PARTS else c for c in "|".join(spellings))
+    return text.rlike(rf"\A(?:{date}){_TIME}\z")

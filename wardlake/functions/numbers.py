@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from wardlake.functions.text import to_ascii
+
 _NUMBER = (
     r"\A\p{IsWhite_Space}*+"
     r"([+-]?(?:[0-9]++(?:\.[0-9]*+)?|\.[0-9]++)(?:[eE][+-]?[0-9]++)?)"
     r"\p{IsWhite_Space}*+\z"
 )
 _SMALL_INTEGER = r"\A[0-9]{1,9}\z"
-_WHOLE = "decimal(38,0)"
 
 
 def to_number(text: Column) -> Column:
@@ -20,32 +23,28 @@ def to_number(text: Column) -> Column:
     Stricter than a cast, which also reads '3d', 'nan' and 'inf'.
     """
     number = _to_double(text)
-    return F.when(F.abs(number) < float("inf"), number)
+    return F.when(text.rlike(_SMALL_INTEGER), text.cast("int")).when(F.abs(number) < math.inf, number)
+
 
+def to_integer(text: Column, default: int | None = None, *, folded: bool = False) -> Column:
+    """The text's number truncated toward zero; ``default`` if it has none that fits 32 bits.
 
-def to_integer(text: Column, default: int | None = None) -> Column:
-    """The text's number truncated toward zero; ``default`` if it has none that fits 32 bits."""
-    integer = F.when(text.rlike(_SMALL_INTEGER), text.cast("int")).otherwise(
-        _to_double(text).try_cast("int")
-    )
+    With ``folded``, the text is first brought to ASCII, so that full-width digits count.
+    """
+    number = _to_double(to_ascii(text) if folded else text)
+    integer = F.when(text.rlike(_SMALL_INTEGER), text.cast("int")).otherwise(number.try_cast("int"))
     return integer if default is None else F.coalesce(integer, F.lit(default))
 
 
-def rounded_ratio(
-    numerator: Column, denominator: Column, decimals: int, *, half_even: bool = False
-) -> Column:
-    """Round the exact quotient of an integer and a count; null if the count is 0.
+def rounded_ratio(total: Column, count: Column, decimals: int) -> Column:
+    """Round the exact quotient of an integer and a count, halves away from zero; null for count 0.
 
-    Halves go away from zero, or to the even digit with ``half_even``. Integer arithmetic decides,
-    so 201 / 200 rounds to 1.01 although the nearest double lies below 1.005.
+    Integer arithmetic decides, so 201 / 200 gives 1.01 although the nearest double is below 1.005.
     """
-    count = F.nullif(denominator, F.lit(0))
-    scaled = F.abs(numerator.cast(_WHOLE)) * 10**decimals
-    units = F.call_function("div", scaled, count)
-    twice_rest = (scaled % count) * 2
-    half_goes_up = units % 2 == 1 if half_even else F.lit(True)
-    goes_up = (twice_rest > count) | ((twice_rest == count) & half_goes_up)
-    return F.signum(numerator).cast("long") * (units + goes_up.cast("long")) / 10**decimals
+    scale = 10**decimals
+    doubled = F.abs(total.cast("decimal(20,0)")) * (2 * scale) + count
+    units = F.call_function("div", doubled, F.when(count > 0, count * 2))
+    return F.signum(total).cast("long") * units / scale
 
 
 def percentage(part: Column, whole: Column) -> Column:
@@ -53,5 +52,11 @@ def percentage(part: Column, whole: Column) -> Column:
     return F.try_divide(part * 100, whole)
 
 
+def rounded_percentage(part: Column, whole: Column) -> Column:
+    """A share of rows in percent to one decimal, halves to even; null if ``whole`` is 0."""
+    # Counted in tenths of a percent, a half is a number that a double holds exactly.
+    return F.rint(F.try_divide(part * 1000, whole)) / 10
+
+
 def _to_double(text: Column) -> Column:
-    return F.when(text.rlike(_NUMBER), F.regexp_extract(text, _NUMBER, 1).cast("double"))
+    return F.get(F.regexp_extract_all(text, F.lit(_NUMBER), 1), 0).cast("double")

@@ -41,8 +41,10 @@ def standard_text(text: Column) -> Column:
     Abbreviations are expanded while the punctuation is still there, so 'H.G.' gives 'h g'.
     """
     words = to_ascii(F.upper(F.coalesce(text, F.lit(""))))
+    # One pass marks the abbreviations with characters that ASCII text cannot hold.
+    words = _replace_words(words, "|".join(ABBREVIATIONS), "«$0»")
     for short, spelled_out in ABBREVIATIONS.items():
-        words = _replace_words(words, short, spelled_out)
+        words = F.replace(words, F.lit(f"«{short}»"), F.lit(spelled_out))
     separated = F.regexp_replace(F.lower(words), r"[/\-_,;:.\s]", " ")
     return _single_spaced(F.regexp_replace(separated, "[^a-z0-9 ]+", ""))
 
@@ -61,7 +63,7 @@ def standard_diagnosis(description: Column) -> Column:
 
 
 def _replace_words(text: Column, alternatives: str, replacement: str) -> Column:
-    return F.regexp_replace(text, rf"(?<!\w)(?:{alternatives})(?!\w)", replacement)
+    return F.regexp_replace(text, rf"\b(?:{alternatives})\b", replacement)
 
 
 def _single_spaced(text: Column) -> Column:

@@ -13,7 +13,7 @@ WHITE_SPACE = "\t\n\v\f\r \x85\xa0" + "".join(
 
 def strip(text: Column) -> Column:
     """Remove Unicode white space, such as tabs and no-break spaces, from both ends."""
-    return F.when(_has_bare_ends(text), text).otherwise(_trimmed(text))
+    return F.when(_may_need_work(text), _trimmed(text)).otherwise(text)
 
 
 def to_ascii(text: Column) -> Column:
@@ -23,8 +23,7 @@ def to_ascii(text: Column) -> Column:
 
 def fold(text: Column) -> Column:
     """The warehouse's form of free text: trimmed, without accents, in upper case."""
-    needs_work = _has_non_ascii(text) | ~_has_bare_ends(text)
-    return F.upper(F.when(needs_work, _ascii_decomposition(_trimmed(text))).otherwise(text))
+    return F.upper(F.when(_may_need_work(text), _ascii_decomposition(_trimmed(text))).otherwise(text))
 
 
 def canonical_key(text: Column) -> Column:
@@ -63,8 +62,8 @@ def in_numeric_order(runs: Column) -> Column:
 
 
 # Nearly all values are already trimmed ASCII. These two cheap tests spare them the real work.
-def _has_bare_ends(text: Column) -> Column:
-    return text.between("!", "~") & F.substring(text, -1, 1).between("!", "~")
+def _may_need_work(text: Column) -> Column:
+    return _has_non_ascii(text) | (F.least(text, F.substring(text, -1, 1)) < "!")
 
 
 def _has_non_ascii(text: Column) -> Column:

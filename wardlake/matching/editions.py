@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from wardlake.functions.codes import decode
 from wardlake.functions.text import alphanumeric
-from wardlake.matching.matcher import EXACT, NOT_FOUND, REPORT_COLUMNS, Matcher
+from wardlake.matching.matcher import Matcher
+from wardlake.matching.scoring import EXACT, NOT_FOUND, REPORT_COLUMNS
 from wardlake.matching.specs import DIAGNOSES
 from wardlake.operators.joins import first_per_key, lookup
 from wardlake.schema import DIAGNOSIS

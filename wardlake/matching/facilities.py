@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlake.functions.text import alphanumeric, canonical_key
-from wardlake.matching.matcher import NOT_FOUND, Matcher
+from wardlake.matching.matcher import Matcher
+from wardlake.matching.scoring import NOT_FOUND
 from wardlake.matching.specs import describe_facilities
 from wardlake.operators.components import cluster_by_shared_keys
 from wardlake.operators.joins import lookup

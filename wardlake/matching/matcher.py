@@ -7,31 +7,23 @@ conflicting group and for conflicting numbers, and the best score above 0 wins.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardlake.functions.text import digit_runs
-from wardlake.matching import similarity, tfidf
+from wardlake.matching import scoring, similarity, tfidf
 from wardlake.matching.specs import MatchSpec
-from wardlake.operators.joins import first_per_key, lookup, shuffle_partitions, top_per_key
+from wardlake.operators.joins import first_per_key, lookup, top_per_key
+from wardlake.operators.partitioning import spread_if_small
+from wardlake.session import concurrently
 from wardlake.sources.folders import materialize
 from wardlake.sources.store import TableStore, scratch_store
 
-EXACT, FOUND, NOT_FOUND = "Exacto", "Encontrado", "No Encontrado"
-
-REPORT_COLUMNS = (
-    "clave_entrada",
-    "descripcion_entrada",
-    "clave_match",
-    "descripcion_match",
-    "puntaje_similitud",
-    "estatus",
-    "capitulo_grupo",
-)
-
-# Scores are decimals, so that one that lands on the threshold is not lost to floating point.
-_POINTS = "decimal(18,7)"
 _DOCUMENT = ["scope", "document"]
+# Standardising text costs so much per row that even a table of this size is worth spreading.
+_WORTH_SPREADING_BYTES = 400_000
 
 
 class Matcher:
@@ -51,8 +43,8 @@ class Matcher:
         """Open the index that :meth:`fit` left in ``folder``, with the spec that it was built by."""
         matcher = cls(spec)
         matcher._tables = TableStore(spark, folder).tables()
-        if matcher._postings_name not in matcher._tables:
-            raise ValueError(f"{folder} holds no index for these candidates and term lengths")
+        if "weights" not in matcher._tables:
+            raise FileNotFoundError(f"{folder} holds no fitted matcher")
         return matcher
 
     def fit(
@@ -70,13 +62,7 @@ class Matcher:
         with store.run() as run:
             rows = run.replace("master", first_per_key(described, ["scope", "exact_key"], ["id"]))
             vocabulary = run.replace("vocabulary", tfidf.fit_vocabulary(rows, lengths))
-            weights = run.replace("weights", tfidf.term_weights(_documents(rows), vocabulary, lengths))
-            run.replace_all(
-                {
-                    "vectors": similarity.as_vectors(weights),
-                    self._postings_name: similarity.rank_postings(weights, self.spec.candidates),
-                }
-            )
+            run.replace("weights", tfidf.term_weights(_documents(rows), vocabulary, lengths))
         self._tables = store.tables()
         return self
 
@@ -108,9 +94,7 @@ class Matcher:
         """Every pair of an input and a ``master_id`` with a ``cosine`` of at least ``min_cosine``."""
         master = self.master
         rows = materialize(self._describe(inputs, id_column, scope_column), "inputs")
-        pairs = similarity.pairs_above(
-            self._weigh(rows), self._table("weights"), self._table("vectors"), min_cosine
-        )
+        pairs = similarity.pairs_above(self._weigh(rows), self._table("weights"), min_cosine)
         ours = _with_doc_ids(rows).select("scope", "doc_id", F.col("id").alias("input_id"))
         theirs = _with_doc_ids(master).select(
             "scope", F.col("doc_id").alias("master_doc_id"), F.col("id").alias("master_id")
@@ -124,16 +108,9 @@ class Matcher:
         self, inputs: DataFrame, id_column: str = "row_id", *, scope_column: str | None = None
     ) -> DataFrame:
         """Each input's most similar master rows by ``candidate_rank``, with penalties and score."""
-        self._table("master")
-        rows = materialize(self._describe(inputs, id_column, scope_column), "inputs")
-        listed = lookup(rows, self._shortlists(rows, 0.0), _DOCUMENT, "id", "inner")
-        return listed.select(F.col("id").alias(id_column), F.inline(self._scored())).select(
-            id_column,
-            "candidate_rank",
-            F.col("match.id").alias("master_id"),
-            "cosine",
-            *(F.col(name).cast("double") for name in ("group_penalty", "number_penalty", "score")),
-        )
+        described = self._describe(inputs, id_column, scope_column)
+        listed = self._with_shortlists(described, F.lit(True), min_cosine=0.0)
+        return scoring.list_candidates(listed, self.spec).withColumnRenamed("id", id_column)
 
     def match(
         self,
@@ -151,30 +128,10 @@ class Matcher:
         by_key = self.master.filter(F.col("exact_key") != "")
         by_key = by_key.select("scope", "exact_key", _as_match().alias("exact"))
         described = self._describe(inputs, id_column, scope_column)
-        rows = materialize(lookup(described, by_key, ["scope", "exact_key"], "id"), "inputs")
-
+        keyed = lookup(described, by_key, ["scope", "exact_key"], "id", costly=True)
         lowest_score = 0 if near_misses else self.spec.threshold
-        is_exact = F.col("exact").isNotNull()
-        shortlists = self._shortlists(rows.filter(~is_exact), round(lowest_score / 100, 9))
-        eligible = F.filter(self._scored(), lambda c: (c["score"] > 0) & (c["score"] >= lowest_score))
-        best_score = F.coalesce("best.score", F.lit(0))
-        status = F.when(best_score >= self.spec.threshold, FOUND).otherwise(NOT_FOUND)
-        decided = (
-            lookup(rows, shortlists, _DOCUMENT, "id")
-            .withColumn("best", F.array_max(eligible))
-            .withColumns(
-                {
-                    "match": F.coalesce("exact", "best.match"),
-                    "score": F.when(is_exact, 100).otherwise(best_score),
-                    "estatus": F.when(is_exact, EXACT).when(F.isnull("best"), NOT_FOUND).otherwise(status),
-                }
-            )
-        )
-        return _report(decided, id_column)
-
-    @property
-    def _postings_name(self) -> str:
-        return "postings_top{}_words{}to{}".format(self.spec.candidates, *self.spec.term_lengths)
+        listed = self._with_shortlists(keyed, F.isnull("exact"), round(lowest_score / 100, 9))
+        return scoring.decide(listed, self.spec, lowest_score).withColumnRenamed("id", id_column)
 
     def _table(self, name: str) -> DataFrame:
         if not self._tables:
@@ -183,7 +140,7 @@ class Matcher:
 
     def _describe(self, df: DataFrame, id_column: str, scope_column: str | None) -> DataFrame:
         texts = ("document", "exact_key", "match_group")
-        return self.spec.describe(df).select(
+        return self.spec.describe(spread_if_small(df, id_column, _WORTH_SPREADING_BYTES)).select(
             (F.lit(0) if scope_column is None else F.col(scope_column)).alias("scope"),
             F.col(id_column).alias("id"),
             F.col(self.spec.key_column).cast("string").alias("key"),
@@ -195,47 +152,42 @@ class Matcher:
         weights = tfidf.term_weights(_documents(rows), self.vocabulary, self.spec.term_lengths)
         return materialize(weights.drop("tail_key", "term_count"), "weights")
 
-    def _shortlists(self, rows: DataFrame, min_cosine: float) -> DataFrame:
-        """For each distinct document of ``rows``, the array of its most similar master rows."""
-        k = self.spec.candidates
-        neighbours = similarity.nearest(
-            self._weigh(rows), self._table(self._postings_name), self._table("vectors"), k, min_cosine
-        )
+    def _postings(self) -> DataFrame:
+        if "postings" not in self._tables:
+            ranked = similarity.rank_postings(self._table("weights"), self.spec.candidates)
+            self._tables["postings"] = materialize(ranked, "postings")
+        return self._tables["postings"]
+
+    def _with_shortlists(self, described: DataFrame, searched: Column, min_cosine: float) -> DataFrame:
+        """Add to the rows where ``searched`` holds a ``shortlist`` of the most similar master rows.
+
+        Each distinct document is searched once, however many rows have it.
+        """
+        k, master_weights = self.spec.candidates, self._table("weights")
+
+        def prepare_inputs() -> tuple[DataFrame, DataFrame]:
+            stored = materialize(described, "inputs")
+            return stored, self._weigh(stored.filter(searched))
+
+        (rows, weights), postings = concurrently(described.sparkSession, prepare_inputs, self._postings)
+        neighbours = similarity.nearest(weights, master_weights, postings, k, min_cosine)
         # Master rows with one document tie, so only the first k of them can be listed.
-        copies = top_per_key(self.master, _DOCUMENT, ["id"], k).groupBy(*_DOCUMENT).agg(
-            F.min("id").alias("master_doc_id"), F.collect_list(_as_match()).alias("matches")
+        copies = top_per_key(self.master, _DOCUMENT, ["id"], k).select(
+            "scope",
+            F.min("id").over(Window.partitionBy(*_DOCUMENT)).alias("master_doc_id"),
+            _as_match().alias("match"),
+            digit_runs(F.col("document")).alias("master_numbers"),
         )
-        entry = F.struct((-F.col("cosine")).alias("order"), "match", "cosine")
-        return (
-            lookup(neighbours, copies.drop("document"), ["scope", "master_doc_id"], "doc_id", "inner")
-            .withColumn("match", F.explode("matches"))
-            .groupBy("scope", "doc_id")
+        documents = _documents(rows.filter(searched)).withColumn("numbers", digit_runs(F.col("document")))
+        clash = scoring.numbers_clash(F.col("numbers"), F.col("master_numbers"))
+        entry = F.struct((-F.col("cosine")).alias("order"), "match", "cosine", clash.alias("clash"))
+        shortlists = (
+            lookup(neighbours, copies, ["scope", "master_doc_id"], "doc_id", "inner", costly=True)
+            .join(documents, ["scope", "doc_id"])
+            .groupBy("doc_id", *_DOCUMENT)
             .agg(F.slice(F.sort_array(F.collect_list(entry)), 1, k).alias("shortlist"))
-            .join(_documents(rows), ["scope", "doc_id"])
-            .drop("doc_id")
         )
-
-    def _scored(self) -> Column:
-        """A row's ``shortlist`` with penalties, as structs that sort by score, then by rank."""
-        spec, our_numbers = self.spec, digit_runs(F.col("document"))
-
-        def score(entry: Column, index: Column) -> Column:
-            match = entry["match"]
-            conflict = spec.group_conflict(F.col("match_group"), match["match_group"])
-            clash = _has_other(our_numbers, match["numbers"]) & _has_other(match["numbers"], our_numbers)
-            for_group = (conflict * spec.group_penalty).cast(_POINTS)
-            for_numbers = F.when(clash, spec.number_penalty).otherwise(0).cast(_POINTS)
-            return F.struct(
-                ((entry["cosine"] * 100).cast(_POINTS) - for_group - for_numbers).alias("score"),
-                (-index).alias("precedence"),
-                (index + 1).alias("candidate_rank"),
-                match.alias("match"),
-                entry["cosine"].alias("cosine"),
-                for_group.alias("group_penalty"),
-                for_numbers.alias("number_penalty"),
-            )
-
-        return F.transform("shortlist", score)
+        return lookup(rows, shortlists.drop("doc_id"), _DOCUMENT, "id")
 
 
 def _documents(rows: DataFrame) -> DataFrame:
@@ -248,27 +200,4 @@ def _with_doc_ids(rows: DataFrame) -> DataFrame:
 
 
 def _as_match() -> Column:
-    numbers = digit_runs(F.col("document")).alias("numbers")
-    return F.struct("id", "key", "label", "match_group", numbers)
-
-
-def _has_other(numbers: Column, than: Column) -> Column:
-    return F.size(F.array_except(numbers, than)) > 0
-
-
-def _report(decided: DataFrame, id_column: str) -> DataFrame:
-    def of_match(field: str) -> Column:
-        return F.when(F.isnull("match"), "").otherwise(F.col("match")[field])
-
-    return decided.select(
-        F.col("id").alias(id_column),
-        F.col("match.id").alias("master_id"),
-        F.col("score").cast("double"),
-        F.col("key").alias("clave_entrada"),
-        F.col("label").alias("descripcion_entrada"),
-        of_match("key").alias("clave_match"),
-        of_match("label").alias("descripcion_match"),
-        F.round("score", 2).cast("double").alias("puntaje_similitud"),
-        "estatus",
-        of_match("match_group").alias("capitulo_grupo"),
-    )
+    return F.struct("id", "key", "label", "match_group")

@@ -21,7 +21,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardlake.operators.joins import lookup, shuffle_partitions, top_per_key
+from wardlake.operators.joins import lookup, top_per_key
+from wardlake.operators.partitioning import shuffle_partitions
 
 _QUERY = ["scope", "doc_id"]
 _TERM = ["scope", "term"]
@@ -29,14 +30,8 @@ _TERM = ["scope", "term"]
 # Cosines further apart than this cannot become equal by rounding.
 _ROUNDING = 2e-9
 
-# A term's documents are cut by tail length into one band per 32 of them, up to 64 bands.
-_DOCUMENTS_PER_BAND, _MAX_BANDS = 32, 64
-
-
-def as_vectors(weights: DataFrame) -> DataFrame:
-    """One row per document, with its weights in the map ``vector``."""
-    entries = F.sort_array(F.collect_list(F.struct("term", "weight")))
-    return weights.groupBy(*_QUERY).agg(F.map_from_entries(entries).alias("vector"))
+# A term's documents are cut by tail length into one band per 32 of them, up to 16 bands.
+_DOCUMENTS_PER_BAND, _MAX_BANDS = 32, 16
 
 
 def rank_postings(master: DataFrame, k: int) -> DataFrame:
@@ -55,18 +50,15 @@ def rank_postings(master: DataFrame, k: int) -> DataFrame:
     )
 
 
-def pairs_above(queries: DataFrame, master: DataFrame, vectors: DataFrame, floor: float) -> DataFrame:
-    """All pairs of documents whose cosine is at least ``floor`` and above 0.
-
-    ``queries`` and ``master`` are term weights, and ``vectors`` is the master's :func:`as_vectors`.
-    """
+def pairs_above(queries: DataFrame, master: DataFrame, floor: float) -> DataFrame:
+    """All pairs of documents whose cosine is at least ``floor`` and above 0."""
     queries = _by_query(queries)
     candidates = _candidates(queries.withColumn("floor", F.lit(floor)), master)
-    return _cosines(candidates, queries, vectors).filter(F.col("cosine") >= floor)
+    return _cosines(candidates, queries, master).filter(F.col("cosine") >= floor)
 
 
 def nearest(
-    queries: DataFrame, postings: DataFrame, vectors: DataFrame, k: int, floor: float = 0.0
+    queries: DataFrame, master: DataFrame, postings: DataFrame, k: int, floor: float = 0.0
 ) -> DataFrame:
     """Each query's ``k`` master documents of highest positive cosine; ties go to the lower id.
 
@@ -80,26 +72,27 @@ def nearest(
     if floor > 0:
         probes = queries.withColumn("floor", F.lit(floor))
     else:
-        floors = _first_pass(queries, contenders, vectors, k)
+        floors = _first_pass(queries, master, contenders, k)
         probes = queries.join(floors, _QUERY, "left").fillna({"floor": 0.0})
-    scored = _cosines(_candidates(probes, contenders), queries, vectors)
+    scored = _cosines(_candidates(probes, contenders), queries, master)
     return _best(scored.filter(F.col("cosine") >= floor), k).drop("rank")
 
 
 def _by_query(queries: DataFrame) -> DataFrame:
     # The joins multiply rows, so the work is spread evenly before them, however small it is so far.
-    return queries.repartition(shuffle_partitions(queries), *_QUERY)
+    # While the master can be broadcast, every later step reuses this partitioning.
+    return queries.repartition(shuffle_partitions(queries.sparkSession), *_QUERY)
 
 
 def _best(scored: DataFrame, k: int) -> DataFrame:
     return top_per_key(scored, _QUERY, [F.desc("cosine"), "master_doc_id"], k)
 
 
-def _first_pass(queries: DataFrame, postings: DataFrame, vectors: DataFrame, k: int) -> DataFrame:
+def _first_pass(queries: DataFrame, master: DataFrame, postings: DataFrame, k: int) -> DataFrame:
     heaviest = top_per_key(postings, _TERM, [F.desc("weight"), "doc_id"], k)
     heads = heaviest.select(*_TERM, F.col("doc_id").alias("master_doc_id"))
     pairs = lookup(queries, heads, _TERM, "doc_id", "inner").select(*_QUERY, "master_doc_id")
-    kth_best = _best(_cosines(pairs.distinct(), queries, vectors), k).filter(F.col("rank") == k)
+    kth_best = _best(_cosines(pairs.distinct(), queries, master), k).filter(F.col("rank") == k)
     return kth_best.select(*_QUERY, F.col("cosine").alias("floor"))
 
 
@@ -119,7 +112,7 @@ def _candidates(probes: DataFrame, postings: DataFrame) -> DataFrame:
         "tail_length",
     )
     return (
-        lookup(wanted, offered, [*_TERM, "band"], "doc_id", "inner")
+        lookup(wanted, offered, [*_TERM, "band"], "doc_id", "inner", costly=True)
         .filter(F.col("tail_length") >= F.col("needed"))
         .select(*_QUERY, "master_doc_id")
         .distinct()
@@ -131,13 +124,18 @@ def _band(tail_length: Column) -> Column:
     return F.floor(tail_length * bands)
 
 
-def _cosines(pairs: DataFrame, queries: DataFrame, vectors: DataFrame) -> DataFrame:
-    masters = vectors.withColumnsRenamed({"doc_id": "master_doc_id", "vector": "master_vector"})
+def _as_vectors(weights: DataFrame) -> DataFrame:
+    entries = F.sort_array(F.collect_list(F.struct("term", "weight")))
+    return weights.groupBy(*_QUERY).agg(F.map_from_entries(entries).alias("vector"))
+
+
+def _cosines(pairs: DataFrame, queries: DataFrame, master: DataFrame) -> DataFrame:
+    masters = _as_vectors(master).toDF("scope", "master_doc_id", "master_vector")
     products = F.map_zip_with("vector", "master_vector", lambda _, ours, theirs: ours * theirs)
-    dot = F.aggregate(F.map_values(products), F.lit(0.0), lambda total, x: total + F.nvl(x, F.lit(0.0)))
+    dot = F.aggregate(F.map_values(products), F.lit(0.0), lambda total, x: total + F.coalesce(x, F.lit(0.0)))
     return (
-        lookup(pairs, masters, ["scope", "master_doc_id"], "doc_id", "inner")
-        .join(as_vectors(queries), _QUERY)
+        lookup(pairs, masters, ["scope", "master_doc_id"], "doc_id", "inner", costly=True)
+        .join(_as_vectors(queries), _QUERY)
         .select(*_QUERY, "master_doc_id", (F.floor(dot * 1e9 + 0.5) / 1e9).alias("cosine"))
         .filter(F.col("cosine") > 0)
     )

@@ -95,8 +95,10 @@ def describe_diagnoses(diagnoses: DataFrame) -> DataFrame:
 
 def institution_or_state_differs(ours: Column, theirs: Column) -> Column:
     """The full penalty for another institution, or else half of it for another state."""
-    mine, other = F.split(ours, "_", 2), F.split(theirs, "_", 2)
-    return F.greatest(groups_differ(mine[0], other[0]), groups_differ(mine[1], other[1]) / 2)
+    institutions = (F.substring_index(group, "_", 1) for group in (ours, theirs))
+    our_state, their_state = (F.substr(group, F.instr(group, "_")) for group in (ours, theirs))
+    other_state = F.when(our_state != their_state, 0.5).otherwise(0.0)
+    return F.greatest(groups_differ(*institutions), other_state)
 
 
 def _text(df: DataFrame, name: str) -> Column:

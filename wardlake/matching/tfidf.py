@@ -10,6 +10,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardlake.operators.joins import lookup
+from wardlake.operators.partitioning import spread
+
+_DOCUMENT_BYTES_PER_TASK = 100_000
 
 
 def terms(document: Column, term_lengths: tuple[int, int]) -> Column:
@@ -48,7 +51,8 @@ def term_weights(
     vector, and ``tail_key`` is equal for tails with the same terms and counts.
     """
     counts = (
-        documents.withColumn("term", F.explode(terms(F.col("document"), term_lengths)))
+        spread(documents, "scope", "doc_id", bytes_per_task=_DOCUMENT_BYTES_PER_TASK)
+        .withColumn("term", F.explode(terms(F.col("document"), term_lengths)))
         .groupBy("scope", "doc_id", "term")
         .agg(F.count("*").cast("int").alias("term_count"))
     )

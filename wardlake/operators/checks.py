@@ -17,7 +17,7 @@ from typing import Any, ClassVar
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardlake.functions.numbers import rounded_ratio, to_number
+from wardlake.functions.numbers import rounded_percentage, to_number
 from wardlake.functions.text import strip
 from wardlake.operators.joins import union_all
 
@@ -141,7 +141,7 @@ class ForeignKey(KeyCheck):
 
     def _null_finding(self) -> Column:
         n = F.sum(F.when(F.isnull("key"), F.col("count")))
-        share = _percent(n, F.sum("count"))
+        share = rounded_percentage(n, F.sum("count"))
         status = F.when(share >= self.null_threshold, INFO).otherwise(WARN)
         detail = _text(n, " nulls (", share, "%)")
         finding = self._finding(f"fk_{self.column}_nulos", status, detail, n_bad=n, null_pct=share)
@@ -162,7 +162,7 @@ class CriticalNulls(RowCheck):
         if self.column not in df.columns:
             return self._finding(name, WARN, f"{self.table} has no column {self.column}")
         n = F.count_if(F.isnull(self.column))
-        share = F.coalesce(_percent(n, F.count("*")), F.lit(0.0))
+        share = F.coalesce(rounded_percentage(n, F.count("*")), F.lit(0.0))
         status = F.when(n == 0, OK).when(share <= self.tolerance, WARN).otherwise(FAIL)
         detail = _text(n, " nulls (", share, f"%, tolerance {self.tolerance:g}%); {self.reason}")
         return self._finding(name, status, detail, n_bad=n, null_pct=share)
@@ -277,9 +277,5 @@ def _fail_if_any(n: Column) -> Column:
     return F.when(n > 0, FAIL).otherwise(OK)
 
 
-def _percent(part: Column, whole: Column) -> Column:
-    return rounded_ratio(part * 100, whole, 1, half_even=True)
-
-
 def _text(*pieces: Column | str) -> Column:
     return F.concat(*map(F.lit, pieces))

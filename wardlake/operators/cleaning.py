@@ -51,20 +51,17 @@ def mask_sentinels_by_column(
 ) -> DataFrame:
     """Fold each listed column and null its own codes for 'not specified'."""
     present = [name for name in sentinels if name in df.columns]
-    return fold_columns(df, present).withColumns(
+    return df.withColumns(_folded(present)).withColumns(
         {name: null_if_in(F.col(name), sentinels[name]) for name in present}
     )
 
 
-def fold_columns(df: DataFrame, columns: Iterable[str]) -> DataFrame:
-    return df.withColumns({name: fold(F.col(f"`{name}`")) for name in columns})
-
-
 def parse_dates(raw: DataFrame, *, day_first: bool = True) -> DataFrame:
     """Turn both date texts into dates and add their warehouse keys."""
-    dates = {name: parse_date(F.col(name), day_first=day_first) for name in DATE_COLUMNS}
+    texts = {name: strip(F.col(name)) for name in DATE_COLUMNS}
+    dates = {name: parse_date(F.col(name), day_first=day_first, trim=False) for name in texts}
     keys = {f"{name}_id": date_key(F.col(name)) for name in DATE_COLUMNS}
-    return raw.withColumns(dates).withColumns(keys)
+    return raw.withColumns(texts).withColumns(dates).withColumns(keys)
 
 
 def conform_discharges(
@@ -78,15 +75,16 @@ def conform_discharges(
     """
     if missing := [name for name in _REQUIRED if name not in raw.columns]:
         raise ValueError(f"Discharges lack the columns {missing}")
-    dated = parse_dates(_with_text_columns(raw, RAW_DISCHARGE_COLUMNS), day_first=day_first)
-    folded = fold_columns(dated, [name for name, kind in dated.dtypes if kind == "string"])
+    age = to_integer(F.col("edad"), unknown_measure, folded=True)
+    defaults = {"dias_estancia": unknown_measure, "horas_estancia": unknown_measure}
+    defaults |= {category.name: NOT_SPECIFIED for category in CATEGORIES}
     integers = {
-        "edad": to_integer(null_if_in(F.col("edad"), [UNKNOWN_AGE_CODE]), unknown_measure),
-        "dias_estancia": to_integer(F.col("dias_estancia"), unknown_measure),
-        "horas_estancia": to_integer(F.col("horas_estancia"), unknown_measure),
-        **{item.name: to_integer(F.col(item.name), NOT_SPECIFIED) for item in CATEGORIES},
+        "edad": F.when(fold(F.col("edad")) == UNKNOWN_AGE_CODE, unknown_measure).otherwise(age),
+        **{name: to_integer(F.col(name), value, folded=True) for name, value in defaults.items()},
     }
-    typed = folded.withColumns(integers).withColumnsRenamed(_WAREHOUSE_NAMES)
+    dated = parse_dates(_with_text_columns(raw, RAW_DISCHARGE_COLUMNS), day_first=day_first)
+    texts = [name for name, kind in dated.dtypes if kind == "string" and name not in integers]
+    typed = dated.withColumns(integers | _folded(texts)).withColumnsRenamed(_WAREHOUSE_NAMES)
     return typed.withColumn("esta_complicado", is_complicated())
 
 
@@ -118,7 +116,7 @@ def clean_facilities(raw: DataFrame) -> DataFrame:
         **{name: to_integer(F.col(name), 0) for name in RESOURCE_COLUMNS},
     }
     free_text = [name for name in FACILITY_COLUMNS if name not in special]
-    return fold_columns(_with_text_columns(raw, FACILITY_COLUMNS).withColumns(special), free_text)
+    return _with_text_columns(raw, FACILITY_COLUMNS).withColumns(special | _folded(free_text))
 
 
 def dedup_discharges(clean: DataFrame, order_by: str = "row_id") -> DataFrame:
@@ -164,6 +162,10 @@ def normalize_ages(raw: DataFrame, default_unit: Column | None = None) -> DataFr
     )
 
 
+def _folded(columns: Iterable[str]) -> dict[str, Column]:
+    return {name: fold(F.col(f"`{name}`")) for name in columns}
+
+
 def _with_text_columns(df: DataFrame, names: Iterable[str]) -> DataFrame:
     absent = [name for name in names if name not in df.columns]
     return df.withColumns({name: F.lit(None).cast("string") for name in absent}) if absent else df

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlake.operators.joins import lookup
@@ -49,35 +49,30 @@ def connected_components(pairs: DataFrame) -> DataFrame:
     edges = pairs.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))
     edges = edges.filter("high != low").distinct()
     while True:
-        large, small = Observation(), Observation()
-        edges = materialize(_large_star(edges, large), "edges")
-        edges = materialize(_small_star(edges, small), "edges")
-        if not large.get["moved"] and not small.get["moved"]:
-            return edges.toDF("node", "root")
+        edges = materialize(_small_star(materialize(_large_star(edges), "edges")), "edges")
+        if edges.filter("moved").isEmpty():
+            return edges.select("high", "low").toDF("node", "root")
 
 
 def _lowest_neighbours(edges: DataFrame, name: str) -> DataFrame:
     return edges.groupBy(F.col("high").alias(name)).agg(F.min("low").alias("lowest"))
 
 
-def _large_star(edges: DataFrame, progress: Observation) -> DataFrame:
+def _large_star(edges: DataFrame) -> DataFrame:
     """Move the lower end of each edge on to that end's own lowest neighbour."""
-    return (
-        lookup(edges, _lowest_neighbours(edges, "low"), ["low"], "high")
-        .observe(progress, F.count("lowest").alias("moved"))
-        .select("high", F.coalesce("lowest", "low").alias("low"))
+    return lookup(edges, _lowest_neighbours(edges, "low"), ["low"], "high").select(
+        "high", F.coalesce("lowest", "low").alias("low"), F.isnotnull("lowest").alias("moved")
     )
 
 
-def _small_star(edges: DataFrame, progress: Observation) -> DataFrame:
+def _small_star(edges: DataFrame) -> DataFrame:
     """Connect each node's other lower neighbours to its lowest one instead."""
     moves = F.col("low") != F.col("lowest")
     return (
         lookup(edges, _lowest_neighbours(edges, "high"), ["high"], "low")
-        .observe(progress, F.count_if(moves).alias("moved"))
-        .select(
+        .groupBy(
             F.when(moves, F.col("low")).otherwise(F.col("high")).alias("high"),
             F.col("lowest").alias("low"),
         )
-        .distinct()
+        .agg(F.bool_or(moves | F.col("moved")).alias("moved"))
     )

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -34,6 +36,11 @@ def with_violations(df: DataFrame, rules: Mapping[str, Column]) -> DataFrame:
     return df.withColumn("violations", F.array_remove(names, ""))
 
 
+def breaks_any(rules: Mapping[str, Column]) -> Column:
+    """Whether :func:`with_violations` would name a rule, without building the list. Never null."""
+    return reduce(and_, rules.values()).eqNullSafe(False)
+
+
 def accepted(checked: DataFrame) -> DataFrame:
     return checked.filter(F.size("violations") == 0).drop("violations")
 
@@ -82,7 +89,7 @@ def judge_discharges(
     outcome = (
         F.when(~is_viable(), DROPPED)
         .when(~has_both_dates(), SKIPPED)
-        .when(F.size("violations") > 0, QUARANTINED)
+        .when(breaks_any(rules), QUARANTINED)
         .otherwise(LOADED)
     )
     reasons = (

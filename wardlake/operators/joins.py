@@ -8,6 +8,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wardlake.operators.partitioning import broadcast_limit, estimated_bytes, shuffle_partitions
 from wardlake.sources.folders import materialize
 
 _KEY_HASH, _WAYS, _SALT = "_key_hash", "_ways", "_salt"
@@ -15,22 +16,29 @@ _STREAM_WAYS = 16
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame, on: Sequence[str], spread_by: str, how: str = "left"
+    rows: DataFrame,
+    table: DataFrame,
+    on: Sequence[str],
+    spread_by: str,
+    how: str = "left",
+    *,
+    costly: bool = False,
 ) -> DataFrame:
     """Left or inner equi-join of ``rows``, whose keys may be badly skewed, with ``table``.
 
     ``table`` is broadcast if its size is within ``spark.sql.autoBroadcastJoinThreshold``.
     Otherwise both sides are shuffled, and the rows of each hot key are spread over several tasks
-    by ``spread_by``, a column that varies within a key, such as a row id.
+    by ``spread_by``, a column that varies within a key, such as a row id. Finding those keys takes
+    an extra pass over ``rows``; if they are ``costly`` to compute, they are written out first.
     """
     if how not in ("left", "inner"):
         raise ValueError(f"A lookup is a 'left' or 'inner' join, not {how!r}")
     if not _fits_broadcast(table):
         # Estimates for derived tables are far too high; writing one out gives its true size.
         table = materialize(table, "lookup")
-        if not _fits_broadcast(table):
-            return _salted_join(rows, table, on, spread_by, how)
-    return rows.join(F.broadcast(table), list(on), how)
+    if _fits_broadcast(table):
+        return rows.join(F.broadcast(table), list(on), how)
+    return _salted_join(materialize(rows, "rows") if costly else rows, table, on, spread_by, how)
 
 
 def top_per_key(
@@ -59,13 +67,8 @@ def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, tables)
 
 
-def shuffle_partitions(df: DataFrame) -> int:
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def _fits_broadcast(table: DataFrame) -> bool:
-    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+    return estimated_bytes(table) <= broadcast_limit(table.sparkSession)
 
 
 def _salted_join(
@@ -94,7 +97,7 @@ def _hot_keys(rows: DataFrame, on: Sequence[str]) -> DataFrame:
     """
     counts = rows.groupBy(_key_hash(on).alias(_KEY_HASH)).count()
     share = F.col("count") / counts.agg(F.sum("count")).scalar()
-    ways = F.ceil(share * shuffle_partitions(rows)).cast("int").alias(_WAYS)
+    ways = F.ceil(share * shuffle_partitions(rows.sparkSession)).cast("int").alias(_WAYS)
     return materialize(counts.select(_KEY_HASH, ways).filter(F.col(_WAYS) > 1), "hot-keys")
 
 

@@ -8,15 +8,21 @@ from pyspark.sql import functions as F
 from wardlake.functions.numbers import to_integer
 from wardlake.functions.sentinels import NOT_SPECIFIED_BY_COLUMN
 from wardlake.operators import cleaning, enrichment
+from wardlake.operators.partitioning import spread_if_small
 from wardlake.plans.clean import clean
 from wardlake.schema import CATEGORIES, DATE_KEYS, DIAGNOSIS, FACILITY, FACILITY_COLUMNS, STAY_KEY
 from wardlake.sources.store import scratch_store
 from wardlake.sources.tables import read_table, read_tables
 
 
+def raw_discharges(spark: SparkSession, folder: str) -> DataFrame:
+    """The delivered lines, partitioned so that cleaning them uses every core."""
+    return spread_if_small(read_table(spark, folder, "raw_discharges"), "row_id")
+
+
 def parse_mixed_dates(spark: SparkSession, folder: str) -> DataFrame:
     """Both dates of every line, however they are spelled, and their warehouse keys."""
-    dated = cleaning.parse_dates(read_table(spark, folder, "raw_discharges"))
+    dated = cleaning.parse_dates(raw_discharges(spark, folder))
     return dated.select("row_id", *cleaning.DATE_COLUMNS, *DATE_KEYS)
 
 
@@ -42,7 +48,7 @@ def mask_sentinels_by_column(spark: SparkSession, folder: str) -> DataFrame:
 
 def clean_discharges(spark: SparkSession, folder: str) -> DataFrame:
     """The typed lines that have a discharge date and a usable facility key."""
-    return cleaning.clean_discharges(read_table(spark, folder, "raw_discharges")).select(
+    return cleaning.clean_discharges(raw_discharges(spark, folder)).select(
         "row_id",
         FACILITY,
         *cleaning.DATE_COLUMNS,
@@ -65,8 +71,8 @@ def clean_facilities(spark: SparkSession, folder: str) -> DataFrame:
 
 def clean_job(spark: SparkSession, folder: str) -> DataFrame:
     """Stage both raw tables, and report the cleaning metrics and the discharge rule check."""
-    raw = read_tables(spark, folder, "raw_discharges", "raw_facilities")
-    return clean(*raw, scratch_store(spark))
+    catalog = read_table(spark, folder, "raw_facilities")
+    return clean(raw_discharges(spark, folder), catalog, scratch_store(spark))
 
 
 def dedup_discharges(spark: SparkSession, folder: str) -> DataFrame:
@@ -77,14 +83,14 @@ def dedup_discharges(spark: SparkSession, folder: str) -> DataFrame:
 
 def flag_short_stay(spark: SparkSession, folder: str) -> DataFrame:
     """For each clean row, whether 0 days means under a day or unknown."""
-    raw = read_table(spark, folder, "raw_discharges")
+    raw = raw_discharges(spark, folder)
     flagged = cleaning.flag_short_stays(cleaning.clean_discharges(raw, unknown_measure=None))
     return flagged.select("row_id", "dias_estancia", "estancia_corta", "estancia_imputada")
 
 
 def normalize_age_units(spark: SparkSession, folder: str) -> DataFrame:
     """Every line's age in years, also where it is written in months or days."""
-    ages = cleaning.normalize_ages(read_table(spark, folder, "raw_discharges"))
+    ages = cleaning.normalize_ages(raw_discharges(spark, folder))
     return ages.select("row_id", "edad", "unidad_edad", "edad_decimal", "edad_anios")
 
 

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from wardlake.functions.standard_forms import standard_text
 from wardlake.functions.text import alphanumeric, digit_runs, in_numeric_order, to_ascii
 from wardlake.matching import editions, facilities, specs
-from wardlake.matching.matcher import REPORT_COLUMNS, Matcher
+from wardlake.matching.matcher import Matcher
+from wardlake.matching.scoring import REPORT_COLUMNS
 from wardlake.queries.cleaning import clean_discharges
 from wardlake.queries.warehouse import known_facilities
 from wardlake.sources.tables import read_table, read_tables

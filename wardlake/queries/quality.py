@@ -13,6 +13,7 @@ from wardlake.operators.cleaning import DATE_COLUMNS, clean_discharges
 from wardlake.operators.validation_log import gate
 from wardlake.plans import validation
 from wardlake.plans.load_steps import DIAGNOSES, FACILITIES, FACTS
+from wardlake.queries.cleaning import raw_discharges
 from wardlake.schema import RAW_DISCHARGE_COLUMNS
 from wardlake.sources.folders import scratch_folder
 from wardlake.sources.tables import read_table, read_tables, tables_by_name
@@ -50,7 +51,7 @@ def check_code_lengths(spark: SparkSession, folder: str) -> DataFrame:
 
 def check_discharge_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Whether the clean discharges are free of null keys, negative stays and inverted dates."""
-    return integrity.check_discharge_rules(clean_discharges(read_table(spark, folder, "raw_discharges")))
+    return integrity.check_discharge_rules(clean_discharges(raw_discharges(spark, folder)))
 
 
 def validation_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -81,8 +82,8 @@ def duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 def coverage_by_state_year(spark: SparkSession, folder: str) -> DataFrame:
     """How complete the delivered records are per state and year."""
-    raw, facilities = read_tables(spark, folder, "raw_discharges", FACILITIES)
-    return integrity.coverage_by_state_year(clean_discharges(raw, unknown_measure=None), facilities)
+    clean = clean_discharges(raw_discharges(spark, folder), unknown_measure=None)
+    return integrity.coverage_by_state_year(clean, read_table(spark, folder, FACILITIES))
 
 
 def column_profile(spark: SparkSession, folder: str) -> DataFrame:

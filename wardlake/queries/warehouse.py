@@ -8,18 +8,18 @@ from pyspark.sql import functions as F
 from wardlake.operators import dimensions, kpis
 from wardlake.operators.constraints import (
     accepted,
+    breaks_any,
     check_facilities,
     fact_value_rules,
     has_both_dates,
     judge_discharges,
-    with_violations,
 )
 from wardlake.operators.facts import source_row_id
 from wardlake.operators.joins import union_all
 from wardlake.operators.profiling import value_counts
 from wardlake.plans import load_steps as steps
 from wardlake.plans.load import load_whole_batches
-from wardlake.queries.cleaning import clean_discharges, clean_facilities
+from wardlake.queries.cleaning import clean_discharges, clean_facilities, raw_discharges
 from wardlake.schema import CATEGORIES
 from wardlake.sources.store import scratch_store, working_copy
 from wardlake.sources.tables import read_table
@@ -96,17 +96,16 @@ def append_facts(spark: SparkSession, folder: str) -> DataFrame:
 def load_all_or_nothing(spark: SparkSession, folder: str) -> DataFrame:
     """Load only the batches in which no row breaks a constraint, and give each batch's verdict."""
     store = working_copy(spark, folder, steps.FACTS)
-    raw = read_table(spark, folder, "raw_discharges")
-    return load_whole_batches(store, raw, known_facilities(spark, folder))
+    return load_whole_batches(store, raw_discharges(spark, folder), known_facilities(spark, folder))
 
 
 def raw_to_alos(spark: SparkSession, folder: str) -> DataFrame:
     """Length of stay by institution for the new discharges that a load would accept."""
     catalog = accepted(check_facilities(clean_facilities(spark, folder)))
     facilities = dimensions.upsert_facilities(read_table(spark, folder, steps.FACILITIES), catalog)
-    dated = clean_discharges(spark, folder).filter(has_both_dates())
+    valid = clean_discharges(spark, folder).filter(has_both_dates() & ~breaks_any(fact_value_rules()))
     # The indicator's own join leaves out unknown facilities, after summing by facility.
-    return kpis.alos_by_institution(accepted(with_violations(dated, fact_value_rules())), facilities)
+    return kpis.alos_by_institution(valid, facilities)
 
 
 def _judged(spark: SparkSession, folder: str) -> DataFrame:

@@ -16,6 +16,8 @@ _TUNING = {
     "spark.sql.files.openCostInBytes": str(512 * 1024),
     # Recording the Python call site of each column expression dominates planning time.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A load or a match generates more classes than the default cache of 100 holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }

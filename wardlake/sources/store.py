@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 
 from wardlake.session import concurrently
 from wardlake.sources.folders import SharedPath, scratch_folder
-from wardlake.sources.tables import table_path
+from wardlake.sources.tables import table_path, tables_by_name
 
 
 class TableStore:
@@ -67,6 +67,12 @@ class TableStore:
         with self.run() as run:
             return run.replace_all(tables)
 
+    def adopt(self, folder: str, names: Sequence[str]) -> None:
+        """Start tables from a folder's ``<name>.parquet``, which are never copied or changed."""
+        with self.run() as run:
+            adoptions = (partial(run.adopt, name, table_path(folder, name)) for name in names)
+            concurrently(self.spark, *adoptions)
+
     def _newest_listing(self) -> dict:
         log = f"{self.folder}/_published"
         names = [name for name in SharedPath(self.spark, log).children() if name.endswith(".json")]
@@ -100,7 +106,7 @@ class Run:
         return self.read(name) if name in self._tables else None
 
     def adopt(self, name: str, location: str) -> None:
-        """Start a table from existing Parquet files, which are neither copied nor ever changed."""
+        """Make existing Parquet files the whole table, leaving them where they are."""
         schema = self.spark.read.parquet(location).schema
         self._register(name, schema, [SharedPath(self.spark, location).uri])
 
@@ -158,6 +164,15 @@ def scratch_store(spark: SparkSession) -> TableStore:
 def working_copy(spark: SparkSession, folder: str, *names: str) -> TableStore:
     """A scratch store that starts with some of a folder's tables and leaves them as they are."""
     store = scratch_store(spark)
-    with store.run() as run:
-        concurrently(spark, *(partial(run.adopt, name, table_path(folder, name)) for name in names))
+    store.adopt(folder, names)
     return store
+
+
+def open_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    """The tables of a store, or else of a plain folder of ``<name>.parquet``."""
+    files = [name for name in SharedPath(spark, folder).children() if name.endswith(".parquet")]
+    names = [name.removesuffix(".parquet") for name in files]
+    tables = TableStore(spark, folder).tables() or tables_by_name(spark, folder, names)
+    if not tables:
+        raise FileNotFoundError(f"No tables in {folder}")
+    return tables

@@ -14,6 +14,7 @@ from wardlake.functions.dates import month_key
 from wardlake.operators.cleaning import clean_discharges, conform_discharges, is_viable
 from wardlake.operators.facts import with_facility
 from wardlake.operators.integrity import discharge_faults
+from wardlake.plans.load_steps import FACILITIES
 from wardlake.schema import UNKNOWN
 from wardlake.sources.store import TableStore
 from wardlake.streaming.feeds import publish_batches
@@ -24,9 +25,14 @@ LATE_AFTER_DAYS = 60
 
 
 def track_monthly_alos(
-    raw: DataFrame, store: TableStore, facilities: DataFrame, every: str | None = None
+    raw: DataFrame, store: TableStore, facilities: DataFrame | None = None, every: str | None = None
 ) -> StreamingQuery:
-    """Keep discharges, average stay and complications per discharge month and institution."""
+    """Keep discharges, average stay and complications per discharge month and institution.
+
+    Institutions come from ``facilities``, or from the store's dimension as it is at the start.
+    """
+    if facilities is None:
+        facilities = store.read(FACILITIES)
     totals = (
         with_facility(clean_discharges(raw), facilities, ["institucion"], "row_id")
         .fillna({"institucion": UNKNOWN})
