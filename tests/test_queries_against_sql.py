@@ -41,11 +41,14 @@ STATEMENTS = {
     warehouse.upsert_facilities: warehouse_sql.MERGED_FACILITIES,
     warehouse.enrich_diagnoses: warehouse_sql.ENRICHED_DIAGNOSES,
     warehouse.enforce_constraints: warehouse_sql.BROKEN_CONSTRAINTS,
+    warehouse.enforce_facility_constraints: warehouse_sql.BROKEN_FACILITY_CONSTRAINTS,
     warehouse.load_all_or_nothing: warehouse_sql.BATCH_VERDICTS,
     warehouse.raw_to_alos: warehouse_sql.ALOS_OF_NEW_FACTS,
     analytics.kpi_overall: analytics_sql.OVERALL_KPIS,
     analytics.alos_by_institution: analytics_sql.ALOS_BY_INSTITUTION,
     analytics.alos_by_diagnosis: analytics_sql.ALOS_BY_DIAGNOSIS,
+    analytics.alos_by_chapter: analytics_sql.ALOS_BY_CHAPTER,
+    analytics.case_mix_adjusted_stay: analytics_sql.CASE_MIX_ADJUSTED_STAY,
     analytics.dashboard_measures: analytics_sql.DASHBOARD_MEASURES,
     analytics.resource_stay_correlation: analytics_sql.RESOURCE_STAY_CORRELATION,
     analytics.occupancy_trend: analytics_sql.MONTHLY_OCCUPANCY,

@@ -35,18 +35,17 @@ def parse_date(
     first = F.substring_index(dashed, "-", 1)
     second = F.substring_index(F.substring_index(dashed, "-", 2), "-", -1)
     year = F.substring_index(dashed, "-", -1).substr(1, 4)
-    orders = [
-        (_is_spelled(text, "d/m/Y", "d-m-Y"), F.concat_ws("-", year, second, first)),
-        (_is_spelled(text, "m/d/Y", "m-d-Y"), F.concat_ws("-", year, first, second)),
-    ]
-    preferred, fallback = orders if day_first else reversed(orders)
-    compact = F.concat_ws("-", text.substr(1, 4), text.substr(5, 2), text.substr(7, 2))
-    iso = (
-        F.when(_is_spelled(text, "Y-m-d"), text)
-        .when(*preferred)
-        .when(_is_spelled(text, "YMD"), compact)
-        .when(*fallback)
-    )
+
+    def cut(year_at: int, month_at: int, day_at: int) -> tuple[Column, ...]:
+        return text.substr(year_at, 4), text.substr(month_at, 2), text.substr(day_at, 2)
+
+    # Year, month and day under each spelling. Fixed widths come first, as they are cut faster.
+    by_day = {"D/M/Y|D-M-Y": cut(7, 4, 1), "d/m/Y|d-m-Y": (year, second, first)}
+    by_month = {"m/d/Y|m-d-Y": (year, first, second)}
+    readings = {"YMD": cut(1, 5, 7)} | (by_day | by_month if day_first else by_month | by_day)
+    iso = F.when(_is_spelled(text, "Y-m-d"), text)
+    for spelling, parts in readings.items():
+        iso = iso.when(_is_spelled(text, spelling), F.concat_ws("-", *parts))
     return F.coalesce(iso.try_cast("date"), *(F.try_to_date(text, form) for form in extra_formats))
 
 
@@ -79,6 +78,6 @@ def key_date(key: Column) -> Column:
     return F.when(key.between(10_000_000, 99_999_999), midnight.cast("date"))
 
 
-def _is_spelled(text: Column, *spellings: str) -> Column:
-    date = "".join(f"(?:{_PARTS[c]})" if c in _PARTS else c for c in "|".join(spellings))
+def _is_spelled(text: Column, spelling: str) -> Column:
+    date = "".join(f"(?:{_PARTS[c]})" if c in _PARTS else c for c in spelling)
     return text.rlike(rf"\A(?:{date}){_TIME}\z")

@@ -34,6 +34,9 @@ VAGUE_QUALIFIERS = (
     "ncoc", "yotp",
 )
 
+# These part words; other punctuation is deleted.
+_SEPARATORS = r"/\-_,;:.\s"
+
 
 def standard_text(text: Column) -> Column:
     """Lower-case ASCII words, single-spaced, with abbreviations spelled out.
@@ -45,8 +48,8 @@ def standard_text(text: Column) -> Column:
     words = _replace_words(words, "|".join(ABBREVIATIONS), "«$0»")
     for short, spelled_out in ABBREVIATIONS.items():
         words = F.replace(words, F.lit(f"«{short}»"), F.lit(spelled_out))
-    separated = F.regexp_replace(F.lower(words), r"[/\-_,;:.\s]", " ")
-    return _single_spaced(F.regexp_replace(separated, "[^a-z0-9 ]+", ""))
+    kept = F.regexp_replace(F.lower(words), f"[^a-z0-9{_SEPARATORS}]+", "")
+    return F.trim(F.regexp_replace(kept, f"[{_SEPARATORS}]+", " "))
 
 
 def standard_facility_name(name: Column) -> Column:

@@ -23,7 +23,11 @@ def to_ascii(text: Column) -> Column:
 
 def fold(text: Column) -> Column:
     """The warehouse's form of free text: trimmed, without accents, in upper case."""
-    return F.upper(F.when(_may_need_work(text), _ascii_decomposition(_trimmed(text))).otherwise(text))
+    return (
+        F.when(text.rlike(r"\A[0-9A-Z]*+\z"), text)
+        .when(_has_non_ascii(text), F.upper(_ascii_decomposition(_trimmed(text))))
+        .otherwise(F.upper(_trimmed(text)))
+    )
 
 
 def canonical_key(text: Column) -> Column:

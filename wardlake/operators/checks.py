@@ -40,6 +40,9 @@ FIGURES = {
     "n_found": "bigint",
 }
 
+_FINDING = "struct<section int, table_name string, check_name string, status string, detail string, {}>".format(
+    ", ".join(f"{name} {kind}" for name, kind in FIGURES.items())
+)
 _ORPHAN_SAMPLE_SIZE = 5
 
 
@@ -51,12 +54,8 @@ class Check(ABC):
     table: str
 
     def _finding(self, name: str, status: Column | str, detail: Column | str, **figures: Any) -> Column:
-        texts = {"table_name": self.table, "check_name": name, "status": status, "detail": detail}
-        return F.struct(
-            F.lit(self.section).alias("section"),
-            *(F.lit(text).alias(field) for field, text in texts.items()),
-            *(F.lit(figures.get(field)).cast(kind).alias(field) for field, kind in FIGURES.items()),
-        )
+        values = [self.section, self.table, name, status, detail, *map(figures.get, FIGURES)]
+        return F.struct(*map(F.lit, values)).cast(_FINDING)
 
 
 class RowCheck(Check):
@@ -129,8 +128,9 @@ class ForeignKey(KeyCheck):
         values = df.groupBy(F.col(self.column).alias("key")).count()
         members = parent.select(F.col(self.parent_column).alias("key")).distinct()
         joined = values.join(members.withColumn("known", F.lit(True)), "key", "left")
-        is_orphan = F.col("key").isNotNull() & F.col("known").isNull()
-        lowest = joined.filter(is_orphan).orderBy("key").limit(_ORPHAN_SAMPLE_SIZE)
+        is_orphan = ~F.coalesce("known", F.isnull("key"))
+        # The sample reads the same rows and columns as the counts, so Spark scans the table once.
+        lowest = joined.filter(is_orphan).orderBy("key", "count").limit(_ORPHAN_SAMPLE_SIZE)
         sample = lowest.agg(F.array_join(F.sort_array(F.collect_list("key")), "|")).scalar()
 
         n = F.count_if(is_orphan)

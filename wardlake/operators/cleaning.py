@@ -76,10 +76,11 @@ def conform_discharges(
     if missing := [name for name in _REQUIRED if name not in raw.columns]:
         raise ValueError(f"Discharges lack the columns {missing}")
     age = to_integer(F.col("edad"), unknown_measure, folded=True)
+    is_age_code = (F.octet_length("edad") > 2) & (fold(F.col("edad")) == UNKNOWN_AGE_CODE)
     defaults = {"dias_estancia": unknown_measure, "horas_estancia": unknown_measure}
     defaults |= {category.name: NOT_SPECIFIED for category in CATEGORIES}
     integers = {
-        "edad": F.when(fold(F.col("edad")) == UNKNOWN_AGE_CODE, unknown_measure).otherwise(age),
+        "edad": F.when(is_age_code, unknown_measure).otherwise(age),
         **{name: to_integer(F.col(name), value, folded=True) for name, value in defaults.items()},
     }
     dated = parse_dates(_with_text_columns(raw, RAW_DISCHARGE_COLUMNS), day_first=day_first)

@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardlake.functions.codes import icd10_chapter
 from wardlake.functions.dates import key_month, key_year
 from wardlake.functions.numbers import percentage, rounded_ratio
 from wardlake.operators.facts import join_facility_totals
@@ -69,6 +70,41 @@ def alos_by_diagnosis(facts: DataFrame) -> DataFrame:
     )
 
 
+def alos_by_chapter(facts: DataFrame) -> DataFrame:
+    """Discharges, distinct codes and average stay per ICD-10 chapter, longest first."""
+    return (
+        _totals(facts, DIAGNOSIS)
+        .groupBy(icd10_chapter(F.col(DIAGNOSIS)).alias("capitulo"))
+        .agg(
+            F.sum("n").alias("n_egresos"),
+            F.count("*").alias("n_diagnosticos"),
+            rounded_ratio(F.sum("days"), F.sum("n"), 2).alias("alos"),
+        )
+        .orderBy(F.desc("alos"))
+    )
+
+
+def case_mix_adjusted_stay(facts: DataFrame) -> DataFrame:
+    """Each facility's average stay beside the one that its mix of diagnoses would lead to expect.
+
+    ``expected_alos`` gives every patient the overall mean stay of their diagnosis. A ``stay_index``
+    above 1 means longer stays than elsewhere for the same illnesses; it is null if none is expected.
+    """
+    cells = _totals(facts, FACILITY, DIAGNOSIS)
+    norms = _totals(facts, DIAGNOSIS).select(DIAGNOSIS, (F.col("days") / F.col("n")).alias("norm"))
+    n, days, expected_days = F.sum("n"), F.sum("days"), F.sum(F.col("n") * F.col("norm"))
+    return (
+        lookup(cells, norms, [DIAGNOSIS], FACILITY, costly=True)
+        .groupBy(FACILITY)
+        .agg(
+            n.alias("n_egresos"),
+            (days / n).alias("alos"),
+            (expected_days / n).alias("expected_alos"),
+            F.try_divide(days, expected_days).alias("stay_index"),
+        )
+    )
+
+
 def monthly_totals(facts: DataFrame) -> DataFrame:
     """Facts, distinct fact ids and days of stay per month of discharge, to reconcile loads."""
     return facts.groupBy(key_month(F.col("fecha_egreso_id")).alias("month_id")).agg(

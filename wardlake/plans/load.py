@@ -24,7 +24,7 @@ from wardlake.plans import load_steps as steps
 from wardlake.plans.clean import log_discharge_rules, stage
 from wardlake.plans.ingest import read_delivery
 from wardlake.schema import CATEGORIES, Category
-from wardlake.session import concurrently
+from wardlake.session import cached, concurrently
 from wardlake.sources.folders import materialize
 from wardlake.sources.store import Run, TableStore
 
@@ -105,9 +105,9 @@ def load_increment(
 def write_increment(run: Run, raw_discharges: DataFrame, facilities: DataFrame | None = None) -> None:
     """Write the facts, refused rows and new members of some deliveries, without publishing."""
     known = run.read(steps.FACILITIES) if facilities is None else facilities
-    judged = materialize(judge_discharges(clean_discharges(raw_discharges), known), "judged")
-    steps.extend_stored_dimensions(run, judged)
-    _split_into_facts_and_quarantine(run, judged)
+    with cached(judge_discharges(clean_discharges(raw_discharges), known)) as judged:
+        steps.extend_stored_dimensions(run, judged)
+        _split_into_facts_and_quarantine(run, judged)
 
 
 def load_whole_batches(

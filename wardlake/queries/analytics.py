@@ -48,6 +48,16 @@ def alos_by_diagnosis(spark: SparkSession, folder: str) -> DataFrame:
     return kpis.alos_by_diagnosis(read_table(spark, folder, FACTS))
 
 
+def alos_by_chapter(spark: SparkSession, folder: str) -> DataFrame:
+    """Discharges and average stay for every chapter of the diagnosis classification."""
+    return kpis.alos_by_chapter(read_table(spark, folder, FACTS))
+
+
+def case_mix_adjusted_stay(spark: SparkSession, folder: str) -> DataFrame:
+    """Facilities compared by length of stay, allowing for the illnesses that each one treats."""
+    return kpis.case_mix_adjusted_stay(read_table(spark, folder, FACTS))
+
+
 def dashboard_measures(spark: SparkSession, folder: str) -> DataFrame:
     """Yearly measures from the whole country down to state and institution."""
     return kpis.dashboard_measures(*read_tables(spark, folder, FACTS, FACILITIES, GEOGRAPHY))

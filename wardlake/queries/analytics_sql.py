@@ -1,7 +1,7 @@
 """The results of :mod:`wardlake.queries.analytics`, stated in DuckDB's SQL."""
 
 from wardlake.queries.quality_sql import DUPLICATE_GROUPS, NULL_PROFILE, ORPHAN_COUNTS
-from wardlake.queries.sql_forms import SEX_LABEL, half_up, key_date
+from wardlake.queries.sql_forms import SEX_LABEL, chapter, half_up, key_date
 
 _ALOS = half_up("sum(dias_estancia)", "count(*)", 2)
 _MEAN_AGE = half_up("sum(edad_anios)", "count(*)", 1)
@@ -30,6 +30,22 @@ SELECT diagnostico_principal_cie10 AS dx, count(*) AS n_egresos, {_ALOS} AS alos
 FROM fact_egresos GROUP BY dx ORDER BY alos DESC
 """
 
+ALOS_BY_CHAPTER = f"""
+SELECT {chapter("diagnostico_principal_cie10")} AS capitulo, count(*) AS n_egresos,
+       count(DISTINCT diagnostico_principal_cie10) AS n_diagnosticos, {_ALOS} AS alos
+FROM fact_egresos GROUP BY capitulo ORDER BY alos DESC
+"""
+
+CASE_MIX_ADJUSTED_STAY = """
+SELECT clues_establecimiento_id, count(*) AS n_egresos, avg(dias_estancia) AS alos,
+       avg(norm) AS expected_alos, alos / nullif(expected_alos, 0) AS stay_index
+FROM (
+    SELECT *, avg(dias_estancia) OVER (PARTITION BY diagnostico_principal_cie10) AS norm
+    FROM fact_egresos
+)
+GROUP BY clues_establecimiento_id
+"""
+
 DASHBOARD_MEASURES = f"""
 SELECT fecha_egreso_id // 10000 AS anio, nivel,
        if(nivel >= 1, coalesce(region_ssa, 'Desconocido'), '*') AS region,

@@ -6,6 +6,7 @@ from wardlake.queries.sql_forms import (
     UPPER_ASCII_FORMS,
     alnum,
     ascii_only,
+    chapter,
     key,
     pad,
     single_spaced,
@@ -14,15 +15,12 @@ from wardlake.queries.sql_forms import (
 )
 from wardlake.queries.warehouse_sql import MERGED_FACILITIES
 
-# The facility stop words, the vague qualifiers of diagnoses, and the chapter of each letter A to Z.
+# The stop words of facility names, and the vague qualifiers of diagnoses.
 _STOP_WORDS = """
 a centro clinica clinico con de del e el en hospital imss instituto issste jurisdiccion la las los
 medica medico no para pemex por salud secretaria sedena servicios sin ssa un una unas unidad unos y
 """.split()
 _QUALIFIERS = "no especificado,otro especificado,otros,otras,no clasificado en otra parte,ncoc,yotp"
-_CHAPTERS = """
-I I II II IV V VI VII IX X XI XII XIII XIV XV XVI XVII XVIII XIX XIX XXII XX XX XX XX XXI
-""".split()
 
 _REPORT = """clave_entrada, descripcion_entrada, clave_match, descripcion_match, puntaje_similitud,
     estatus, capitulo_grupo"""
@@ -65,7 +63,7 @@ def _diagnoses(table: str, scope: str = "0") -> str:
     return f"""
     SELECT *, trim(description || ' ' || grupo) AS document,
            trim({alnum("code")} || ' ' || description) AS exact_key,
-           coalesce({_CHAPTERS}[greatest(unicode({key("code")}) - 64, 0)], 'DESCONOCIDO') AS match_group
+           {chapter("code")} AS match_group
     FROM (
         SELECT {scope} AS scope, row_id, codigo_cie10 AS code, descripcion AS title,
                {single_spaced(description)} AS description, {standard("grupo_cie10")} AS grupo

@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from wardlake.modeling.features import with_attributes, with_one_hot_positions
 from wardlake.plans import stay_prediction
 from wardlake.plans.load_steps import DIAGNOSES, FACILITIES, FACTS
+from wardlake.queries.cleaning import raw_discharges
 from wardlake.sources.folders import scratch_folder
-from wardlake.sources.tables import read_table, read_tables
+from wardlake.sources.tables import read_tables
 
 
 def stay_features(spark: SparkSession, folder: str) -> DataFrame:
@@ -38,7 +39,7 @@ def stay_scoring(spark: SparkSession, folder: str) -> DataFrame:
     facts, *dimensions = read_tables(spark, folder, FACTS, FACILITIES, DIAGNOSES)
     model_folder = _model_folder(spark)
     stay_prediction.train(facts, *dimensions, model_folder)
-    return stay_prediction.score(read_table(spark, folder, "raw_discharges"), *dimensions, model_folder)
+    return stay_prediction.score(raw_discharges(spark, folder), *dimensions, model_folder)
 
 
 def _model_folder(spark: SparkSession) -> str:

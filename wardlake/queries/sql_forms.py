@@ -25,12 +25,18 @@ ASCII_FORMS = _ascii_table(str)
 UPPER_ASCII_FORMS = _ascii_table(str.upper)
 
 _BLANKS = r"[\pZ\t-\r\x{85}]+"
+# The abbreviations for kinds of facility.
 _ABBREVIATIONS = (
     "HG=HOSPITAL GENERAL, HE=HOSPITAL ESPECIALIDAD, CS=CENTRO SALUD, UMR=UNIDAD MEDICINA RURAL, "
     "UMAA=UNIDAD MEDICINA ALTA ESPECIALIDAD, MA=MODULO ABASTO, PS=PUNTO SURTIDO, "
     "CESSA=CENTRO SALUD CON SERVICIOS AMPLIADOS, HB=HOSPITAL BASICO COMUNITARIO"
 )
 
+# The ICD-10 chapter of each letter from A to Z.
+_CHAPTERS = """
+I I II II IV V VI VII IX X XI XII XIII XIV XV XVI XVII XVIII XIX XIX XXII XX XX XX XX XXI
+""".split()
+
 SEX_LABEL = """CASE sexo_id
     WHEN 1 THEN 'MASCULINO' WHEN 2 THEN 'FEMENINO' WHEN 9 THEN 'NO ESPECIFICADO' END"""
 STAY = "clues_establecimiento_id, diagnostico_principal_cie10, fecha_ingreso_id, edad_anios, sexo_id"
@@ -49,6 +55,10 @@ def key(x: str) -> str:
     return f"upper(replace({strip(x)}, 'ß', 'SS'))"
 
 
+def chapter(x: str) -> str:
+    return f"coalesce({_CHAPTERS}[greatest(unicode({key(x)}) - 64, 0)], 'DESCONOCIDO')"
+
+
 def ascii_only(x: str, on_ascii: str = "") -> str:
     """Map non-ASCII characters through ``forms``, and the others through a named function."""
     return f"""CASE WHEN strlen({x}) = length({x}) THEN {on_ascii}({x})

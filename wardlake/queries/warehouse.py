@@ -86,6 +86,12 @@ def enforce_constraints(spark: SparkSession, folder: str) -> DataFrame:
     return refused.select("row_id", F.explode("violations").alias("constraint_name"))
 
 
+def enforce_facility_constraints(spark: SparkSession, folder: str) -> DataFrame:
+    """Each rule of the facility dimension that a row of the new catalog breaks."""
+    checked = check_facilities(clean_facilities(spark, folder))
+    return checked.select("row_id", F.explode("violations").alias("constraint_name"))
+
+
 def append_facts(spark: SparkSession, folder: str) -> DataFrame:
     """Append the valid discharges to the fact table, and give the new facts with their lines."""
     with working_copy(spark, folder, steps.FACTS).run() as run:

@@ -35,6 +35,18 @@ WHERE length(clues_id) <= 20 AND length(nombre_unidad) <= 250 AND length(entidad
   AND coalesce(length(tipologia), 0) <= 150
 """
 
+BROKEN_FACILITY_CONSTRAINTS = f"""
+SELECT row_id, name || if(value IS NULL, '_not_null', '_length') AS constraint_name
+FROM ({CLEAN_FACILITIES}), LATERAL (
+    VALUES ('clues_id', clues_id, 20, true), ('nombre_unidad', nombre_unidad, 250, true),
+           ('entidad_id', entidad_id, 2, true), ('municipio_id', municipio_id, 3, true),
+           ('localidad', localidad, 250, false), ('jurisdiccion', jurisdiccion, 150, false),
+           ('institucion', institucion, 100, true), ('tipologia', tipologia, 150, false),
+           ('estado_operacion', estado_operacion, 50, true)
+) AS texts(name, value, longest, required)
+WHERE coalesce(length(value) > longest, required)
+"""
+
 _FACILITY_COLUMNS = """
 nombre_unidad entidad_id municipio_id localidad jurisdiccion institucion tipologia estado_operacion
 camas_sensibles camas_no_sensibles consultorios quirofanos total_medicos total_enfermeras

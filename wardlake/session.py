@@ -8,7 +8,7 @@ from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # These only affect speed: every job gives the same results in a session made elsewhere.
 _TUNING = {
@@ -49,6 +49,18 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.set(key, value)
 
 
+@contextmanager
+def cached(df: DataFrame) -> Iterator[DataFrame]:
+    """Keep a table on the executors while a block reads it several times.
+
+    Its lineage stays, so what a lost executor held is computed again.
+    """
+    try:
+        yield df.persist()
+    finally:
+        df.unpersist()
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions together, so that small ones don't idle the cluster.
 

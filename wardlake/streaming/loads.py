@@ -20,7 +20,7 @@ from wardlake.operators.constraints import (
 from wardlake.operators.dimensions import apply_facility_changes
 from wardlake.plans import load_steps as steps
 from wardlake.schema import STAY_KEY
-from wardlake.session import concurrently, session_settings
+from wardlake.session import cached, concurrently, session_settings
 from wardlake.sources.store import Run, TableStore
 from wardlake.streaming.feeds import publish_batches
 
@@ -41,24 +41,19 @@ def load_facts(
 ) -> StreamingQuery:
     """Append valid lines to the fact table, and all others with reasons to ``unloaded_discharges``.
 
-    Facts keep their ``row_id`` and ``batch_id``. The known facilities are the store's at the time
-    of each batch, unless ``facilities`` fixes them.
+    Facts keep their ``row_id`` and ``batch_id``. The known facilities are ``facilities``, or the
+    store's dimension as it is at the start.
     """
 
-    def write(run: Run, conformed: DataFrame) -> None:
-        known = run.read(steps.FACILITIES) if facilities is None else facilities
-        judged = judge_discharges(conformed, known).persist()
-        try:
+    def write(run: Run, batch: DataFrame) -> None:
+        with cached(batch) as judged:
             steps.extend_stored_dimensions(run, judged.filter(F.col("outcome") != DROPPED))
-            concurrently(
-                run.spark,
-                partial(steps.append_facts, run, judged, keep=_LINEAGE),
-                partial(run.append, UNLOADED_DISCHARGES, judged.filter(F.col("outcome") != LOADED)),
-            )
-        finally:
-            judged.unpersist()
-
-    return publish_batches(conform_discharges(raw), store, "facts", write, every=every)
+            steps.append_facts(run, judged, keep=_LINEAGE)
+            run.append(UNLOADED_DISCHARGES, judged.filter(F.col("outcome") != LOADED))
+
+    known = store.read(steps.FACILITIES) if facilities is None else facilities
+    lines = judge_discharges(conform_discharges(raw), known)
+    return publish_batches(lines, store, "facts", write, every=every)
 
 
 def line_outcomes(store: TableStore) -> DataFrame:
