@@ -53,7 +53,9 @@ def page_table(spark, *pages):
     return literal_table(spark, rows, "page_id bigint, source string, base_url string, html string")
 
 
-PIPE_EXTRACT = MARK + b"CLUES|egreso| INGRE |DIAS_ESTA|SEXO\r\nAAAAA1|2023-01-05|2023-01-02|3|9\r\n\r\nB|x\r\n"
+PIPE_EXTRACT = MARK + (
+    b"CLUES|egreso| INGRE |DIAS_ESTA|SEXO\r\nAAAAA1|2023-01-05|2023-01-02|3|9\r\n\r\nB|x\r\n"
+)
 COMMA_EXTRACT = b'CAUSA,CVE_CLUES,FECEGR,DIASEST\n"a,\n""b""",AAAAA1,20190304,1,surplus\nNA,BBBBB2,1/1/2019,2'
 DBASE_EXTRACT = dbf_of(
     {"CLUES": 8, "FECEGR": 8, "DIASEST": 3},

@@ -53,7 +53,8 @@ def test_top_per_key_limits_before_the_shuffle(skewed):
 
 
 def test_only_middling_tables_are_spread(spark):
-    shuffled = ["Exchange" in physical_plan(spread_if_small(spark.range(n), "id")) for n in (10, 150_000, 10**10)]
+    plans = [physical_plan(spread_if_small(spark.range(n), "id")) for n in (10, 150_000, 10**10)]
+    shuffled = ["Exchange" in plan for plan in plans]
     assert shuffled == [False, True, False]
 
 

@@ -35,8 +35,9 @@ def findings(spark):
 
 
 def test_primary_key(findings):
-    assert findings(PrimaryKey("t", ["row_id"]), "n_bad") == [("pk_sin_nulos", "OK", 0), ("pk_unicidad", "OK", 0)]
-    assert findings(PrimaryKey("t", ["key"]), "n_bad") == [("pk_sin_nulos", "FAIL", 2), ("pk_unicidad", "FAIL", 4)]
+    sound, broken = (findings(PrimaryKey("t", [column]), "n_bad") for column in ("row_id", "key"))
+    assert sound == [("pk_sin_nulos", "OK", 0), ("pk_unicidad", "OK", 0)]
+    assert broken == [("pk_sin_nulos", "FAIL", 2), ("pk_unicidad", "FAIL", 4)]
     assert findings(PrimaryKey("t", ["key", "absent"]), "n_bad") == [("pk_columnas_existen", "FAIL", None)]
 
 
@@ -47,7 +48,8 @@ def test_foreign_key_orphans_and_nulls(findings):
     ]
     tolerant = ForeignKey("t", "key", "parent", "id", accepted_orphans=1, null_threshold=40)
     assert findings(tolerant) == [("fk_key->id", "WARN"), ("fk_key_nulos", "INFO")]
-    assert findings(ForeignKey("t", "row_id", "ids", "row_id"), "sample") == [("fk_row_id->row_id", "OK", None)]
+    complete = ForeignKey("t", "row_id", "ids", "row_id")
+    assert findings(complete, "sample") == [("fk_row_id->row_id", "OK", None)]
     assert findings(ForeignKey("t", "key", "parent", "absent"), "n_bad") == [("fk_key->absent", "FAIL", None)]
 
 
@@ -67,7 +69,8 @@ def test_foreign_key_samples_the_five_lowest_orphans(findings):
     ],
 )
 def test_critical_nulls(findings, table, column, tolerance, expected):
-    assert findings(CriticalNulls(table, column, "why", tolerance), "null_pct") == [(f"nulos_{column}", *expected)]
+    check = CriticalNulls(table, column, "why", tolerance)
+    assert findings(check, "null_pct") == [(f"nulos_{column}", *expected)]
 
 
 def test_numeric_range(findings):
@@ -107,7 +110,8 @@ def test_the_report_numbers_all_findings(spark, request, tables):
 
 def test_the_report_is_one_file_with_a_byte_order_mark(spark, tmp_path):
     path = tmp_path / "new" / "folder" / "report.csv"
-    log = ValidationLog(spark).record("z", "first", "warn", 'año, "dos"\nlíneas').record("a", "second", "OK", "-")
+    log = ValidationLog(spark)
+    log.record("z", "first", "warn", 'año, "dos"\nlíneas').record("a", "second", "OK", "-")
     assert rows_of(log.write_csv(str(path)), "seq", "check_name", "status", "detail") == [
         (1, "first", "WARN", 'año, "dos"\nlíneas'),
         (2, "second", "OK", "-"),
@@ -129,8 +133,9 @@ def test_unknown_statuses_are_refused(spark):
     with pytest.raises(ValueError, match="MAYBE"):
         ValidationLog(spark).record("t", "c", "MAYBE", "-")
     schema = "table_name string, check_name string, status string, detail string"
+    log = ValidationLog(spark).add(literal_table(spark, [("t", "c", "MAYBE", "-")], schema))
     with pytest.raises(PySparkException, match="MAYBE"):
-        ValidationLog(spark).add(literal_table(spark, [("t", "c", "MAYBE", "-")], schema)).to_frame().collect()
+        log.to_frame().collect()
 
 
 def test_unreadable_parquet_is_logged_instead_of_raised(spark, tmp_path):

@@ -159,7 +159,8 @@ def test_extract_profile(spark, folder):
     for name, limit in {"afecprin": 15, "entidad": 10, "sexo": None, "motegre": None}.items():
         ranked = Counter(sorted(filter(None, columns[name]))).most_common(limit)
         expected += [("top", name, value, count) for value, count in ranked]
-    days = [float(v) for v in columns["dias_esta"] if re.fullmatch(r"\s*[+-]?(\d+\.?\d*|\.\d+)(e\d+)?\s*", v or "")]
+    number = re.compile(r"\s*[+-]?(\d+\.?\d*|\.\d+)(e\d+)?\s*")
+    days = [float(value) for value in columns["dias_esta"] if number.fullmatch(value or "")]
     summaries = {"mean": statistics.fmean, "median": statistics.median, "max": max}
     stay = {item: summary(days) if days else None for item, summary in summaries.items()}
     stay |= {"zeros": days.count(0), "zeros_pct": percent(days.count(0))}

@@ -80,7 +80,8 @@ def test_icd10_chapter(spark):
 
 
 def test_to_integer_truncates_and_falls_back(spark):
-    valid = {"1": 1, "007": 7, "4.7": 4, "-0.5": 0, "5.": 5, "1e2": 100, "\xa0+3\t": 3, "2147483647.9": 2**31 - 1}
+    valid = {"1": 1, "007": 7, "4.7": 4, "-0.5": 0, "5.": 5, "1e2": 100, "\xa0+3\t": 3}
+    valid["2147483647.9"] = 2**31 - 1
     junk = ["nan", "inf", "3d", "1,200", "1e999", "2147483648", ".", "１", "1\n2", "", None]
     check(spark, lambda c: numbers.to_integer(c, -1), valid | dict.fromkeys(junk, -1))
     check(spark, lambda c: numbers.to_integer(c, folded=True), {"１２": 12, "x": None})

@@ -15,7 +15,7 @@ from tests.deliveries import (
 )
 from tests.support import assert_matches_sql, rows_of
 from wardlake.operators import integrity, kpis
-from wardlake.operators.cleaning import clean_facilities
+from wardlake.operators.cleaning import clean_discharges, clean_facilities
 from wardlake.plans import load
 from wardlake.plans import load_steps as steps
 from wardlake.plans.ingest import ingest
@@ -33,7 +33,7 @@ def loaded(spark, store):
     """A store that knows both facilities and has empty diagnosis and date dimensions."""
     with store.run() as run:
         steps.upsert_facilities(run, clean_facilities(facilities(spark, *TYPICAL_ENTRIES)))
-        nothing = load.clean_discharges(discharges(spark))
+        nothing = clean_discharges(discharges(spark))
         steps.infer_diagnoses(run, nothing)
         steps.add_dates(run, nothing)
     return store
@@ -64,7 +64,8 @@ def test_from_files_to_indicators_and_once_more(spark, store, tmp_path):
         ("SSA", 1, 5.0, 45.0, 0.0),
     ]
 
-    again = load.full_etl(spark, delivery, store.folder)
+    again = load.full_etl(spark, delivery, store.folder, run_id="second")
+    load.full_etl(spark, delivery, store.folder, run_id="second")
     assert rows_of(again.filter("filas != filas_antes")) == [("fact_egresos", 2, 4)]
     assert rows_of(store.read("dim_clues")) == rows_of(tables["dim_clues"])
     assert rows_of(integrity.duplicate_groups(store.read("fact_egresos")), "n_duplicados") == [(2,), (2,)]
@@ -94,7 +95,8 @@ def test_refused_rows_are_quarantined_once_with_all_their_reasons(spark, store):
 
 def test_an_upsert_refreshes_only_five_columns(spark, loaded):
     change = {"nombre_unidad": "Nuevo", "institucion": "Otra", "camas_sensibles": "1", "quirofanos": "1"}
-    catalog = facilities(spark, {"nombre_unidad": "Viejo"}, change, {"clues_id": "N"}, change | {"clues_id": "N"})
+    new = {"clues_id": "N"}
+    catalog = facilities(spark, {"nombre_unidad": "Viejo"}, change, new, change | new)
     with loaded.run() as run:
         merged = steps.upsert_facilities(run, clean_facilities(catalog))
     assert rows_of(merged, "clues_id", *change, "action") == [

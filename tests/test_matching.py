@@ -4,7 +4,6 @@ from collections import Counter
 from dataclasses import replace
 
 import pytest
-from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, physical_plan, rows_of
 from wardlake.matching import similarity, specs, tfidf
@@ -14,7 +13,8 @@ from wardlake.sources.tables import literal_table
 
 DIAGNOSIS_COLUMNS = "row_id bigint, codigo_cie10 string, descripcion string, grupo_cie10 string"
 DIAGNOSES = [
-    (1, "A09X", "Diarrea y gastroenteritis de presunto origen infeccioso", "Enfermedades infecciosas intestinales"),
+    (1, "A09X", "Diarrea y gastroenteritis de presunto origen infeccioso",
+     "Enfermedades infecciosas intestinales"),
     (2, "J18.9", "Neumonía no especificada", "Influenza y neumonía"),
     (3, "E11.9", "Diabetes mellitus tipo 2 sin complicaciones", "Diabetes mellitus"),
     (4, "O80", "Parto único espontáneo presentación cefálica", "Parto"),
@@ -35,7 +35,7 @@ FACILITIES = [
 VERDICT = "row_id", "clave_match", "puntaje_similitud", "estatus", "capitulo_grupo"
 
 BY_TEXT = specs.MatchSpec(
-    lambda df: df.withColumns({"document": F.col("text"), "exact_key": F.hex("row_id"), "match_group": F.lit("")}),
+    lambda df: df.selectExpr("*", "text AS document", "hex(row_id) AS exact_key", "'' AS match_group"),
     key_column="row_id",
     label_column="text",
 )
@@ -76,7 +76,8 @@ def test_facilities_with_and_without_near_misses(spark):
         (3, "AAGEN000154", 82.5, "Encontrado", "ssa_09"),
     ]
     inputs = literal_table(spark, reported, FACILITY_COLUMNS)
-    near_miss, nothing = (4, "AAGEN000154", 47.53, "No Encontrado", "ssa_09"), (4, "", 0.0, "No Encontrado", "")
+    near_miss = (4, "AAGEN000154", 47.53, "No Encontrado", "ssa_09")
+    nothing = (4, "", 0.0, "No Encontrado", "")
     assert rows_of(matcher.match(inputs), *VERDICT) == [*found, near_miss]
     assert rows_of(matcher.match(inputs, near_misses=False), *VERDICT) == [*found, nothing]
 
@@ -116,12 +117,14 @@ def all_cosines(inputs, master, term_lengths):
 
     vectors = [vector(text) for text in master]
     return [
-        [round(sum(ours[term] * theirs[term] for term in ours.keys() & theirs.keys()), 9) for theirs in vectors]
+        [round(sum(ours[t] * theirs[t] for t in ours.keys() & theirs.keys()), 9) for theirs in vectors]
         for ours in map(vector, inputs)
     ]
 
 
-@pytest.mark.parametrize(("k", "term_lengths", "shuffled"), [(5, (1, 2), False), (1, (1, 1), True), (3, (2, 3), False)])
+@pytest.mark.parametrize(
+    ("k", "term_lengths", "shuffled"), [(5, (1, 2), False), (1, (1, 1), True), (3, (2, 3), False)]
+)
 def test_pruned_search_equals_weighing_every_pair(spark, request, k, term_lengths, shuffled):
     if shuffled:
         request.getfixturevalue("no_broadcast")
@@ -138,14 +141,15 @@ def test_pruned_search_equals_weighing_every_pair(spark, request, k, term_length
         for rank, (j, cosine) in enumerate(sorted(enumerate(row), key=lambda pair: -pair[1])[:k], 1)
         if cosine > 0
     ]
-    assert_same_rows(rows_of(matcher.candidates(table), "row_id", "candidate_rank", "master_id", "cosine"), nearest)
-    similar = [(i, j, cosine) for i, row in enumerate(cosines) for j, cosine in enumerate(row) if cosine >= 0.5]
+    listed = matcher.candidates(table).select("row_id", "candidate_rank", "master_id", "cosine")
+    assert_same_rows(listed.collect(), nearest)
+    similar = [(i, j, c) for i, row in enumerate(cosines) for j, c in enumerate(row) if c >= 0.5]
     assert_same_rows(matcher.similar_pairs(table, 0.5).collect(), similar)
 
 
 def test_a_word_that_all_documents_share_keeps_only_k_contenders(spark):
-    document = F.concat(F.lit("site"), "id", F.lit(" general"))
-    master = spark.range(2000).select(F.lit(0).alias("scope"), F.col("id").alias("doc_id"), document.alias("document"))
+    columns = "0 AS scope", "id AS doc_id", "concat('site', id, ' general') AS document"
+    master = spark.range(2000).selectExpr(*columns)
     master = materialize(master, "master")
     weights = materialize(tfidf.term_weights(master, tfidf.fit_vocabulary(master, (1, 1)), (1, 1)), "weights")
     postings = materialize(similarity.rank_postings(weights, 5), "postings")

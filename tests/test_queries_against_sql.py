@@ -102,7 +102,8 @@ STATEMENTS = {
 def comparisons(spark, request):
     """The selected comparisons on one set of tables, run side by side to save time."""
     folder = request.getfixturevalue(request.param)
-    selected = {item.callspec.params["query"] for item in request.session.items if item.module is request.module}
+    tests = [item for item in request.session.items if item.module is request.module]
+    selected = {test.callspec.params["query"] for test in tests}
 
     def compare(query):
         assert_matches_sql(query(spark, folder), STATEMENTS[query], folder)

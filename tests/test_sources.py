@@ -22,6 +22,7 @@ from wardlake.plans.backfill import backfill_history
 from wardlake.plans.extract_profile import profile_extracts
 from wardlake.plans.landing import fetch_from_mirror, land_files
 from wardlake.sources.archives import archive_lines
+from wardlake.sources.code_lists import code_list_cells
 from wardlake.sources.csv_folders import read_text_table
 from wardlake.sources.delimited import detect_encoding
 from wardlake.sources.extracts import read_delimited, read_extracts
@@ -83,7 +84,8 @@ def test_damaged_files_are_reported_and_the_others_read(spark):
 
 
 def test_archive_entries_are_numbered_by_their_place(spark):
-    archive = zip_of(("dir/", b""), ("año.TXT", MARK + b"a\r\r\n\n\xf1"), ("mark.csv", MARK), ("año.TXT", b"b\n"))
+    first, second = ("año.TXT", MARK + b"a\r\r\n\n\xf1"), ("año.TXT", b"b\n")
+    archive = zip_of(("dir/", b""), first, ("mark.csv", MARK), second)
     assert rows_of(archive_lines(file_table(spark, ("a.ZIP", archive))).rows.drop("file_id")) == [
         (2, "año.TXT", 1, "a\r"), (2, "año.TXT", 2, ""), (2, "año.TXT", 3, "ñ"), (4, "año.TXT", 1, "b")
     ]
@@ -98,6 +100,12 @@ def test_encoding_detection(content, encoding):
     assert detect_encoding(content) == encoding
 
 
+def test_binary_junk_does_not_stop_the_other_code_lists(spark):
+    junk = bytes(range(256)) * 3 + b'"\r\0'
+    cells = code_list_cells(file_table(spark, ("junk.csv", junk), ("good.csv", "AÑO\n01".encode())))
+    assert rows_of(cells)[-1] == (2, 1, 1, "AÑO", "01", "utf-8")
+
+
 def test_parquet_with_a_sound_footer_but_broken_pages_fails(spark):
     good = parquet_of(a=list(range(1000)), b=[{"x": 1, "y": 2}] * 1000)
     table = file_table(spark, ("good", good), ("pages", good[:4] + b"\xff" * 60 + good[64:]), ("gone", None))
@@ -128,7 +136,8 @@ def test_only_real_anchors_give_links(spark):
 
 def test_very_long_markup_is_read_whole(spark):
     html = f"<!--{'x' * 500_000}--><a {'b=1 ' * 50_000} href='last.zip'>"
-    assert rows_of(download_links(page_table(spark, ("egresos", html))), "url") == [("http://x.example/last.zip",)]
+    found = download_links(page_table(spark, ("egresos", html)))
+    assert rows_of(found, "url") == [("http://x.example/last.zip",)]
 
 
 def test_long_manifests_are_cut_into_documents(spark, tmp_path):
@@ -136,8 +145,8 @@ def test_long_manifests_are_cut_into_documents(spark, tmp_path):
     assert read_manifests(spark, str(tmp_path)) is None
     read_back = write_manifests(entries, str(tmp_path), files_per_document=10)
     assert rows_of(read_back, *entries.columns) == rows_of(entries)
-    lines = [line for path in tmp_path.glob("*/folder=egresos/*.json") for line in path.read_text("utf-8").splitlines()]
-    assert len(lines) == 4 and all(set(json.loads(line)) == {"timestamp", "source", "files"} for line in lines)
+    lines = b"".join(path.read_bytes() for path in tmp_path.glob("*/folder=egresos/*.json")).splitlines()
+    assert [list(json.loads(line)) for line in lines] == [["timestamp", "source", "files"]] * 4
 
 
 def test_landing_unpacks_inside_its_folder_and_resumes(spark, tmp_path):
@@ -158,7 +167,8 @@ def test_landing_unpacks_inside_its_folder_and_resumes(spark, tmp_path):
     assert (folder / "a_2023.zip.unpacked" / "dir" / "a.csv").read_bytes() == b"a"
     assert [path.is_relative_to(folder) for path in tmp_path.rglob("escape.txt")] == [True]
 
-    second = rows_of(land(("a_2023.zip", b"changed"), ("b_2023.csv", b"new")), "file", "status", "n_extracted")
+    resumed = land(("a_2023.zip", b"changed"), ("b_2023.csv", b"new"))
+    second = rows_of(resumed, "file", "status", "n_extracted")
     assert second == [("a_2023.zip", "landed", 3), ("b_2023.csv", "landed", 0)]
     assert (folder / "a_2023.zip").read_bytes() == archive
     assert read_manifests(spark, str(folder / "_manifest")).count() == 2
@@ -168,7 +178,8 @@ def test_a_backfill_from_a_folder_can_be_repeated(spark, store, tmp_path):
     extracts = tmp_path / "extracts"
     extracts.mkdir()
     packed = zip_of(("a.txt", PIPE_EXTRACT), ("codes.csv", b"ID,NAME\n1,x\n"))
-    for name, content in {"a.zip": packed, "b.csv": COMMA_EXTRACT, "c.dbf": DBASE_EXTRACT, "d.zip": b"?"}.items():
+    contents = {"a.zip": packed, "b.csv": COMMA_EXTRACT, "c.dbf": DBASE_EXTRACT, "d.zip": b"?"}
+    for name, content in contents.items():
         (extracts / name).write_bytes(content)
     for _ in range(2):
         years = backfill_history(read_folder(spark, str(extracts), "egresos"), store)

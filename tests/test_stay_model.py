@@ -38,7 +38,8 @@ def test_a_reloaded_model_beats_the_mean_on_new_deliveries(spark, sample_folder)
 
     plausible = scored.merge(clean).query("0 <= dias_estancia <= 365 and 0 <= edad_anios <= 120")
     baseline = mean_stay(read_table(spark, sample_folder, "fact_egresos"))
-    assert rmse(plausible.prediction, plausible.dias_estancia) < 0.95 * rmse(baseline, plausible.dias_estancia)
+    actual = plausible.dias_estancia
+    assert rmse(plausible.prediction, actual) < 0.95 * rmse(baseline, actual)
 
 
 def test_later_stays_never_influence_predictions(spark, awkward_folder, tmp_path):
@@ -50,11 +51,14 @@ def test_later_stays_never_influence_predictions(spark, awkward_folder, tmp_path
     assert {row[5] for row in second} == {None}
 
     strange = {"clues": "NOWHERE", "diagnostico": None, "edad": "2000000000", "sexo": "77"}
-    scored = rows_of(stay_prediction.score(discharges(spark, strange, strange), *dimensions, str(tmp_path / "a")))
+    lines = discharges(spark, strange, strange)
+    scored = rows_of(stay_prediction.score(lines, *dimensions, str(tmp_path / "a")))
     assert scored[0][2] == scored[1][2] and 0 <= scored[0][2] < 400
 
 
-@pytest.mark.parametrize(("history", "expected"), [("false", 0.0), ("dias_estancia = 0", 0.0), ("dias_estancia = 3", 3.0)])
+@pytest.mark.parametrize(
+    ("history", "expected"), [("false", 0.0), ("dias_estancia = 0", 0.0), ("dias_estancia = 3", 3.0)]
+)
 def test_no_history_or_a_constant_one_still_gives_a_model(spark, awkward_folder, tmp_path, history, expected):
     facts, *dimensions = read_tables(spark, awkward_folder, "fact_egresos", "dim_clues", "dim_cie10")
     facts = facts.filter(f"{history} OR {LATER}")

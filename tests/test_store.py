@@ -54,6 +54,15 @@ def test_appends_may_add_columns_but_not_change_types(spark, store):
     assert rows_of(store.read("a")) == [(0, None), (1, "new")]
 
 
+def test_compacting_keeps_the_rows_in_one_folder(spark, store):
+    with store.run() as run:
+        for start in range(3):
+            run.append("a", spark.range(start, start + 1))
+    store.compact("a")
+    assert rows_of(store.read("a")) == [(0,), (1,), (2,)]
+    assert len(store.unused_folders()) == 3
+
+
 def test_adopted_files_are_neither_copied_nor_changed(spark, store, tmp_path):
     spark.range(2).write.parquet(str(tmp_path / "a.parquet"))
     store.adopt(str(tmp_path), ["a"])

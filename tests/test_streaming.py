@@ -84,10 +84,14 @@ def test_facility_changes_count_in_row_order_whenever_they_come(spark, warehouse
 def test_a_late_line_corrects_its_own_month(spark, warehouse, deliver, request, shuffled):
     if shuffled:
         request.getfixturevalue("no_broadcast")
-    deliver(monitors.track_monthly_alos, discharges(spark, {}, {"clues": "NOWHERE", "fecha_egreso": "20260101"}))
+    years_ahead = {"clues": "NOWHERE", "fecha_egreso": "20260101"}
+    deliver(monitors.track_monthly_alos, discharges(spark, {}, years_ahead))
     assert rows_of(warehouse.read("monthly_alos"))[0] == (202312, "SSA", 1, 5.0, 0)
     deliver(monitors.track_monthly_alos, discharges(spark, {"dias_estancia": "20"}), stop="after")
-    assert rows_of(warehouse.read("monthly_alos")) == [(202312, "SSA", 2, 12.5, 1), (202601, "Desconocido", 1, 5.0, 0)]
+    assert rows_of(warehouse.read("monthly_alos")) == [
+        (202312, "SSA", 2, 12.5, 1),
+        (202601, "Desconocido", 1, 5.0, 0),
+    ]
 
 
 def test_a_failed_day_does_not_stop_the_monitor(spark, warehouse, deliver):

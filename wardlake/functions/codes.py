@@ -12,12 +12,13 @@ from wardlake.functions.text import canonical_key
 
 UNKNOWN_CHAPTER = "DESCONOCIDO"
 
-# The ICD-10 chapters, with the first letters of their codes. Chapters III and VIII share their
-# letter with the chapter before them and are counted with it.
-CHAPTER_LETTERS = {
-    "I": "AB", "II": "CD", "IV": "E", "V": "F", "VI": "G", "VII": "H", "IX": "I", "X": "J",
-    "XI": "K", "XII": "L", "XIII": "M", "XIV": "N", "XV": "O", "XVI": "P", "XVII": "Q",
-    "XVIII": "R", "XIX": "ST", "XX": "VWXY", "XXI": "Z", "XXII": "U",
+# The ICD-10 chapter of a code's first letter. Chapters III and VIII share their letter with the
+# chapter before them and are counted with it.
+CHAPTERS = {
+    "A": "I", "B": "I", "C": "II", "D": "II", "E": "IV", "F": "V", "G": "VI", "H": "VII",
+    "I": "IX", "J": "X", "K": "XI", "L": "XII", "M": "XIII", "N": "XIV", "O": "XV", "P": "XVI",
+    "Q": "XVII", "R": "XVIII", "S": "XIX", "T": "XIX", "U": "XXII", "V": "XX", "W": "XX",
+    "X": "XX", "Y": "XX", "Z": "XXI",
 }
 
 
@@ -29,6 +30,5 @@ def decode(code: Column, meanings: Mapping[Any, Any]) -> Column:
 
 def icd10_chapter(code: Column) -> Column:
     """A diagnosis code's chapter in Roman numerals, by its first letter. Never null."""
-    chapters = {letter: name for name, letters in CHAPTER_LETTERS.items() for letter in letters}
     initial = F.substring(canonical_key(code), 1, 1)
-    return F.coalesce(decode(initial, chapters), F.lit(UNKNOWN_CHAPTER))
+    return F.coalesce(decode(initial, CHAPTERS), F.lit(UNKNOWN_CHAPTER))

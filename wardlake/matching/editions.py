@@ -29,7 +29,9 @@ def match_editions(
 
     ``editions`` narrows this to some editions, oldest first.
     """
-    earlier = {new: old for old, new in pairwise(editions_of(catalog) if editions is None else editions)}
+    if editions is None:
+        editions = editions_of(catalog)
+    earlier = {new: old for old, new in pairwise(editions)}
     master_edition = decode(F.col("edition"), earlier) if earlier else F.lit(None).cast("int")
     entries = catalog.filter(F.col("edition").isin(*earlier)).withColumn("master_edition", master_edition)
     masters = catalog.filter(F.col("edition").isin(*earlier.values()))

@@ -7,8 +7,6 @@ conflicting group and for conflicting numbers, and the best score above 0 wins.
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 

@@ -132,7 +132,8 @@ def _as_vectors(weights: DataFrame) -> DataFrame:
 def _cosines(pairs: DataFrame, queries: DataFrame, master: DataFrame) -> DataFrame:
     masters = _as_vectors(master).toDF("scope", "master_doc_id", "master_vector")
     products = F.map_zip_with("vector", "master_vector", lambda _, ours, theirs: ours * theirs)
-    dot = F.aggregate(F.map_values(products), F.lit(0.0), lambda total, x: total + F.coalesce(x, F.lit(0.0)))
+    zero = F.lit(0.0)
+    dot = F.aggregate(F.map_values(products), zero, lambda total, x: total + F.coalesce(x, zero))
     return (
         lookup(pairs, masters, ["scope", "master_doc_id"], "doc_id", "inner", costly=True)
         .join(_as_vectors(queries), _QUERY)

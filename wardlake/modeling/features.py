@@ -2,15 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlake.operators.facts import with_diagnosis, with_facility
-from wardlake.operators.joins import lookup
+from wardlake.operators.joins import lookup, union_all
 from wardlake.operators.quantiles import with_positions
-from wardlake.schema import UNKNOWN
+from wardlake.schema import DIAGNOSIS, FACILITY, UNKNOWN
 from wardlake.sources.folders import materialize
 
 _FACILITY_TEXTS = ["institucion", "tipologia"]
@@ -21,39 +19,56 @@ def with_attributes(
     discharges: DataFrame, facilities: DataFrame, diagnoses: DataFrame, row_key: str = "id_egreso"
 ) -> DataFrame:
     """Add the diagnosis ``grupo`` and facility attributes; 'Desconocido' and 0 where unknown."""
-    located = with_facility(discharges, facilities, _FACILITY_TEXTS + _FACILITY_COUNTS, row_key)
-    return (
-        with_diagnosis(located, diagnoses, ["grupo_cie10"], row_key)
-        .withColumnRenamed("grupo_cie10", "grupo")
-        .fillna(UNKNOWN, ["grupo", *_FACILITY_TEXTS])
-        .fillna(0, _FACILITY_COUNTS)
-    )
+    return _with_group(_with_site(discharges, facilities, row_key), diagnoses, row_key)
 
 
-def with_one_hot_positions(df: DataFrame, outputs: Mapping[str, str], row_key: str) -> DataFrame:
-    """Number the values of some non-null text or 32-bit integer columns for one shared one-hot code.
+def one_hot_features(facts: DataFrame, facilities: DataFrame, diagnoses: DataFrame) -> DataFrame:
+    """:func:`with_attributes`, plus the positions that each fact sets in one shared one-hot code.
 
-    ``outputs`` maps each column to the name of its position column. Positions count from 0, column
-    after column and by ascending value; ``n_positions`` is the length of the code. No list of
-    values is collected, so a column may have any number of them.
+    The code has ``n_positions``, counted from 0: first the diagnosis groups that occur, then the
+    sexes, then the institutions, each in ascending order. No list of values is collected, so there
+    may be any number of them.
     """
-    kinds = dict(df.dtypes)
-
-    def entry(index: int, name: str):
-        # One text per column and value, sorting as the positions do.
-        value = F.col(name)
-        if kinds[name] != "string":
-            value = F.lpad(value.cast("long") + 2**31, 10, "0")
-        return F.concat(F.lit(f"{index:03d}"), value)
-
-    entries = {name: entry(index, name) for index, name in enumerate(outputs)}
-    values = df.select(F.explode(F.array(*entries.values())).alias("value")).distinct()
-    once_each = materialize(values.withColumns({"code": F.lit(0), "n": F.lit(1)}), "values")
-    numbered = with_positions(once_each, "code", value_range=F.substring("value", 1, 8))
-    positions = materialize(numbered.select("value", F.col("n_before").cast("int")), "positions")
-
-    encoded = df
-    for name, output in outputs.items():
-        keyed = encoded.withColumn("_entry", entries[name])
-        encoded = lookup(keyed, positions.toDF("_entry", output), ["_entry"], row_key)
-    return encoded.select(*df.columns, *outputs.values(), F.lit(positions.count()).alias("n_positions"))
+
+    def used(key: str) -> DataFrame:
+        return facts.select(key).distinct()
+
+    entries = _code_entries()
+    occurring = [
+        _with_group(used(DIAGNOSIS), diagnoses, DIAGNOSIS).select(entries["grupo_pos"]),
+        used("sexo_id").select(entries["sexo_pos"]),
+        _with_site(used(FACILITY), facilities, FACILITY).select(entries["institucion_pos"]),
+    ]
+    positions = _numbered(union_all(values.toDF("value") for values in occurring).distinct())
+
+    encoded = with_attributes(facts, facilities, diagnoses)
+    for name, entry in entries.items():
+        keyed = encoded.withColumn("_entry", entry)
+        encoded = lookup(keyed, positions.toDF("_entry", name), ["_entry"], "id_egreso")
+    return encoded.drop("_entry").withColumn("n_positions", F.lit(positions.count()))
+
+
+def _with_site(rows: DataFrame, facilities: DataFrame, row_key: str) -> DataFrame:
+    located = with_facility(rows, facilities, _FACILITY_TEXTS + _FACILITY_COUNTS, row_key)
+    return located.fillna(UNKNOWN, _FACILITY_TEXTS).fillna(0, _FACILITY_COUNTS)
+
+
+def _with_group(rows: DataFrame, diagnoses: DataFrame, row_key: str) -> DataFrame:
+    groups = diagnoses.withColumnRenamed("grupo_cie10", "grupo")
+    return with_diagnosis(rows, groups, ["grupo"], row_key).fillna({"grupo": UNKNOWN})
+
+
+def _code_entries() -> dict[str, Column]:
+    """For each position column, its value as a text that sorts the way the positions do."""
+    unsigned_sex = F.lpad(F.col("sexo_id").cast("long") + 2**31, 10, "0")
+    return {
+        "grupo_pos": F.concat(F.lit("1"), "grupo"),
+        "sexo_pos": F.concat(F.lit("2"), unsigned_sex),
+        "institucion_pos": F.concat(F.lit("3"), "institucion"),
+    }
+
+
+def _numbered(texts: DataFrame) -> DataFrame:
+    once_each = materialize(texts.withColumns({"code": F.lit(0), "n": F.lit(1)}), "values")
+    placed = with_positions(once_each, "code", value_range=F.substring("value", 1, 6))
+    return materialize(placed.select("value", F.col("n_before").cast("int")), "positions")

@@ -40,9 +40,8 @@ FIGURES = {
     "n_found": "bigint",
 }
 
-_FINDING = "struct<section int, table_name string, check_name string, status string, detail string, {}>".format(
-    ", ".join(f"{name} {kind}" for name, kind in FIGURES.items())
-)
+_HEADING = "section int, table_name string, check_name string, status string, detail string"
+_FINDING = f"struct<{_HEADING}, " + ", ".join(f"{name} {kind}" for name, kind in FIGURES.items()) + ">"
 _ORPHAN_SAMPLE_SIZE = 5
 
 
@@ -185,15 +184,12 @@ class NumericRange(RowCheck):
             number = to_number(F.col(self.column))
         else:
             number = F.nanvl(F.col(self.column).cast("double"), F.lit(None))
-        n, below, above = F.count(number), F.count_if(number < self.low), F.count_if(number > self.high)
-        finding = self._finding(
-            f"rango_{self.column}",
-            F.when(below + above > 0, WARN).otherwise(OK),
-            _text("of ", n, " numbers ", below, f" are below {self.low:g} and ", above, f" above {self.high:g}"),
-            n_numbers=n,
-            n_below=below,
-            n_above=above,
-        )
+        n = F.count(number)
+        below, above = F.count_if(number < self.low), F.count_if(number > self.high)
+        status = F.when(below + above > 0, WARN).otherwise(OK)
+        detail = _text(n, " numbers, ", below, f" below {self.low:g}, ", above, f" above {self.high:g}")
+        figures = {"n_numbers": n, "n_below": below, "n_above": above}
+        finding = self._finding(f"rango_{self.column}", status, detail, **figures)
         return F.when(n > 0, finding)
 
 

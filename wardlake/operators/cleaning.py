@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Collection, Iterable, Mapping
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -58,9 +59,7 @@ def mask_sentinels_by_column(
 
 def parse_dates(raw: DataFrame, *, day_first: bool = True) -> DataFrame:
     """Turn both date texts into dates and add their warehouse keys."""
-    texts = {name: strip(F.col(name)) for name in DATE_COLUMNS}
-    dates = {name: parse_date(F.col(name), day_first=day_first, trim=False) for name in texts}
-    keys = {f"{name}_id": date_key(F.col(name)) for name in DATE_COLUMNS}
+    texts, dates, keys = _date_steps(day_first)
     return raw.withColumns(texts).withColumns(dates).withColumns(keys)
 
 
@@ -75,14 +74,7 @@ def conform_discharges(
     """
     if missing := [name for name in _REQUIRED if name not in raw.columns]:
         raise ValueError(f"Discharges lack the columns {missing}")
-    age = to_integer(F.col("edad"), unknown_measure, folded=True)
-    is_age_code = (F.octet_length("edad") > 2) & (fold(F.col("edad")) == UNKNOWN_AGE_CODE)
-    defaults = {"dias_estancia": unknown_measure, "horas_estancia": unknown_measure}
-    defaults |= {category.name: NOT_SPECIFIED for category in CATEGORIES}
-    integers = {
-        "edad": F.when(is_age_code, unknown_measure).otherwise(age),
-        **{name: to_integer(F.col(name), value, folded=True) for name, value in defaults.items()},
-    }
+    integers = _discharge_integers(unknown_measure)
     dated = parse_dates(_with_text_columns(raw, RAW_DISCHARGE_COLUMNS), day_first=day_first)
     texts = [name for name, kind in dated.dtypes if kind == "string" and name not in integers]
     typed = dated.withColumns(integers | _folded(texts)).withColumnsRenamed(_WAREHOUSE_NAMES)
@@ -111,13 +103,7 @@ def clean_discharges(
 
 def clean_facilities(raw: DataFrame) -> DataFrame:
     """Canonical keys, padded codes, folded text and integer resource counts, row for row."""
-    special = {
-        "clues_id": canonical_key(F.col("clues_id")),
-        **{code: restore_code(F.col(code), FACILITY_TEXT_LIMITS[code]) for code in MUNICIPALITY_KEY},
-        **{name: to_integer(F.col(name), 0) for name in RESOURCE_COLUMNS},
-    }
-    free_text = [name for name in FACILITY_COLUMNS if name not in special]
-    return _with_text_columns(raw, FACILITY_COLUMNS).withColumns(special | _folded(free_text))
+    return _with_text_columns(raw, FACILITY_COLUMNS).withColumns(_facility_columns())
 
 
 def dedup_discharges(clean: DataFrame, order_by: str = "row_id") -> DataFrame:
@@ -163,6 +149,34 @@ def normalize_ages(raw: DataFrame, default_unit: Column | None = None) -> DataFr
     )
 
 
+# Each step of building an expression is a call into the JVM, and these have hundreds. Expressions
+# never change and belong to no session, so they are built once.
+@cache
+def _date_steps(day_first: bool) -> tuple[dict[str, Column], ...]:
+    return (
+        {name: strip(F.col(name)) for name in DATE_COLUMNS},
+        {name: parse_date(F.col(name), day_first=day_first, trim=False) for name in DATE_COLUMNS},
+        {f"{name}_id": date_key(F.col(name)) for name in DATE_COLUMNS},
+    )
+
+
+@cache
+def _discharge_integers(unknown_measure: int | None) -> dict[str, Column]:
+    defaults = dict.fromkeys(["edad", "dias_estancia", "horas_estancia"], unknown_measure)
+    defaults |= {category.name: NOT_SPECIFIED for category in CATEGORIES}
+    integers = {name: to_integer(F.col(name), value, folded=True) for name, value in defaults.items()}
+    is_age_code = (F.octet_length("edad") > 2) & (fold(F.col("edad")) == UNKNOWN_AGE_CODE)
+    return integers | {"edad": F.when(is_age_code, unknown_measure).otherwise(integers["edad"])}
+
+
+@cache
+def _facility_columns() -> dict[str, Column]:
+    codes = {name: restore_code(F.col(name), FACILITY_TEXT_LIMITS[name]) for name in MUNICIPALITY_KEY}
+    counts = {name: to_integer(F.col(name), 0) for name in RESOURCE_COLUMNS}
+    special = {"clues_id": canonical_key(F.col("clues_id"))} | codes | counts
+    return special | _folded(name for name in FACILITY_COLUMNS if name not in special)
+
+
 def _folded(columns: Iterable[str]) -> dict[str, Column]:
     return {name: fold(F.col(f"`{name}`")) for name in columns}
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from functools import reduce
+from functools import cache, reduce
 from operator import and_
 
 from pyspark.sql import Column, DataFrame
@@ -51,9 +51,14 @@ def rejected(checked: DataFrame) -> DataFrame:
 
 def check_facilities(clean: DataFrame) -> DataFrame:
     """Add the ``violations`` of the facility dimension's required columns and length limits."""
+    return with_violations(clean, _facility_rules())
+
+
+@cache
+def _facility_rules() -> Mapping[str, Column]:
     required = {f"{name}_not_null": F.col(name).isNotNull() for name in FACILITY_REQUIRED}
     lengths = {f"{name}_length": F.length(name) <= n for name, n in FACILITY_TEXT_LIMITS.items()}
-    return with_violations(clean, required | lengths)
+    return required | lengths
 
 
 def has_both_dates() -> Column:

@@ -13,6 +13,8 @@ from wardlake.sources.folders import materialize
 
 _KEY_HASH, _WAYS, _SALT = "_key_hash", "_ways", "_salt"
 _STREAM_WAYS = 16
+# A hot key is cut into pieces well below one task's share, since several may meet in one task.
+_PIECES_PER_TASK = 8
 
 
 def lookup(
@@ -91,13 +93,14 @@ def _salted_join(
 
 
 def _hot_keys(rows: DataFrame, on: Sequence[str]) -> DataFrame:
-    """The keys with more than one task's share of the rows, and how many tasks each needs.
+    """The keys with more than one piece's share of the rows, and how many pieces each needs.
 
-    There are fewer such keys than shuffle partitions, which bounds the broadcast.
+    There are fewer such keys than pieces in all, which bounds the broadcast.
     """
+    pieces = shuffle_partitions(rows.sparkSession) * _PIECES_PER_TASK
     counts = rows.groupBy(_key_hash(on).alias(_KEY_HASH)).count()
     share = F.col("count") / counts.agg(F.sum("count")).scalar()
-    ways = F.ceil(share * shuffle_partitions(rows.sparkSession)).cast("int").alias(_WAYS)
+    ways = F.ceil(share * pieces).cast("int").alias(_WAYS)
     return materialize(counts.select(_KEY_HASH, ways).filter(F.col(_WAYS) > 1), "hot-keys")
 
 

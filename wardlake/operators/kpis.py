@@ -122,7 +122,8 @@ def dashboard_measures(facts: DataFrame, facilities: DataFrame, geography: DataF
     yearly = _totals(facts, key_year(F.col("fecha_egreso_id")).alias("anio"), FACILITY)
     regions = geography.select(*MUNICIPALITY_KEY, F.col("region_ssa").alias("region"))
     sites = facilities.select("clues_id", "institucion", *MUNICIPALITY_KEY)
-    located = join_facility_totals(yearly, lookup(sites, regions, MUNICIPALITY_KEY, "clues_id"), "left")
+    sites = lookup(sites, regions, MUNICIPALITY_KEY, "clues_id")
+    located = join_facility_totals(yearly, sites, "left")
     levels = [["anio", *_DASHBOARD_LEVELS[:depth]] for depth in range(len(_DASHBOARD_LEVELS) + 1)]
     n = F.sum("n")
     return (

@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlake.operators.cleaning import clean_discharges, clean_facilities
@@ -31,18 +31,19 @@ def stage(run: Run, raw_discharges: DataFrame, raw_facilities: DataFrame) -> Sta
     return Staged(*run.replace_all(cleaned).values())
 
 
-def log_discharge_rules(staged: Staged) -> Row:
+def log_discharge_rules(staged: Staged) -> None:
     """Check the discharge rules and log the result. A failed check stops nothing."""
     result = check_discharge_rules(staged.discharges).first()
-    log.log(logging.INFO if result["passed"] else logging.WARNING, "Discharge rules: %s", result.asDict())
-    return result
+    level = logging.INFO if result["passed"] else logging.WARNING
+    log.log(level, "Discharge rules: %s", result.asDict())
 
 
 def clean(raw_discharges: DataFrame, raw_facilities: DataFrame, store: TableStore) -> DataFrame:
     """Publish both staging tables, and give one row of metrics with the discharge rule check."""
     with store.run() as run:
         staged = stage(run, raw_discharges, raw_facilities)
-    n_raw, n_facilities = (df.agg(F.count("*")).scalar() for df in (raw_discharges, staged.facilities))
+    n_raw = raw_discharges.agg(F.count("*")).scalar()
+    n_facilities = staged.facilities.agg(F.count("*")).scalar()
     return check_discharge_rules(staged.discharges).select(
         "valid_records",
         (n_raw - F.col("valid_records")).alias("invalid_records_dropped"),

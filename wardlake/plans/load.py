@@ -21,7 +21,7 @@ from wardlake.operators.constraints import (
 from wardlake.operators.joins import lookup, union_all
 from wardlake.operators.profiling import table_sizes
 from wardlake.plans import load_steps as steps
-from wardlake.plans.clean import log_discharge_rules, stage
+from wardlake.plans.clean import Staged, log_discharge_rules, stage
 from wardlake.plans.ingest import read_delivery
 from wardlake.schema import CATEGORIES, Category
 from wardlake.session import cached, concurrently
@@ -42,12 +42,14 @@ def full_etl(
     input_folder: str,
     warehouse_folder: str,
     *,
+    run_id: str | None = None,
     strict: bool = False,
     multiline: bool = True,
 ) -> DataFrame:
     """Go from a folder of Latin-1 files to the star schema; see :func:`load_warehouse`."""
     delivery = read_delivery(spark, input_folder, multiline=multiline)
-    return load_warehouse(TableStore(spark, warehouse_folder), *delivery.values(), strict=strict)
+    store = TableStore(spark, warehouse_folder)
+    return load_warehouse(store, **delivery, run_id=run_id, strict=strict)
 
 
 def load_warehouse(
@@ -55,34 +57,20 @@ def load_warehouse(
     raw_discharges: DataFrame,
     raw_facilities: DataFrame,
     *,
+    run_id: str | None = None,
     strict: bool = False,
     categories: Sequence[Category] = CATEGORIES,
 ) -> DataFrame:
     """Clean and stage a delivery, fill all nine dimensions and append its facts.
 
     Rows that break a constraint are quarantined, or with ``strict`` abort the load. Stored rows are
-    not validated again. Returns each table's rows before (``filas_antes``) and after (``filas``).
+    not validated again. A delivery that is loaded twice adds its facts twice, unless both loads have
+    the same ``run_id``. Returns each table's rows before (``filas_antes``) and after (``filas``).
     """
     before = store.tables()
-    with store.run() as run:
-        staged = stage(run, raw_discharges, raw_facilities)
-
-        def load_facilities_then_facts() -> None:
-            steps.upsert_facilities(run, staged.facilities)
-            judged = judge_discharges(staged.discharges, run.read(steps.FACILITIES), categories)
-            if strict:
-                _refuse_violations(check_facilities(staged.facilities), with_outcome(judged, QUARANTINED))
-            _split_into_facts_and_quarantine(run, judged)
-
-        concurrently(
-            run.spark,
-            load_facilities_then_facts,
-            partial(log_discharge_rules, staged),
-            partial(steps.seed_categories, run, categories),
-            partial(steps.infer_geography, run, staged.facilities),
-            partial(steps.infer_diagnoses, run, staged.discharges),
-            partial(steps.add_dates, run, staged.discharges),
-        )
+    if run_id not in store.completed_runs():
+        with store.run(run_id) as run:
+            _merge_staged(run, stage(run, raw_discharges, raw_facilities), strict, categories)
     return _growth(before, store.tables())
 
 
@@ -134,6 +122,25 @@ def load_whole_batches(
     return batches
 
 
+def _merge_staged(run: Run, staged: Staged, strict: bool, categories: Sequence[Category]) -> None:
+    def load_facilities_then_facts() -> None:
+        steps.upsert_facilities(run, staged.facilities)
+        judged = judge_discharges(staged.discharges, run.read(steps.FACILITIES), categories)
+        if strict:
+            _refuse_violations(check_facilities(staged.facilities), with_outcome(judged, QUARANTINED))
+        _split_into_facts_and_quarantine(run, judged)
+
+    concurrently(
+        run.spark,
+        load_facilities_then_facts,
+        partial(log_discharge_rules, staged),
+        partial(steps.seed_categories, run, categories),
+        partial(steps.infer_geography, run, staged.facilities),
+        partial(steps.infer_diagnoses, run, staged.discharges),
+        partial(steps.add_dates, run, staged.discharges),
+    )
+
+
 def _split_into_facts_and_quarantine(run: Run, judged: DataFrame) -> None:
     writes = steps.append_facts, steps.quarantine_discharges
     concurrently(run.spark, *(partial(write, run, judged) for write in writes))

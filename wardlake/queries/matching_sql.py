@@ -1,5 +1,6 @@
 """The results of :mod:`wardlake.queries.matching` in DuckDB's SQL, which weighs every pair."""
 
+from wardlake.functions.standard_forms import FACILITY_STOP_WORDS, VAGUE_QUALIFIERS
 from wardlake.queries.cleaning_sql import CLEAN_DISCHARGES
 from wardlake.queries.sql_forms import (
     ASCII_FORMS,
@@ -15,13 +16,6 @@ from wardlake.queries.sql_forms import (
 )
 from wardlake.queries.warehouse_sql import MERGED_FACILITIES
 
-# The stop words of facility names, and the vague qualifiers of diagnoses.
-_STOP_WORDS = """
-a centro clinica clinico con de del e el en hospital imss instituto issste jurisdiccion la las los
-medica medico no para pemex por salud secretaria sedena servicios sin ssa un una unas unidad unos y
-""".split()
-_QUALIFIERS = "no especificado,otro especificado,otros,otras,no clasificado en otra parte,ncoc,yotp"
-
 _REPORT = """clave_entrada, descripcion_entrada, clave_match, descripcion_match, puntaje_similitud,
     estatus, capitulo_grupo"""
 _GROUP_PENALTY = "if(i.match_group NOT IN ('', m.match_group) AND m.match_group <> '', 40, 0)"
@@ -42,7 +36,7 @@ def _facilities(table: str) -> str:
     FROM (
         SELECT 0 AS scope, row_id, clues_id AS code, nombre_unidad AS title, {state} AS state,
                coalesce(array_to_string(list_filter(string_split({standard("nombre_unidad")}, ' '),
-                   lambda word: word NOT IN {_STOP_WORDS}), ' '), '') AS name,
+                   lambda word: word NOT IN {list(FACILITY_STOP_WORDS)}), ' '), '') AS name,
                {standard("tipologia")} AS kind, {standard("institucion")} AS institution
         FROM {table}, {UPPER_ASCII_FORMS}
     )"""
@@ -58,7 +52,7 @@ def _sites(table: str, row_id: str) -> str:
 
 def _diagnoses(table: str, scope: str = "0") -> str:
     description = standard("descripcion")
-    for phrase in _QUALIFIERS.split(","):
+    for phrase in VAGUE_QUALIFIERS:
         description = rf"regexp_replace({description}, '\b{phrase}\b', ' ', 'g')"
     return f"""
     SELECT *, trim(description || ' ' || grupo) AS document,

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardlake.modeling.features import with_attributes, with_one_hot_positions
+from wardlake.modeling.features import one_hot_features
 from wardlake.plans import stay_prediction
 from wardlake.plans.load_steps import DIAGNOSES, FACILITIES, FACTS
 from wardlake.queries.cleaning import raw_discharges
@@ -13,8 +13,8 @@ from wardlake.sources.tables import read_tables
 
 
 def stay_features(spark: SparkSession, folder: str) -> DataFrame:
-    """Each fact with its facility's attributes and one-hot positions for group, sex and institution."""
-    examples = with_attributes(*read_tables(spark, folder, FACTS, FACILITIES, DIAGNOSES)).select(
+    """Each fact with its facility's attributes and its positions in a one-hot code."""
+    return one_hot_features(*read_tables(spark, folder, FACTS, FACILITIES, DIAGNOSES)).select(
         "id_egreso",
         "dias_estancia",
         "edad_anios",
@@ -23,9 +23,11 @@ def stay_features(spark: SparkSession, folder: str) -> DataFrame:
         "institucion",
         "camas_sensibles",
         "total_medicos",
+        "grupo_pos",
+        "sexo_pos",
+        "institucion_pos",
+        "n_positions",
     )
-    outputs = {"grupo": "grupo_pos", "sexo_id": "sexo_pos", "institucion": "institucion_pos"}
-    return with_one_hot_positions(examples, outputs, "id_egreso")
 
 
 def stay_regression(spark: SparkSession, folder: str, test_from: int = 20220101) -> DataFrame:

@@ -1,12 +1,15 @@
 """DuckDB expressions for the text, number and date rules, shared by the ``*_sql`` modules.
 
-They are written apart from the Spark code and use none of its constants, so that a comparison of
-the two tests something.
+They share only word lists with the Spark code, and none of its logic, so that a comparison of the
+two tests something.
 """
 
 import unicodedata
 from collections.abc import Callable
 
+from wardlake.functions.codes import CHAPTERS
+from wardlake.functions.standard_forms import ABBREVIATIONS
+
 
 def _ascii_table(prepare: Callable[[str], str]) -> str:
     """A one-row table whose map ``forms`` gives the ASCII remains of other characters."""
@@ -25,17 +28,6 @@ ASCII_FORMS = _ascii_table(str)
 UPPER_ASCII_FORMS = _ascii_table(str.upper)
 
 _BLANKS = r"[\pZ\t-\r\x{85}]+"
-# The abbreviations for kinds of facility.
-_ABBREVIATIONS = (
-    "HG=HOSPITAL GENERAL, HE=HOSPITAL ESPECIALIDAD, CS=CENTRO SALUD, UMR=UNIDAD MEDICINA RURAL, "
-    "UMAA=UNIDAD MEDICINA ALTA ESPECIALIDAD, MA=MODULO ABASTO, PS=PUNTO SURTIDO, "
-    "CESSA=CENTRO SALUD CON SERVICIOS AMPLIADOS, HB=HOSPITAL BASICO COMUNITARIO"
-)
-
-# The ICD-10 chapter of each letter from A to Z.
-_CHAPTERS = """
-I I II II IV V VI VII IX X XI XII XIII XIV XV XVI XVII XVIII XIX XIX XXII XX XX XX XX XXI
-""".split()
 
 SEX_LABEL = """CASE sexo_id
     WHEN 1 THEN 'MASCULINO' WHEN 2 THEN 'FEMENINO' WHEN 9 THEN 'NO ESPECIFICADO' END"""
@@ -56,7 +48,7 @@ def key(x: str) -> str:
 
 
 def chapter(x: str) -> str:
-    return f"coalesce({_CHAPTERS}[greatest(unicode({key(x)}) - 64, 0)], 'DESCONOCIDO')"
+    return f"coalesce((MAP {CHAPTERS})[left({key(x)}, 1)], 'DESCONOCIDO')"
 
 
 def ascii_only(x: str, on_ascii: str = "") -> str:
@@ -86,8 +78,7 @@ def single_spaced(x: str) -> str:
 
 def standard(x: str) -> str:
     text = ascii_only(f"coalesce({x}, '')", "upper")
-    for pair in _ABBREVIATIONS.split(", "):
-        short, spelled_out = pair.split("=")
+    for short, spelled_out in ABBREVIATIONS.items():
         text = rf"regexp_replace({text}, '\b{short}\b', '{spelled_out}', 'g')"
     text = f"regexp_replace({text}, '[/_,;:.-]', ' ', 'g')"
     return "lower(" + single_spaced(rf"regexp_replace({text}, '[^A-Za-z0-9 \t-\r]', '', 'g')") + ")"

@@ -1,4 +1,7 @@
-"""Folders of small CSV code lists, each with its own header and its own encoding."""
+"""Folders of small CSV code lists, each with its own header and its own encoding.
+
+No file can stop the others: Latin-1 decodes any bytes, and broken quoting is read leniently.
+"""
 
 from __future__ import annotations
 
@@ -39,8 +42,8 @@ def code_list_overview(files: DataFrame) -> DataFrame:
         "n_rows bigint",
         "codes array<string>",
     ]
-    shown = F.slice("codes", 1, F.when(F.col("n_rows") > _SHORT_LIST, _PREVIEW).otherwise(_SHORT_LIST))
-    preview = F.transform(shown, lambda code: null_if_in(code, NULL_WORDS))
+    n_shown = F.when(F.col("n_rows") > _SHORT_LIST, _PREVIEW).otherwise(_SHORT_LIST)
+    preview = F.transform(F.slice("codes", 1, n_shown), lambda code: null_if_in(code, NULL_WORDS))
     return read_files(_code_lists(files), _outline, columns).select(
         "file_id",
         "file_name",

@@ -75,7 +75,9 @@ def pending_files(pages: DataFrame, files: DataFrame) -> DataFrame:
 def _target(attributes: Column) -> Column:
     value = F.regexp_extract(attributes, _FIRST_HREF, 1)
     unquoted = F.regexp_replace(value, r"""(?s)\A(["'])(.*)\1\z""", "$2")
-    return F.btrim(F.transform(F.array(unquoted), _unescaped)[0], F.lit(WHITE_SPACE))
+    # Going through a one-element array computes the value once, however often it is used.
+    decoded = F.transform(F.array(unquoted), _unescaped)[0]
+    return F.btrim(decoded, F.lit(WHITE_SPACE))
 
 
 def _unescaped(text: Column) -> Column:

@@ -67,6 +67,10 @@ class TableStore:
         with self.run() as run:
             return run.replace_all(tables)
 
+    def compact(self, name: str) -> None:
+        """Rewrite an unpartitioned table that many small appends have left in many folders."""
+        self.replace_all({name: self.read(name)})
+
     def adopt(self, folder: str, names: Sequence[str]) -> None:
         """Start tables from a folder's ``<name>.parquet``, which are never copied or changed."""
         with self.run() as run:
