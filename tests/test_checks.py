@@ -16,6 +16,7 @@ from wardlake.operators.checks import (
     run_checks,
 )
 from wardlake.operators.validation_log import ValidationLog, gate
+from wardlake.plans.validation import validate_folder
 from wardlake.queries import quality, quality_sql
 from wardlake.sources.parquet import read_parquet_or_log
 from wardlake.sources.tables import literal_table, read_table
@@ -138,6 +139,16 @@ def test_unknown_statuses_are_refused(spark):
         log.to_frame().collect()
 
 
+def test_missing_tables_do_not_stop_the_other_checks(spark, tmp_path):
+    spark.range(3).write.parquet(str(tmp_path / "a.parquet"))
+    checks = [ForeignKey("a", "id", "b", "id"), EmptyRows("a"), EmptyRows("b")]
+    log = validate_folder(spark, str(tmp_path), str(tmp_path / "report.csv"), checks)
+    assert rows_of(log, "seq", "table_name", "check_name", "status") == [
+        (1, "b", "existencia_archivo", "FAIL"),
+        (2, "a", "filas_vacias", "OK"),
+    ]
+
+
 def test_unreadable_parquet_is_logged_instead_of_raised(spark, tmp_path):
     spark.range(3).write.parquet(str(tmp_path / "good"))
     (tmp_path / "bad.parquet").write_bytes(b"not Parquet")

@@ -19,8 +19,18 @@ from pyspark.sql import DataFrame, SparkSession
 from wardlake.matching import specs
 from wardlake.matching.matcher import Matcher
 from wardlake.operators.validation_log import gate
-from wardlake.plans import backfill, clean, extract_profile, ingest, landing, load, report, sql
-from wardlake.plans import stay_prediction, validation
+from wardlake.plans import (
+    backfill,
+    clean,
+    extract_profile,
+    ingest,
+    landing,
+    load,
+    report,
+    sql,
+    stay_prediction,
+    validation,
+)
 from wardlake.plans.load_steps import DIAGNOSES, FACILITIES, FACTS
 from wardlake.session import build_session
 from wardlake.sources.files import read_folder
@@ -87,9 +97,11 @@ def _clean(spark: SparkSession, tables: str, output: str) -> DataFrame:
     return clean.clean(raw["raw_discharges"], raw["raw_facilities"], TableStore(spark, output))
 
 
-def _load(spark: SparkSession, delivery: str, warehouse: str, *, strict: bool = False) -> DataFrame:
+def _load(
+    spark: SparkSession, delivery: str, warehouse: str, *, run_id: str | None = None, strict: bool = False
+) -> DataFrame:
     """Run everything from a delivery's CSV files to the star schema."""
-    return load.full_etl(spark, delivery, warehouse, strict=strict)
+    return load.full_etl(spark, delivery, warehouse, run_id=run_id, strict=strict)
 
 
 def _load_increment(spark: SparkSession, tables: str, warehouse: str, run_id: str) -> None:
@@ -115,7 +127,7 @@ def _stream(
 
 def _validate(spark: SparkSession, tables: str, report_file: str) -> None:
     """Write the data-quality report, and end with an error if any check failed."""
-    verdict = gate(validation.validate(open_tables(spark, tables), report_file))
+    verdict = gate(validation.validate_folder(spark, tables, report_file))
     verdict.show()
     if verdict.first()["has_failures"]:
         raise SystemExit(f"Validation failed; see {report_file}")

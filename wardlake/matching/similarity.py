@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlake.operators.joins import lookup, top_per_key
-from wardlake.operators.partitioning import shuffle_partitions
+from wardlake.operators.partitioning import spread
 
 _QUERY = ["scope", "doc_id"]
 _TERM = ["scope", "term"]
@@ -33,6 +33,8 @@ _ROUNDING = 2e-9
 # A term's documents are cut by tail length into one band per 32 of them, up to 16 bands.
 _DOCUMENTS_PER_BAND, _MAX_BANDS = 32, 16
 
+_QUERY_BYTES_PER_TASK = 50_000
+
 
 def rank_postings(master: DataFrame, k: int) -> DataFrame:
     """Prepare the master's weights for searches of the ``k`` nearest documents.
@@ -79,9 +81,8 @@ def nearest(
 
 
 def _by_query(queries: DataFrame) -> DataFrame:
-    # The joins multiply rows, so the work is spread evenly before them, however small it is so far.
     # While the master can be broadcast, every later step reuses this partitioning.
-    return queries.repartition(shuffle_partitions(queries.sparkSession), *_QUERY)
+    return spread(queries, *_QUERY, bytes_per_task=_QUERY_BYTES_PER_TASK)
 
 
 def _best(scored: DataFrame, k: int) -> DataFrame:

@@ -17,12 +17,16 @@ from pyspark.sql import functions as F
 from wardlake.functions.text import alphanumeric
 from wardlake.operators.constraints import MAX_AGE
 from wardlake.schema import DIAGNOSIS
+from wardlake.session import cached
 
 log = logging.getLogger(__name__)
 
 LABEL = "dias_estancia"
 
 _CATEGORIES = ("grupo", "sexo_id", "procedencia_id", "tipo_ingreso_id", "institucion", "tipologia")
+# All that the model sees of a stay: no dates, hours, costs, complications or outcomes.
+INPUT_COLUMNS = (DIAGNOSIS, *_CATEGORIES, "edad_anios", "camas_sensibles", "total_medicos")
+
 _NUMBERS = ("_age", "_log_beds", "_log_doctors")
 _WORKING_COLUMNS = ("_levels", "_one_hot", "_features", *_NUMBERS)
 
@@ -40,24 +44,13 @@ class StayModel:
 
     @classmethod
     def train(cls, examples: DataFrame) -> StayModel:
-        inputs = _model_inputs(examples).select("_levels", *_NUMBERS, LABEL)
-        count = examples.count()
-        if count == 0:
-            log.warning("There are no stays to learn from; the model will predict 0 days")
-            zeros = [F.lit(0.0).alias(name) for name in (*_NUMBERS, LABEL)]
-            inputs = examples.sparkSession.range(1).select(F.lit([""]).alias("_levels"), *zeros)
-        stages = [
-            CountVectorizer(inputCol="_levels", outputCol="_one_hot", vocabSize=_MAX_LEVELS),
-            VectorAssembler(inputCols=["_one_hot", *_NUMBERS], outputCol="_features"),
-            LinearRegression(
-                featuresCol="_features",
-                labelCol=LABEL,
-                solver="normal",
-                regParam=_PRIOR_ROWS / max(count, 1),
-                standardization=False,
-            ),
-        ]
-        return cls(Pipeline(stages=stages).fit(inputs))
+        with cached(examples.select(*INPUT_COLUMNS, LABEL)) as known:
+            inputs, count = _model_inputs(known), known.count()
+            if count == 0:
+                log.warning("There are no stays to learn from; the model will predict 0 days")
+                zeros = [F.lit(0.0).alias(name) for name in (*_NUMBERS, LABEL)]
+                inputs = examples.sparkSession.range(1).select(F.lit([""]).alias("_levels"), *zeros)
+            return cls(_estimator(max(count, 1)).fit(inputs))
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> StayModel:
@@ -84,6 +77,19 @@ def accuracy(predictions: DataFrame) -> DataFrame:
     )
 
 
+def _estimator(n_examples: int) -> Pipeline:
+    one_hot = CountVectorizer(inputCol="_levels", outputCol="_one_hot", vocabSize=_MAX_LEVELS)
+    features = VectorAssembler(inputCols=["_one_hot", *_NUMBERS], outputCol="_features")
+    ridge = LinearRegression(
+        featuresCol="_features",
+        labelCol=LABEL,
+        solver="normal",
+        regParam=_PRIOR_ROWS / n_examples,
+        standardization=False,
+    )
+    return Pipeline(stages=[one_hot, features, ridge])
+
+
 def _model_inputs(rows: DataFrame) -> DataFrame:
     categories = {name: F.col(name) for name in _CATEGORIES} | {"dx": alphanumeric(F.col(DIAGNOSIS))}
     levels = [F.concat_ws("=", F.lit(name), value) for name, value in categories.items()]

@@ -15,6 +15,7 @@ from wardlake.functions.dates import key_month, key_year
 from wardlake.functions.numbers import percentage, rounded_ratio
 from wardlake.operators.facts import join_facility_totals
 from wardlake.operators.joins import lookup
+from wardlake.operators.profiling import value_counts
 from wardlake.operators.quantiles import quantile, with_positions
 from wardlake.schema import DIAGNOSIS, FACILITY, MUNICIPALITY_KEY, RESOURCE_COLUMNS, UNKNOWN
 
@@ -24,8 +25,7 @@ _DASHBOARD_LEVELS = ("region", "entidad_id", "institucion")
 def overall(facts: DataFrame) -> DataFrame:
     """One row with the headline figures on stay, age and complications."""
     n, complicated = F.count("*"), F.count_if("esta_complicado")
-    stays = facts.groupBy(F.lit("all").alias("scope"), F.col("dias_estancia").alias("value"))
-    median = with_positions(stays.agg(n.alias("n")), "scope").agg(quantile(0.5))
+    median = with_positions(value_counts(facts, ["dias_estancia"]), "column_name").agg(quantile(0.5))
     return facts.agg(
         n.alias("total_egresos"),
         rounded_ratio(F.sum("dias_estancia"), n, 2).alias("alos_dias"),

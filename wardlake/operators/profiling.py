@@ -133,7 +133,7 @@ def inventory(tables: Mapping[str, DataFrame]) -> DataFrame:
     """The sorted :func:`table_sizes`; facts and dimensions are 'core', the rest 'staging'."""
     layer = F.when(F.col("tabla").rlike("^(fact|dim)_"), "core").otherwise("staging")
     listed = table_sizes(tables).select(layer.alias("esquema"), "*")
-    return listed.coalesce(1).sortWithinPartitions("esquema", "tabla")
+    return listed.orderBy("esquema", "tabla")
 
 
 def _rows_where(condition: Column) -> Column:

@@ -6,7 +6,7 @@ are cut into narrow ranges, each range is ordered on its own, and only the range
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 # A range spans about 0.4% of its values' magnitude, which cuts all doubles into 750,000 ranges.
@@ -52,9 +52,9 @@ def quantile(fraction: float) -> Column:
 def _numeric_range() -> Column:
     value = F.col("value").cast("double")
     magnitude = F.floor((F.log(F.abs(value)) - _LOG_OF_SMALLEST_DOUBLE) * _RANGES_PER_LOG_UNIT)
-    return F.when(value > 0, magnitude).when(value < 0, -magnitude).otherwise(0)
+    return F.coalesce(F.when(value > 0, magnitude).when(value < 0, -magnitude), F.lit(0))
 
 
-def _sum_before(ordered: Window) -> Column:
+def _sum_before(ordered: WindowSpec) -> Column:
     up_to_here = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return F.sum("n").over(up_to_here) - F.col("n")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from wardlake.operators.checks import (
     Check,
@@ -23,6 +23,9 @@ from wardlake.operators.constraints import MAX_AGE
 from wardlake.operators.validation_log import ValidationLog
 from wardlake.plans.clean import STAGED_FACILITIES
 from wardlake.schema import DIAGNOSIS, FACILITY
+from wardlake.sources.parquet import read_parquet_or_log
+from wardlake.sources.store import TableStore
+from wardlake.sources.tables import table_path
 
 PRIMARY_KEYS = (
     PrimaryKey("raw_discharges", ("clues", "diagnostico", "fecha_ingreso", "edad", "sexo")),
@@ -93,7 +96,8 @@ STANDARD_SUITE = (
 
 def input_tables(checks: Sequence[Check] = STANDARD_SUITE) -> list[str]:
     """The tables that :func:`findings` needs; it derives the staged catalog from the raw one."""
-    return ["raw_facilities" if name == STAGED_FACILITIES else name for name in checked_tables(checks)]
+    names = ("raw_facilities" if name == STAGED_FACILITIES else name for name in checked_tables(checks))
+    return list(dict.fromkeys(names))
 
 
 def findings(tables: Mapping[str, DataFrame], checks: Sequence[Check] = STANDARD_SUITE) -> DataFrame:
@@ -108,3 +112,21 @@ def validate(
     """Run all checks, failing or not, write the report file, and return the log that it holds."""
     results = findings(tables, checks)
     return ValidationLog(results.sparkSession).add(results).write_csv(report_path)
+
+
+def validate_folder(
+    spark: SparkSession, folder: str, report_path: str, checks: Sequence[Check] = STANDARD_SUITE
+) -> DataFrame:
+    """:func:`validate` for a store or a folder of ``<table>.parquet`` that may be incomplete.
+
+    A table that is missing or unreadable is a FAIL of its own, and the other tables are still checked.
+    """
+    log = ValidationLog(spark)
+    tables = TableStore(spark, folder).tables()
+    for name in input_tables(checks):
+        if name not in tables:
+            tables[name] = read_parquet_or_log(spark, table_path(folder, name), log, name)
+    readable = {name: table for name, table in tables.items() if table is not None}
+    if runnable := [check for check in checks if readable.keys() >= set(input_tables([check]))]:
+        log.add(findings(readable, runnable))
+    return log.write_csv(report_path)

@@ -27,9 +27,8 @@ def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame
     return concurrently(spark, *(partial(read_table, spark, folder, name) for name in names))
 
 
-def tables_by_name(spark: SparkSession, folder: str, names: Iterable[str]) -> dict[str, DataFrame]:
-    distinct = list(dict.fromkeys(names))
-    return dict(zip(distinct, read_tables(spark, folder, *distinct)))
+def tables_by_name(spark: SparkSession, folder: str, names: Sequence[str]) -> dict[str, DataFrame]:
+    return dict(zip(names, read_tables(spark, folder, *names)))
 
 
 def literal_table(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str) -> DataFrame:
