@@ -13,7 +13,7 @@ the *rarest* term that it shares, since all its other shared terms lie in that t
    promising candidates per term gives each query a high one.
 
 Results are rows of (``scope``, ``doc_id``, ``master_doc_id``, ``cosine``), with cosines rounded to
-9 decimals, so that equal ones tie whatever the order of summation.
+9 decimals, so that floating-point noise doesn't decide between equal ones.
 """
 
 from __future__ import annotations
@@ -125,19 +125,21 @@ def _band(tail_length: Column) -> Column:
     return F.floor(tail_length * bands)
 
 
-def _as_vectors(weights: DataFrame) -> DataFrame:
-    entries = F.sort_array(F.collect_list(F.struct("term", "weight")))
-    return weights.groupBy(*_QUERY).agg(F.map_from_entries(entries).alias("vector"))
-
-
 def _cosines(pairs: DataFrame, queries: DataFrame, master: DataFrame) -> DataFrame:
-    masters = _as_vectors(master).toDF("scope", "master_doc_id", "master_vector")
-    products = F.map_zip_with("vector", "master_vector", lambda _, ours, theirs: ours * theirs)
-    zero = F.lit(0.0)
-    dot = F.aggregate(F.map_values(products), zero, lambda total, x: total + F.coalesce(x, zero))
+    """Look each of the query's terms up in the master's vector, and sum the products."""
+    # A map is searched entry by entry, which is far quicker with 64-bit hashes than with text.
+    term_hash = F.xxhash64("term").alias("term_hash")
+    vectors = master.groupBy("scope", F.col("doc_id").alias("master_doc_id")).agg(
+        F.map_from_entries(F.collect_list(F.struct(term_hash, "weight"))).alias("vector")
+    )
+    # Summed as integers, the products give the same total in any order.
+    product = (F.col("weight") * F.try_element_at("vector", "term_hash") * 1e18).cast("long")
+    # Sorted while they are narrow, the pairs need no sort for the join with the query's terms.
+    in_order = pairs.sortWithinPartitions(*_QUERY)
     return (
-        lookup(pairs, masters, ["scope", "master_doc_id"], "doc_id", "inner", costly=True)
-        .join(_as_vectors(queries), _QUERY)
-        .select(*_QUERY, "master_doc_id", (F.floor(dot * 1e9 + 0.5) / 1e9).alias("cosine"))
+        lookup(in_order, vectors, ["scope", "master_doc_id"], "doc_id", "inner", costly=True)
+        .join(queries.select(*_QUERY, term_hash, "weight"), _QUERY)
+        .groupBy(*_QUERY, "master_doc_id")
+        .agg((F.floor(F.sum(product) / 1e9 + 0.5) / 1e9).alias("cosine"))
         .filter(F.col("cosine") > 0)
     )
