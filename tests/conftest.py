@@ -14,7 +14,8 @@ def spark(tmp_path_factory):
         "spark.driver.memory": "6g",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
     }
-    session = build_session("wardlake-tests", "local[*]", settings)
+    # A failed task gets a second attempt, as it would on a cluster.
+    session = build_session("wardlake-tests", "local[*,2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

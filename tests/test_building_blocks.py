@@ -33,6 +33,14 @@ def test_a_small_table_is_broadcast(skewed, names):
     assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
 
 
+def test_many_rows_are_not_broadcast_however_well_they_compress(spark, skewed):
+    def zeros(count):
+        return spark.range(count).select((F.col("id") * 0).alias("key"))
+
+    repeats = zeros(3000).join(zeros(1000), "key")
+    assert "_salt" in physical_plan(lookup(skewed, repeats, ["key"], "id"))
+
+
 @pytest.mark.parametrize("how", ["left", "inner"])
 def test_a_large_table_gives_the_rows_of_a_plain_join(no_broadcast, skewed, names, how):
     twice = names.union(names)

@@ -132,3 +132,9 @@ def test_date_keys_round_trip(spark):
     days = [date(2023, 12, 25) + timedelta(n) for n in range(80)] + [date(1000, 1, 1), date.max, None]
     assert apply(spark, lambda c: dates.key_date(dates.date_key(c)), days, "date") == days
     check(spark, dates.key_date, dict.fromkeys([0, 20230229, 20231301, 9991231, -20230101]), "int")
+
+
+@pytest.mark.parametrize(("year", "length"), [(1900, 365), (2000, 366), (2023, 365), (2024, 366)])
+def test_only_calendar_days_are_date_keys(spark, year, length):
+    found = apply(spark, dates.key_date, range(year * 10_000, year * 10_000 + 1400), "int")
+    assert list(filter(None, found)) == [date(year, 1, 1) + timedelta(n) for n in range(length)]

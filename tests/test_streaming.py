@@ -65,6 +65,21 @@ def test_stays_are_remembered_across_stops(spark, warehouse, deliver):
     assert rows_of(warehouse.read("stays"), "row_id") == [(1,), (3,), (4,)]
 
 
+def test_a_running_stream_takes_files_as_they_come(spark, store, tmp_path):
+    inbox = str(tmp_path / "inbox")
+    discharges(spark, {}).write.parquet(inbox)
+    feed = read_feed(spark, inbox, DISCHARGE_FEED, files_per_batch=1)
+    query = loads.dedup_stays(feed, store, every="100 milliseconds")
+    try:
+        discharges(spark, {}, {"edad": "80"}).write.parquet(inbox, mode="append")
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert rows_of(store.read("stays"), "edad_anios") == [(45,), (80,)]
+    assert store.completed_runs() == ["stays/0", "stays/1"]
+    assert "RocksDB" not in spark.conf.get("spark.sql.streaming.stateStore.providerClass")
+
+
 def test_facility_changes_count_in_row_order_whenever_they_come(spark, warehouse, deliver):
     def change(row_id, key):
         return {"row_id": row_id, "clues_id": key, "nombre_unidad": f"N{row_id}", "institucion": f"I{row_id}"}

@@ -35,6 +35,7 @@ from wardlake.plans.load_steps import DIAGNOSES, FACILITIES, FACTS
 from wardlake.session import build_session
 from wardlake.sources.files import read_folder
 from wardlake.sources.store import TableStore, open_tables
+from wardlake.sources.tables import with_row_ids
 from wardlake.streaming import loads, monitors
 from wardlake.streaming.feeds import DISCHARGE_FEED, FACILITY_FEED, read_feed
 
@@ -148,8 +149,8 @@ def _sql(
 
 def _match(spark: SparkSession, kind: str, master: str, inputs: str, output: str) -> DataFrame:
     """Match one Parquet table to another, and write the result into a new folder."""
-    matcher = Matcher(_MATCH_SPECS[kind]).fit(spark.read.parquet(master))
-    matcher.match(spark.read.parquet(inputs)).write.parquet(output)
+    matcher = Matcher(_MATCH_SPECS[kind]).fit(with_row_ids(spark.read.parquet(master)))
+    matcher.match(with_row_ids(spark.read.parquet(inputs))).write.parquet(output)
     return spark.read.parquet(output).groupBy("estatus").count()
 
 

@@ -71,11 +71,11 @@ def key_month(key: Column) -> Column:
 
 def key_date(key: Column) -> Column:
     """The date that a key spells; null unless it has eight digits and is on the calendar."""
-    zero = F.lit(0)
-    midnight = F.try_make_timestamp_ntz(
-        key_year(key), key_month(key) % 100, key % 100, zero, zero, zero
-    )
-    return F.when(key.between(10_000_000, 99_999_999), midnight.cast("date"))
+    year, month, day = key_year(key), key_month(key) % 100, key % 100
+    is_leap = (year % 4 == 0) & ((year % 100 != 0) | (year % 400 == 0))
+    last_day = F.when(month == 2, 28 + is_leap.cast("int")).when(month.isin(4, 6, 9, 11), 30).otherwise(31)
+    is_date = year.between(1000, 9999) & month.between(1, 12) & day.between(1, last_day)
+    return F.when(is_date, F.make_date(year, month, day))
 
 
 def _is_spelled(text: Column, spelling: str) -> Column:

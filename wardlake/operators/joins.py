@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from wardlake.operators.partitioning import broadcast_limit, estimated_bytes, shuffle_partitions
 from wardlake.sources.folders import materialize
 
+MAX_BROADCAST_ROWS = 2_000_000
+
 _KEY_HASH, _WAYS, _SALT = "_key_hash", "_ways", "_salt"
 _STREAM_WAYS = 16
 # A hot key is cut into pieces well below one task's share, since several may meet in one task.
@@ -35,10 +37,13 @@ def lookup(
     """
     if how not in ("left", "inner"):
         raise ValueError(f"A lookup is a 'left' or 'inner' join, not {how!r}")
-    if not _fits_broadcast(table):
-        # Estimates for derived tables are far too high; writing one out gives its true size.
+    is_small = _fits_broadcast(table)
+    if not is_small:
+        # Estimates for joined tables are far too high; writing one out gives its true size. Its rows
+        # are counted as well, because the repeats that a join makes compress to almost nothing.
         table = materialize(table, "lookup")
-    if _fits_broadcast(table):
+        is_small = _fits_broadcast(table) and table.count() <= MAX_BROADCAST_ROWS
+    if is_small:
         return rows.join(F.broadcast(table), list(on), how)
     return _salted_join(materialize(rows, "rows") if costly else rows, table, on, spread_by, how)
 

@@ -12,21 +12,16 @@ from wardlake.operators.joins import union_all
 from wardlake.session import concurrently
 from wardlake.sources.csv_folders import read_text_table
 from wardlake.sources.store import TableStore
+from wardlake.sources.tables import with_row_ids
 
 RAW_TABLES = ("raw_discharges", "raw_facilities")
 
 
 def read_delivery(spark: SparkSession, input_folder: str, *, multiline: bool = True) -> dict[str, DataFrame]:
-    """Open the CSV files in the sub-folders ``raw_discharges`` and ``raw_facilities``.
-
-    Lines that come without a ``row_id`` are given one that rises within each file.
-    """
+    """Open the CSV files in the sub-folders ``raw_discharges`` and ``raw_facilities``."""
 
     def read(name: str) -> DataFrame:
-        table = read_text_table(spark, f"{input_folder}/{name}", multiline=multiline)
-        if "row_id" in table.columns:
-            return table
-        return table.select(F.monotonically_increasing_id().alias("row_id"), "*")
+        return with_row_ids(read_text_table(spark, f"{input_folder}/{name}", multiline=multiline))
 
     return dict(zip(RAW_TABLES, concurrently(spark, *(partial(read, name) for name in RAW_TABLES))))
 

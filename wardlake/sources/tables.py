@@ -8,6 +8,7 @@ from typing import Any
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -31,6 +32,13 @@ def tables_by_name(spark: SparkSession, folder: str, names: Sequence[str]) -> di
     return dict(zip(names, read_tables(spark, folder, *names)))
 
 
+def with_row_ids(scanned: DataFrame) -> DataFrame:
+    """Give rows fresh from their files a ``row_id`` that rises within each file, if they have none."""
+    if "row_id" in scanned.columns:
+        return scanned
+    return scanned.select(F.monotonically_increasing_id().alias("row_id"), "*")
+
+
 def literal_table(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str) -> DataFrame:
     """A few constant rows, embedded in the plan so that reading them starts no Python worker."""
     struct = StructType.fromDDL(schema)
