@@ -24,7 +24,7 @@ from wardlake.sources.store import Run
 log = logging.getLogger(__name__)
 
 DAMAGED_FILES = "damaged_files"
-_ROWS_PER_BATCH = 10_000
+_ROWS_PER_BATCH = 2_000
 
 # Takes a file's name and content, and gives its rows.
 FileReader = Callable[[str, bytes], Iterable[Sequence[Any]]]

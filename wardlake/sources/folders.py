@@ -7,6 +7,10 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Parquet is split between row groups. With small ones, what a single task wrote, such as the rows of
+# one large file, can be read by many.
+_ROWS_PER_GROUP = 100_000
+
 
 class SharedPath:
     """A file or folder, resolved the way Spark's own readers resolve it."""
@@ -67,7 +71,7 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
     The copy outlives lost executors, has no lineage, and its size is known to the optimizer.
     """
     location = f"{scratch_folder(df.sparkSession, label)}/rows"
-    df.write.parquet(location)
+    df.write.option("parquet.block.row.count.limit", _ROWS_PER_GROUP).parquet(location)
     return df.sparkSession.read.schema(df.schema).parquet(location)
 
 
