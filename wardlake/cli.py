@@ -203,6 +203,7 @@ _PARSING: dict[str, dict[str, Any]] = {
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run the job that the arguments name, and show its result."""
     parser = argparse.ArgumentParser(prog="wardlake", description="Hospital-discharge jobs on Spark.")
     commands = parser.add_subparsers(required=True, metavar="job")
     for name, job in _JOBS.items():

@@ -71,6 +71,7 @@ class Matcher:
 
     @property
     def vocabulary(self) -> DataFrame:
+        """The master's terms, with ``doc_freq`` and ``idf``."""
         return self._table("vocabulary")
 
     def transform(

@@ -44,6 +44,7 @@ class StayModel:
 
     @classmethod
     def train(cls, examples: DataFrame) -> StayModel:
+        """Learn ``dias_estancia`` from the ``INPUT_COLUMNS`` of the examples."""
         with cached(examples.select(*INPUT_COLUMNS, LABEL)) as known:
             inputs, count = _model_inputs(known), known.count()
             if count == 0:
@@ -54,6 +55,7 @@ class StayModel:
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> StayModel:
+        """Open a model that :meth:`save` wrote."""
         return cls(PipelineModel.read().session(spark).load(str(folder)))
 
     def save(self, folder: str) -> None:

@@ -64,6 +64,7 @@ def histogram(df: DataFrame, column: str, bins: int = 20) -> DataFrame:
 
 
 def age_histogram(facts: DataFrame) -> DataFrame:
+    """Discharges in 20 equal bins of patient age."""
     return histogram(facts, "edad_anios").withColumnsRenamed({"n": "n_egresos", "mean": "mean_age"})
 
 
@@ -96,6 +97,7 @@ def box_stats(df: DataFrame, column: str, by: str) -> DataFrame:
 
 
 def stay_box_stats(facts: DataFrame) -> DataFrame:
+    """The box plot of days of stay for each known sex."""
     labelled = facts.withColumn(SEX.label_column, sex_label())
     return box_stats(labelled, "dias_estancia", SEX.label_column)
 

@@ -42,10 +42,12 @@ def breaks_any(rules: Mapping[str, Column]) -> Column:
 
 
 def accepted(checked: DataFrame) -> DataFrame:
+    """The rows without ``violations``."""
     return checked.filter(F.size("violations") == 0).drop("violations")
 
 
 def rejected(checked: DataFrame) -> DataFrame:
+    """The rows with ``violations``."""
     return checked.filter(F.size("violations") > 0)
 
 
@@ -86,7 +88,8 @@ def judge_discharges(
 
     A line is 'dropped' if it isn't viable, 'skipped' without an admission date, 'quarantined' if
     it breaks a constraint, and otherwise 'loaded'. ``facilities`` holds each known ``clues_id``
-    once. New diagnoses and dates break nothing, because a load adds them to their dimensions.
+    once. New diagnoses and dates break nothing, because a load adds them to their dimensions. The
+    lines need a ``row_id``.
     """
     known = facilities.select(F.col("clues_id").alias(FACILITY), F.lit(True).alias("_known"))
     rules = {**fact_value_rules(categories), "fk_fact_egresos_clues": F.col("_known").isNotNull()}
@@ -108,4 +111,5 @@ def judge_discharges(
 
 
 def with_outcome(judged: DataFrame, outcome: str) -> DataFrame:
+    """The rows to which :func:`judge_discharges` gave one outcome."""
     return judged.filter(F.col("outcome") == outcome)

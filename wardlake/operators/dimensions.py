@@ -31,6 +31,7 @@ _SET_ONCE = tuple(name for name in FACILITY_COLUMNS if name not in ("clues_id",
 
 
 def category_members(spark: SparkSession, category: Category) -> DataFrame:
+    """A category's fixed codes and labels as a table."""
     schema = f"{category.key} int, {category.label_column} string"
     return literal_table(spark, category.members.items(), schema).coalesce(1)
 

@@ -60,6 +60,7 @@ def top_per_key(
 
 
 def first_per_key(df: DataFrame, key: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+    """The first row of each key; see :func:`top_per_key`."""
     return top_per_key(df, key, order, 1, "_rank").drop("_rank")
 
 
@@ -71,6 +72,7 @@ def absent_from(candidates: DataFrame, stored: DataFrame | None, key: Sequence[s
 
 
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
+    """The rows of tables with the same columns, repeats included."""
     return reduce(DataFrame.unionByName, tables)
 
 

@@ -75,10 +75,12 @@ class ValidationLog:
         return read_log(self._spark, path)
 
     def has_failures(self) -> bool:
+        """Whether any finding is a FAIL."""
         return gate(self.to_frame()).first()["has_failures"]
 
 
 def read_log(spark: SparkSession, path: str) -> DataFrame:
+    """The log in a report file."""
     return spark.read.csv(str(path), schema=LOG_SCHEMA, header=True, multiLine=True, escape='"')
 
 

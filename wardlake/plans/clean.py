@@ -18,6 +18,8 @@ STAGED_DISCHARGES, STAGED_FACILITIES = "stg_saeh", "stg_clues"
 
 
 class Staged(NamedTuple):
+    """The two clean tables, as stored."""
+
     discharges: DataFrame
     facilities: DataFrame
 

@@ -37,6 +37,8 @@ def add_members(run: Run, dimension: str, members: DataFrame, key: Sequence[str]
 
 
 def seed_categories(run: Run, categories: Sequence[Category] = CATEGORIES) -> None:
+    """Add the fixed members that the category dimensions lack."""
+
     def seed(category: Category) -> None:
         members = dimensions.category_members(run.spark, category)
         add_members(run, category.table, members, [category.key])

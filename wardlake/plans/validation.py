@@ -101,6 +101,7 @@ def input_tables(checks: Sequence[Check] = STANDARD_SUITE) -> list[str]:
 
 
 def findings(tables: Mapping[str, DataFrame], checks: Sequence[Check] = STANDARD_SUITE) -> DataFrame:
+    """Run checks over named tables, cleaning the facility catalog if they ask for its staged form."""
     if STAGED_FACILITIES in checked_tables(checks) and STAGED_FACILITIES not in tables:
         tables = {**tables, STAGED_FACILITIES: clean_facilities(tables["raw_facilities"])}
     return run_checks(tables, checks)

@@ -13,6 +13,7 @@ _LONGEST_FIELD = 2**31 - 1
 
 
 def without_byte_order_mark(stream: BinaryIO) -> io.BufferedReader:
+    """The stream, positioned after a leading UTF-8 byte-order mark if it has one."""
     buffered = io.BufferedReader(stream)
     if buffered.peek(len(codecs.BOM_UTF8)).startswith(codecs.BOM_UTF8):
         buffered.read(len(codecs.BOM_UTF8))

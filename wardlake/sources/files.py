@@ -58,6 +58,7 @@ def read_folder(spark: SparkSession, folder: str, source: str) -> DataFrame:
 
 
 def from_source(files: DataFrame, source: str) -> DataFrame:
+    """The files, or portal pages, of one source."""
     return files.filter(F.col("source") == source)
 
 

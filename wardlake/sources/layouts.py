@@ -11,6 +11,7 @@ Layout = Mapping[str, Sequence[str]]
 
 
 def by_own_name(columns: Iterable[str]) -> Layout:
+    """A layout in which each column has only its own name."""
     return {name: (name,) for name in columns}
 
 

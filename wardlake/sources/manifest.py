@@ -17,6 +17,8 @@ from wardlake.sources.folders import SharedPath, materialize
 
 FILES_PER_DOCUMENT = 10_000
 
+_COMPLETE = "_complete"
+
 # The fields that an entry can have; those that a job doesn't know are left out of the JSON.
 _ENTRY = "file_id bigint, file string, url string, n_bytes bigint, sha256 string, n_extracted int"
 _DOCUMENT = f"timestamp string, source string, files array<struct<{_ENTRY}>>"
@@ -42,21 +44,23 @@ def write_manifests(
     documents = max(1, math.ceil(entries.count() / files_per_document))
     fields = [name for name in entries.columns if name != "source"]
     now = datetime.now(timezone.utc)
+    location = f"{folder}/{now:%Y%m%dT%H%M%S%f}"
     (
         entries.groupBy("source", F.pmod(F.hash(*fields), documents))
         .agg(F.sort_array(F.collect_list(F.struct(*fields))).alias("files"))
         .select(F.lit(now.isoformat()).alias("timestamp"), "source", "files")
         .withColumn("folder", F.url_encode("source"))
         .write.partitionBy("folder")
-        .json(f"{folder}/{now:%Y%m%dT%H%M%S%f}", ignoreNullFields=False)
+        .json(location, ignoreNullFields=False)
     )
+    SharedPath(entries.sparkSession, f"{location}/{_COMPLETE}").write_text("")
     return read_manifests(entries.sparkSession, folder)
 
 
 def read_manifests(spark: SparkSession, folder: str) -> DataFrame | None:
     """The entries of the newest complete manifests in a folder; None if it has none."""
     for name in reversed(SharedPath(spark, folder).children()):
-        if SharedPath(spark, f"{folder}/{name}/_SUCCESS").exists():
+        if SharedPath(spark, f"{folder}/{name}/{_COMPLETE}").exists():
             documents = spark.read.json(f"{folder}/{name}", _DOCUMENT, recursiveFileLookup=True)
             return documents.select("timestamp", "source", F.inline("files"))
     return None

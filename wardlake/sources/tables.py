@@ -29,6 +29,7 @@ def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame
 
 
 def tables_by_name(spark: SparkSession, folder: str, names: Sequence[str]) -> dict[str, DataFrame]:
+    """:func:`read_tables` as a mapping from names to tables."""
     return dict(zip(names, read_tables(spark, folder, *names)))
 
 
