@@ -6,13 +6,13 @@ graph never gains edges, and long chains collapse in a logarithmic number of pas
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlake.operators.joins import lookup
-from wardlake.sources.folders import materialize
+from wardlake.sources.folders import materialize, release
 
 
 def cluster_by_shared_keys(df: DataFrame, keys: Sequence[str], id_column: str) -> DataFrame:
@@ -43,36 +43,36 @@ def cluster_by_shared_keys(df: DataFrame, keys: Sequence[str], id_column: str) -
 def connected_components(pairs: DataFrame) -> DataFrame:
     """Map each ``node`` of a two-column edge list to its ``root``, the lowest node it can reach.
 
-    Roots themselves are not listed. Loops and edges with a null end are ignored.
+    Roots themselves are not listed. Loops and edges with a null end are ignored. Each step frees
+    the scratch space of the one before.
     """
     ends = pairs.columns
     edges = pairs.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))
-    edges = edges.filter("high != low").distinct()
+    edges = materialize(edges.filter("high != low").distinct(), "edges")
     while True:
-        edges = materialize(_small_star(materialize(_large_star(edges), "edges")), "edges")
+        edges = _small_star(_large_star(edges))
         if edges.filter("moved").isEmpty():
             return edges.select("high", "low").toDF("node", "root")
 
 
-def _lowest_neighbours(edges: DataFrame, name: str) -> DataFrame:
-    return edges.groupBy(F.col("high").alias(name)).agg(F.min("low").alias("lowest"))
+def _step(edges: DataFrame, end: str, move: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Replace the edges by what ``move`` makes of them, given the ``lowest`` neighbour of one end."""
+    # With both sides read from files, adaptive execution is free to split the edges of a hub.
+    lowest = materialize(edges.groupBy(F.col("high").alias(end)).agg(F.min("low").alias("lowest")), "lowest")
+    moved = materialize(move(edges.join(lowest, end, "left")), "edges")
+    release(edges, lowest)
+    return moved
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Move the lower end of each edge on to that end's own lowest neighbour."""
-    return lookup(edges, _lowest_neighbours(edges, "low"), ["low"], "high").select(
-        "high", F.coalesce("lowest", "low").alias("low"), F.isnotnull("lowest").alias("moved")
-    )
+    columns = ["high", F.coalesce("lowest", "low").alias("low"), F.isnotnull("lowest").alias("moved")]
+    return _step(edges, "low", lambda joined: joined.select(*columns))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Connect each node's other lower neighbours to its lowest one instead."""
     moves = F.col("low") != F.col("lowest")
-    return (
-        lookup(edges, _lowest_neighbours(edges, "high"), ["high"], "low")
-        .groupBy(
-            F.when(moves, F.col("low")).otherwise(F.col("high")).alias("high"),
-            F.col("lowest").alias("low"),
-        )
-        .agg(F.bool_or(moves | F.col("moved")).alias("moved"))
-    )
+    ends = [F.when(moves, F.col("low")).otherwise(F.col("high")).alias("high"), F.col("lowest").alias("low")]
+    moved = F.bool_or(moves | F.col("moved")).alias("moved")
+    return _step(edges, "high", lambda joined: joined.groupBy(*ends).agg(moved))

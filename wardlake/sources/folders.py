@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from pathlib import Path
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,6 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 # one large file, can be read by many.
 _ROWS_PER_GROUP = 100_000
 
+# The folder that `materialize` made for each table that it returned.
+_copies: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 class SharedPath:
     """A file or folder, resolved the way Spark's own readers resolve it."""
@@ -70,9 +75,22 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
 
     The copy outlives lost executors, has no lineage, and its size is known to the optimizer.
     """
-    location = f"{scratch_folder(df.sparkSession, label)}/rows"
-    df.write.option("parquet.block.row.count.limit", _ROWS_PER_GROUP).parquet(location)
-    return df.sparkSession.read.schema(df.schema).parquet(location)
+    folder = scratch_folder(df.sparkSession, label)
+    df.write.option("parquet.block.row.count.limit", _ROWS_PER_GROUP).parquet(f"{folder}/rows")
+    copy = df.sparkSession.read.schema(df.schema).parquet(f"{folder}/rows")
+    _copies[copy] = folder
+    return copy
+
+
+def release(*tables: DataFrame) -> None:
+    """Free the space of copies from :func:`materialize` that nothing will read again.
+
+    Any other table is left as it is.
+    """
+    for table in tables:
+        if table in _copies:
+            folder = SharedPath(table.sparkSession, _copies.pop(table))
+            folder._fs.delete(folder._path, True)
 
 
 def _scratch_root(spark: SparkSession) -> str:
@@ -80,7 +98,6 @@ def _scratch_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root:
         return root
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="wardlake-"))
-    return context.getCheckpointDir()
+    return Path(tempfile.gettempdir()).resolve().as_uri()
