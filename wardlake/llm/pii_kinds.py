@@ -128,7 +128,7 @@ KINDS = (
     ),
     Kind(
         "secret",
-        r"[A-Za-z0-9_-]{20,}+(?<=[0-9][A-Za-z0-9_-]{0,19}|A[KS]IA[A-Z]{16})",
+        r"(?<![A-Za-z0-9_-])[A-Za-z0-9_-]{20,}+(?<=[0-9][A-Za-z0-9_-]{0,19}|A[KS]IA[A-Z]{16})",
         _shaped(f"^({_KEY_PREFIXES})|[0-9][A-Za-z]++[0-9]"),
         cues=rf"\w*({_SECRET_NAMES})|bearer",
         known=f"^({_KEY_PREFIXES})",
