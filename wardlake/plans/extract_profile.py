@@ -12,7 +12,7 @@ from wardlake.functions.numbers import percentage
 from wardlake.operators.joins import union_all
 from wardlake.operators.profiling import first_values, profile_counts, top_values, value_counts
 from wardlake.sources import layouts
-from wardlake.sources.extracts import header_names, read_delimited
+from wardlake.sources.extracts import read_with_headers
 from wardlake.sources.files import has_extension
 from wardlake.sources.folders import materialize
 from wardlake.sources.store import TableStore
@@ -31,12 +31,11 @@ def profile_extracts(files: DataFrame, store: TableStore) -> DataFrame:
     ``extract_columns`` lists the header names found, and ``extract_dates`` the first five values of
     both date columns.
     """
-    extracts = files.filter(has_extension("txt"))
-    rows = materialize(read_delimited(extracts, layouts.PIPE_EXTRACT), "extracts")
+    rows, headers = read_with_headers(files.filter(has_extension("txt")), layouts.PIPE_EXTRACT)
     stored = store.replace_all(
         {
             "extract_profile": _profile(rows),
-            "extract_columns": header_names(extracts),
+            "extract_columns": headers,
             "extract_dates": first_values(rows, _DATES, order=["file_id", "record_no"]),
         }
     )

@@ -38,7 +38,7 @@ def resolve_layout(spark: SparkSession, folder: str) -> DataFrame:
 def scan_dbf_extracts(spark: SparkSession, folder: str) -> DataFrame:
     """The live records of the oldest extracts, which are dBASE tables, under the same names."""
     tables = _files(spark, folder, "egresos").filter(has_extension("dbf"))
-    return _readable_rows(spark, read_extracts(tables, layouts.DISCHARGES))
+    return _readable_rows(spark, read_extracts(tables, layouts.DISCHARGES)).drop("member_no")
 
 
 def scan_zip_members(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,15 +6,20 @@ import io
 import lzma
 import zipfile
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from typing import BinaryIO
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from wardlake.sources.delimited import without_byte_order_mark
-from wardlake.sources.files import DamagedFile, Scan, has_extension, read_files, split_damaged
+from wardlake.sources.files import Block, DamagedFile, Scan, has_extension, read_files, split_damaged
 
 CHUNK_BYTES = 1 << 20
+TEXT_ENTRIES = (".csv", ".txt")
 
 # What zipfile raises for broken structure, bad data, encryption and unsupported methods.
 _ARCHIVE_ERRORS = (
@@ -32,33 +37,54 @@ _ARCHIVE_ERRORS = (
 def archive_lines(files: DataFrame) -> Scan:
     """The Latin-1 lines of every .csv and .txt entry in the .zip files, whatever their quoting."""
     columns = ["member_no int", "member string", "line_no bigint", "line string"]
-    return split_damaged(read_files(files.filter(has_extension("zip")), _lines, columns))
+    zipped = files.filter(has_extension("zip"))
+    return split_damaged(read_files(zipped, lambda _, content: read_entries(content, _lines), columns))
 
 
 def open_archive(content: bytes) -> zipfile.ZipFile:
     """Open an archive after reading every entry to its checksum, so that no later read fails."""
-    try:
+    with _reporting_damage():
         archive = zipfile.ZipFile(io.BytesIO(content))
         for entry in archive.infolist():
+            _verify(archive, entry)
+    return archive
+
+
+def read_entries(
+    content: bytes, reader: Callable[[str, BinaryIO], Iterable[Block]], endings: Sequence[str] = TEXT_ENTRIES
+) -> Iterator[Block]:
+    """What ``reader`` makes of the entries with these endings, with their place as ``member_no``.
+
+    Every entry is inflated once, to its checksum, so damage may show after rows have been given.
+    """
+    with _reporting_damage(), zipfile.ZipFile(io.BytesIO(content)) as archive:
+        for number, entry in enumerate(archive.infolist(), 1):
+            if not entry.orig_filename.lower().endswith(tuple(endings)):
+                _verify(archive, entry)
+                continue
             with archive.open(entry) as stream:
-                while stream.read(CHUNK_BYTES):
-                    pass
+                for block in reader(entry.orig_filename, stream):
+                    yield {"member_no": number, **block}
+
+
+@contextmanager
+def _reporting_damage() -> Iterator[None]:
+    try:
+        yield
     except _ARCHIVE_ERRORS as error:
         raise DamagedFile(f"not a readable ZIP archive ({error})") from error
-    return archive
 
 
-def text_entries(content: bytes) -> Iterator[tuple[int, str, BinaryIO]]:
-    """The place in the directory, path and bytes of an archive's .csv and .txt entries."""
-    with open_archive(content) as archive:
-        for number, entry in enumerate(archive.infolist(), 1):
-            if entry.orig_filename.lower().endswith((".csv", ".txt")):
-                with archive.open(entry) as stream:
-                    yield number, entry.orig_filename, stream
+def _verify(archive: zipfile.ZipFile, entry: zipfile.ZipInfo) -> None:
+    with archive.open(entry) as stream:
+        while stream.read(CHUNK_BYTES):
+            pass
 
 
-def _lines(_name: str, content: bytes) -> Iterator[tuple[int, str, int, str]]:
-    for number, path, stream in text_entries(content):
-        for line_no, line in enumerate(without_byte_order_mark(stream), 1):
-            text = line.decode("latin-1").removesuffix("\n").removesuffix("\r")
-            yield number, path, line_no, text
+def _lines(path: str, stream: BinaryIO) -> Iterator[Block]:
+    stream, n_read = without_byte_order_mark(stream), 0
+    while chunk := stream.read(CHUNK_BYTES) + stream.readline():
+        text = (chunk.removesuffix(b"\n") + b"\n").replace(b"\r\n", b"\n")[:-1].decode("latin-1")
+        lines = pc.split_pattern(pa.array([text]), "\n").flatten()
+        yield {"member": path, "line_no": n_read + 1 + np.arange(len(lines)), "line": lines}
+        n_read += len(lines)

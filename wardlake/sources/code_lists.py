@@ -7,14 +7,13 @@ from __future__ import annotations
 
 import io
 from collections.abc import Iterator
-from itertools import islice, zip_longest
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlake.functions.sentinels import NULL_WORDS, null_if_in
 from wardlake.sources.delimited import detect_encoding, header_and_records
-from wardlake.sources.files import read_files
+from wardlake.sources.files import Block, read_files
 
 # A list of up to 20 entries is previewed in full, a longer one by its first 10.
 _SHORT_LIST, _PREVIEW = 20, 10
@@ -33,6 +32,13 @@ def code_list_cells(files: DataFrame) -> DataFrame:
     return cells.withColumn("value", null_if_in(F.col("value"), NULL_WORDS))
 
 
+def code_list_entries(files: DataFrame) -> DataFrame:
+    """The first two fields of every record as ``code`` and ``meaning``, whatever the header calls them."""
+    columns = ["file_name string", "record_no bigint", "code string", "meaning string"]
+    entries = read_files(files, _entries, columns).drop("problem")
+    return entries.withColumns({name: null_if_in(F.col(name), NULL_WORDS) for name in ("code", "meaning")})
+
+
 def code_list_overview(files: DataFrame) -> DataFrame:
     """Each list's encoding, columns and size, and the first field of its leading records."""
     columns = [
@@ -59,16 +65,26 @@ def _code_lists(files: DataFrame) -> DataFrame:
     return files.filter(F.col("file_name").endswith(".csv"))
 
 
-def _cells(_name: str, content: bytes) -> Iterator[tuple]:
+def _cells(_name: str, content: bytes) -> Iterator[Block]:
     encoding = detect_encoding(content)
     header, records = header_and_records(io.BytesIO(content), ",", encoding)
-    for record_no, record in records:
-        for column_no, (name, value) in enumerate(zip_longest(header, record[: len(header)]), 1):
-            yield record_no, column_no, name, value, encoding
+    for numbers, fields in records:
+        for column_no, (name, values) in enumerate(zip(header, fields), 1):
+            column = {"column_no": column_no, "column_name": name, "encoding": encoding}
+            yield column | {"record_no": numbers, "value": values}
+
+
+def _entries(name: str, content: bytes) -> Iterator[Block]:
+    _, records = header_and_records(io.BytesIO(content), ",", detect_encoding(content))
+    for numbers, fields in records:
+        yield {"file_name": name, "record_no": numbers} | dict(zip(("code", "meaning"), fields))
 
 
-def _outline(name: str, content: bytes) -> Iterator[tuple]:
+def _outline(name: str, content: bytes) -> Iterator[Block]:
     encoding = detect_encoding(content)
     header, records = header_and_records(io.BytesIO(content), ",", encoding)
-    codes = [record[0] for _, record in islice(records, _SHORT_LIST)]
-    yield name, encoding, header, len(codes) + sum(1 for _ in records), codes
+    n_rows, codes = 0, []
+    for numbers, fields in records:
+        n_rows += len(numbers)
+        codes += fields[0][: _SHORT_LIST - len(codes)].to_pylist()
+    yield {"file_name": name, "encoding": encoding, "header": header, "n_rows": n_rows, "codes": codes}

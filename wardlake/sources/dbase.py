@@ -1,4 +1,4 @@
-"""Splitting one dBASE III table into records, inside a task."""
+"""Splitting one dBASE III table into columns, inside a task."""
 
 from __future__ import annotations
 
@@ -6,6 +6,11 @@ import struct
 from collections.abc import Iterator
 from itertools import accumulate, pairwise
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+from wardlake.sources.delimited import BLOCK_SIZE, Records
 from wardlake.sources.files import DamagedFile
 
 # The file starts with one 32-byte block about the table, followed by one per field.
@@ -14,10 +19,10 @@ _TABLE_BLOCK = "<4xIHH"  # records, header size, record size
 _FIELD_BLOCK = "<11s5xB"  # name, width
 _VERSIONS = (0x03, 0x83)  # without and with a memo file
 _END_OF_FIELDS = 0x0D
-_DELETED = "*"
+_DELETED = ord("*")
 
 
-def header_and_records(content: bytes) -> tuple[list[str], Iterator[tuple[int, list[str]]]]:
+def fields_and_records(content: bytes) -> tuple[list[str], Iterator[Records]]:
     """The field names, and the live records with their place in the file, as Latin-1 text."""
     if len(content) < _BLOCK or content[0] not in _VERSIONS:
         raise DamagedFile("not a dBASE III table")
@@ -30,14 +35,21 @@ def header_and_records(content: bytes) -> tuple[list[str], Iterator[tuple[int, l
     if edges[-1] > record_size:
         raise DamagedFile("its fields are wider than its records")
 
-    def records() -> Iterator[tuple[int, list[str]]]:
-        for index in range(count):
-            start = header_size + index * record_size
-            text = content[start : start + record_size].decode("latin-1")
-            if text[0] != _DELETED:
-                yield index + 1, [text[left:right].strip(" ") for left, right in pairwise(edges)]
+    table = np.frombuffer(content, np.uint8, count * record_size, header_size).reshape(count, record_size)
+    live = np.flatnonzero(table[:, 0] != _DELETED)
+    records = (
+        Records(rows + 1, [_trimmed_text(table[rows, left:right]) for left, right in pairwise(edges)])
+        for rows in np.array_split(live, table.size // BLOCK_SIZE + 1)
+    )
+    return names, records
+
 
-    return names, records()
+def _trimmed_text(cells: np.ndarray) -> pa.Array:
+    """Rows of Latin-1 bytes as text. In UTF-8, each byte from 128 on becomes two."""
+    offsets = np.cumsum(np.append(0, cells.shape[1] + (cells >= 128).sum(axis=1)), dtype=np.int32)
+    encoded = cells.tobytes().decode("latin-1").encode()
+    text = pa.StringArray.from_buffers(len(cells), pa.py_buffer(offsets), pa.py_buffer(encoded))
+    return pc.ascii_trim(text, " ")
 
 
 def _fields(content: bytes, header_size: int) -> tuple[list[str], list[int]]:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import io
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
 from typing import BinaryIO
 
@@ -11,11 +11,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlake.functions.sentinels import NULL_WORDS, null_if_in
-from wardlake.sources import archives, dbase, delimited
-from wardlake.sources.files import Scan, has_extension, read_files, split_damaged
-from wardlake.sources.layouts import Layout, field_picker
-
-_Table = tuple[list[str], Iterator[tuple[int, list[str]]]]
+from wardlake.sources.archives import TEXT_ENTRIES, read_entries
+from wardlake.sources.dbase import fields_and_records
+from wardlake.sources.delimited import Records, header_and_records
+from wardlake.sources.files import Block, FileReader, Scan, has_extension, read_files, split_damaged
+from wardlake.sources.folders import materialize
+from wardlake.sources.layouts import Layout, field_positions
 
 
 def read_delimited(files: DataFrame, layout: Layout) -> DataFrame:
@@ -24,50 +25,59 @@ def read_delimited(files: DataFrame, layout: Layout) -> DataFrame:
     Gives ``file_id``, ``record_no`` and the layout's columns as untrimmed text; absent fields, empty
     ones and null words are null.
     """
-    return _read(files.filter(has_extension("csv", "txt")), layout).drop("problem")
 
+    def read(name: str, content: bytes) -> Iterator[Block]:
+        return _delimited(layout, name, io.BytesIO(content))
 
-def read_extracts(files: DataFrame, layout: Layout) -> Scan:
-    """Like :func:`read_delimited`, but also for dBASE tables and text files in ZIP archives.
+    return _read(files.filter(has_extension("csv", "txt")), layout, read).drop("problem")
 
-    Within an archive, ``record_no`` starts anew with each entry.
-    """
-    return split_damaged(_read(files.filter(has_extension("csv", "txt", "dbf", "zip")), layout))
 
+def read_with_headers(files: DataFrame, layout: Layout) -> tuple[DataFrame, DataFrame]:
+    """From one reading: :func:`read_delimited`, and how many files have each ``column_name``."""
+
+    def read(name: str, content: bytes) -> Iterator[Block]:
+        header, records = header_and_records(io.BytesIO(content), _separator(name))
+        yield {"header": sorted(set(header))}
+        yield from _picked(layout, header, records)
+
+    both = _read(files.filter(has_extension("csv", "txt")), layout, read, "header array<string>")
+    both = materialize(both.drop("problem"), "extracts")
+    names = both.select(F.explode("header").alias("column_name")).groupBy("column_name")
+    return both.filter(F.isnull("header")).drop("header"), names.agg(F.count("*").alias("n_files"))
 
-def header_names(files: DataFrame) -> DataFrame:
-    """Each ``column_name`` in the headers of the delimited files, and how many files have it."""
 
-    def names(file_name: str, content: bytes) -> Iterator[tuple[str]]:
-        header, _ = _split(file_name, io.BytesIO(content))
-        return ((name,) for name in set(header))
+def read_extracts(files: DataFrame, layout: Layout, entries: Sequence[str] = TEXT_ENTRIES) -> Scan:
+    """Like :func:`read_delimited`, but also for dBASE tables and the text ``entries`` of ZIP archives.
+
+    ``member_no`` is an entry's place in its archive and 0 outside one. ``record_no`` starts anew with
+    each entry.
+    """
+
+    def read(name: str, content: bytes) -> Iterator[Block]:
+        if name.lower().endswith(".zip"):
+            return read_entries(content, partial(_delimited, layout), entries)
+        if name.lower().endswith(".dbf"):
+            return _picked(layout, *fields_and_records(content))
+        return _delimited(layout, name, io.BytesIO(content))
 
-    found = read_files(files.filter(has_extension("csv", "txt")), names, ["column_name string"])
-    return found.groupBy("column_name").agg(F.count("*").alias("n_files"))
+    packaged = files.filter(has_extension("csv", "txt", "dbf", "zip"))
+    return split_damaged(_read(packaged, layout, read, "member_no int").fillna({"member_no": 0}))
 
 
-def _read(files: DataFrame, layout: Layout) -> DataFrame:
-    columns = ["record_no bigint", *(f"{name} string" for name in layout)]
-    read = read_files(files, partial(_records, layout), columns)
+def _read(files: DataFrame, layout: Layout, reader: FileReader, *others: str) -> DataFrame:
+    read = read_files(files, reader, [*others, "record_no bigint", *(f"{name} string" for name in layout)])
     return read.withColumns({name: null_if_in(F.col(name), NULL_WORDS) for name in layout})
 
 
-def _records(layout: Layout, file_name: str, content: bytes) -> Iterator[tuple]:
-    for header, records in _tables(file_name, content):
-        pick = field_picker(header, layout)
-        for record_no, record in records:
-            yield record_no, *pick(record)
+def _delimited(layout: Layout, name: str, stream: BinaryIO) -> Iterator[Block]:
+    return _picked(layout, *header_and_records(stream, _separator(name)))
 
 
-def _tables(file_name: str, content: bytes) -> Iterator[_Table]:
-    if file_name.lower().endswith(".dbf"):
-        yield dbase.header_and_records(content)
-    elif file_name.lower().endswith(".zip"):
-        for _, path, stream in archives.text_entries(content):
-            yield _split(path, stream)
-    else:
-        yield _split(file_name, io.BytesIO(content))
+def _picked(layout: Layout, header: Sequence[str], records: Iterable[Records]) -> Iterator[Block]:
+    positions = field_positions(header, layout)
+    for numbers, fields in records:
+        yield {"record_no": numbers} | {name: fields[position] for name, position in positions.items()}
 
 
-def _split(name: str, stream: BinaryIO) -> _Table:
-    return delimited.header_and_records(stream, "|" if name.lower().endswith(".txt") else ",")
+def _separator(name: str) -> str:
+    return "|" if name.lower().endswith(".txt") else ","

@@ -1,17 +1,18 @@
 """Tables of files: one row per file, with ``file_id``, ``source``, ``file_name`` and ``content``.
 
 Deliveries differ from file to file in header, encoding and packaging, which Spark's readers cannot
-follow within one scan. So the files are spread over tasks as bytes, and each task streams the rows
-of its files back in Arrow batches.
+follow within one scan. So the files are spread over tasks as bytes, and each task parses its files
+into Arrow columns and streams those back.
 """
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from itertools import islice
 from typing import Any, NamedTuple
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,12 +27,14 @@ log = logging.getLogger(__name__)
 DAMAGED_FILES = "damaged_files"
 _ROWS_PER_BATCH = 2_000
 
+# Some rows by column: an array, or else one value for all of them. Absent columns are null.
+Block = Mapping[str, Any]
 # Takes a file's name and content, and gives its rows.
-FileReader = Callable[[str, bytes], Iterable[Sequence[Any]]]
+FileReader = Callable[[str, bytes], Iterable[Block]]
 
 
 class DamagedFile(Exception):
-    """Raised by a file reader, before it gives any row, for a file that it cannot read."""
+    """Raised by a file reader for a file that it cannot read to the end."""
 
 
 class Scan(NamedTuple):
@@ -84,27 +87,31 @@ def flat_map(df: DataFrame, expand: Callable[..., Iterable[Sequence[Any]]], sche
 def read_files(files: DataFrame, reader: FileReader, columns: Sequence[str]) -> DataFrame:
     """Read each file that has content into ``file_id``, ``columns`` (in DDL) and ``problem``.
 
-    A damaged file gives a single row, with nothing but its id and its problem.
+    A damaged file ends with a row that has nothing but its id and its problem.
     """
+    struct = StructType.fromDDL(", ".join(["file_id bigint", *columns, "problem string"]))
+    schema = to_arrow_schema(struct)
 
-    def rows_of(file_id: int, name: str, content: bytes) -> Iterator[Sequence[Any]]:
+    def batches_of(file_id: int, name: str, content: bytes) -> Iterator[pa.RecordBatch]:
         try:
-            for row in reader(name, content):
-                yield (file_id, *row, None)
+            for block in reader(name, content):
+                yield _as_batch({"file_id": file_id, **block}, schema)
         except DamagedFile as damage:
-            yield (file_id, *[None] * len(columns), f"{name}: {damage}")
+            yield _as_batch({"file_id": file_id, "problem": f"{name}: {damage}"}, schema)
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        each_file = ([cell.as_py() for cell in cells] for batch in batches for cells in zip(*batch.columns))
+        return _gathered(batch for file in each_file for batch in batches_of(*file))
 
     present = files.filter(F.col("content").isNotNull()).select("file_id", "file_name", "content")
-    return flat_map(present, rows_of, ", ".join(["file_id bigint", *columns, "problem string"]))
+    return present.mapInArrow(read, struct)
 
 
 def split_damaged(read: DataFrame) -> Scan:
     """Separate a result of :func:`read_files`, reading the files only once."""
     stored = materialize(read, "files")
-    return Scan(
-        rows=stored.filter(F.col("problem").isNull()).drop("problem"),
-        damaged=stored.filter(F.col("problem").isNotNull()).select("file_id", "problem"),
-    )
+    damaged = materialize(stored.filter(F.isnotnull("problem")).select("file_id", "problem"), "damaged")
+    return Scan(stored.join(damaged, "file_id", "left_anti").drop("problem"), damaged)
 
 
 def report_damaged(scan: Scan, run: Run) -> DataFrame:
@@ -112,3 +119,25 @@ def report_damaged(scan: Scan, run: Run) -> DataFrame:
     if count := run.replace(DAMAGED_FILES, scan.damaged).count():
         log.warning("Skipped %d damaged files; the table %s lists them", count, DAMAGED_FILES)
     return scan.rows
+
+
+def _as_batch(block: Block, schema: pa.Schema) -> pa.RecordBatch:
+    arrays = {name: value for name, value in block.items() if isinstance(value, (pa.Array, np.ndarray))}
+    n_rows = min(map(len, arrays.values()), default=1)
+    for field in schema:
+        if field.name not in arrays:
+            arrays[field.name] = pa.repeat(pa.scalar(block.get(field.name), field.type), n_rows)
+    return pa.record_batch([arrays[name] for name in schema.names], schema=schema)
+
+
+def _gathered(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Join the batches of small files, since each one sent to Spark has a cost of its own."""
+    waiting, n_rows = [], 0
+    for batch in batches:
+        waiting.append(batch)
+        n_rows += len(batch)
+        if n_rows >= _ROWS_PER_BATCH:
+            yield pa.concat_batches(waiting)
+            waiting, n_rows = [], 0
+    if n_rows:
+        yield pa.concat_batches(waiting)

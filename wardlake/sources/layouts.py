@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from wardlake.schema import FACILITY_COLUMNS
 
@@ -39,22 +39,22 @@ PIPE_EXTRACT = by_own_name(
 
 FACILITY_CATALOG = by_own_name(FACILITY_COLUMNS)
 
+DIAGNOSIS_CATALOG: Layout = {
+    "codigo_cie10": ("CODIGO",),
+    "descripcion": ("DESCRIPCION",),
+    "grupo_cie10": ("GRUPO",),
+    "capitulo_cie10": ("CAPITULO",),
+}
+
 
-def field_picker(
-    header: Sequence[str], layout: Layout
-) -> Callable[[Sequence[str]], list[str | None]]:
-    """Make a function that takes a layout's columns out of the records under ``header``.
+def field_positions(header: Sequence[str], layout: Layout) -> dict[str, int]:
+    """Where in a record each of a layout's columns lies, for those that ``header`` has.
 
-    Names are compared trimmed and ignoring case, and the first of equal names counts. A column is
-    None if the header lacks it or the record is too short.
+    Names are compared trimmed and ignoring case, and the first of equal names counts.
     """
     names = [name.strip().lower() for name in header]
-    positions = [
-        next((names.index(alias.lower()) for alias in aliases if alias.lower() in names), None)
-        for aliases in layout.values()
-    ]
-
-    def pick(record: Sequence[str]) -> list[str | None]:
-        return [None if at is None or at >= len(record) else record[at] for at in positions]
-
-    return pick
+    found = {
+        column: [names.index(alias.lower()) for alias in aliases if alias.lower() in names]
+        for column, aliases in layout.items()
+    }
+    return {column: positions[0] for column, positions in found.items() if positions}
