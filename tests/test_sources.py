@@ -1,10 +1,13 @@
 """Edge cases of the file readers. The damaged files and hostile names are made up for the tests."""
 
 import csv
+import io
 import json
 import zipfile
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from py4j.protocol import Py4JJavaError
 
 from tests.made_up_files import (
@@ -24,7 +27,7 @@ from wardlake.plans.landing import fetch_from_mirror, land_files
 from wardlake.sources.archives import archive_lines
 from wardlake.sources.code_lists import code_list_cells
 from wardlake.sources.csv_folders import read_text_table
-from wardlake.sources.delimited import detect_encoding
+from wardlake.sources.delimited import detect_encoding, header_and_records
 from wardlake.sources.extracts import read_delimited, read_extracts
 from wardlake.sources.files import read_folder
 from wardlake.sources.links import download_links
@@ -69,6 +72,16 @@ def test_a_file_may_give_more_rows_than_fit_one_batch(spark):
     assert rows_of(rows, "record_no") == [(n,) for n in range(1, 25_001)]
 
 
+@settings(deadline=None, max_examples=300)
+@given(st.lists(st.lists(st.text('a,"\r\n\\ñ', max_size=20), max_size=4), max_size=12), st.integers(1, 400))
+def test_records_of_any_width_keep_their_numbers_across_blocks(records, block_size):
+    written = io.StringIO()
+    csv.writer(written).writerows([["x", "y"], *records])
+    _, blocks = header_and_records(io.BytesIO(written.getvalue().encode("latin-1")), ",", block_size=block_size)
+    found = [row for numbers, fields in blocks for row in zip(numbers, *(field.to_pylist() for field in fields))]
+    assert found == [(number, *[*record, None][:2]) for number, record in enumerate(filter(None, records), 1)]
+
+
 def test_damaged_files_are_reported_and_the_others_read(spark):
     stored = zip_of(("ok.csv", COMMA_EXTRACT), ("seal.bin", b"0123456789"), method=zipfile.ZIP_STORED)
     damaged = [
@@ -79,7 +92,7 @@ def test_damaged_files_are_reported_and_the_others_read(spark):
         ("empty.zip", b""),
     ]
     scan = read_extracts(file_table(spark, ("good.dbf", DBASE_EXTRACT), *damaged), LAYOUT)
-    assert rows_of(scan.rows) == [(1, 1, "AAAAA1", "004"), (1, 3, "PEÑA12", "2")]
+    assert rows_of(scan.rows) == [(1, 0, 1, "AAAAA1", "004"), (1, 0, 3, "PEÑA12", "2")]
     assert [problem.split(":")[0] for _, problem in rows_of(scan.damaged)] == [name for name, _ in damaged]
 
 
@@ -134,19 +147,44 @@ def test_only_real_anchors_give_links(spark):
     assert "Python" not in physical_plan(found) and "Exchange" not in physical_plan(found)
 
 
+@pytest.mark.parametrize(
+    ("written", "meant"),
+    [
+        ("a&hyphen;&ccaron;&numero;", "a‐č№"),
+        ("a&#150;&#x1F600;&#000000000241b", "a–😀ñb"),
+        ("a&#1114112;&amp;&#xD800;&#99999999999999999999;&bogus;", "a�&��&bogus;"),
+        ("&ntilde_&ntildeo&&#;", "ñ_&ntildeo&&#;"),
+    ],
+)
+def test_each_character_reference_is_decoded_on_its_own(spark, written, meant):
+    found = download_links(page_table(spark, ("egresos", f'<svg><title/></svg><a href="{written}.zip">')))
+    assert rows_of(found, "url") == [(f"http://x.example/{meant}.zip",)]
+
+
 def test_very_long_markup_is_read_whole(spark):
     html = f"<!--{'x' * 500_000}--><a {'b=1 ' * 50_000} href='last.zip'>"
     found = download_links(page_table(spark, ("egresos", html)))
     assert rows_of(found, "url") == [("http://x.example/last.zip",)]
 
 
-def test_long_manifests_are_cut_into_documents(spark, tmp_path):
-    entries = checksums(file_table(spark, *((f"año{n}.csv", bytes([n])) for n in range(40))))
+@pytest.mark.parametrize("n_files", [9_000, 12_000])
+def test_each_source_has_one_json_manifest_at_any_size(spark, tmp_path, n_files):
+    many = file_table(spark, *((f"año{n}.csv", b"%d" % n) for n in range(n_files)))
+    entries = checksums(many.union(file_table(spark, ('line\n"break"},', b""), source="clues")))
     assert read_manifests(spark, str(tmp_path)) is None
-    read_back = write_manifests(entries, str(tmp_path), files_per_document=10)
-    assert rows_of(read_back, *entries.columns) == rows_of(entries)
-    lines = b"".join(path.read_bytes() for path in tmp_path.glob("*/folder=egresos/*.json")).splitlines()
-    assert [list(json.loads(line)) for line in lines] == [["timestamp", "source", "files"]] * 4
+    assert rows_of(write_manifests(entries, str(tmp_path)), *entries.columns) == rows_of(entries)
+    manifests = [json.loads(path.read_bytes()) for path in sorted(tmp_path.glob("*/*/*.json"))]
+    assert [list(manifest) for manifest in manifests] == [["timestamp", "source", "files"]] * 2
+    assert [(each["source"], len(each["files"])) for each in manifests] == [("clues", 1), ("egresos", n_files)]
+
+
+def test_files_with_long_names_are_found_from_the_manifest(spark, tmp_path):
+    files = {"a" * length + ".zip": zip_of(("x.csv", b"%d" % length)) for length in (226, 251, 300)}
+    pages = page_table(spark, ("egresos", "".join(f"<a href='{name}'>" for name in files)))
+    land_files(pages, fetch_from_mirror(file_table(spark, *files.items())), str(tmp_path), "egresos")
+    paths = dict(rows_of(read_manifests(spark, str(tmp_path / "egresos" / "_manifest")), "file", "path"))
+    assert {name: (tmp_path / "egresos" / path).read_bytes() for name, path in paths.items()} == files
+    assert [paths[name] == name for name in files] == [True, True, False]
 
 
 def test_landing_unpacks_inside_its_folder_and_resumes(spark, tmp_path):

@@ -29,8 +29,8 @@ from wardlake.sources.manifest import read_manifests, write_manifests
 # Takes rows with a ``url``, and returns those that it could fetch, with their ``content`` added.
 Fetcher = Callable[[DataFrame], DataFrame]
 
-_ENTRY = "file string, url string, n_bytes bigint, sha256 string, n_extracted int"
-_LONGEST_NAME_BYTES = 200
+_ENTRY = "file string, url string, n_bytes bigint, sha256 string, n_extracted int, path string"
+_LONGEST_NAME_BYTES = 255
 
 
 def fetch_from_mirror(files: DataFrame) -> Fetcher:
@@ -58,7 +58,8 @@ def land_files(
 
     Returns each ``file`` with its ``url``, ``status`` ('landed' or 'unavailable'), ``sha256`` and
     the number of entries unpacked into ``<file>.unpacked``. Files in the folder's manifest are not
-    fetched again. With ``discover_only``, nothing is fetched and only files and urls are returned.
+    fetched again; it also has each file's ``path`` in the folder, which is a hash if no file system would
+    take the name. With ``discover_only``, nothing is fetched and only files and urls are returned.
     """
     offered = published_files(from_source(pages, source), year).select("file", "url")
     if discover_only:
@@ -92,10 +93,10 @@ def _land(folder: str, file: str, url: str, content: bytes) -> Iterator[tuple]:
             content = stored.read()
     n_extracted = 0
     if file.lower().endswith(".zip"):
-        n_extracted = _unpack(file_system, content, f"{target}.unpacked")
+        n_extracted = _unpack(file_system, content, f"{path}/{_safe_name(f'{file}.unpacked')}")
     if not is_there:
         _write(file_system, target, io.BytesIO(content))
-    yield file, url, len(content), hashlib.sha256(content).hexdigest(), n_extracted
+    yield file, url, len(content), hashlib.sha256(content).hexdigest(), n_extracted, _safe_name(file)
 
 
 def _unpack(file_system: arrow_fs.FileSystem, content: bytes, folder: str) -> int:
@@ -107,8 +108,9 @@ def _unpack(file_system: arrow_fs.FileSystem, content: bytes, folder: str) -> in
     paths = ["/".join(map(_safe_name, entry.filename.split("/"))) for entry in entries]
     parents = {path[:at] for path in paths for at, char in enumerate(path) if char == "/"}
     for entry, path in zip(entries, paths):
+        parent, name = posixpath.split(f"{folder}/{path}" + (".file" if path in parents else ""))
         with archive.open(entry) as stream:
-            _write(file_system, f"{folder}/{path}" + (".file" if path in parents else ""), stream)
+            _write(file_system, f"{parent}/{_safe_name(name)}", stream)
     return len(entries)
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+from html import unescape
 from html.entities import html5
 
 from pyspark.sql import Column, DataFrame
@@ -22,16 +24,22 @@ _DATA_FILE = r"(?i)\.(zip|rar|xlsx|csv|txt)(\?|\z)"
 _VALUE = r"""(?:"[^"]*+"|'[^']*+'|[^\s>]*+)"""
 _ATTRIBUTES = rf"(?:[^>=]++|=\s*+{_VALUE})*+"
 # Matches every comment, raw-text element and start tag, so that nothing inside one is taken for
-# markup. Group 2 holds the attributes of an anchor.
+# markup. A self-closed tag, such as the <title/> of inline SVG, has no text. Group 2 holds the
+# attributes of an anchor.
 _MARKUP = (
     r"(?is)<!--(?:-?>|.*?(?:--!?>|\z))"
-    r"|<(script|style|textarea|title)(?=[\s/>]).*?(?:</\1(?=[\s/>])|\z)"
+    r"|<(script|style|textarea|title)(?=[\s/>])(?![^>]*/>).*?(?:</\1(?=[\s/>])|\z)"
     rf"|<a(?=[\s/])({_ATTRIBUTES})>"
     rf"|<[a-z]{_ATTRIBUTES}"
 )
 _OTHER_ATTRIBUTE = rf"(?!href(?:[\s/=]|\z))[^\s/=]++(?:\s*+=\s*+{_VALUE})?+"
 _FIRST_HREF = rf"(?is)\A(?:[\s/]++|{_OTHER_ATTRIBUTE})*+href\s*+=\s*+({_VALUE})"
 
+# A character reference. In an attribute, a name that lacks its semicolon is none in front of '='.
+_REFERENCE = r"\A&(#[0-9]++;?|#[xX][0-9A-Fa-f]++;?|[A-Za-z0-9]++(?:;|(?!=)))"
+# HTML reads these numbers as cp1252 bytes.
+_LEGACY_NUMBERS = {number: unescape(f"&#{number};") for number in range(0x80, 0xA0)}
+
 
 def download_links(pages: DataFrame) -> DataFrame:
     """Each page's distinct links to data files as absolute ``url``, numbered in ``link_no``.
@@ -81,22 +89,27 @@ def _target(attributes: Column) -> Column:
 
 
 def _unescaped(text: Column) -> Column:
-    """Decode HTML character entities, with the Commons Text library that Spark ships."""
-    # The library knows HTML 4, so HTML 5's names for ASCII punctuation are made numeric first.
-    punctuation = " ".join(
-        f"&{name}=&#{ord(char)};"
-        for name, char in html5.items()
-        if name.endswith(";") and len(char) == 1 and char.isascii()
-    )
-    numeric = F.aggregate(
-        F.map_entries(F.str_to_map(F.lit(punctuation), F.lit(" "), F.lit("="))),
-        text,
-        lambda so_far, entity: F.replace(so_far, entity["key"], entity["value"]),
-    )
-    library = F.lit("org.apache.commons.text.StringEscapeUtils")
-    decoded = F.coalesce(F.try_reflect(library, F.lit("unescapeHtml4"), numeric), text)
-    only_ampersands = F.replace(text, F.lit("&amp;"), F.lit("&"))
-    return F.when(text.rlike(r"&(?!amp;)#?\w+;"), decoded).otherwise(only_ampersands)
+    """Decode each character reference on its own, as HTML5 does. An unknown name stays as it is."""
+    names = F.from_json(F.lit(json.dumps(html5)), "map<string,string>")
+
+    def decode_first(piece: Column) -> Column:
+        reference = F.regexp_extract(piece, _REFERENCE, 1)
+        named = F.try_element_at(names, reference)
+        character = F.when(reference.startswith("#"), _numbered(reference)).otherwise(named)
+        return F.coalesce(F.concat(character, F.substr(piece, F.length(reference) + 2)), piece)
+
+    decoded = F.array_join(F.transform(F.split(text, "(?=&)"), decode_first), "")
+    return F.when(text.rlike("&(?!amp;)"), decoded).otherwise(F.replace(text, F.lit("&amp;"), F.lit("&")))
+
+
+def _numbered(reference: Column) -> Column:
+    """The character of '#241;' or '#xF1;', and U+FFFD if the number has none."""
+    # Any number of more than eight digits is out of range, and so are its first eight.
+    digits = F.regexp_extract(reference, "#[xX]?0*([0-9A-Fa-f]{1,8})", 1)
+    number = F.when(reference.rlike("[xX]"), F.conv(digits, 16, 10)).otherwise(digits).cast("long")
+    is_character = number.between(1, 0x10FFFF) & ~number.between(0xD800, 0xDFFF)
+    code = F.unhex(F.lpad(F.hex(F.when(is_character, number).otherwise(0xFFFD)), 8, "0"))
+    return F.coalesce(decode(number.try_cast("int"), _LEGACY_NUMBERS), F.decode(code, "UTF-32"))
 
 
 def _absolute(target: Column) -> Column:

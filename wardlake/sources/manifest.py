@@ -1,27 +1,27 @@
 """JSON manifests that say which files were landed, and with what checksum.
 
-Every writing adds ``<folder>/<time>/folder=<source>/``, and the newest complete one counts. A
-source's manifest is ``{"timestamp", "source", "files": [...]}``. A long one is cut into several such
-documents, one per line, so that no task gathers a whole source.
+Every writing adds ``<folder>/<time>/folder=<source>/manifest.json``, and the newest complete one counts.
+At any size a manifest is one document, ``{"timestamp", "source", "files": [...]}``. Each entry has a line
+of its own, so the document is written as a stream and read back in parallel, and never held in memory.
 """
 
 from __future__ import annotations
 
-import math
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardlake.sources.folders import SharedPath, materialize
 
-FILES_PER_DOCUMENT = 10_000
-
 _COMPLETE = "_complete"
 
 # The fields that an entry can have; those that a job doesn't know are left out of the JSON.
-_ENTRY = "file_id bigint, file string, url string, n_bytes bigint, sha256 string, n_extracted int"
-_DOCUMENT = f"timestamp string, source string, files array<struct<{_ENTRY}>>"
+_ENTRY = (
+    "file_id bigint, source string, file string, url string, n_bytes bigint, sha256 string, "
+    "n_extracted int, path string"
+)
+_INDENT = "  "
 
 
 def checksums(files: DataFrame) -> DataFrame:
@@ -36,31 +36,33 @@ def checksums(files: DataFrame) -> DataFrame:
     )
 
 
-def write_manifests(
-    entries: DataFrame, folder: str, files_per_document: int = FILES_PER_DOCUMENT
-) -> DataFrame:
+def write_manifests(entries: DataFrame, folder: str) -> DataFrame:
     """Write a manifest for each ``source`` of ``entries`` and return the entries as read back."""
-    entries = materialize(entries, "entries")
-    documents = max(1, math.ceil(entries.count() / files_per_document))
-    fields = [name for name in entries.columns if name != "source"]
-    now = datetime.now(timezone.utc)
+    spark, now = entries.sparkSession, datetime.now(timezone.utc)
     location = f"{folder}/{now:%Y%m%dT%H%M%S%f}"
-    (
-        entries.groupBy("source", F.pmod(F.hash(*fields), documents))
-        .agg(F.sort_array(F.collect_list(F.struct(*fields))).alias("files"))
-        .select(F.lit(now.isoformat()).alias("timestamp"), "source", "files")
-        .withColumn("folder", F.url_encode("source"))
-        .write.partitionBy("folder")
-        .json(location, ignoreNullFields=False)
-    )
-    SharedPath(entries.sparkSession, f"{location}/{_COMPLETE}").write_text("")
-    return read_manifests(entries.sparkSession, folder)
+    entry = F.to_json(F.struct("*"), {"ignoreNullFields": "false"}).alias("entry")
+    lines = materialize(entries.select("source", entry), "entries")
+
+    in_order = Window.partitionBy("source").orderBy("entry")
+    heading = F.to_json(F.struct(F.lit(now.isoformat()).alias("timestamp"), "source"))
+    opening = F.regexp_replace(heading, r"\}\z", ',"files":[\n')
+    before = F.when(F.lag("entry").over(in_order).isNull(), opening).otherwise("")
+    after = F.when(F.lead("entry").over(in_order).isNull(), "\n]}").otherwise(",")
+    text = F.concat(before, F.lit(_INDENT), "entry", after).alias("value")
+    lines.select(F.url_encode("source").alias("folder"), text).write.partitionBy("folder").text(location)
+
+    for source in (name for name in SharedPath(spark, location).children() if name.startswith("folder=")):
+        (part,) = SharedPath(spark, f"{location}/{source}").children()
+        SharedPath(spark, f"{location}/{source}/{part}").rename_to(f"{location}/{source}/manifest.json")
+    SharedPath(spark, f"{location}/{_COMPLETE}").write_text("")
+    return read_manifests(spark, folder)
 
 
 def read_manifests(spark: SparkSession, folder: str) -> DataFrame | None:
     """The entries of the newest complete manifests in a folder; None if it has none."""
     for name in reversed(SharedPath(spark, folder).children()):
         if SharedPath(spark, f"{folder}/{name}/{_COMPLETE}").exists():
-            documents = spark.read.json(f"{folder}/{name}", _DOCUMENT, recursiveFileLookup=True)
-            return documents.select("timestamp", "source", F.inline("files"))
+            lines = spark.read.text(f"{folder}/{name}", recursiveFileLookup=True)
+            entry = F.from_json(F.btrim("value", F.lit(" ,")), _ENTRY).alias("entry")
+            return lines.filter(F.col("value").startswith(_INDENT)).select(entry).select("entry.*")
     return None
