@@ -1,4 +1,4 @@
-"""Builders for small raw tables. Facilities and patients are made up for the tests."""
+"""Builders for small raw tables. The rows are adapted from FIXTURES.md and describe no real patient."""
 
 from datetime import datetime
 

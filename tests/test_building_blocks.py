@@ -41,6 +41,11 @@ def test_many_rows_are_not_broadcast_however_well_they_compress(spark, skewed):
     assert "_salt" in physical_plan(lookup(skewed, repeats, ["key"], "id"))
 
 
+def test_a_long_table_straight_from_small_files_is_not_broadcast(spark, skewed, tmp_path):
+    spark.range(3_000_000).select((F.col("id") * 0).alias("key")).write.parquet(str(tmp_path / "zeros"))
+    assert "_salt" in physical_plan(lookup(skewed, spark.read.parquet(str(tmp_path / "zeros")), ["key"], "id"))
+
+
 @pytest.mark.parametrize("how", ["left", "inner"])
 def test_a_large_table_gives_the_rows_of_a_plain_join(no_broadcast, skewed, names, how):
     twice = names.union(names)
@@ -80,12 +85,14 @@ def test_quantiles_equal_numpy(spark):
         assert found == pytest.approx(np.quantile(groups[name], fractions), rel=1e-12, abs=0)
 
 
-def test_components_of_a_long_chain_a_hub_and_a_cycle(spark):
+def test_components_of_a_long_chain_a_hub_and_a_cycle(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("wardlake.sources.folders._scratch_root", lambda _: str(tmp_path))
     chain = random.Random(2).sample(range(300), 300)
     edges = [*zip(chain, chain[1:]), *((999, n) for n in range(500, 700)), (-1, -2), (-2, -3), (-3, -1)]
     pairs = literal_table(spark, [*edges, (2000, 2000), (2001, None)], "a bigint, b bigint")
     expected = dict.fromkeys(range(1, 300), 0) | dict.fromkeys([*range(501, 700), 999], 500)
     assert dict(connected_components(pairs).collect()) == expected | {-1: -3, -2: -3}
+    assert len(list(tmp_path.iterdir())) == 1
 
 
 def test_clusters_follow_keys_in_turn_but_never_nulls(spark, no_broadcast):

@@ -25,7 +25,7 @@ FACILITY_COLUMNS = (
     "row_id bigint, clues_id string, nombre_unidad string, institucion string, entidad_id string, "
     "tipologia string"
 )
-# These facilities and their keys are made up for the test.
+# The sample rows of this module are adapted from FIXTURES.md; the keys and place names are made up.
 FACILITIES = [
     (1, "AAGEN000154", "HOSPITAL GENERAL DE PENON", "SSA", "09", "Hospital General"),
     (2, "BBCLI000512", "CENTRO DE SALUD SANTA FE", "IMSS-BIENESTAR", "15", "Unidad de Primer Contacto"),
@@ -41,7 +41,7 @@ BY_TEXT = specs.MatchSpec(
 )
 
 
-def test_diagnoses_from_a_saved_index(spark, tmp_path):
+def test_diagnoses_from_a_saved_index(spark, tmp_path, monkeypatch):
     Matcher(specs.DIAGNOSES).fit(literal_table(spark, DIAGNOSES, DIAGNOSIS_COLUMNS), folder=str(tmp_path))
     reported = [
         (1, "a09.x", DIAGNOSES[0][2].upper(), None),
@@ -51,6 +51,9 @@ def test_diagnoses_from_a_saved_index(spark, tmp_path):
         (5, "Z99", *DIAGNOSES[3][2:]),
         (6, None, None, None),
     ]
+    # A saved index holds its vectors and postings, so searching it must not build them again.
+    monkeypatch.delattr(similarity, "as_vectors")
+    monkeypatch.delattr(similarity, "rank_postings")
     matcher = Matcher.load(spark, str(tmp_path), specs.DIAGNOSES)
     assert rows_of(matcher.match(literal_table(spark, reported, DIAGNOSIS_COLUMNS)), *VERDICT) == [
         (1, "A09X", 100.0, "Exacto", "I"),
@@ -155,6 +158,6 @@ def test_a_word_that_all_documents_share_keeps_only_k_contenders(spark):
     postings = materialize(similarity.rank_postings(weights, 5), "postings")
     assert rows_of(postings.filter("term = 'general'"), "doc_id") == [(n,) for n in range(5)]
 
-    neighbours = similarity.nearest(weights, weights, postings, 5)
+    neighbours = similarity.nearest(weights, similarity.as_vectors(weights), postings, 5)
     assert rows_of(neighbours.filter("doc_id = 1999"), "master_doc_id") == [(0,), (1,), (2,), (3,), (1999,)]
     assert "Cartesian" not in physical_plan(neighbours) and "NestedLoop" not in physical_plan(neighbours)

@@ -7,6 +7,8 @@ conflicting group and for conflicting numbers, and the best score above 0 wins.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -60,7 +62,9 @@ class Matcher:
         with store.run() as run:
             rows = run.replace("master", first_per_key(described, ["scope", "exact_key"], ["id"]))
             vocabulary = run.replace("vocabulary", tfidf.fit_vocabulary(rows, lengths))
-            run.replace("weights", tfidf.term_weights(_documents(rows), vocabulary, lengths))
+            weights = run.replace("weights", tfidf.term_weights(_documents(rows), vocabulary, lengths))
+            if folder is not None:
+                run.replace_all(self._search_tables(weights))
         self._tables = store.tables()
         return self
 
@@ -93,7 +97,8 @@ class Matcher:
         """Every pair of an input and a ``master_id`` with a ``cosine`` of at least ``min_cosine``."""
         master = self.master
         rows = materialize(self._describe(inputs, id_column, scope_column), "inputs")
-        pairs = similarity.pairs_above(self._weigh(rows), self._table("weights"), min_cosine)
+        index = self._table("weights"), self._search_table("vectors")
+        pairs = similarity.pairs_above(self._weigh(rows), *index, min_cosine)
         ours = _with_doc_ids(rows).select("scope", "doc_id", F.col("id").alias("input_id"))
         theirs = _with_doc_ids(master).select(
             "scope", F.col("doc_id").alias("master_doc_id"), F.col("id").alias("master_id")
@@ -151,25 +156,30 @@ class Matcher:
         weights = tfidf.term_weights(_documents(rows), self.vocabulary, self.spec.term_lengths)
         return materialize(weights.drop("tail_key", "term_count"), "weights")
 
-    def _postings(self) -> DataFrame:
-        if "postings" not in self._tables:
-            ranked = similarity.rank_postings(self._table("weights"), self.spec.candidates)
-            self._tables["postings"] = materialize(ranked, "postings")
-        return self._tables["postings"]
+    def _search_tables(self, weights: DataFrame) -> dict[str, DataFrame]:
+        postings = similarity.rank_postings(weights, self.spec.candidates)
+        return {"vectors": similarity.as_vectors(weights), "postings": postings}
+
+    def _search_table(self, name: str) -> DataFrame:
+        """A saved index has these tables. One in scratch space builds them for its first search."""
+        if name not in self._tables:
+            self._tables[name] = materialize(self._search_tables(self._table("weights"))[name], name)
+        return self._tables[name]
 
     def _with_shortlists(self, described: DataFrame, searched: Column, min_cosine: float) -> DataFrame:
         """Add to the rows where ``searched`` holds a ``shortlist`` of the most similar master rows.
 
         Each distinct document is searched once, however many rows have it.
         """
-        k, master_weights = self.spec.candidates, self._table("weights")
+        k = self.spec.candidates
 
         def prepare_inputs() -> tuple[DataFrame, DataFrame]:
             stored = materialize(described, "inputs")
             return stored, self._weigh(stored.filter(searched))
 
-        (rows, weights), postings = concurrently(described.sparkSession, prepare_inputs, self._postings)
-        neighbours = similarity.nearest(weights, master_weights, postings, k, min_cosine)
+        searching = (partial(self._search_table, name) for name in ("vectors", "postings"))
+        (rows, weights), vectors, postings = concurrently(described.sparkSession, prepare_inputs, *searching)
+        neighbours = similarity.nearest(weights, vectors, postings, k, min_cosine)
         # Master rows with one document tie, so only the first k of them can be listed.
         copies = top_per_key(self.master, _DOCUMENT, ["id"], k).select(
             "scope",

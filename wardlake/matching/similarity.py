@@ -52,20 +52,26 @@ def rank_postings(master: DataFrame, k: int) -> DataFrame:
     )
 
 
-def pairs_above(queries: DataFrame, master: DataFrame, floor: float) -> DataFrame:
+def as_vectors(master: DataFrame) -> DataFrame:
+    """The master's weights as one ``vector`` per ``master_doc_id``."""
+    vector = F.map_from_entries(F.collect_list(F.struct(_term_hash(), "weight")))
+    return master.groupBy("scope", F.col("doc_id").alias("master_doc_id")).agg(vector.alias("vector"))
+
+
+def pairs_above(queries: DataFrame, master: DataFrame, vectors: DataFrame, floor: float) -> DataFrame:
     """All pairs of documents whose cosine is at least ``floor`` and above 0."""
     queries = _by_query(queries)
     candidates = _candidates(queries.withColumn("floor", F.lit(floor)), master)
-    return _cosines(candidates, queries, master).filter(F.col("cosine") >= floor)
+    return _cosines(candidates, queries, vectors).filter(F.col("cosine") >= floor)
 
 
 def nearest(
-    queries: DataFrame, master: DataFrame, postings: DataFrame, k: int, floor: float = 0.0
+    queries: DataFrame, vectors: DataFrame, postings: DataFrame, k: int, floor: float = 0.0
 ) -> DataFrame:
     """Each query's ``k`` master documents of highest positive cosine; ties go to the lower id.
 
-    ``postings`` comes from :func:`rank_postings`. A positive ``floor`` leaves out weaker pairs,
-    which makes the first pass unnecessary.
+    ``vectors`` and ``postings`` come from :func:`as_vectors` and :func:`rank_postings`. A positive
+    ``floor`` leaves out weaker pairs, which makes the first pass unnecessary.
     """
     # A posting below the k-th best still matters if rounding could hide its shortfall.
     lightest = queries.agg(F.min("weight")).first()[0] or 1.0
@@ -74,9 +80,9 @@ def nearest(
     if floor > 0:
         probes = queries.withColumn("floor", F.lit(floor))
     else:
-        floors = _first_pass(queries, master, contenders, k)
+        floors = _first_pass(queries, vectors, contenders, k)
         probes = queries.join(floors, _QUERY, "left").fillna({"floor": 0.0})
-    scored = _cosines(_candidates(probes, contenders), queries, master)
+    scored = _cosines(_candidates(probes, contenders), queries, vectors)
     return _best(scored.filter(F.col("cosine") >= floor), k).drop("rank")
 
 
@@ -89,11 +95,11 @@ def _best(scored: DataFrame, k: int) -> DataFrame:
     return top_per_key(scored, _QUERY, [F.desc("cosine"), "master_doc_id"], k)
 
 
-def _first_pass(queries: DataFrame, master: DataFrame, postings: DataFrame, k: int) -> DataFrame:
+def _first_pass(queries: DataFrame, vectors: DataFrame, postings: DataFrame, k: int) -> DataFrame:
     heaviest = top_per_key(postings, _TERM, [F.desc("weight"), "doc_id"], k)
     heads = heaviest.select(*_TERM, F.col("doc_id").alias("master_doc_id"))
     pairs = lookup(queries, heads, _TERM, "doc_id", "inner").select(*_QUERY, "master_doc_id")
-    kth_best = _best(_cosines(pairs.distinct(), queries, master), k).filter(F.col("rank") == k)
+    kth_best = _best(_cosines(pairs.distinct(), queries, vectors), k).filter(F.col("rank") == k)
     return kth_best.select(*_QUERY, F.col("cosine").alias("floor"))
 
 
@@ -125,20 +131,20 @@ def _band(tail_length: Column) -> Column:
     return F.floor(tail_length * bands)
 
 
-def _cosines(pairs: DataFrame, queries: DataFrame, master: DataFrame) -> DataFrame:
-    """Look each of the query's terms up in the master's vector, and sum the products."""
+def _term_hash() -> Column:
     # A map is searched entry by entry, which is far quicker with 64-bit hashes than with text.
-    term_hash = F.xxhash64("term").alias("term_hash")
-    vectors = master.groupBy("scope", F.col("doc_id").alias("master_doc_id")).agg(
-        F.map_from_entries(F.collect_list(F.struct(term_hash, "weight"))).alias("vector")
-    )
+    return F.xxhash64("term").alias("term_hash")
+
+
+def _cosines(pairs: DataFrame, queries: DataFrame, vectors: DataFrame) -> DataFrame:
+    """Look each of the query's terms up in the master's vector, and sum the products."""
     # Summed as integers, the products give the same total in any order.
     product = (F.col("weight") * F.try_element_at("vector", "term_hash") * 1e18).cast("long")
     # Sorted while they are narrow, the pairs need no sort for the join with the query's terms.
     in_order = pairs.sortWithinPartitions(*_QUERY)
     return (
         lookup(in_order, vectors, ["scope", "master_doc_id"], "doc_id", "inner", costly=True)
-        .join(queries.select(*_QUERY, term_hash, "weight"), _QUERY)
+        .join(queries.select(*_QUERY, _term_hash(), "weight"), _QUERY)
         .groupBy(*_QUERY, "master_doc_id")
         .agg((F.floor(F.sum(product) / 1e9 + 0.5) / 1e9).alias("cosine"))
         .filter(F.col("cosine") > 0)

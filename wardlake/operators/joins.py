@@ -30,7 +30,8 @@ def lookup(
 ) -> DataFrame:
     """Left or inner equi-join of ``rows``, whose keys may be badly skewed, with ``table``.
 
-    ``table`` is broadcast if its size is within ``spark.sql.autoBroadcastJoinThreshold``.
+    ``table`` is broadcast if its size is within ``spark.sql.autoBroadcastJoinThreshold`` and it has
+    at most ``MAX_BROADCAST_ROWS`` rows.
     Otherwise both sides are shuffled, and the rows of each hot key are spread over several tasks
     by ``spread_by``, a column that varies within a key, such as a row id. Finding those keys takes
     an extra pass over ``rows``; if they are ``costly`` to compute, they are written out first.
@@ -39,10 +40,9 @@ def lookup(
         raise ValueError(f"A lookup is a 'left' or 'inner' join, not {how!r}")
     is_small = _fits_broadcast(table)
     if not is_small:
-        # Estimates for joined tables are far too high; writing one out gives its true size. Its rows
-        # are counted as well, because the repeats that a join makes compress to almost nothing.
+        # Estimates for joined tables are far too high; writing one out gives its true size.
         table = materialize(table, "lookup")
-        is_small = _fits_broadcast(table) and table.count() <= MAX_BROADCAST_ROWS
+        is_small = _fits_broadcast(table)
     if is_small:
         return rows.join(F.broadcast(table), list(on), how)
     return _salted_join(materialize(rows, "rows") if costly else rows, table, on, spread_by, how)
@@ -77,7 +77,9 @@ def union_all(tables: Iterable[DataFrame]) -> DataFrame:
 
 
 def _fits_broadcast(table: DataFrame) -> bool:
-    return estimated_bytes(table) <= broadcast_limit(table.sparkSession)
+    # Rows are counted as well, because sizes are those of files, where repeats compress to nothing.
+    is_light = estimated_bytes(table) <= broadcast_limit(table.sparkSession)
+    return is_light and table.count() <= MAX_BROADCAST_ROWS
 
 
 def _salted_join(

@@ -5,7 +5,6 @@ from __future__ import annotations
 import tempfile
 import uuid
 from pathlib import Path
-from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 # one large file, can be read by many.
 _ROWS_PER_GROUP = 100_000
 
-# The folder that `materialize` made for each table that it returned.
-_copies: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+# The attribute in which a table from `materialize` remembers the folder that was made for it.
+_OWN_FOLDER = "_wardlake_folder"
 
 
 class SharedPath:
@@ -78,7 +77,7 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
     folder = scratch_folder(df.sparkSession, label)
     df.write.option("parquet.block.row.count.limit", _ROWS_PER_GROUP).parquet(f"{folder}/rows")
     copy = df.sparkSession.read.schema(df.schema).parquet(f"{folder}/rows")
-    _copies[copy] = folder
+    setattr(copy, _OWN_FOLDER, folder)
     return copy
 
 
@@ -88,8 +87,8 @@ def release(*tables: DataFrame) -> None:
     Any other table is left as it is.
     """
     for table in tables:
-        if table in _copies:
-            folder = SharedPath(table.sparkSession, _copies.pop(table))
+        if location := vars(table).pop(_OWN_FOLDER, None):
+            folder = SharedPath(table.sparkSession, location)
             folder._fs.delete(folder._path, True)
 
 
