@@ -13,7 +13,7 @@ from tests.deliveries import (
     facilities,
     write_csv_delivery,
 )
-from tests.support import assert_matches_sql, rows_of
+from tests.support import assert_matches_sql, physical_plan, rows_of
 from wardlake.operators import integrity, kpis
 from wardlake.operators.cleaning import clean_discharges, clean_facilities
 from wardlake.plans import load
@@ -39,6 +39,22 @@ def loaded(spark, store):
     return store
 
 
+def test_the_later_file_wins_whatever_its_size_and_periods_prune_partitions(spark, store, tmp_path):
+    refused = {"edad": "130"}
+    write_csv_delivery(tmp_path / "in", [{}], [{"nombre_unidad": "old"}])
+    write_csv_delivery(tmp_path / "more", [{"fecha_egreso": "20240102"}, refused], [{"nombre_unidad": "new"}] * 50)
+    for table in ("raw_discharges", "raw_facilities"):
+        (tmp_path / "in" / table / "then.csv").write_bytes((tmp_path / "more" / table / "part.csv").read_bytes())
+    load.full_etl(spark, str(tmp_path / "in"), store.folder, run_id="january")
+
+    assert rows_of(store.read("dim_clues"), "nombre_unidad") == [("NEW",)]
+    (row,) = store.read("rejected_discharges").collect()
+    assert (row.row_id, row.origin.file[-9:], row.origin.record_no, row.run_id) == (3, "/then.csv", 2, "january")
+    period = store.read("fact_egresos").filter("anio_egreso = 2024")
+    assert rows_of(period, "fecha_egreso_id") == [(20240102,)]
+    assert "PartitionFilters: [isnotnull(anio_egreso" in physical_plan(period)
+
+
 def test_from_files_to_indicators_and_once_more(spark, store, tmp_path):
     delivery = write_csv_delivery(tmp_path / "in")
     growth = load.full_etl(spark, delivery, store.folder)
@@ -52,7 +68,7 @@ def test_from_files_to_indicators_and_once_more(spark, store, tmp_path):
     assert rows_of(growth) == sorted((name, 0, n) for name, n in expected.items())
     tables = store.tables()
     facts = tables["fact_egresos"]
-    assert tuple(facts.columns) == FACT_COLUMNS
+    assert tuple(facts.columns) == (*FACT_COLUMNS, "anio_egreso")
     assert rows_of(tables["dim_clues"])[0][:4] == (GENERAL, "HOSPITAL GENERAL DE PENON", "09", "015")
     assert rows_of(tables["dim_fecha"]) == [
         (20231225, date(2023, 12, 25), 2023, 12, "Mes 12", 25, 1, "Dia 1", 4, False),

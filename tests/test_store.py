@@ -1,3 +1,4 @@
+import json
 import shutil
 from unittest.mock import Mock
 
@@ -5,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import rows_of
-from wardlake.sources.folders import SharedPath, materialize, scratch_folder
+from wardlake.sources.folders import SharedPath, materialize, release, scratch_folder
 from wardlake.sources.store import TableStore, open_tables
 
 
@@ -87,10 +88,54 @@ def test_missing_tables_are_named(spark, store):
         open_tables(spark, store.folder)
 
 
-def test_intermediate_tables_lie_in_the_checkpoint_folder(spark):
-    files = materialize(spark.range(3), "numbers").inputFiles()
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    assert all(SharedPath(spark, path).uri.startswith(SharedPath(spark, root).uri) for path in files)
+def test_publishing_touches_as_few_files_after_many_versions_as_after_some(spark, tmp_path, monkeypatch):
+    opened = Mock(wraps=SharedPath)
+    monkeypatch.setattr("wardlake.sources.store.SharedPath", opened)
+    monkeypatch.delattr(SharedPath, "children")
+
+    def paths_touched(n_versions):
+        log = tmp_path / str(n_versions) / "_published"
+        log.mkdir(parents=True)
+        for version in range(1, n_versions + 1):
+            (log / f"{version:010d}.json").write_text(json.dumps({"version": version, "runs": [], "tables": {}}))
+        (log / "newest").write_text(str(n_versions - 1))
+        opened.reset_mock()
+        TableStore(spark, str(log.parent)).begin().publish()
+        assert (log / f"{n_versions + 1:010d}.json").exists()
+        return opened.call_count
+
+    assert paths_touched(10_000) == paths_touched(10)
+
+
+def test_listings_stay_short_and_a_broken_hint_does_no_harm(spark, store, tmp_path, monkeypatch):
+    monkeypatch.setattr("wardlake.sources.store._PARTS_PER_LISTING", 2)
+    for start in range(5):
+        with store.run() as run:
+            run.append("a", spark.range(start, start + 1, numPartitions=1))
+    log = tmp_path / "store" / "_published"
+    assert max(len(json.loads(path.read_text())["tables"]["a"]["parts"]) for path in log.glob("*.json")) == 2
+    (log / "newest").write_text("?")
+    assert rows_of(store.read("a")) == [(n,) for n in range(5)] and store.unused_folders() == []
+
+
+def test_a_table_may_become_partitioned_and_stays_so(spark, store):
+    with store.run() as run:
+        run.append("a", spark.range(2))
+        run.append("a", spark.range(0), {"odd": "int(id % 2)"})
+        run.append("a", spark.range(2, 4))
+    assert rows_of(store.read("a")) == [(0, 0), (1, 1), (2, 0), (3, 1)]
+    store.compact("a")
+    assert all("odd=" in path for path in store.read("a").inputFiles()) and store.read("a").count() == 4
+
+
+def test_intermediate_tables_lie_in_the_checkpoint_folder_until_released(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(spark.conf, "get", {"spark.checkpoint.dir": str(tmp_path)}.get)
+    copy = materialize(spark.range(3), "numbers")
+    assert all(str(tmp_path) in path for path in copy.inputFiles())
+    release(spark.read.parquet(*copy.inputFiles()))
+    assert copy.count() == 3
+    release(copy)
+    assert list(tmp_path.iterdir()) == []
 
 
 def test_a_cluster_without_a_checkpoint_folder_is_refused():

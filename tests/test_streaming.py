@@ -1,3 +1,4 @@
+import shutil
 from datetime import date, datetime
 
 import pytest
@@ -7,9 +8,9 @@ from tests.deliveries import CLINIC, GENERAL, TYPICAL_ENTRIES, TYPICAL_LINES, di
 from tests.support import rows_of
 from wardlake.operators.cleaning import clean_discharges, clean_facilities
 from wardlake.plans import load_steps as steps
-from wardlake.sources.store import Run
+from wardlake.sources.store import Run, TableStore
 from wardlake.streaming import loads, monitors
-from wardlake.streaming.feeds import DISCHARGE_FEED, FACILITY_FEED, read_feed
+from wardlake.streaming.feeds import DISCHARGE_FEED, FACILITY_FEED, forget_stream, read_feed
 
 
 @pytest.fixture
@@ -56,6 +57,20 @@ def test_each_line_is_handled_once_across_stops(spark, warehouse, deliver):
     assert rows_of(warehouse.read("dim_cie10"), "codigo_cie10") == [("A09X",), ("J189",)]
 
 
+def test_a_stream_that_lost_its_checkpoint_fails_instead_of_skipping_rows(spark, warehouse, deliver, tmp_path):
+    deliver(loads.load_facts, discharges(spark, {}))
+    shutil.copytree(warehouse.folder, tmp_path / "copy", ignore=shutil.ignore_patterns("_streams"))
+    copy, inbox = TableStore(spark, str(tmp_path / "copy")), str(tmp_path / "later")
+    discharges(spark, {"row_id": 2}).write.parquet(inbox)
+    feed = read_feed(spark, inbox, DISCHARGE_FEED)
+    with pytest.raises(StreamingQueryException, match="CheckpointMismatch"):
+        loads.load_facts(feed, copy).awaitTermination()
+
+    forget_stream(copy, "facts")
+    loads.load_facts(feed, copy).awaitTermination()
+    assert rows_of(copy.read("fact_egresos"), "row_id") == [(1,), (2,)]
+
+
 def test_stays_are_remembered_across_stops(spark, warehouse, deliver):
     undiagnosed, older = {"diagnostico": None}, {"edad": "80"}
     much_later = {"received_at": datetime(2026, 1, 1), "fecha_ingreso": "25/12/2023"}
@@ -76,7 +91,7 @@ def test_a_running_stream_takes_files_as_they_come(spark, store, tmp_path):
     finally:
         query.stop()
     assert rows_of(store.read("stays"), "edad_anios") == [(45,), (80,)]
-    assert store.completed_runs() == ["stays/0", "stays/1"]
+    assert store.begin().streams == {"stays": {"query_id": query.id, "batch_id": 1}}
     assert "RocksDB" not in spark.conf.get("spark.sql.streaming.stateStore.providerClass")
 
 

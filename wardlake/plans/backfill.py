@@ -23,8 +23,7 @@ def backfill_history(extracts: DataFrame, store: TableStore) -> DataFrame:
     """
     with store.run() as run:
         records = report_damaged(read_extracts(extracts, layouts.DISCHARGES), run)
-        clean = clean_discharges(records).withColumn("anio", F.year("fecha_egreso"))
-        history = run.replace(HISTORY, clean, partition_by=["anio"])
+        history = run.replace(HISTORY, clean_discharges(records), {"anio": "year(fecha_egreso)"})
     return history.groupBy("anio").agg(
         F.count_distinct("file_id").alias("n_files"),
         F.count("*").alias("n_egresos"),

@@ -17,11 +17,17 @@ from wardlake.sources.tables import with_row_ids
 RAW_TABLES = ("raw_discharges", "raw_facilities")
 
 
-def read_delivery(spark: SparkSession, input_folder: str, *, multiline: bool = True) -> dict[str, DataFrame]:
-    """Open the CSV files in the sub-folders ``raw_discharges`` and ``raw_facilities``."""
+def read_delivery(
+    spark: SparkSession, input_folder: str, *, multiline: bool = True, spread: bool = False
+) -> dict[str, DataFrame]:
+    """Open the CSV files in the sub-folders ``raw_discharges`` and ``raw_facilities``.
+
+    With ``spread``, a file's rows go on in many tasks. Rows that have to be numbered always do.
+    """
 
     def read(name: str) -> DataFrame:
-        return with_row_ids(read_text_table(spark, f"{input_folder}/{name}", multiline=multiline))
+        rows = read_text_table(spark, f"{input_folder}/{name}", multiline=multiline)
+        return rows.repartition("row_id") if spread and "row_id" in rows.columns else with_row_ids(rows)
 
     return dict(zip(RAW_TABLES, concurrently(spark, *(partial(read, name) for name in RAW_TABLES))))
 

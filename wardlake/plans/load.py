@@ -46,8 +46,12 @@ def full_etl(
     strict: bool = False,
     multiline: bool = True,
 ) -> DataFrame:
-    """Go from a folder of Latin-1 files to the star schema; see :func:`load_warehouse`."""
-    delivery = read_delivery(spark, input_folder, multiline=multiline)
+    """Go from a folder of Latin-1 files to the star schema; see :func:`load_warehouse`.
+
+    A file that may hold quoted line breaks is parsed by one task, but cleaned by many. With
+    ``multiline=False`` it is split from the start.
+    """
+    delivery = read_delivery(spark, input_folder, multiline=multiline, spread=multiline)
     store = TableStore(spark, warehouse_folder)
     return load_warehouse(store, **delivery, run_id=run_id, strict=strict)
 

@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from wardlake.operators import dimensions, enrichment
 from wardlake.operators.constraints import (
@@ -21,7 +22,7 @@ from wardlake.operators.constraints import (
     with_outcome,
 )
 from wardlake.operators.facts import to_facts
-from wardlake.operators.joins import absent_from
+from wardlake.operators.joins import absent_from, union_all
 from wardlake.schema import CATEGORIES, FACILITY_COLUMNS, MUNICIPALITY_KEY, Category
 from wardlake.session import concurrently
 from wardlake.sources.store import Run
@@ -30,9 +31,13 @@ FACTS = "fact_egresos"
 FACILITIES, DIAGNOSES, GEOGRAPHY, DATES = "dim_clues", "dim_cie10", "dim_geografia", "dim_fecha"
 REJECTED_FACILITIES, REJECTED_DISCHARGES = "rejected_facilities", "rejected_discharges"
 
+DISCHARGE_YEAR = "anio_egreso"
+
 
 def add_members(run: Run, dimension: str, members: DataFrame, key: Sequence[str]) -> DataFrame:
     """Append the members that a dimension lacks, and return those. Stored members win."""
+    if run.is_fragmented(dimension):
+        run.compact(dimension)
     return run.append(dimension, absent_from(members, run.read_if_present(dimension), key))
 
 
@@ -46,6 +51,14 @@ def seed_categories(run: Run, categories: Sequence[Category] = CATEGORIES) -> No
     concurrently(run.spark, *(partial(seed, category) for category in categories))
 
 
+def category_members(run: Run) -> DataFrame:
+    """The stored members of all category dimensions as ``dimension``, ``codigo`` and ``descripcion``."""
+    return union_all(
+        run.read(item.table).select(F.lit(item.table), "*").toDF("dimension", "codigo", "descripcion")
+        for item in CATEGORIES
+    )
+
+
 def infer_geography(run: Run, clean_facilities: DataFrame) -> DataFrame:
     """Add a placeholder for each new municipality of a valid catalog row."""
     valid = accepted(check_facilities(clean_facilities))
@@ -83,7 +96,7 @@ def upsert_facilities(run: Run, clean_facilities: DataFrame) -> DataFrame:
     concurrently(
         run.spark,
         partial(run.replace, FACILITIES, merged.select(*FACILITY_COLUMNS)),
-        partial(run.append, REJECTED_FACILITIES, rejected(checked)),
+        partial(set_aside, run, REJECTED_FACILITIES, rejected(checked)),
     )
     return merged
 
@@ -93,15 +106,22 @@ def enrich_diagnoses(run: Run, catalog: DataFrame) -> DataFrame:
     return run.replace(DIAGNOSES, enrichment.enrich_diagnoses(run.read(DIAGNOSES), catalog))
 
 
+def set_aside(run: Run, table: str, rows: DataFrame) -> DataFrame:
+    """Append rows that were not loaded to a table of their own, with the ``run_id`` that met them."""
+    return run.append(table, rows.withColumn("run_id", F.lit(run.label)))
+
+
 def quarantine_discharges(run: Run, judged: DataFrame) -> DataFrame:
     """Set the rows that break a constraint aside, with their values and ``violations``."""
-    return run.append(REJECTED_DISCHARGES, with_outcome(judged, QUARANTINED).drop("outcome"))
+    return set_aside(run, REJECTED_DISCHARGES, with_outcome(judged, QUARANTINED).drop("outcome"))
 
 
 def append_facts(run: Run, judged: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Append the loadable rows to the fact table and return them as stored.
 
-    Files are sorted by discharge date, so that queries for a period skip most row groups.
+    The table is partitioned by ``anio_egreso`` and its files are sorted by discharge date, so a query
+    for a period opens only the years that it names and skips most of their row groups.
     """
-    facts = to_facts(with_outcome(judged, LOADED), keep)
-    return run.append(FACTS, facts.sortWithinPartitions("fecha_egreso_id"))
+    year = "int(fecha_egreso_id div 10000)"
+    facts = to_facts(with_outcome(judged, LOADED), keep).sortWithinPartitions(F.expr(year), "fecha_egreso_id")
+    return run.append(FACTS, facts, {DISCHARGE_YEAR: year}).drop(DISCHARGE_YEAR)

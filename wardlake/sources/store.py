@@ -2,7 +2,8 @@
 
 A run writes its output into new sub-folders and then publishes one small JSON file that lists
 the folders of every table. Readers follow only the newest list, so they never see a run that is
-unfinished or has failed. Nothing is overwritten or deleted. A store has one writer at a time.
+unfinished or has failed. No data is overwritten or deleted. A store has one writer at a time.
+Publishing costs the same however many versions came before.
 """
 
 from __future__ import annotations
@@ -11,16 +12,25 @@ import json
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from functools import partial
+from functools import partial, reduce
 from urllib.parse import urlparse
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wardlake.session import concurrently
 from wardlake.sources.folders import SharedPath, scratch_folder
 from wardlake.sources.tables import table_path, tables_by_name
 
+# Partition columns, each with the SQL expression that derives it from a table's other columns.
+Partitioning = Mapping[str, str]
+
+# A listing names about this many of a table's folders, and points to an older one for the rest.
+_PARTS_PER_LISTING = 32
+_PART_COLUMN = "written"
+
 
 class TableStore:
     """The published tables of one folder."""
@@ -44,11 +54,12 @@ class TableStore:
     def unused_folders(self) -> list[str]:
         """Folders left by replaced tables and unfinished runs, which may be cleared when idle."""
         tables = self._newest_listing()["tables"]
+        used = {part for name, table in tables.items() for part in self._parts(name, table)}
         return [
             f"{self.folder}/{name}/{part}"
-            for name, table in tables.items()
+            for name in tables
             for part in SharedPath(self.spark, f"{self.folder}/{name}").children()
-            if f"{name}/{part}" not in table["parts"]
+            if f"{name}/{part}" not in used
         ]
 
     def begin(self, run_id: str | None = None) -> Run:
@@ -68,8 +79,9 @@ class TableStore:
             return run.replace_all(tables)
 
     def compact(self, name: str) -> None:
-        """Rewrite an unpartitioned table that many small appends have left in many folders."""
-        self.replace_all({name: self.read(name)})
+        """Rewrite a table that many small appends have left in many folders."""
+        with self.run() as run:
+            run.compact(name)
 
     def adopt(self, folder: str, names: Sequence[str]) -> None:
         """Start tables from a folder's ``<name>.parquet``, which are never copied or changed."""
@@ -77,34 +89,59 @@ class TableStore:
             adoptions = (partial(run.adopt, name, table_path(folder, name)) for name in names)
             concurrently(self.spark, *adoptions)
 
+    def _published(self, version: int) -> SharedPath:
+        return SharedPath(self.spark, f"{self.folder}/_published/{version:010d}.json")
+
+    def _hint(self) -> SharedPath:
+        return SharedPath(self.spark, f"{self.folder}/_published/newest")
+
     def _newest_listing(self) -> dict:
-        log = f"{self.folder}/_published"
-        names = [name for name in SharedPath(self.spark, log).children() if name.endswith(".json")]
-        if not names:
+        # The hint is written after its listing, so it may be behind, half written or missing.
+        try:
+            version = int(self._hint().read_text()) if self._hint().exists() else 0
+        except (Py4JJavaError, ValueError):
+            version = 0
+        while self._published(version + 1).exists():
+            version += 1
+        if version == 0:
             return {"version": 0, "runs": [], "tables": {}}
-        return json.loads(SharedPath(self.spark, f"{log}/{names[-1]}").read_text())
+        return json.loads(self._published(version).read_text())
+
+    def _parts(self, name: str, table: dict) -> list[str]:
+        parts = list(table["parts"])
+        while "earlier" in table:
+            table = json.loads(self._published(table["earlier"]).read_text())["tables"][name]
+            parts += table["parts"]
+        return parts
 
 
 class Run:
-    """Changes to a store that only this object sees until they are published."""
+    """Changes to a store that only this object sees until they are published.
+
+    ``streams`` holds how far each stream that feeds the store has come, and is published with the tables.
+    """
 
     def __init__(self, store: TableStore, listing: dict, run_id: str | None):
         if run_id in listing["runs"]:
             raise ValueError(f"Run {run_id!r} has already been published")
         self.spark = store.spark
-        self._folder = store.folder
+        self.label = run_id or f"version {listing['version'] + 1}"
+        self.streams: dict[str, dict] = listing.get("streams", {})
+        self._store = store
         self._version = listing["version"] + 1
         self._runs = listing["runs"] + ([] if run_id is None else [run_id])
         self._tables = listing["tables"]
+        for table in self._tables.values():
+            if len(table["parts"]) >= _PARTS_PER_LISTING:
+                table.update(parts=[], earlier=listing["version"])
 
     def table_names(self) -> list[str]:
         return sorted(self._tables)
 
     def read(self, name: str) -> DataFrame:
         if name not in self._tables:
-            raise FileNotFoundError(f"{self._folder} has no table {name!r}")
-        table = self._tables[name]
-        return self._scan(StructType.fromJson(table["schema"]), table["parts"])
+            raise FileNotFoundError(f"{self._store.folder} has no table {name!r}")
+        return self._scan(name, self._store._parts(name, self._tables[name]))
 
     def read_if_present(self, name: str) -> DataFrame | None:
         return self.read(name) if name in self._tables else None
@@ -112,52 +149,75 @@ class Run:
     def adopt(self, name: str, location: str) -> None:
         """Make existing Parquet files the whole table, leaving them where they are."""
         schema = self.spark.read.parquet(location).schema
-        self._register(name, schema, [SharedPath(self.spark, location).uri])
+        self._tables[name] = {"schema": schema.jsonValue(), "parts": [SharedPath(self.spark, location).uri]}
 
-    def replace(self, name: str, df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    def replace(self, name: str, df: DataFrame, partition_by: Partitioning | None = None) -> DataFrame:
         """Make ``df`` the whole table and return it as stored. ``df`` may read that table."""
-        self._register(name, df.schema, [self._write(name, df, partition_by)])
-        return self.read(name)
+        return self._add(name, {}, df, partition_by)
 
     def replace_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         writes = (partial(self.replace, name, df) for name, df in tables.items())
         return dict(zip(tables, concurrently(self.spark, *writes)))
 
-    def append(self, name: str, df: DataFrame) -> DataFrame:
-        """Add rows to an unpartitioned table and return them as stored.
+    def append(self, name: str, df: DataFrame, partition_by: Partitioning | None = None) -> DataFrame:
+        """Add rows to a table and return them as stored.
 
-        A column that only the old or only the new rows have is null in the others.
+        A column that only the old or only the new rows have is null in the others. A table keeps the
+        first partitioning that it is given; rows from before it derive the columns when read.
         """
-        table = self._tables.get(name, {"schema": df.schema.jsonValue(), "parts": []})
-        schema = StructType.fromJson(table["schema"])
+        return self._add(name, self._tables.get(name, {}), df, partition_by)
+
+    def is_fragmented(self, name: str) -> bool:
+        """Whether appends have spread a table over so many folders that reading it slows down."""
+        return "earlier" in self._tables.get(name, {})
+
+    def compact(self, name: str) -> None:
+        self.replace(name, self.read(name), self._tables[name].get("partition_by"))
+
+    def publish(self) -> None:
+        """Make all changes visible at once. Fails if another run was published meanwhile."""
+        listing = {"version": self._version, "runs": self._runs, "streams": self.streams}
+        draft = SharedPath(self.spark, f"{self._store.folder}/_published/{uuid.uuid4().hex}.draft")
+        draft.write_text(json.dumps(listing | {"tables": self._tables}))
+        draft.rename_to(self._store._published(self._version).uri)
+        self._store._hint().write_text(str(self._version))
+
+    def _add(self, name: str, table: dict, df: DataFrame, partition_by: Partitioning | None) -> DataFrame:
+        partition_by = table.get("partition_by") or dict(partition_by or {})
+        df = _with_derived(df, partition_by)
+        schema = StructType.fromJson(table["schema"]) if table else StructType()
         for field in df.schema:
             if field.name not in schema.names:
                 schema.add(field)
             elif field.simpleString() != schema[field.name].simpleString():
                 raise TypeError(f"{name} has {schema[field.name]}, but the new rows have {field}")
-        part = self._write(name, df)
-        self._register(name, schema, [*table["parts"], part])
-        return self._scan(schema, [part])
-
-    def publish(self) -> None:
-        """Make all changes visible at once. Fails if another run was published meanwhile."""
-        listing = {"version": self._version, "runs": self._runs, "tables": self._tables}
-        draft = SharedPath(self.spark, f"{self._folder}/_published/{uuid.uuid4().hex}.draft")
-        draft.write_text(json.dumps(listing))
-        draft.rename_to(f"{self._folder}/_published/{self._version:010d}.json")
-
-    def _register(self, name: str, schema: StructType, parts: list[str]) -> None:
-        self._tables[name] = {"schema": schema.jsonValue(), "parts": parts}
-
-    def _write(self, name: str, df: DataFrame, partition_by: Sequence[str] = ()) -> str:
-        part = f"{name}/{self._version:010d}-{uuid.uuid4().hex[:12]}"
-        df.write.parquet(f"{self._folder}/{part}", partitionBy=list(partition_by) or None)
-        return part
-
-    def _scan(self, schema: StructType, parts: Sequence[str]) -> DataFrame:
-        # Adopted parts are full URIs; the store's own are relative, so that it can be moved.
-        locations = [part if urlparse(part).scheme else f"{self._folder}/{part}" for part in parts]
-        return self.spark.read.schema(schema).parquet(*locations)
+        # Named like a partition, the folders of all appends can be read in one scan.
+        prefix = f"{_PART_COLUMN}=" if partition_by else ""
+        part = f"{name}/{prefix}{self._version:010d}-{uuid.uuid4().hex[:12]}"
+        df.write.parquet(f"{self._store.folder}/{part}", partitionBy=list(partition_by) or None)
+        changes = {"schema": schema.jsonValue(), "parts": [*table.get("parts", []), part]}
+        self._tables[name] = table | changes | {"partition_by": partition_by}
+        return self._scan(name, [part])
+
+    def _scan(self, name: str, parts: Sequence[str]) -> DataFrame:
+        folder, table = self._store.folder, self._tables[name]
+        schema = StructType.fromJson(table["schema"])
+        plain, partitioned, scans = [], [], []
+        for part in parts:
+            # Adopted parts are full URIs; the store's own are relative, so that it can be moved.
+            location = part if urlparse(part).scheme else f"{folder}/{part}"
+            (partitioned if part.startswith(f"{name}/{_PART_COLUMN}=") else plain).append(location)
+        if plain:
+            rows = self.spark.read.schema(schema).parquet(*plain)
+            scans.append(_with_derived(rows, table.get("partition_by", {})))
+        if partitioned:
+            rows = self.spark.read.schema(schema).option("basePath", f"{folder}/{name}").parquet(*partitioned)
+            scans.append(rows.select(*(f"`{column}`" for column in schema.names)))
+        return reduce(DataFrame.unionByName, scans)
+
+
+def _with_derived(df: DataFrame, columns: Partitioning) -> DataFrame:
+    return df.withColumns({name: F.expr(sql) for name, sql in columns.items()}) if columns else df
 
 
 def scratch_store(spark: SparkSession) -> TableStore:

@@ -7,12 +7,14 @@ from functools import partial
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from wardlake.operators.joins import lookup
 from wardlake.session import concurrently
+from wardlake.sources.folders import materialize
 
 
 def table_path(folder: str, name: str) -> str:
@@ -34,10 +36,31 @@ def tables_by_name(spark: SparkSession, folder: str, names: Sequence[str]) -> di
 
 
 def with_row_ids(scanned: DataFrame) -> DataFrame:
-    """Give rows fresh from their files a ``row_id`` that rises within each file, if they have none."""
+    """Number rows fresh from their files by file name and position, if they have no ``row_id``.
+
+    ``origin`` then has each row's ``file`` and its ``record_no`` there. The rows are written out on the
+    way, so that their numbers survive retries and even a single file is read on by many tasks.
+    """
     if "row_id" in scanned.columns:
         return scanned
-    return scanned.select(F.monotonically_increasing_id().alias("row_id"), "*")
+    marks = {
+        "_file": F.col("_metadata.file_path"),
+        "_split": F.col("_metadata.file_block_start"),
+        "_serial": F.monotonically_increasing_id(),
+    }
+    rows = materialize(scanned.withColumns(marks), "delivered")
+    splits = rows.groupBy("_file", "_split").agg(F.count("*").alias("n"), F.max("_serial").alias("last"))
+    # These windows see one row per split of a file, not the files' rows.
+    scopes = {"_to_id": Window.partitionBy(), "_to_record": Window.partitionBy("_file")}
+    shifts = (
+        (F.sum("n").over(scope.orderBy("_file", "_split")) - F.col("last")).alias(name)
+        for name, scope in scopes.items()
+    )
+    placed = lookup(rows, splits.select("_file", "_split", *shifts), ["_file", "_split"], "_serial")
+    serial = F.col("_serial")
+    origin = F.struct(F.col("_file").alias("file"), (serial + F.col("_to_record")).alias("record_no"))
+    numbered = placed.select((serial + F.col("_to_id")).alias("row_id"), "*")
+    return numbered.withColumn("origin", origin).drop(*marks, *scopes)
 
 
 def literal_table(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str) -> DataFrame:

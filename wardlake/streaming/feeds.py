@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from wardlake.schema import FACILITY_COLUMNS, RAW_DISCHARGE_COLUMNS
+from wardlake.sources.folders import SharedPath
 from wardlake.sources.store import Run, TableStore
 
 DISCHARGE_FEED = "row_id bigint, batch_id bigint, received_at timestamp_ntz, " + ", ".join(
@@ -16,6 +18,10 @@ DISCHARGE_FEED = "row_id bigint, batch_id bigint, received_at timestamp_ntz, " +
 FACILITY_FEED = "row_id bigint, " + ", ".join(f"{name} string" for name in FACILITY_COLUMNS)
 
 
+class CheckpointMismatch(RuntimeError):
+    """A stream was started from another checkpoint than the one that has fed its store."""
+
+
 def read_feed(
     spark: SparkSession, inbox: str, schema: str, files_per_batch: int | None = None
 ) -> DataFrame:
@@ -38,24 +44,41 @@ def publish_batches(
     """Start a stream that makes each micro-batch one run of ``store``.
 
     The stream's checkpoint lies in the store under ``name``, so starting it again resumes it. Spark
-    repeats a batch that was cut off; the store's record of runs keeps it from counting twice. With
-    ``every``, such as '5 minutes', the stream keeps running; otherwise it ends once it has caught up.
+    repeats a batch that was cut off; the store's mark of the last batch keeps it from counting twice.
+    If the checkpoint was lost or is out of date, the stream fails rather than skip or double rows; see
+    :func:`forget_stream`. With ``every``, such as '5 minutes', the stream keeps running; otherwise it
+    ends once it has caught up.
     """
+    checkpoint = f"{store.folder}/_streams/{name}"
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        run_id = f"{name}/{batch_id}"
-        if run_id in store.completed_runs():
+        query_id = json.loads(SharedPath(store.spark, f"{checkpoint}/metadata").read_text())["id"]
+        run = store.begin()
+        last = run.streams.get(name, {"query_id": query_id, "batch_id": -1})
+        if query_id != last["query_id"] or batch_id < last["batch_id"]:
+            raise CheckpointMismatch(
+                f"{checkpoint} did not lead to the store's batch {last['batch_id']}. Restore it, or leave "
+                "only new files in the inbox and call forget_stream"
+            )
+        if batch_id == last["batch_id"]:
             # The batch must still be computed, or the stream's state would miss it.
             batch.write.format("noop").mode("append").save()
             return
-        with store.run(run_id) as run:
-            write_batch(run, batch)
+        write_batch(run, batch)
+        run.streams[name] = {"query_id": query_id, "batch_id": batch_id}
+        run.publish()
 
     trigger = {"availableNow": True} if every is None else {"processingTime": every}
     return (
         stream.writeStream.foreachBatch(publish)
         .outputMode(output_mode)
-        .option("checkpointLocation", f"{store.folder}/_streams/{name}")
+        .option("checkpointLocation", checkpoint)
         .trigger(**trigger)
         .start()
     )
+
+
+def forget_stream(store: TableStore, name: str) -> None:
+    """Let a stream go on from a new checkpoint. It takes all that its inbox holds as new."""
+    with store.run() as run:
+        run.streams.pop(name, None)

@@ -49,7 +49,7 @@ def load_facts(
         with cached(batch) as judged:
             steps.extend_stored_dimensions(run, judged.filter(F.col("outcome") != DROPPED))
             steps.append_facts(run, judged, keep=_LINEAGE)
-            run.append(UNLOADED_DISCHARGES, judged.filter(F.col("outcome") != LOADED))
+            steps.set_aside(run, UNLOADED_DISCHARGES, judged.filter(F.col("outcome") != LOADED))
 
     known = store.read(steps.FACILITIES) if facilities is None else facilities
     lines = judge_discharges(conform_discharges(raw), known)
@@ -99,7 +99,7 @@ def upsert_facilities(raw: DataFrame, store: TableStore, every: str | None = Non
         concurrently(
             run.spark,
             partial(run.replace, steps.FACILITIES, merged),
-            partial(run.append, steps.REJECTED_FACILITIES, rejected(checked)),
+            partial(steps.set_aside, run, steps.REJECTED_FACILITIES, rejected(checked)),
         )
 
     checked = check_facilities(clean_facilities(raw))
