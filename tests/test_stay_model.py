@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from tests.deliveries import discharges
 from tests.support import rows_of
+from wardlake.modeling.stay_model import INPUT_COLUMNS, StayModel
 from wardlake.plans import stay_prediction
 from wardlake.queries import cleaning, modeling
 from wardlake.sources.tables import read_table, read_tables
@@ -42,6 +43,17 @@ def test_a_reloaded_model_beats_the_mean_on_new_deliveries(spark, sample_folder)
     assert rmse(plausible.prediction, actual) < 0.95 * rmse(baseline, actual)
 
 
+def test_the_rarest_of_many_diagnoses_still_has_its_effect(spark):
+    is_rare = F.col("id_egreso") < 5
+    code = F.when(is_rare, "RARE").otherwise(F.hex(F.col("id_egreso") % 1999))
+    days = F.when(is_rare, 40).otherwise(F.col("id_egreso") % 1999 % 3 + F.pmod(F.hash("id_egreso"), 4))
+    alike = spark.range(30_000).toDF("id_egreso").withColumns(dict.fromkeys(INPUT_COLUMNS, F.lit(1)))
+    stays = alike.withColumns({"diagnostico_principal_cie10": code, "dias_estancia": days})
+    highest = StayModel.train(stays).predict(stays).groupBy(is_rare).max("prediction")
+    (_, common), (_, rare) = rows_of(highest)
+    assert rare > common + 3
+
+
 def test_later_stays_never_influence_predictions(spark, awkward_folder, tmp_path):
     facts, *dimensions = read_tables(spark, awkward_folder, "fact_egresos", "dim_clues", "dim_cie10")
     altered = facts.withColumn("dias_estancia", F.expr(f"if({LATER}, 3, dias_estancia)"))

@@ -1,71 +1,85 @@
 """A ridge regression of days of stay on the patient, the diagnosis and the facility.
 
-The model's size is fixed whatever the data, and it is solved from normal equations that tasks sum
-up in one pass, so training time grows linearly with the facts.
+Every value of a category, however rare, is encoded by its smoothed mean stay. These effects are a table
+that is joined to the rows, so there may be any number of values. The regression then has a fixed handful
+of inputs, and is solved from sums that Spark gathers in one pass.
 """
 
 from __future__ import annotations
 
 import logging
+from collections.abc import Mapping
+from dataclasses import dataclass
+from itertools import combinations_with_replacement
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import CountVectorizer, VectorAssembler
-from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlake.functions.text import alphanumeric
 from wardlake.operators.constraints import MAX_AGE
+from wardlake.operators.joins import lookup
 from wardlake.schema import DIAGNOSIS
-from wardlake.session import cached
+from wardlake.sources.folders import materialize, release
+from wardlake.sources.store import TableStore
+from wardlake.sources.tables import literal_table
 
 log = logging.getLogger(__name__)
 
 LABEL = "dias_estancia"
 
-_CATEGORIES = ("grupo", "sexo_id", "procedencia_id", "tipo_ingreso_id", "institucion", "tipologia")
+_CATEGORIES = (DIAGNOSIS, "grupo", "sexo_id", "procedencia_id", "tipo_ingreso_id", "institucion", "tipologia")
 # All that the model sees of a stay: no dates, hours, costs, complications or outcomes.
-INPUT_COLUMNS = (DIAGNOSIS, *_CATEGORIES, "edad_anios", "camas_sensibles", "total_medicos")
+INPUT_COLUMNS = (*_CATEGORIES, "edad_anios", "camas_sensibles", "total_medicos")
 
-_NUMBERS = ("_age", "_log_beds", "_log_doctors")
-_WORKING_COLUMNS = ("_levels", "_one_hot", "_features", *_NUMBERS)
-
-# The commonest category values get a coefficient. Rarer and unseen ones count as average.
-_MAX_LEVELS = 512
 # A value's effect is shrunk as if this many further patients had shown none.
 _PRIOR_ROWS = 20
+_RIDGE = 20.0
 
 
+@dataclass(frozen=True)
 class StayModel:
-    """Works on the rows of :func:`wardlake.modeling.features.with_attributes`."""
+    """Works on the rows of :func:`wardlake.modeling.features.with_attributes`.
+
+    ``levels`` has, for each value of each category, its stays ``n`` and their ``excess`` days over the mean.
+    """
 
-    def __init__(self, pipeline: PipelineModel):
-        self._pipeline = pipeline
+    levels: DataFrame
+    coefficients: Mapping[str, float]
 
     @classmethod
-    def train(cls, examples: DataFrame) -> StayModel:
+    def train(cls, examples: DataFrame, row_key: str = "id_egreso") -> StayModel:
         """Learn ``dias_estancia`` from the ``INPUT_COLUMNS`` of the examples."""
-        with cached(examples.select(*INPUT_COLUMNS, LABEL)) as known:
-            inputs, count = _model_inputs(known), known.count()
-            if count == 0:
-                log.warning("There are no stays to learn from; the model will predict 0 days")
-                zeros = [F.lit(0.0).alias(name) for name in (*_NUMBERS, LABEL)]
-                inputs = examples.sparkSession.range(1).select(F.lit([""]).alias("_levels"), *zeros)
-            return cls(_estimator(max(count, 1)).fit(inputs))
+        known = materialize(examples.select(F.hash(row_key).alias(row_key), *INPUT_COLUMNS, LABEL), "stays")
+        mean = known.agg(F.avg(LABEL)).first()[0]
+        if mean is None:
+            log.warning("There are no stays to learn from; the model will predict 0 days")
+            mean = 0.0
+        excess = F.col(LABEL) - mean
+        by_level = known.withColumn("level", F.explode(F.array(*map(_level, _CATEGORIES)))).groupBy("level")
+        levels = materialize(by_level.agg(F.count("*").alias("n"), F.sum(excess).alias("excess")), "levels")
+
+        coefficients = _ridge(_with_levels(known, levels, row_key), _inputs(own_excess=excess), excess)
+        release(known)
+        return cls(levels, coefficients | {"intercept": coefficients["intercept"] + mean})
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> StayModel:
         """Open a model that :meth:`save` wrote."""
-        return cls(PipelineModel.read().session(spark).load(str(folder)))
+        saved = TableStore(spark, folder).begin()
+        return cls(saved.read("levels"), dict(saved.read("coefficients").collect()))
 
     def save(self, folder: str) -> None:
-        """Save coefficients and encodings into a folder that doesn't exist yet."""
-        self._pipeline.save(str(folder))
+        """Publish the encodings and the coefficients as two tables of a store."""
+        spark = self.levels.sparkSession
+        coefficients = literal_table(spark, self.coefficients.items(), "input string, coefficient double")
+        TableStore(spark, folder).replace_all({"levels": self.levels, "coefficients": coefficients})
 
-    def predict(self, rows: DataFrame) -> DataFrame:
-        """Add the expected days of stay as ``prediction``, which is finite and at least 0."""
-        scored = self._pipeline.transform(_model_inputs(rows)).drop(*_WORKING_COLUMNS)
-        return scored.withColumn("prediction", F.greatest("prediction", F.lit(0.0)))
+    def predict(self, rows: DataFrame, row_key: str = "id_egreso") -> DataFrame:
+        """Add the expected days as ``prediction``, finite and at least 0. Unseen values count as average."""
+        days = sum(value * self.coefficients[name] for name, value in _inputs().items())
+        prediction = F.greatest(days, F.lit(0.0)).alias("prediction")
+        return _with_levels(rows, self.levels, row_key).select(*rows.columns, prediction)
 
 
 def accuracy(predictions: DataFrame) -> DataFrame:
@@ -79,28 +93,45 @@ def accuracy(predictions: DataFrame) -> DataFrame:
     )
 
 
-def _estimator(n_examples: int) -> Pipeline:
-    one_hot = CountVectorizer(inputCol="_levels", outputCol="_one_hot", vocabSize=_MAX_LEVELS)
-    features = VectorAssembler(inputCols=["_one_hot", *_NUMBERS], outputCol="_features")
-    ridge = LinearRegression(
-        featuresCol="_features",
-        labelCol=LABEL,
-        solver="normal",
-        regParam=_PRIOR_ROWS / n_examples,
-        standardization=False,
-    )
-    return Pipeline(stages=[one_hot, features, ridge])
+def _level(category: str) -> Column:
+    value = alphanumeric(F.col(category)) if category == DIAGNOSIS else F.col(category)
+    return F.concat_ws("=", F.lit(category), value)
+
 
+def _with_levels(rows: DataFrame, levels: DataFrame, row_key: str) -> DataFrame:
+    for category in _CATEGORIES:
+        totals = levels.toDF("_level", f"_n_{category}", f"_excess_{category}")
+        rows = lookup(rows.withColumn("_level", _level(category)), totals, ["_level"], row_key, costly=True)
+    return rows
+
+
+def _inputs(own_excess: Column | None = None) -> dict[str, Column]:
+    """The regression's inputs. In training, a stay is left out of its own values' effects."""
+
+    def effect(category: str) -> Column:
+        excess, n = F.col(f"_excess_{category}"), F.col(f"_n_{category}")
+        if own_excess is not None:
+            excess, n = excess - own_excess, n - 1
+        return F.coalesce(excess / (n + _PRIOR_ROWS), F.lit(0.0))
 
-def _model_inputs(rows: DataFrame) -> DataFrame:
-    categories = {name: F.col(name) for name in _CATEGORIES} | {"dx": alphanumeric(F.col(DIAGNOSIS))}
-    levels = [F.concat_ws("=", F.lit(name), value) for name, value in categories.items()]
     zero = F.lit(0)
-    return rows.withColumns(
-        {
-            "_levels": F.array(*levels),
-            "_age": F.least(F.greatest("edad_anios", zero), F.lit(MAX_AGE)).cast("double"),
-            "_log_beds": F.log1p(F.greatest("camas_sensibles", zero)),
-            "_log_doctors": F.log1p(F.greatest("total_medicos", zero)),
-        }
-    )
+    return {
+        "intercept": F.lit(1.0),
+        "age": F.least(F.greatest("edad_anios", zero), F.lit(MAX_AGE)).cast("double"),
+        "log_beds": F.log1p(F.greatest("camas_sensibles", zero)),
+        "log_doctors": F.log1p(F.greatest("total_medicos", zero)),
+        **{category: effect(category) for category in _CATEGORIES},
+    }
+
+
+def _ridge(rows: DataFrame, inputs: Mapping[str, Column], target: Column) -> dict[str, float]:
+    """Solve the normal equations. Numbers are drawn towards no weight, and effects towards full weight."""
+    names = [*inputs, "target"]
+    products = (f"sum({a} * {b})" for a, b in combinations_with_replacement(names, 2))
+    sums = rows.select(*inputs.values(), target).toDF(*names).selectExpr(*products).first()
+    upper = np.zeros((len(names), len(names)))
+    upper[np.triu_indices(len(names))] = [total or 0.0 for total in sums]
+    moments = upper + np.triu(upper, 1).T
+    prior = np.isin(list(inputs), _CATEGORIES)
+    solution = np.linalg.solve(moments[:-1, :-1] + _RIDGE * np.eye(len(inputs)), moments[-1, :-1] + _RIDGE * prior)
+    return dict(zip(inputs, solution.tolist()))

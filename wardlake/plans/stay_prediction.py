@@ -44,4 +44,4 @@ def score(
     """Give each viable delivered line the stay that a saved model expects."""
     model = StayModel.load(raw_discharges.sparkSession, model_folder)
     rows = with_attributes(clean_discharges(raw_discharges), facilities, diagnoses, "row_id")
-    return model.predict(rows).select("row_id", LABEL, "prediction")
+    return model.predict(rows, "row_id").select("row_id", LABEL, "prediction")
