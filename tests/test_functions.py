@@ -53,7 +53,7 @@ def test_standard_text(spark):
         "Infección, de vía: urinaria/superior": "infeccion de via urinaria superior",
         "hg-cs (UMR)": "hospital general centro salud unidad medicina rural",
         "H.G. hg_2 HG2": "h g hg 2 hg2",
-        "Straße Nº 5": "strasse no 5",
+        "Straße Nº 5": "strasse n 5",
         None: "",
     }
     check(spark, standard_forms.standard_text, cases)

@@ -41,14 +41,15 @@ _SEPARATORS = r"/\-_,;:.\s"
 def standard_text(text: Column) -> Column:
     """Lower-case ASCII words, single-spaced, with abbreviations spelled out.
 
-    Abbreviations are expanded while the punctuation is still there, so 'H.G.' gives 'h g'.
+    Abbreviations are expanded while the punctuation is still there, so 'H.G.' gives 'h g'. Signs that
+    only decompose into small letters are deleted, so 'Nº 5' gives 'n 5'.
     """
     words = to_ascii(F.upper(F.coalesce(text, F.lit(""))))
     # One pass marks the abbreviations with characters that ASCII text cannot hold.
     words = _replace_words(words, "|".join(ABBREVIATIONS), "«$0»")
     for short, spelled_out in ABBREVIATIONS.items():
         words = F.replace(words, F.lit(f"«{short}»"), F.lit(spelled_out))
-    kept = F.regexp_replace(F.lower(words), f"[^a-z0-9{_SEPARATORS}]+", "")
+    kept = F.lower(F.regexp_replace(words, f"[^A-Z0-9{_SEPARATORS}]+", ""))
     return F.trim(F.regexp_replace(kept, f"[{_SEPARATORS}]+", " "))
 
 

@@ -81,7 +81,7 @@ def standard(x: str) -> str:
     for short, spelled_out in ABBREVIATIONS.items():
         text = rf"regexp_replace({text}, '\b{short}\b', '{spelled_out}', 'g')"
     text = f"regexp_replace({text}, '[/_,;:.-]', ' ', 'g')"
-    return "lower(" + single_spaced(rf"regexp_replace({text}, '[^A-Za-z0-9 \t-\r]', '', 'g')") + ")"
+    return "lower(" + single_spaced(rf"regexp_replace({text}, '[^A-Z0-9 \t-\r]', '', 'g')") + ")"
 
 
 def number(x: str) -> str:
