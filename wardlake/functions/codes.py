@@ -21,6 +21,16 @@ CHAPTERS = {
     "X": "XX", "Y": "XX", "Z": "XXI",
 }
 
+# The first and the last category of each chapter, as the classification defines them.
+CHAPTER_RANGES = {
+    "I": ("A00", "B99"), "II": ("C00", "D48"), "III": ("D50", "D89"), "IV": ("E00", "E90"),
+    "V": ("F00", "F99"), "VI": ("G00", "G99"), "VII": ("H00", "H59"), "VIII": ("H60", "H95"),
+    "IX": ("I00", "I99"), "X": ("J00", "J99"), "XI": ("K00", "K93"), "XII": ("L00", "L99"),
+    "XIII": ("M00", "M99"), "XIV": ("N00", "N99"), "XV": ("O00", "O99"), "XVI": ("P00", "P96"),
+    "XVII": ("Q00", "Q99"), "XVIII": ("R00", "R99"), "XIX": ("S00", "T98"), "XX": ("V01", "Y98"),
+    "XXI": ("Z00", "Z99"), "XXII": ("U00", "U99"),
+}
+
 
 def decode(code: Column, meanings: Mapping[Any, Any]) -> Column:
     """The meaning of a code; null for a code that isn't listed."""
@@ -29,6 +39,13 @@ def decode(code: Column, meanings: Mapping[Any, Any]) -> Column:
 
 
 def icd10_chapter(code: Column) -> Column:
-    """A diagnosis code's chapter in Roman numerals, by its first letter. Never null."""
+    """The chapter of a code's first letter, which is all that matching trusts. Never null."""
     initial = F.substring(canonical_key(code), 1, 1)
     return F.coalesce(decode(initial, CHAPTERS), F.lit(UNKNOWN_CHAPTER))
+
+
+def official_chapter(code: Column) -> Column:
+    """The chapter whose range holds a code's category, so D50 is in III and H60 in VIII. Never null."""
+    category = F.regexp_extract(canonical_key(code), r"\A[A-Z][0-9]{2}", 0)
+    chapters = (F.when(category.between(*bounds), name) for name, bounds in CHAPTER_RANGES.items())
+    return F.coalesce(*chapters, F.lit(UNKNOWN_CHAPTER))

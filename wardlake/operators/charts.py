@@ -8,50 +8,52 @@ from pyspark.sql import functions as F
 from wardlake.operators.facts import join_facility_totals, sex_label
 from wardlake.operators.joins import union_all
 from wardlake.operators.quantiles import quantile, with_positions
+from wardlake.operators.totals import Facts, frequencies, totals
 from wardlake.schema import DIAGNOSIS, FACILITY, SEX
 
 _WHISKER_REACH = 1.5
 
 
-def group_distributions(facts: DataFrame, facilities: DataFrame) -> DataFrame:
+def group_distributions(facts: Facts, facilities: DataFrame) -> DataFrame:
     """Discharges by sex, by diagnosis and by institution. Unknown members are left out."""
 
     def bars(dimension: str, counts: DataFrame, value: Column) -> DataFrame:
         labels = F.lit(dimension).alias("dimension"), value.alias("value")
-        return counts.groupBy(*labels).agg(F.sum("count").alias("n_egresos"))
+        return counts.groupBy(*labels).agg(F.sum("n").alias("n_egresos"))
 
-    by_sex = facts.filter(F.col(SEX.key).isin(*SEX.members)).groupBy(SEX.key).count()
-    by_facility = join_facility_totals(facts.groupBy(FACILITY).count(), facilities)
+    by_sex = totals(facts, SEX.key).filter(F.col(SEX.key).isin(*SEX.members))
+    by_facility = join_facility_totals(totals(facts, FACILITY), facilities)
     return union_all(
         [
             bars("sexo", by_sex, sex_label()),
-            bars("diagnostico", facts.groupBy(DIAGNOSIS).count(), F.col(DIAGNOSIS)),
+            bars("diagnostico", totals(facts, DIAGNOSIS), F.col(DIAGNOSIS)),
             bars("institucion", by_facility, F.col("institucion")),
         ]
     )
 
 
-def histogram(df: DataFrame, column: str, bins: int = 20) -> DataFrame:
+def histogram(df: Facts, column: str, bins: int = 20) -> DataFrame:
     """Count an integer column in equal bins between its extremes; the last bin is closed.
 
     Empty bins are kept, and every row carries the column's ``mean``. A constant column gets a
     range of 1 around its value. A column without values gives no rows.
     """
-    value = F.col(column).cast("long")
-    low, high, mean = df.agg(F.min(value), F.max(value), F.avg(value)).first()
+    value, n = F.col("value").cast("long"), F.col("n")
+    values = frequencies(df, [column]).filter(value.isNotNull())
+    low, high, mean = values.agg(F.min(value), F.max(value), F.sum(value * 1.0 * n) / F.sum(n)).first()
     # Everything is doubled, so that the edges of a widened range stay integers.
     if low == high:
         start, span = 2 * (low or 0) - 1, 2
     else:
         start, span = 2 * low, 2 * (high - low)
     index = F.least(F.call_function("div", (value * 2 - start) * bins, F.lit(span)), F.lit(bins - 1))
-    counts = df.filter(value.isNotNull()).groupBy(index.alias("id")).count()
+    counts = values.groupBy(index.alias("id")).agg(F.sum(n).alias("count"))
 
     def edge(position: Column) -> Column:
         return (position * span + start * bins) / (2 * bins)
 
     return (
-        df.sparkSession.range(0 if low is None else bins, numPartitions=1)
+        values.sparkSession.range(0 if low is None else bins, numPartitions=1)
         .join(counts, "id", "left")
         .select(
             (F.col("id") + 1).cast("int").alias("bin_no"),
@@ -63,18 +65,21 @@ def histogram(df: DataFrame, column: str, bins: int = 20) -> DataFrame:
     )
 
 
-def age_histogram(facts: DataFrame) -> DataFrame:
+def age_histogram(facts: Facts) -> DataFrame:
     """Discharges in 20 equal bins of patient age."""
     return histogram(facts, "edad_anios").withColumnsRenamed({"n": "n_egresos", "mean": "mean_age"})
 
 
-def box_stats(df: DataFrame, column: str, by: str) -> DataFrame:
-    """Exact quartiles, whiskers and the number of outliers of a numeric column, per group."""
+def box_stats(df: DataFrame, column: str, by: str, weight: str | None = None) -> DataFrame:
+    """Exact quartiles, whiskers and the number of outliers of a numeric column, per group.
+
+    ``weight`` names a column that says how many cases each row stands for.
+    """
     value, q1, q3 = F.col("value"), F.col("q1"), F.col("q3")
     counts = (
         df.dropna(subset=[by, column])
         .groupBy(by, F.col(column).alias("value"))
-        .agg(F.count("*").alias("n"))
+        .agg(F.sum(weight or F.lit(1)).alias("n"))
     )
     boxes = (
         with_positions(counts, by)
@@ -96,14 +101,15 @@ def box_stats(df: DataFrame, column: str, by: str) -> DataFrame:
     )
 
 
-def stay_box_stats(facts: DataFrame) -> DataFrame:
+def stay_box_stats(facts: Facts) -> DataFrame:
     """The box plot of days of stay for each known sex."""
-    labelled = facts.withColumn(SEX.label_column, sex_label())
-    return box_stats(labelled, "dias_estancia", SEX.label_column)
+    labelled = totals(facts, SEX.key, "dias_estancia").withColumn(SEX.label_column, sex_label())
+    return box_stats(labelled, "dias_estancia", SEX.label_column, weight="n")
 
 
-def age_stay_points(facts: DataFrame) -> DataFrame:
+def age_stay_points(facts: Facts) -> DataFrame:
     """The scatter of age against stay, as one weighted point per distinct position."""
     complicated = F.coalesce("esta_complicado", F.lit(False)).alias("esta_complicado")
-    points = facts.groupBy("edad_anios", "dias_estancia", complicated)
-    return points.agg(F.count("*").alias("n_egresos"))
+    position = ("edad_anios", "dias_estancia")
+    points = totals(facts, *position, "esta_complicado").groupBy(*position, complicated)
+    return points.agg(F.sum("n").alias("n_egresos"))

@@ -9,6 +9,7 @@ from wardlake.functions.dates import key_date
 from wardlake.functions.numbers import percentage
 from wardlake.operators.facts import join_facility_totals
 from wardlake.operators.joins import union_all
+from wardlake.operators.totals import Facts, counts_where, totals
 from wardlake.schema import DIAGNOSIS, FACILITY, NOT_SPECIFIED, SEX, STAY_KEY, UNKNOWN
 
 LOW_COVERAGE_PERCENT = 40
@@ -43,33 +44,33 @@ def check_discharge_rules(clean: DataFrame) -> DataFrame:
     )
 
 
-def null_profile(facts: DataFrame) -> DataFrame:
+def null_profile(facts: Facts) -> DataFrame:
     """The number of facts, and of nulls in each of their main columns."""
-    nulls = [F.count_if(F.isnull(column)).alias(name) for name, column in _NULL_METRICS.items()]
-    return facts.agg(F.count("*").alias("total"), *nulls).unpivot([], None, "metric", "conteo")
+    nulls = {name: (column, F.isnull(column)) for name, column in _NULL_METRICS.items()}
+    return counts_where(facts, {"total": (SEX.key, F.lit(True))} | nulls).toDF("metric", "conteo")
 
 
-def orphan_counts(facts: DataFrame, facilities: DataFrame, diagnoses: DataFrame) -> DataFrame:
+def orphan_counts(facts: Facts, facilities: DataFrame, diagnoses: DataFrame) -> DataFrame:
     """The number of facts without a facility, a diagnosis, an admission date or a sex."""
 
     def without_member(key: str, members: DataFrame, dimension: str) -> DataFrame:
-        orphans = facts.groupBy(key).count().join(members.toDF(key), key, "left_anti")
+        orphans = totals(facts, key).join(members.toDF(key), key, "left_anti")
         return orphans.agg(
             F.lit(f"fact→{dimension}").alias("relacion"),
-            F.coalesce(F.sum("count"), F.lit(0)).alias("huerfanos"),
+            F.coalesce(F.sum("n"), F.lit(0)).alias("huerfanos"),
         )
 
     # A load adds every calendar date to the date dimension, and the sexes are fixed.
     known_sex = F.coalesce(F.col(SEX.key).isin(*SEX.members), F.lit(False))
-    by_value = facts.agg(
-        F.count_if(key_date(F.col("fecha_ingreso_id")).isNull()).alias("fact→dim_fecha"),
-        F.count_if(~known_sex).alias("fact→dim_sexo"),
-    )
+    by_value = {
+        "fact→dim_fecha": ("fecha_ingreso_id", key_date(F.col("fecha_ingreso_id")).isNull()),
+        "fact→dim_sexo": (SEX.key, ~known_sex),
+    }
     return union_all(
         [
             without_member(FACILITY, facilities.select("clues_id"), "dim_clues"),
             without_member(DIAGNOSIS, diagnoses.select("codigo_cie10"), "dim_cie10"),
-            by_value.unpivot([], None, "relacion", "huerfanos"),
+            counts_where(facts, by_value).toDF("relacion", "huerfanos"),
         ]
     )
 

@@ -10,42 +10,52 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardlake.functions.codes import icd10_chapter
+from wardlake.functions.codes import official_chapter
 from wardlake.functions.dates import key_month, key_year
 from wardlake.functions.numbers import percentage, rounded_ratio
 from wardlake.operators.facts import join_facility_totals
 from wardlake.operators.joins import lookup
-from wardlake.operators.profiling import value_counts
 from wardlake.operators.quantiles import quantile, with_positions
+from wardlake.operators.totals import Facts, totals
 from wardlake.schema import DIAGNOSIS, FACILITY, MUNICIPALITY_KEY, RESOURCE_COLUMNS, UNKNOWN
 
 _DASHBOARD_LEVELS = ("region", "entidad_id", "institucion")
 
 
-def overall(facts: DataFrame) -> DataFrame:
+def overall(facts: Facts) -> DataFrame:
     """One row with the headline figures on stay, age and complications."""
-    n, complicated = F.count("*"), F.count_if("esta_complicado")
-    median = with_positions(value_counts(facts, ["dias_estancia"]), "column_name").agg(quantile(0.5))
-    return facts.agg(
+    by_stay = (
+        totals(facts, "dias_estancia", "edad_anios")
+        .groupBy(F.lit("all").alias("scope"), F.col("dias_estancia").alias("value"))
+        .agg(
+            *(F.sum(name).alias(name) for name in ("n", "days", "years_of_age", "complicated")),
+            F.min("edad_anios").alias("youngest"),
+            F.max("edad_anios").alias("oldest"),
+        )
+    )
+    n, complicated = (F.coalesce(F.sum(name), F.lit(0)) for name in ("n", "complicated"))
+    squares = F.sum(F.col("days").cast("double") * F.col("value")) - F.sum("days") ** 2 / F.sum("n")
+    variance = F.try_divide(F.abs(squares), n - 1)
+    return with_positions(by_stay, "scope").agg(
         n.alias("total_egresos"),
-        rounded_ratio(F.sum("dias_estancia"), n, 2).alias("alos_dias"),
-        median.scalar().alias("mediana_estancia"),
-        F.min("dias_estancia").alias("min_estancia"),
-        F.max("dias_estancia").alias("max_estancia"),
-        F.round(F.stddev_samp("dias_estancia"), 2).alias("stddev_estancia"),
-        rounded_ratio(F.sum("edad_anios"), n, 1).alias("edad_promedio"),
-        F.min("edad_anios").alias("edad_min"),
-        F.max("edad_anios").alias("edad_max"),
+        rounded_ratio(F.sum("days"), n, 2).alias("alos_dias"),
+        quantile(0.5).alias("mediana_estancia"),
+        F.min("value").alias("min_estancia"),
+        F.max("value").alias("max_estancia"),
+        F.round(F.sqrt(variance), 2).alias("stddev_estancia"),
+        rounded_ratio(F.sum("years_of_age"), n, 1).alias("edad_promedio"),
+        F.min("youngest").alias("edad_min"),
+        F.max("oldest").alias("edad_max"),
         complicated.alias("n_complicados"),
         rounded_ratio(complicated * 100, n, 1).alias("pct_complicado"),
     )
 
 
-def alos_by_institution(facts: DataFrame, facilities: DataFrame) -> DataFrame:
+def alos_by_institution(facts: Facts, facilities: DataFrame) -> DataFrame:
     """Discharges, average stay, mean age and complication rate per institution, longest first."""
     n = F.sum("n")
     return (
-        join_facility_totals(_totals(facts, FACILITY), facilities)
+        join_facility_totals(totals(facts, FACILITY), facilities)
         .groupBy("institucion")
         .agg(
             n.alias("n_egresos"),
@@ -57,12 +67,12 @@ def alos_by_institution(facts: DataFrame, facilities: DataFrame) -> DataFrame:
     )
 
 
-def alos_by_diagnosis(facts: DataFrame) -> DataFrame:
+def alos_by_diagnosis(facts: Facts) -> DataFrame:
     """Discharges and average stay per principal diagnosis, longest first."""
     return (
-        _totals(facts, F.col(DIAGNOSIS).alias("dx"))
+        totals(facts, DIAGNOSIS)
         .select(
-            "dx",
+            F.col(DIAGNOSIS).alias("dx"),
             F.col("n").alias("n_egresos"),
             rounded_ratio(F.col("days"), F.col("n"), 2).alias("alos"),
         )
@@ -70,11 +80,11 @@ def alos_by_diagnosis(facts: DataFrame) -> DataFrame:
     )
 
 
-def alos_by_chapter(facts: DataFrame) -> DataFrame:
+def alos_by_chapter(facts: Facts) -> DataFrame:
     """Discharges, distinct codes and average stay per ICD-10 chapter, longest first."""
     return (
-        _totals(facts, DIAGNOSIS)
-        .groupBy(icd10_chapter(F.col(DIAGNOSIS)).alias("capitulo"))
+        totals(facts, DIAGNOSIS)
+        .groupBy(official_chapter(F.col(DIAGNOSIS)).alias("capitulo"))
         .agg(
             F.sum("n").alias("n_egresos"),
             F.count("*").alias("n_diagnosticos"),
@@ -90,8 +100,8 @@ def case_mix_adjusted_stay(facts: DataFrame) -> DataFrame:
     ``expected_alos`` gives every patient the overall mean stay of their diagnosis. A ``stay_index``
     above 1 means longer stays than elsewhere for the same illnesses; it is null if none is expected.
     """
-    cells = _totals(facts, FACILITY, DIAGNOSIS)
-    norms = _totals(facts, DIAGNOSIS).select(DIAGNOSIS, (F.col("days") / F.col("n")).alias("norm"))
+    cells = totals(facts, FACILITY, DIAGNOSIS)
+    norms = totals(facts, DIAGNOSIS).select(DIAGNOSIS, (F.col("days") / F.col("n")).alias("norm"))
     n, days, expected_days = F.sum("n"), F.sum("days"), F.sum(F.col("n") * F.col("norm"))
     return (
         lookup(cells, norms, [DIAGNOSIS], FACILITY, costly=True)
@@ -119,7 +129,7 @@ def dashboard_measures(facts: DataFrame, facilities: DataFrame, geography: DataF
 
     Columns that a level doesn't use hold '*'.
     """
-    yearly = _totals(facts, key_year(F.col("fecha_egreso_id")).alias("anio"), FACILITY)
+    yearly = totals(facts.withColumn("anio", key_year(F.col("fecha_egreso_id"))), "anio", FACILITY)
     regions = geography.select(*MUNICIPALITY_KEY, F.col("region_ssa").alias("region"))
     sites = facilities.select("clues_id", "institucion", *MUNICIPALITY_KEY)
     sites = lookup(sites, regions, MUNICIPALITY_KEY, "clues_id")
@@ -158,7 +168,7 @@ def resource_stay_correlation(facts: DataFrame, facilities: DataFrame) -> DataFr
         )
 
     return (
-        join_facility_totals(_totals(facts, FACILITY), facilities)
+        join_facility_totals(totals(facts, FACILITY), facilities)
         .agg(F.array(*map(figures, RESOURCE_COLUMNS)).alias("figures"))
         .select(F.inline("figures"))
     )
@@ -177,12 +187,3 @@ def approx_hour_percentiles(
         .select(FACILITY, "n", F.inline(F.arrays_zip("percent", "horas")))
         .select(FACILITY, "percent", "n", "horas")
     )
-
-
-def _totals(facts: DataFrame, *keys: Column | str) -> DataFrame:
-    return facts.groupBy(*keys).agg(
-        F.count("*").alias("n"),
-        F.sum("dias_estancia").alias("days"),
-        F.sum("edad_anios").alias("years_of_age"),
-        F.count_if("esta_complicado").alias("complicated"),
-    )

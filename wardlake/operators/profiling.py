@@ -55,27 +55,29 @@ def profile_counts(
 
 def describe(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Count, mean, sample deviation, extremes and exact quartiles of numeric columns."""
-
-    def moments(name: str) -> Column:
-        return F.struct(
-            F.lit(name).alias("column_name"),
-            F.count(name).alias("n"),
-            F.avg(name).alias("mean"),
-            F.stddev_samp(name).alias("std"),
-        )
-
-    counts = value_counts(df, columns).filter(F.col("value").isNotNull())
-    order_statistics = (
-        with_positions(counts, "column_name")
-        .groupBy("column_name")
+    return describe_counts(materialize(value_counts(df, columns), "counts"), columns)
+
+
+def describe_counts(counts: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """:func:`describe` for a table whose :func:`value_counts` are already known."""
+    n, value = F.col("n"), F.col("value").cast("double")
+    present = counts.filter(value.isNotNull())
+    means = present.groupBy("column_name").agg((F.sum(n * value) / F.sum(n)).alias("mean"))
+    summaries = (
+        with_positions(present, "column_name")
+        .join(means, "column_name")
+        .groupBy("column_name", "mean")
         .agg(
+            F.sum(n).alias("n"),
+            F.sqrt(F.try_divide(F.sum(n * (value - F.col("mean")) ** 2), F.sum(n) - 1)).alias("std"),
             F.min("value").alias("min_value"),
             *(quantile(percent / 100).alias(f"p{percent}") for percent in (25, 50, 75)),
             F.max("value").alias("max_value"),
         )
     )
-    per_column = df.agg(F.array(*map(moments, columns)).alias("all")).select(F.inline("all"))
-    return per_column.join(order_statistics, "column_name", "left")
+    names = literal_table(counts.sparkSession, [[name] for name in columns], "column_name string")
+    described = names.join(summaries, "column_name", "left").fillna({"n": 0})
+    return described.select("column_name", "n", "mean", *summaries.columns[3:])
 
 
 def first_values(

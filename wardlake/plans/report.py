@@ -9,43 +9,52 @@ from pyspark.sql import functions as F
 
 from wardlake.functions.numbers import percentage
 from wardlake.operators import charts, integrity, kpis, profiling
+from wardlake.operators.totals import SharedTotals, frequencies, totals
 from wardlake.plans.load_steps import DIAGNOSES, FACILITIES, FACTS
-from wardlake.schema import FACILITY, MEASURES
+from wardlake.schema import DIAGNOSIS, FACILITY, MEASURES, SEX
 from wardlake.sources.store import TableStore
 
+# Totals by these few groupings feed every section but the inventory and the duplicates.
+_GROUPINGS = (
+    (FACILITY, DIAGNOSIS),
+    (SEX.key, "edad_anios", "dias_estancia", "esta_complicado"),
+    ("fecha_ingreso_id", "horas_estancia"),
+)
+
 
 def write_report(warehouse: Mapping[str, DataFrame], report_folder: str) -> DataFrame:
     """Publish the report's tables in a store of their own, and return the one-row summary."""
-    facts, facilities, diagnoses = (warehouse[name] for name in (FACTS, FACILITIES, DIAGNOSES))
+    facts = SharedTotals(warehouse[FACTS], _GROUPINGS)
+    facilities, diagnoses = warehouse[FACILITIES], warehouse[DIAGNOSES]
     sections = {
         "inventory": profiling.inventory(warehouse),
         "kpi_overall": kpis.overall(facts),
         "alos_by_institution": kpis.alos_by_institution(facts, facilities),
         "alos_by_diagnosis": kpis.alos_by_diagnosis(facts),
-        "describe_numeric": profiling.describe(facts, MEASURES),
+        "describe_numeric": profiling.describe_counts(frequencies(facts, MEASURES), MEASURES),
         "group_distributions": charts.group_distributions(facts, facilities),
         "age_histogram": charts.age_histogram(facts),
         "age_stay_points": charts.age_stay_points(facts),
         "stay_box_stats": charts.stay_box_stats(facts),
         "null_profile": integrity.null_profile(facts),
         "orphan_counts": integrity.orphan_counts(facts, facilities, diagnoses),
-        "duplicate_groups": integrity.duplicate_groups(facts),
+        "duplicate_groups": integrity.duplicate_groups(warehouse[FACTS]),
     }
-    with TableStore(facts.sparkSession, report_folder).run() as run:
+    with TableStore(facilities.sparkSession, report_folder).run() as run:
         return run.replace("summary", _summary(facts, run.replace_all(sections)))
 
 
-def _summary(facts: DataFrame, sections: Mapping[str, DataFrame]) -> DataFrame:
+def _summary(facts: SharedTotals, sections: Mapping[str, DataFrame]) -> DataFrame:
     nulls = sections["null_profile"].filter(F.col("metric") != "total")
-    complicated = percentage(F.count_if("esta_complicado"), F.count("*"))
-    totals = facts.agg(
-        F.count("*").alias("total_egresos"),
-        F.count_distinct(FACILITY).alias("n_clues"),
-        F.avg("dias_estancia").alias("alos_dias"),
-        F.avg("edad_anios").alias("edad_promedio"),
-        F.coalesce(complicated, F.lit(0.0)).alias("pct_complicado"),
+    n = F.sum("n")
+    overall = totals(facts, FACILITY).agg(
+        F.coalesce(n, F.lit(0)).alias("total_egresos"),
+        F.count(FACILITY).alias("n_clues"),
+        (F.sum("days") / n).alias("alos_dias"),
+        (F.sum("years_of_age") / n).alias("edad_promedio"),
+        F.coalesce(percentage(F.sum("complicated"), n), F.lit(0.0)).alias("pct_complicado"),
     )
-    return totals.select(
+    return overall.select(
         "total_egresos",
         "n_clues",
         sections["alos_by_diagnosis"].agg(F.count("dx")).scalar().alias("n_diagnosticos"),

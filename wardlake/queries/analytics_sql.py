@@ -1,7 +1,7 @@
 """The results of :mod:`wardlake.queries.analytics`, stated in DuckDB's SQL."""
 
 from wardlake.queries.quality_sql import DUPLICATE_GROUPS, NULL_PROFILE, ORPHAN_COUNTS
-from wardlake.queries.sql_forms import SEX_LABEL, chapter, half_up, key_date
+from wardlake.queries.sql_forms import SEX_LABEL, each, half_up, integer, key, key_date
 
 _ALOS = half_up("sum(dias_estancia)", "count(*)", 2)
 _MEAN_AGE = half_up("sum(edad_anios)", "count(*)", 1)
@@ -31,9 +31,42 @@ FROM fact_egresos GROUP BY dx ORDER BY alos DESC
 """
 
 ALOS_BY_CHAPTER = f"""
-SELECT {chapter("diagnostico_principal_cie10")} AS capitulo, count(*) AS n_egresos,
+WITH chapters(name, categories) AS (
+    VALUES ('I', '[AB]..'), ('II', 'C..|D[0-3].|D4[0-8]'), ('III', 'D[5-8].'), ('IV', 'E[0-8].|E90'),
+           ('V', 'F..'), ('VI', 'G..'), ('VII', 'H[0-5].'), ('VIII', 'H[6-8].|H9[0-5]'), ('IX', 'I..'),
+           ('X', 'J..'), ('XI', 'K[0-8].|K9[0-3]'), ('XII', 'L..'), ('XIII', 'M..'), ('XIV', 'N..'),
+           ('XV', 'O..'), ('XVI', 'P[0-8].|P9[0-6]'), ('XVII', 'Q..'), ('XVIII', 'R..'),
+           ('XIX', 'S..|T[0-8].|T9[0-8]'), ('XX', 'V0[1-9]|V[1-9].|[WX]..|Y[0-8].|Y9[0-8]'),
+           ('XXI', 'Z..'), ('XXII', 'U..')
+), coded AS (
+    SELECT *, regexp_extract({key("diagnostico_principal_cie10")}, '^[A-Z][0-9][0-9]') AS category
+    FROM fact_egresos
+)
+SELECT coalesce(name, 'DESCONOCIDO') AS capitulo, count(*) AS n_egresos,
        count(DISTINCT diagnostico_principal_cie10) AS n_diagnosticos, {_ALOS} AS alos
-FROM fact_egresos GROUP BY capitulo ORDER BY alos DESC
+FROM coded LEFT JOIN (
+    SELECT category, name FROM (SELECT DISTINCT category FROM coded)
+    JOIN chapters ON regexp_full_match(category, categories)
+) USING (category)
+GROUP BY capitulo ORDER BY alos DESC
+"""
+
+CAPACITY_WORKLOAD = f"""
+WITH census AS (
+    SELECT {key("clues")} AS clues_id, {integer("raw_resources.anio")} AS anio, true AS listed,
+           {each("camas_censables medicos enfermeras", lambda x: f"max({integer(x)})")}
+    FROM raw_resources GROUP BY 1, 2
+), load AS (
+    SELECT clues_establecimiento_id AS clues_id, fecha_egreso_id // 10000 AS anio, count(*) AS n,
+           sum(dias_estancia)::BIGINT AS days
+    FROM fact_egresos GROUP BY 1, 2
+)
+SELECT clues_id, anio, listed IS NOT NULL AS in_census, camas_censables, medicos, enfermeras,
+       coalesce(n, 0) AS n_egresos, coalesce(days, 0) AS total_dias, days / n AS alos,
+       if(camas_censables > 0, n_egresos / camas_censables, NULL) AS egresos_por_cama,
+       if(medicos > 0, n_egresos / medicos, NULL) AS egresos_por_medico,
+       if(enfermeras > 0, total_dias / enfermeras, NULL) AS dias_por_enfermera
+FROM (FROM census WHERE clues_id != '' AND anio IS NOT NULL) FULL JOIN load USING (clues_id, anio)
 """
 
 CASE_MIX_ADJUSTED_STAY = """
