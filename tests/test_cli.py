@@ -1,7 +1,7 @@
 import pytest
 
 from tests.deliveries import discharges, write_csv_delivery
-from tests.made_up_files import PIPE_EXTRACT
+from tests.made_up_files import PIPE_EXTRACT, zip_of
 from wardlake.cli import main
 
 
@@ -18,11 +18,11 @@ def test_from_a_delivery_to_a_query(spark, run, tmp_path):
     delivery, warehouse = write_csv_delivery(tmp_path / "in"), tmp_path / "warehouse"
     assert "latin-1" in run("ingest", delivery, tmp_path / "raw")
     assert "valid_records" in run("clean", tmp_path / "raw", tmp_path / "staging")
-    assert "dim_fecha" in run("load", delivery, warehouse, "--strict")
+    assert "dim_fecha" in run("load", delivery, warehouse, "--strict", "--single-line")
     for _ in range(2):
         run("load-increment", tmp_path / "raw", warehouse, "january")
     discharges(spark, {"edad": "90"}).write.parquet(str(tmp_path / "inbox"))
-    run("stream", "facts", tmp_path / "inbox", warehouse)
+    run("stream", "facts", tmp_path / "inbox", warehouse, "--files-per-batch", 1)
 
     query = "SELECT count(*) FROM fact_egresos WHERE edad_anios > :age"
     assert run("sql", warehouse, query, "--parameters", '{"age": 50}', "--count") == "3\n"
@@ -41,6 +41,25 @@ def test_jobs_on_existing_tables(spark, run, awkward_folder, tmp_path):
     assert "Encontrado" in run("match", "facilities", *lists, tmp_path / "matches")
 
 
+def test_a_long_result_is_written_whole(spark, run, awkward_folder, tmp_path):
+    run("sql", awkward_folder, "SELECT id FROM range(1000)", "--output", tmp_path / "rows")
+    assert spark.read.parquet(str(tmp_path / "rows")).count() == 1000
+
+
+def test_published_files_reach_the_warehouse(run, awkward_folder, tmp_path):
+    warehouse, published = tmp_path / "warehouse", tmp_path / "published"
+    published.mkdir()
+    (published / "catsexo.csv").write_text("ID,NAME\n3,Intersexual\n")
+    (published / "codes.zip").write_bytes(zip_of(("list.csv", b"CODIGO,DESCRIPCION\nB01.9,Varicela\n")))
+    (published / "2019.csv").write_text("CLUES,CAUSA,FECINGR,FECEGR\nAAAAA1,B019,20190301,20190304\n")
+    run("adopt", awkward_folder, warehouse, "dim_clues")
+    assert "INTERSEXUAL" in run("load-codes", published, warehouse)
+    assert "inserted" in run("load-diagnoses", published, warehouse)
+    run("load-extracts", published, warehouse)
+    joined = "SELECT descripcion FROM fact_egresos JOIN dim_cie10 ON codigo_cie10 = diagnostico_principal_cie10"
+    assert "Varicela" in run("sql", warehouse, joined)
+
+
 def test_jobs_on_files(run, awkward_folder, tmp_path):
     assert "landed" in run("land", awkward_folder, tmp_path, "egresos", "--year", 2023)
     extracts = tmp_path / "egresos" / "2023"

@@ -43,6 +43,7 @@ STATEMENTS = {
     warehouse.enforce_constraints: warehouse_sql.BROKEN_CONSTRAINTS,
     warehouse.enforce_facility_constraints: warehouse_sql.BROKEN_FACILITY_CONSTRAINTS,
     warehouse.load_all_or_nothing: warehouse_sql.BATCH_VERDICTS,
+    warehouse.load_new_stays: warehouse_sql.NEW_STAY_ACCOUNTS,
     warehouse.raw_to_alos: warehouse_sql.ALOS_OF_NEW_FACTS,
     analytics.kpi_overall: analytics_sql.OVERALL_KPIS,
     analytics.alos_by_institution: analytics_sql.ALOS_BY_INSTITUTION,
@@ -52,6 +53,7 @@ STATEMENTS = {
     analytics.dashboard_measures: analytics_sql.DASHBOARD_MEASURES,
     analytics.resource_stay_correlation: analytics_sql.RESOURCE_STAY_CORRELATION,
     analytics.occupancy_trend: analytics_sql.MONTHLY_OCCUPANCY,
+    analytics.capacity_workload: analytics_sql.CAPACITY_WORKLOAD,
     analytics.peak_bed_census: analytics_sql.PEAK_CENSUS,
     analytics.group_distributions: analytics_sql.GROUP_DISTRIBUTIONS,
     analytics.age_histogram: analytics_sql.AGE_HISTOGRAM,

@@ -2,7 +2,8 @@
 
 Each job is a function whose parameters are its arguments: positional ones stay positional, and
 keyword-only ones become options. Where a job reads *tables*, it takes a store or a folder of
-``<table>.parquet``.
+``<table>.parquet``. A result is shown by its first rows; where that is all a job has to give,
+``--output`` writes the whole of it.
 """
 
 from __future__ import annotations
@@ -21,11 +22,13 @@ from wardlake.matching.matcher import Matcher
 from wardlake.operators.validation_log import gate
 from wardlake.plans import (
     backfill,
+    catalogs,
     clean,
     extract_profile,
     ingest,
     landing,
     load,
+    new_stays,
     report,
     sql,
     stay_prediction,
@@ -37,7 +40,7 @@ from wardlake.sources.files import read_folder
 from wardlake.sources.store import TableStore, open_tables
 from wardlake.sources.tables import with_row_ids
 from wardlake.streaming import loads, monitors
-from wardlake.streaming.feeds import DISCHARGE_FEED, FACILITY_FEED, read_feed
+from wardlake.streaming.feeds import DISCHARGE_FEED, FACILITY_FEED, forget_stream, read_feed
 
 _ROWS_SHOWN = 100
 _MATCH_SPECS = {
@@ -67,12 +70,13 @@ def _land(
     *,
     year: int | None = None,
     discover_only: bool = False,
+    output: str | None = None,
 ) -> DataFrame:
     """Land the files that portal_pages links to, fetching them from landed_files."""
     inputs = open_tables(spark, tables)
     fetch = landing.fetch_from_mirror(inputs["landed_files"])
     pages = inputs["portal_pages"]
-    return landing.land_files(pages, fetch, root, source, year, discover_only=discover_only)
+    return _kept(landing.land_files(pages, fetch, root, source, year, discover_only=discover_only), output)
 
 
 def _profile(spark: SparkSession, extracts: str, output: str) -> DataFrame:
@@ -87,9 +91,9 @@ def _backfill(spark: SparkSession, extracts: str, output: str) -> DataFrame:
     return backfill.backfill_history(files, TableStore(spark, output))
 
 
-def _ingest(spark: SparkSession, delivery: str, output: str) -> DataFrame:
+def _ingest(spark: SparkSession, delivery: str, output: str, *, single_line: bool = False) -> DataFrame:
     """Store a delivery's Latin-1 CSV files as all-text tables."""
-    return ingest.ingest(spark, delivery, output)
+    return ingest.ingest(spark, delivery, output, multiline=not single_line)
 
 
 def _clean(spark: SparkSession, tables: str, output: str) -> DataFrame:
@@ -99,10 +103,16 @@ def _clean(spark: SparkSession, tables: str, output: str) -> DataFrame:
 
 
 def _load(
-    spark: SparkSession, delivery: str, warehouse: str, *, run_id: str | None = None, strict: bool = False
+    spark: SparkSession,
+    delivery: str,
+    warehouse: str,
+    *,
+    run_id: str | None = None,
+    strict: bool = False,
+    single_line: bool = False,
 ) -> DataFrame:
     """Run everything from a delivery's CSV files to the star schema."""
-    return load.full_etl(spark, delivery, warehouse, run_id=run_id, strict=strict)
+    return load.full_etl(spark, delivery, warehouse, run_id=run_id, strict=strict, multiline=not single_line)
 
 
 def _load_increment(spark: SparkSession, tables: str, warehouse: str, run_id: str) -> None:
@@ -111,21 +121,56 @@ def _load_increment(spark: SparkSession, tables: str, warehouse: str, run_id: st
     load.load_increment(TableStore(spark, warehouse), run_id, raw)
 
 
-def _load_batches(spark: SparkSession, tables: str, warehouse: str) -> DataFrame:
+def _load_batches(spark: SparkSession, tables: str, warehouse: str, *, output: str | None = None) -> DataFrame:
     """Load each batch of ingested discharges entirely or not at all."""
     raw = open_tables(spark, tables)["raw_discharges"]
-    return load.load_whole_batches(TableStore(spark, warehouse), raw)
+    return _kept(load.load_whole_batches(TableStore(spark, warehouse), raw), output)
+
+
+def _load_new(spark: SparkSession, tables: str, warehouse: str, *, output: str | None = None) -> DataFrame:
+    """Load only the stays of ingested discharges that the warehouse lacks."""
+    raw = open_tables(spark, tables)["raw_discharges"]
+    return _kept(new_stays.load_new_stays(TableStore(spark, warehouse), raw), output)
+
+
+def _load_extracts(spark: SparkSession, extracts: str, warehouse: str) -> DataFrame:
+    """Load the new stays of a folder of published extracts in any layout and packaging."""
+    added = new_stays.load_extracts(TableStore(spark, warehouse), read_folder(spark, extracts, "egresos"))
+    return added.selectExpr("count(*) AS n_appended", "count(DISTINCT file_id) AS n_files")
+
+
+def _load_codes(spark: SparkSession, lists: str, warehouse: str, *, output: str | None = None) -> DataFrame:
+    """Add the codes in a folder of code lists to the category dimensions."""
+    files = read_folder(spark, lists, "catalogos")
+    return _kept(catalogs.load_code_lists(TableStore(spark, warehouse), files), output)
+
+
+def _load_diagnoses(spark: SparkSession, archives: str, warehouse: str) -> DataFrame:
+    """Merge a folder of zipped diagnosis lists into the diagnosis dimension."""
+    files = read_folder(spark, archives, "cie10")
+    return catalogs.load_diagnosis_catalog(TableStore(spark, warehouse), files).groupBy("action").count()
 
 
 def _stream(
-    spark: SparkSession, feed: str, inbox: str, warehouse: str, *, every: str | None = None
+    spark: SparkSession,
+    feed: str,
+    inbox: str,
+    warehouse: str,
+    *,
+    every: str | None = None,
+    files_per_batch: int = 1000,
 ) -> None:
     """Process the Parquet files that have arrived; with --every, keep doing so."""
     schema, start = _STREAMS[feed]
-    rows = read_feed(spark, inbox, schema)
+    rows = read_feed(spark, inbox, schema, files_per_batch)
     start(rows, TableStore(spark, warehouse), every=every).awaitTermination()
 
 
+def _forget_stream(spark: SparkSession, warehouse: str, name: str) -> None:
+    """Let the stream whose checkpoint _streams/<name> was lost go on from a new one."""
+    forget_stream(TableStore(spark, warehouse), name)
+
+
 def _validate(spark: SparkSession, tables: str, report_file: str) -> None:
     """Write the data-quality report, and end with an error if any check failed."""
     verdict = gate(validation.validate_folder(spark, tables, report_file))
@@ -140,18 +185,23 @@ def _report(spark: SparkSession, tables: str, output: str) -> DataFrame:
 
 
 def _sql(
-    spark: SparkSession, tables: str, query: str, *, parameters: str = "{}", count: bool = False
+    spark: SparkSession,
+    tables: str,
+    query: str,
+    *,
+    parameters: str = "{}",
+    count: bool = False,
+    output: str | None = None,
 ) -> DataFrame | None:
     """Run a query with :name parameters, given as a JSON object; --count prints one integer."""
     arguments = spark, open_tables(spark, tables), query, json.loads(parameters)
-    return print(sql.run_count(*arguments)) if count else sql.run_sql(*arguments)
+    return print(sql.run_count(*arguments)) if count else _kept(sql.run_sql(*arguments), output)
 
 
 def _match(spark: SparkSession, kind: str, master: str, inputs: str, output: str) -> DataFrame:
     """Match one Parquet table to another, and write the result into a new folder."""
     matcher = Matcher(_MATCH_SPECS[kind]).fit(with_row_ids(spark.read.parquet(master)))
-    matcher.match(with_row_ids(spark.read.parquet(inputs))).write.parquet(output)
-    return spark.read.parquet(output).groupBy("estatus").count()
+    return _kept(matcher.match(with_row_ids(spark.read.parquet(inputs))), output).groupBy("estatus").count()
 
 
 def _train(spark: SparkSession, tables: str, model: str, *, test_from: int | None = None) -> None:
@@ -170,6 +220,14 @@ def _score(spark: SparkSession, tables: str, warehouse: str, model: str, output:
     stay_prediction.score(raw, stored[FACILITIES], stored[DIAGNOSES], model).write.parquet(output)
 
 
+def _kept(result: DataFrame, output: str | None) -> DataFrame:
+    """Write all rows of a result into a new Parquet folder, if one is named."""
+    if output is None:
+        return result
+    result.write.parquet(output)
+    return result.sparkSession.read.parquet(output)
+
+
 _JOBS = {
     "adopt": _adopt,
     "land": _land,
@@ -180,7 +238,12 @@ _JOBS = {
     "load": _load,
     "load-increment": _load_increment,
     "load-batches": _load_batches,
+    "load-new": _load_new,
+    "load-extracts": _load_extracts,
+    "load-codes": _load_codes,
+    "load-diagnoses": _load_diagnoses,
     "stream": _stream,
+    "forget-stream": _forget_stream,
     "validate": _validate,
     "report": _report,
     "sql": _sql,
@@ -196,6 +259,8 @@ _PARSING: dict[str, dict[str, Any]] = {
     "feed": {"choices": list(_STREAMS)},
     "year": {"type": int},
     "test_from": {"type": int},
+    "files_per_batch": {"type": int},
+    "single_line": {"action": "store_true", "help": "no value holds a line break, so files can be split"},
     "count": {"action": "store_true"},
     "discover_only": {"action": "store_true"},
     "strict": {"action": "store_true"},

@@ -19,6 +19,7 @@ UNIT_SPELLINGS = {
     "hours": ("H", "HR", "HRS", "HORA", "HORAS"),
 }
 
+_UNIT_OF_WORD = {word: unit for unit, words in UNIT_SPELLINGS.items() for word in words}
 _UNIT_WORD = r"(?<![A-Z])([A-Z]++)\.?\z"
 
 
@@ -31,8 +32,14 @@ def age_amount(folded: Column) -> Column:
 def age_unit(folded: Column, default: Column) -> Column:
     """The unit that the text names, ``default`` if it names none, null for an unknown word."""
     word = F.regexp_extract(folded, _UNIT_WORD, 1)
-    units = {word: unit for unit, words in UNIT_SPELLINGS.items() for word in words}
-    return F.when(word == "", default).otherwise(decode(word, units))
+    return F.when(word == "", default).otherwise(decode(word, _UNIT_OF_WORD))
+
+
+def named_unit(folded: Column) -> Column:
+    """The unit that a description such as 'DIAS' or 'EDAD EN MESES (1 A 11)' names first; else null."""
+    # A single letter is a unit only on its own.
+    words = "|".join(word for word in _UNIT_OF_WORD if len(word) > 1)
+    return decode(F.regexp_extract(folded, rf"\b({words})\b|\A[A-Z](?=\.?\z)", 0), _UNIT_OF_WORD)
 
 
 def in_years(amount: Column, unit: Column) -> Column:

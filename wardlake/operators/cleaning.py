@@ -1,4 +1,4 @@
-"""Cleaning delivered discharges and facility catalogs. Only deduplication shuffles."""
+"""Cleaning delivered discharges and facility catalogs. Cleaning itself never shuffles."""
 
 from __future__ import annotations
 
@@ -8,11 +8,12 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardlake.functions.ages import age_amount, age_unit, in_years
+from wardlake.functions.ages import age_amount, age_unit, in_years, named_unit
 from wardlake.functions.dates import date_key, parse_date
 from wardlake.functions.numbers import to_integer
 from wardlake.functions.sentinels import NOT_SPECIFIED_BY_COLUMN, NOT_SPECIFIED_CODES, null_if_in
 from wardlake.functions.text import canonical_key, fold, restore_code, strip
+from wardlake.operators.joins import first_per_key, lookup
 from wardlake.schema import (
     CATEGORIES,
     DIAGNOSIS,
@@ -149,6 +150,21 @@ def normalize_ages(raw: DataFrame, default_unit: Column | None = None) -> DataFr
     )
 
 
+def decode_ages(raw: DataFrame, unit_codes: DataFrame) -> DataFrame:
+    """:func:`normalize_ages` for extracts whose column ``tipo_edad`` holds a code for the age's unit.
+
+    ``unit_codes`` has each ``extract_id``'s own list: ``code``, ``meaning``, ``file_id`` and ``record_no``.
+    The newest file's first entry that names a unit counts. A unit in the age's text outranks the code, and
+    a bare number whose code no list explains is unknown, since it may as well be days as years.
+    """
+    key = ["extract_id", "_unit_code"]
+    entries = unit_codes.withColumns({"_unit_code": to_integer(F.col("code")), "meaning": fold(F.col("meaning"))})
+    named = entries.withColumn("_unit", named_unit(F.col("meaning"))).dropna(subset=["_unit_code", "_unit"])
+    units = first_per_key(named, key, [F.desc("file_id"), "record_no"]).select(*key, "_unit")
+    coded = lookup(raw.withColumn("_unit_code", to_integer(F.col("tipo_edad"))), units, key, "row_id")
+    return normalize_ages(coded, F.col("_unit")).drop("_unit_code", "_unit")
+
+
 # Each step of building an expression is a call into the JVM, and these have hundreds. Expressions
 # never change and belong to no session, so they are built once.
 @cache

@@ -18,22 +18,23 @@ CENSUS_COUNTS = (
     "medicos",
     "enfermeras",
 )
-_DIAGNOSIS_TEXTS = ("descripcion", "grupo_cie10", "capitulo_cie10")
+DIAGNOSIS_TEXTS = ("descripcion", "grupo_cie10", "capitulo_cie10")
 
 
-def latest_census(resources: DataFrame) -> DataFrame:
-    """Each facility's counts in its newest census year; of conflicting figures, the highest."""
+def typed_census(resources: DataFrame) -> DataFrame:
+    """The census rows that have a facility key and a year, with their counts as integers."""
     typed = resources.select(
         canonical_key(F.col("clues")).alias("clues_id"),
         *(to_integer(F.col(name)).alias(name) for name in ("anio", *CENSUS_COUNTS)),
     )
+    return typed.filter((F.col("clues_id") != "") & F.col("anio").isNotNull())
+
+
+def latest_census(resources: DataFrame) -> DataFrame:
+    """Each facility's counts in its newest census year; of conflicting figures, the highest."""
     # Structs compare by year first, and within a year a null count is the lowest.
     newest = [F.max(F.struct("anio", name))[name].alias(name) for name in CENSUS_COUNTS]
-    return (
-        typed.filter((F.col("clues_id") != "") & F.col("anio").isNotNull())
-        .groupBy("clues_id")
-        .agg(F.max("anio").alias("anio"), *newest)
-    )
+    return typed_census(resources).groupBy("clues_id").agg(F.max("anio").alias("anio"), *newest)
 
 
 def enrich_facilities(raw_facilities: DataFrame, resources: DataFrame) -> DataFrame:
@@ -56,7 +57,7 @@ def enrich_diagnoses(diagnoses: DataFrame, catalog: DataFrame) -> DataFrame:
     code = alphanumeric(F.col("codigo_cie10"))
     described = catalog.withColumn("code", code).filter("code != '' AND descripcion IS NOT NULL")
     entries = first_per_key(described, ["code"], [F.desc("edition"), "row_id"]).select(
-        "code", F.struct(*_DIAGNOSIS_TEXTS, "edition").alias("official")
+        "code", F.struct(*DIAGNOSIS_TEXTS, "edition").alias("official")
     )
     if "edition" not in diagnoses.columns:
         diagnoses = diagnoses.withColumn("edition", F.lit(None).cast("int"))
@@ -66,6 +67,6 @@ def enrich_diagnoses(diagnoses: DataFrame, catalog: DataFrame) -> DataFrame:
         "codigo_cie10",
         *(
             F.when(fillable, F.col(f"official.{name}")).otherwise(F.col(name)).alias(name)
-            for name in (*_DIAGNOSIS_TEXTS, "edition")
+            for name in (*DIAGNOSIS_TEXTS, "edition")
         ),
     )

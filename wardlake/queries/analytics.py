@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardlake.operators import charts, facts, kpis, occupancy, profiling
+from wardlake.operators import charts, facts, kpis, occupancy, profiling, workload
 from wardlake.plans.ingest import RAW_TABLES
 from wardlake.plans.load_steps import DIAGNOSES, FACILITIES, FACTS, GEOGRAPHY
 from wardlake.plans.report import write_report
@@ -78,6 +78,11 @@ def occupancy_trend(spark: SparkSession, folder: str) -> DataFrame:
     return occupancy.occupancy_trend(*read_tables(spark, folder, FACTS, FACILITIES))
 
 
+def capacity_workload(spark: SparkSession, folder: str) -> DataFrame:
+    """Each facility's yearly beds and staff beside its discharges, as workload per bed, doctor and nurse."""
+    return workload.capacity_workload(*read_tables(spark, folder, "raw_resources", FACTS))
+
+
 def peak_bed_census(spark: SparkSession, folder: str) -> DataFrame:
     """Each facility's busiest day, and how often it ran over capacity."""
     return occupancy.peak_census(*read_tables(spark, folder, FACTS, FACILITIES))

@@ -11,6 +11,7 @@ from wardlake.operators import cleaning, enrichment
 from wardlake.operators.partitioning import spread_if_small
 from wardlake.plans.clean import clean
 from wardlake.schema import CATEGORIES, DATE_KEYS, DIAGNOSIS, FACILITY, FACILITY_COLUMNS, STAY_KEY
+from wardlake.sources.code_lists import code_list_entries
 from wardlake.sources.store import scratch_store
 from wardlake.sources.tables import read_table, read_tables
 
@@ -94,6 +95,15 @@ def normalize_age_units(spark: SparkSession, folder: str) -> DataFrame:
     return ages.select("row_id", "edad", "unidad_edad", "edad_decimal", "edad_anios")
 
 
+def decode_age_units(spark: SparkSession, folder: str) -> DataFrame:
+    """Every age of the extracts that code its unit, in years, by each extract's own list of units."""
+    raw, files = read_tables(spark, folder, "raw_unit_discharges", "code_list_files")
+    lists = files.filter(F.upper("file_name") == "CATTIPOEDAD.CSV")
+    unit_codes = code_list_entries(lists).join(lists.select("file_id", "extract_id"), "file_id")
+    ages = cleaning.decode_ages(raw, unit_codes)
+    return ages.select("row_id", "extract_id", "edad", "tipo_edad", "unidad_edad", "edad_decimal", "edad_anios")
+
+
 def enrich_facilities(spark: SparkSession, folder: str) -> DataFrame:
     """Every catalog row with numeric coordinates and its latest capacity census."""
     return enrichment.enrich_facilities(*read_tables(spark, folder, "raw_facilities", "raw_resources"))

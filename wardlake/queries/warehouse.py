@@ -17,10 +17,14 @@ from wardlake.operators.constraints import (
 from wardlake.operators.facts import source_row_id
 from wardlake.operators.joins import union_all
 from wardlake.operators.profiling import value_counts
+from wardlake.plans import catalogs, new_stays
 from wardlake.plans import load_steps as steps
 from wardlake.plans.load import load_whole_batches
+from wardlake.queries.analytics import STORED_TABLES
 from wardlake.queries.cleaning import clean_discharges, clean_facilities, raw_discharges
-from wardlake.schema import CATEGORIES
+from wardlake.schema import CATEGORIES, FACT_COLUMNS
+from wardlake.sources.files import from_source
+from wardlake.sources.folders import materialize
 from wardlake.sources.store import scratch_store, working_copy
 from wardlake.sources.tables import read_table
 
@@ -36,10 +40,7 @@ def seed_dimensions(spark: SparkSession, folder: str) -> DataFrame:
     """Create the five category dimensions, and count the stored facts that use each member."""
     with scratch_store(spark).run() as run:
         steps.seed_categories(run)
-    members = union_all(
-        run.read(item.table).select(F.lit(item.table), "*").toDF("dimension", "codigo", "descripcion")
-        for item in CATEGORIES
-    )
+    members = steps.category_members(run)
     codes = read_table(spark, folder, steps.FACTS).select(
         *(F.col(item.key).alias(item.table) for item in CATEGORIES)
     )
@@ -105,6 +106,35 @@ def load_all_or_nothing(spark: SparkSession, folder: str) -> DataFrame:
     return load_whole_batches(store, raw_discharges(spark, folder), known_facilities(spark, folder))
 
 
+def load_new_stays(spark: SparkSession, folder: str, first_until: str = "2024-07-01") -> DataFrame:
+    """Load the earlier deliveries and then all of them, adding each stay once; accounts per run and batch."""
+    store, raw = working_copy(spark, folder, steps.FACTS), raw_discharges(spark, folder)
+    facilities = materialize(known_facilities(spark, folder), "facilities")
+    deliveries = raw.filter(F.col("received_at") < F.lit(first_until).cast("timestamp_ntz")), raw
+    return union_all(
+        new_stays.load_new_stays(store, lines, facilities).select(F.lit(run_no).alias("run_no"), "*")
+        for run_no, lines in enumerate(deliveries, 1)
+    )
+
+
+def load_published_extracts(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the new stays of the downloaded extracts of all years, and give those facts with their origin."""
+    extracts = from_source(read_table(spark, folder, "landed_files"), "egresos")
+    appended = new_stays.load_extracts(working_copy(spark, folder, *STORED_TABLES), extracts)
+    return appended.select(*new_stays.ORIGIN, *FACT_COLUMNS)
+
+
+def load_code_lists(spark: SparkSession, folder: str) -> DataFrame:
+    """The category members after adding those of the code lists, and how far the lists agree with them."""
+    return catalogs.load_code_lists(scratch_store(spark), read_table(spark, folder, "code_list_files"))
+
+
+def load_diagnosis_catalog(spark: SparkSession, folder: str) -> DataFrame:
+    """The diagnosis dimension after merging the downloaded archives, with what happened to each row."""
+    archives = from_source(read_table(spark, folder, "landed_files"), "cie10")
+    return catalogs.load_diagnosis_catalog(working_copy(spark, folder, steps.DIAGNOSES), archives)
+
+
 def raw_to_alos(spark: SparkSession, folder: str) -> DataFrame:
     """Length of stay by institution for the new discharges that a load would accept."""
     catalog = accepted(check_facilities(clean_facilities(spark, folder)))

@@ -1,7 +1,7 @@
 """The results of :mod:`wardlake.queries.warehouse`, stated in DuckDB's SQL."""
 
 from wardlake.queries.cleaning_sql import CLEAN_DISCHARGES, CLEAN_FACILITIES
-from wardlake.queries.sql_forms import alnum, each, half_up, key_date
+from wardlake.queries.sql_forms import STAY, alnum, each, half_up, key_date
 
 CATEGORY_MEMBERS = """
 WITH lists(dimension, labels) AS (
@@ -150,6 +150,24 @@ LEFT JOIN ({CHECKED_DISCHARGES}) AS checked USING (row_id)
 GROUP BY batch_id
 """
 
+NEW_STAY_ACCOUNTS = f"""
+WITH delivered AS (
+    SELECT unnest(if(received_at < '2024-07-01', [1, 2], [2])) AS run_no, batch_id, row_id FROM raw_discharges
+), judged AS (
+    SELECT run_no, row_id, dias_estancia,
+           CASE WHEN was_there OR run_no > min(run_no) OVER (PARTITION BY {STAY}) THEN 'stored'
+                WHEN row_id > min(row_id) OVER (PARTITION BY {STAY}, run_no) THEN 'repeated'
+                ELSE 'appended' END AS kind
+    FROM delivered JOIN ({NEW_FACTS}) USING (row_id)
+    LEFT JOIN (SELECT DISTINCT {STAY}, true AS was_there FROM fact_egresos) USING ({STAY})
+)
+SELECT run_no, batch_id, count(*) AS n_raw, count(kind) AS n_valid,
+       count(*) FILTER (kind = 'stored') AS n_stored, count(*) FILTER (kind = 'repeated') AS n_repeated,
+       count(*) FILTER (kind = 'appended') AS n_appended,
+       coalesce(sum(dias_estancia) FILTER (kind = 'appended'), 0)::BIGINT AS total_dias
+FROM delivered LEFT JOIN judged USING (run_no, row_id) GROUP BY run_no, batch_id
+"""
+
 ALOS_OF_NEW_FACTS = f"""
 SELECT institucion, count(*) AS n_egresos, {half_up("sum(dias_estancia)", "count(*)", 2)} AS alos,
        {half_up("sum(edad_anios)", "count(*)", 1)} AS edad_prom,
