@@ -33,7 +33,9 @@ def training_set(spark, negative, positive):
     return docs, labels_of(spark, [(i, i % 2) for i in range(120)] + odd_labels)
 
 
-@pytest.mark.parametrize(("fit", "negative", "positive"), [(fit_quality, junk, clean), (fit_toxicity, clean, insulting)])
+@pytest.mark.parametrize(
+    ("fit", "negative", "positive"), [(fit_quality, junk, clean), (fit_toxicity, clean, insulting)]
+)
 def test_unseen_and_odd_texts_are_scored(spark, fit, negative, positive):
     model = fit(*training_set(spark, negative, positive))
     unseen = [(i, (positive if i % 2 else negative)(i)) for i in range(1000, 1060)]

@@ -28,9 +28,10 @@ def test_findings_equal_a_brute_force_search(spark, block_bytes):
     docs = with_clashing_columns(documents(spark, rows + rows[:9]))
 
     findings = find_contamination(docs, benchmark_of(spark, items), window_words=5, block_bytes=block_bytes)
+    columns = "doc_id", "n_words", "n_hit", "item_ids", "contaminated"
     found = [
-        (doc_id, n_words, n_hit, len(ids), plain.sha256(",".join(sorted(map(str, ids)))), verdict)
-        for doc_id, n_words, n_hit, ids, verdict in rows_of(findings, "doc_id", "n_words", "n_hit", "item_ids", "contaminated")
+        (*counts, len(ids), plain.sha256(",".join(sorted(map(str, ids)))), verdict)
+        for *counts, ids, verdict in rows_of(findings, *columns)
     ]
     assert in_order(found) == in_order(plain.contamination(rows, items, 5))
 

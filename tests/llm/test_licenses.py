@@ -49,7 +49,8 @@ def test_odd_rows(spark, model):
     two = f"MIT License\n{prose(0, 100_000)}\nLicensed under CC BY-NC 4.0.\nMIT License"
     rows = [(None, None), (1, ""), (2, two), (2, two)]
     scanned = model.scan(with_clashing_columns(documents(spark, rows), "notices", "terms"))
-    assert rows_of(scanned, "licenses", "terms") == [([], "unknown")] * 2 + [(["CC-BY-NC", "MIT"], "non-commercial")] * 2
+    expected = [([], "unknown")] * 2 + [(["CC-BY-NC", "MIT"], "non-commercial")] * 2
+    assert rows_of(scanned, "licenses", "terms") == expected
 
 
 def test_an_empty_corpus_still_gives_a_model(spark):

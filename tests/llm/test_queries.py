@@ -39,18 +39,28 @@ def test_source_mix(spark, sample_folder, docs):
 
 
 def test_license_scan(spark, sample_folder, docs):
-    names = {"Apache L": "Apache", "CC BY-NC": "CC-BY-NC", "GNU G": "GPL", "MIT License": "MIT", "All rights": "Proprietary"}
+    names = {
+        "Apache License": "Apache",
+        "CC BY-NC": "CC-BY-NC",
+        "GNU General": "GPL",
+        "MIT License": "MIT",
+        "All rights": "Proprietary",
+    }
     expected = [(i, ",".join(name for mark, name in names.items() if mark in text)) for i, text in docs]
     assert rows_of(queries.license_scan(spark, sample_folder), "doc_id", "licenses") == expected
 
 
 def test_repeated_passages(spark, sample_folder, docs):
     assert rows_of(queries.repeated_passages(spark, sample_folder)) == [
-        (i, size, size - len(kept), len(spans), plain.sha256(kept)) for i, size, spans, kept in plain.without_repeats(docs)
+        (i, size, size - len(kept), len(spans), plain.sha256(kept))
+        for i, size, spans, kept in plain.without_repeats(docs)
     ]
 
 
-@pytest.mark.parametrize(("query", "label", "least_f1"), [(queries.quality_scores, "quality", 0.98), (queries.toxicity_scores, "toxic", 0.75)])
+@pytest.mark.parametrize(
+    ("query", "label", "least_f1"),
+    [(queries.quality_scores, "quality", 0.98), (queries.toxicity_scores, "toxic", 0.75)],
+)
 def test_held_out_accuracy(spark, sample_folder, docs, query, label, least_f1):
     scores = query(spark, sample_folder).toPandas()
     assert sorted(zip(scores.doc_id, scores.held_out)) == [(i, zlib.crc32(b"%d" % i) % 4 == 2) for i, _ in docs]

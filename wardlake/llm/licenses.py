@@ -81,12 +81,13 @@ class LicenseModel:
 
         def notice(ngrams: Column, logits: Column) -> Column:
             top = F.array_max(logits)
+            odds = F.aggregate(logits, F.lit(0.0), lambda total, logit: total + F.exp(logit - top))
             family = (F.array_position(logits, top) - 1).cast("int")
             found = F.struct(
                 number.alias("paragraph"),
                 constant([own.label for own in self.families], "array<string>")[family].alias("family"),
                 constant([own.terms for own in self.families], "array<string>")[family].alias("terms"),
-                (1 / F.aggregate(logits, F.lit(0.0), lambda odds, logit: odds + F.exp(logit - top))).alias("probability"),
+                (1 / odds).alias("probability"),
                 best_overlap(family, ngrams).alias("overlap"),
                 (best_overlap(family, ngrams) >= min_overlap).alias("confirmed"),
             )
