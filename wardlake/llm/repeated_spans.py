@@ -14,7 +14,7 @@ all others are repeats. That way a passage in a third of the corpus is only ever
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 from typing import NamedTuple
 
@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from wardlake.llm.arrays import GOLDEN, blocks, changes, mix, ragged
 from wardlake.llm.documents import IDENTITY, beside_results, identified, stored
-from wardlake.llm.expressions import gaps, joined_spans
+from wardlake.llm.expressions import gaps, joined_spans, let
 from wardlake.llm.suffix_sort import sort_suffixes
 from wardlake.operators.joins import union_all
 from wardlake.sources.folders import release
@@ -93,15 +93,21 @@ def _n_windows(window: int) -> Column:
 
 def _stretches(texts: DataFrame, window: int) -> DataFrame:
     """The ``bytes``, from ``start`` on, of all windows outside ``runs``, in parts of bounded length."""
-    start, end = F.col("start"), F.col("open.end")
-    length = F.least(end - start, F.lit(_WINDOWS_PER_STRETCH)) + window - 1
-    still_open = F.explode(gaps(F.col("runs"), _n_windows(window)))
-    return (
-        texts.withColumn("text", F.col("text").cast("binary"))
-        .withColumn("open", still_open)
-        .withColumn("start", F.explode(F.sequence("open.start", end - 1, F.lit(_WINDOWS_PER_STRETCH))))
-        .select(*IDENTITY, "start", F.substring("text", start + 1, length).alias("bytes"))
-    )
+
+    def cut(data: Column, span: Column) -> Column:
+        def stretch(start: Column) -> Column:
+            length = F.least(span["end"] - start, F.lit(_WINDOWS_PER_STRETCH)) + window - 1
+            return F.struct(start.alias("start"), F.substring(data, start + 1, length).alias("bytes"))
+
+        return F.transform(F.sequence(span["start"], span["end"] - 1, F.lit(_WINDOWS_PER_STRETCH)), stretch)
+
+    still_open = gaps(F.col("runs"), _n_windows(window))
+    return texts.select(*IDENTITY, F.inline(F.flatten(_for_each_span(still_open, cut))))
+
+
+def _for_each_span(spans: Column, use: Callable[[Column, Column], Column]) -> Column:
+    """Call ``use`` with the bytes of ``text`` and each span. The bytes are copied once, not per span."""
+    return let(F.col("text").cast("binary"), lambda data: F.transform(spans, lambda span: use(data, span)))
 
 
 def _runs_of_single_anchors(docs: DataFrame, window: int) -> DataFrame:
@@ -166,16 +172,16 @@ def _without_repeats(texts: DataFrame, window: int) -> DataFrame:
         end = F.when(run["end"] < n_windows, run["end"]).otherwise(n_bytes)
         return F.struct(start.alias("start"), end.alias("end"))
 
-    def bytes_of(span: Column) -> Column:
-        return F.substring("bytes", span["start"] + 1, span["end"] - span["start"]).cast("string")
+    def bytes_of(data: Column, span: Column) -> Column:
+        return F.substring(data, span["start"] + 1, span["end"] - span["start"]).cast("string")
 
     safe = F.filter(F.transform("runs", safe_part), lambda span: span["start"] < span["end"])
     spans = F.when(n_windows > 0, safe).otherwise(gaps(_no_runs(), n_bytes))
-    return texts.withColumns({"spans": spans, "bytes": F.col("text").cast("binary")}).select(
+    return texts.withColumn("spans", spans).select(
         "doc_id",
-        F.length("bytes").cast("long").alias("n_bytes"),
-        gaps(F.col("spans"), F.length("bytes")).alias("removed"),
-        F.concat_ws("", F.transform("spans", bytes_of)).cast("binary").alias("kept"),
+        n_bytes.cast("long").alias("n_bytes"),
+        gaps(F.col("spans"), n_bytes).alias("removed"),
+        F.concat_ws("", _for_each_span(F.col("spans"), bytes_of)).cast("binary").alias("kept"),
     )
 
 
