@@ -1,7 +1,8 @@
 """Groups of near-duplicate documents, from banded SetSketch registers.
 
 1. Every text is sketched, and equal texts are represented by their lowest id.
-2. Texts that agree in a band of registers share a bucket.
+2. Texts that agree in a band of registers share a bucket. A text with too many shingles that no other
+   holds cannot reach the threshold and leaves again, which empties the buckets that boilerplate fills.
 3. Each text meets the most central text of its buckets, in small parties. That joins most of a large
    group of near copies at linear cost.
 4. Buckets that still hold several groups are settled in full: the outsiders meet the largest group and
@@ -14,7 +15,7 @@ the full sets of shingles decide. Only links that join two groups leave the task
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import cache
@@ -31,6 +32,7 @@ from wardlake.operators.components import connected_components
 from wardlake.operators.joins import first_per_key
 from wardlake.sources.folders import release
 
+_SEAT = ("doc_id", "n_shingles")
 # A text weighs its shingles plus a fixed load, which bounds both the memory and the pairs of a meeting.
 _TEXT_LOAD, _PARTY_LOAD, _BLOCK_LOAD = 500, 40_000, 400_000
 # A true link shows more evidence against it about once in a hundred million.
@@ -137,19 +139,18 @@ def _links(originals: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFr
     members = _shared_buckets(originals, likeness)
     company = members.groupBy("doc_id").agg(F.sum("bucket_size").alias("standing"))
     profiles = originals.join(company, "doc_id").join(texts, ["doc_id", "digest"])
-    profiles = stored(profiles.dropDuplicates(["doc_id", "digest"]).drop("digest"), "profiles")
+    profiles = profiles.dropDuplicates(["doc_id", "digest"]).withColumn("serial", F.monotonically_increasing_id())
+    profiles = stored(profiles.drop("digest"), "profiles")
 
-    alone = profiles.select(
-        "doc_id", (F.col("n_shingles") + _TEXT_LOAD).alias("load"), F.col("doc_id").alias("group"), "standing"
-    )
-    first = stored(_meet(_parties(_invitations(members, alone)), profiles, likeness), "links")
+    alone = stored(_with_shared_counts(profiles, likeness).withColumn("group", F.col("doc_id")), "groups")
+    first = stored(_meet(_parties(_invitations(members, alone, likeness)), profiles, likeness), "links")
 
-    moved = alone.join(first, "group", "left")
-    grouped = stored(moved.select("doc_id", "load", F.coalesce("other", "group").alias("group")), "groups")
+    moved = alone.join(first, "group", "left").withColumn("group", F.coalesce("other", "group"))
+    grouped = stored(moved.drop("other", "standing"), "groups")
     sizes = stored(grouped.groupBy("group").agg(F.count("*").alias("standing")), "group-sizes")
-    tiles = _tiles(_invitations(members, grouped.join(sizes, "group")))
+    tiles = _tiles(_invitations(members, grouped.join(sizes, "group"), likeness))
     second = stored(_meet(tiles, profiles, likeness), "links")
-    release(members, profiles, grouped, sizes)
+    release(members, profiles, alone, grouped, sizes)
     return first.union(second)
 
 
@@ -163,14 +164,46 @@ def _shared_buckets(originals: DataFrame, likeness: Likeness) -> DataFrame:
     return stored(bands.join(stored(sizes.filter("bucket_size > 1"), "buckets"), "bucket"), "members")
 
 
-def _invitations(members: DataFrame, groups: DataFrame) -> DataFrame:
+def _with_shared_counts(profiles: DataFrame, likeness: Likeness) -> DataFrame:
+    """The texts that can have a link, with ``n_shared``: how many of their shingles any other holds."""
+
+    def shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in (batch[block] for batch in batches for block in blocks(batch["text"])):
+            hashes, counts = _shingle_hashes(part["text"].to_pylist(), likeness.shingle_words)
+            serials = np.repeat(part["serial"].to_numpy(), counts)
+            yield pa.record_batch({"serial": serials, "shingle": hashes.view(np.int64)})
+
+    private = (
+        profiles.select("serial", "text")
+        .mapInArrow(shingles, "serial long, shingle long")
+        .groupBy("shingle")
+        .agg(F.min("serial").alias("serial"), F.count("*").alias("n_holders"))
+        .filter("n_holders = 1")
+        .groupBy("serial")
+        .count()
+    )
+    n_shared = F.col("n_shingles") - F.coalesce("count", F.lit(0))
+    counted = profiles.join(private, "serial", "left").withColumn("n_shared", n_shared)
+    return counted.filter(_can_reach(likeness, F.lit(0))).select(*_SEAT, "n_shared", "standing")
+
+
+def _can_reach(likeness: Likeness, smallest_other: Column) -> Column:
+    """Whether a text would reach the threshold with a partner that held all of its ``n_shared``."""
+    n_shared = F.col("n_shared")
+    union = F.col("n_shingles") + F.greatest(smallest_other - n_shared, F.lit(0))
+    return n_shared >= union * (likeness.threshold - 1e-9)
+
+
+def _invitations(members: DataFrame, groups: DataFrame, likeness: Likeness) -> DataFrame:
     """The members of buckets with several groups, each with the ``best``: that of highest standing."""
     seated = stored(members.select("bucket", "doc_id").join(groups, "doc_id"), "seated")
     buckets = seated.groupBy("bucket").agg(
         F.max(F.struct("standing", F.col("group").alias("host"))).alias("best"),
+        F.min("n_shingles").alias("smallest"),
         (F.min("group") < F.max("group")).alias("mixed"),
     )
-    return seated.join(stored(buckets.filter("mixed"), "hosts"), "bucket")
+    hosted = seated.join(stored(buckets.filter("mixed"), "hosts"), "bucket")
+    return hosted.filter(_can_reach(likeness, F.col("smallest")))
 
 
 def _with_blocks(seats: DataFrame, block_load: int) -> DataFrame:
@@ -178,32 +211,31 @@ def _with_blocks(seats: DataFrame, block_load: int) -> DataFrame:
     seats = stored(seats, "seats")
     outside = F.col("group") != F.col("host")
 
-    def blocks_for(side: Column) -> Column:
-        return F.ceil(F.sum(F.when(side, F.col("load")).otherwise(0)) / block_load).cast("int")
+    def blocks_for(side: Column, name: str) -> Column:
+        load = F.sum(F.when(side, F.col("n_shingles") + _TEXT_LOAD).otherwise(0))
+        return F.ceil(load / block_load).cast("int").alias(name)
 
-    counts = seats.groupBy("host").agg(blocks_for(outside).alias("n_outside"), blocks_for(~outside).alias("n_inside"))
+    counts = seats.groupBy("host").agg(blocks_for(outside, "n_outside"), blocks_for(~outside, "n_inside"))
     draw, n_outside, n_inside = F.hash("doc_id"), F.col("n_outside"), F.col("n_inside")
     block = F.when(outside, F.pmod(draw, n_outside)).otherwise(n_outside + F.pmod(draw, n_inside))
-    dealt = seats.join(stored(counts, "blocks"), "host")
+    dealt = seats.join(stored(counts.filter(n_outside > 0), "blocks"), "host")
     return dealt.withColumns({"block": block, "n_blocks": n_outside + n_inside, "outside": outside})
 
 
 def _parties(invitations: DataFrame) -> DataFrame:
     """Seat each text with its best host only. The host joins every block of its guests."""
-    best = invitations.groupBy("doc_id", "group", "load").agg(F.max("best")["host"].alias("host"))
     host = F.col("host")
-    both = F.array(
-        F.struct("host", "doc_id", "group", "load"),
-        F.struct("host", host.alias("doc_id"), host.alias("group"), F.lit(1).cast("long").alias("load")),
-    )
-    seats = _with_blocks(best.filter("group != host").select(F.inline(both)).distinct(), _PARTY_LOAD)
+    best = invitations.groupBy(*_SEAT, "group").agg(F.max("best")["host"].alias("host"))
+    hosting = F.struct(host, host.alias("doc_id"), F.lit(0).cast("long").alias("n_shingles"), host.alias("group"))
+    both = F.inline(F.array(F.struct(host, *_SEAT, "group"), hosting))
+    seats = _with_blocks(best.filter("group != host").select(both).distinct(), _PARTY_LOAD)
     visited = F.when(F.col("outside"), F.array("block")).otherwise(F.sequence(F.lit(0), F.col("n_outside") - 1))
     return seats.withColumn("left", F.explode(visited)).withColumns({"right": F.col("left"), "block": F.col("left")})
 
 
 def _tiles(invitations: DataFrame) -> DataFrame:
     """Seat each text with all its hosts. Every block of outsiders meets every block."""
-    seats = _with_blocks(invitations.select("best.host", "doc_id", "group", "load").distinct(), _BLOCK_LOAD)
+    seats = _with_blocks(invitations.select("best.host", *_SEAT, "group").distinct(), _BLOCK_LOAD)
     n_partners = F.when(F.col("outside"), F.col("n_blocks")).otherwise(F.col("n_outside"))
     return seats.withColumn("partner", F.explode(F.sequence(F.lit(0), n_partners - 1))).withColumns(
         {"left": F.least("block", "partner"), "right": F.greatest("block", "partner")}
@@ -222,7 +254,7 @@ def _meet(seats: DataFrame, profiles: DataFrame, likeness: Likeness) -> DataFram
         return pa.table([pa.array(ids, pa.int64()) for ids in (list(joined), joined.values())], ["group", "other"])
 
     seats = seats.select("host", "left", "right", "block", "outside", "doc_id", "group")
-    present = seats.join(profiles.drop("standing"), "doc_id")
+    present = seats.join(profiles.drop("standing", "serial"), "doc_id")
     return present.groupBy("host", "left", "right").applyInArrow(meeting, "group long, other long")
 
 
