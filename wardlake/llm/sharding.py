@@ -10,6 +10,9 @@ Only the block sizes are collected. No task holds a whole shard or the whole mat
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from functools import lru_cache
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -102,12 +105,16 @@ def _slab_of_row(block_sizes: np.ndarray, n_shards: int, seed: int) -> Column:
     first_slots = (np.cumsum(sizes, axis=1) - sizes).ravel()
 
     @F.arrow_udf("shard int, first_slot long")
-    def route(blocks: pa.Array, places: pa.Array) -> pa.Array:
-        blocks, places = blocks.to_numpy(), places.to_numpy()
-        slabs = np.empty(len(blocks), np.int32)
-        for block in np.unique(blocks):
-            sent = np.cumsum(matrix_row(block, block_sizes, sizes.ravel(), seed))
-            slabs[blocks == block] = np.searchsorted(sent, places[blocks == block], "right")
-        return pa.StructArray.from_arrays([slabs // per_shard, first_slots[slabs]], ["shard", "first_slot"])
+    def route(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        @lru_cache(maxsize=1)
+        def sent_so_far(block: int) -> np.ndarray:
+            return np.cumsum(matrix_row(block, block_sizes, sizes.ravel(), seed))
+
+        for batch in batches:
+            blocks, places = (column.to_numpy() for column in batch)
+            slabs = np.empty(len(blocks), np.int32)
+            for block in np.unique(blocks):
+                slabs[blocks == block] = np.searchsorted(sent_so_far(block), places[blocks == block], "right")
+            yield pa.StructArray.from_arrays([slabs // per_shard, first_slots[slabs]], ["shard", "first_slot"])
 
     return route("block", "place")
