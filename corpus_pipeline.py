@@ -5,9 +5,8 @@
 ``<tables>`` holds ``documents``, ``labels`` and ``benchmark``. Every stage reads what the one before has
 written as Parquet, so a lost executor costs at most part of one stage.
 
-All stages take nulls in any column, empty and very long texts, further columns of any name and empty
-tables. A null or blank text is a duplicate of nothing and never contaminated. Of repeated rows one
-survives deduplication, and mixing then repeats documents on purpose, under their own ids.
+In every stage, texts of any length are read whole, further columns pass through whatever their names and
+nulls, and an empty table stays empty.
 """
 
 from __future__ import annotations
@@ -29,28 +28,44 @@ from wardlake.sources.tables import read_table
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a classifier, trained on the labelled ones, finds toxic."""
+    """Drop the documents that a classifier, trained on the labelled ones, finds toxic.
+
+    A null text is scored as empty, repeated rows share their fate, and a score at the threshold goes.
+    """
     model = fit_toxicity(docs, training_labels(spark, sf_dir, "toxic"))
     return model.drop_toxic(docs, TOXICITY_THRESHOLD)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the lowest id of each group whose five-word shingles are 0.8 alike or more."""
+    """Keep the lowest id of each group whose five-word shingles are 0.8 alike or more.
+
+    A row with a null id, or a null or blank text, is a duplicate of nothing. Of repeated rows one stays.
+    """
     return drop_near_duplicates(docs, find_near_duplicates(docs))
 
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents of which a twentieth or more repeats the benchmark."""
+    """Drop the documents of which a twentieth or more repeats the benchmark.
+
+    Each row is judged by its own text, also if ids are null or repeat. Null and empty texts are clean.
+    """
     return drop_contaminated(docs, find_contamination(docs, read_table(spark, sf_dir, "benchmark")))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out or repeat documents, up to three times, until the sources have their weights."""
+    """Leave out or repeat documents, up to three times, until the sources have their weights.
+
+    Copies keep their id. Null is a source of its own, a null text has no words, and repeated rows share
+    one decision. Documents of equal size are ordered by a hash, so reruns agree.
+    """
     return apply_mix(docs, plan_mix(docs, SOURCE_WEIGHTS))
 
 
 def assign_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Shuffle the documents uniformly into shards of equal counts; adds ``shard`` and ``slot``."""
+    """Shuffle the documents uniformly into shards of equal counts; adds ``shard`` and ``slot``.
+
+    Every row gets a slot of its own, repeated or not, and whichever of its values are null or empty.
+    """
     return shuffle_into_shards(docs, N_SHARDS)
 
 
