@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from wardlake.functions.text import alphanumeric
 from wardlake.operators.constraints import MAX_AGE
-from wardlake.operators.joins import lookup
+from wardlake.operators.joins import LookupTable
 from wardlake.schema import DIAGNOSIS
 from wardlake.sources.folders import materialize, release
 from wardlake.sources.store import TableStore
@@ -99,9 +99,10 @@ def _level(category: str) -> Column:
 
 
 def _with_levels(rows: DataFrame, levels: DataFrame, row_key: str) -> DataFrame:
+    table = LookupTable(levels.toDF("_level", "_n", "_excess"))
     for category in _CATEGORIES:
-        totals = levels.toDF("_level", f"_n_{category}", f"_excess_{category}")
-        rows = lookup(rows.withColumn("_level", _level(category)), totals, ["_level"], row_key, costly=True)
+        found = table.join(rows.withColumn("_level", _level(category)), ["_level"], row_key, costly=True)
+        rows = found.withColumnsRenamed({name: f"{name}_{category}" for name in ("_n", "_excess")})
     return rows
 
 

@@ -30,22 +30,33 @@ def lookup(
 ) -> DataFrame:
     """Left or inner equi-join of ``rows``, whose keys may be badly skewed, with ``table``.
 
-    ``table`` is broadcast if its size is within ``spark.sql.autoBroadcastJoinThreshold`` and it has
-    at most ``MAX_BROADCAST_ROWS`` rows.
-    Otherwise both sides are shuffled, and the rows of each hot key are spread over several tasks
-    by ``spread_by``, a column that varies within a key, such as a row id. Finding those keys takes
-    an extra pass over ``rows``; if they are ``costly`` to compute, they are written out first.
+    ``table`` is broadcast if it is within ``spark.sql.autoBroadcastJoinThreshold`` and
+    ``MAX_BROADCAST_ROWS``. Otherwise both sides are shuffled, and the rows of each hot key are spread over
+    several tasks by ``spread_by``, a column that varies within a key, such as a row id. Finding those keys
+    takes an extra pass over ``rows``; if they are ``costly`` to compute, they are written out first.
     """
-    if how not in ("left", "inner"):
-        raise ValueError(f"A lookup is a 'left' or 'inner' join, not {how!r}")
-    is_small = _fits_broadcast(table)
-    if not is_small:
-        # Estimates for joined tables are far too high; writing one out gives its true size.
-        table = materialize(table, "lookup")
-        is_small = _fits_broadcast(table)
-    if is_small:
-        return rows.join(F.broadcast(table), list(on), how)
-    return _salted_join(materialize(rows, "rows") if costly else rows, table, on, spread_by, how)
+    return LookupTable(table).join(rows, on, spread_by, how, costly=costly)
+
+
+class LookupTable:
+    """A table whose size is checked once for any number of lookups."""
+
+    def __init__(self, table: DataFrame):
+        limit = broadcast_limit(table.sparkSession)
+        # Estimates for joined tables are far too high; writing one out gives its true size. Its rows
+        # are counted as well, because in files repeats compress to almost nothing.
+        self._table = table if estimated_bytes(table) <= limit else materialize(table, "lookup")
+        self._is_small = estimated_bytes(self._table) <= limit and self._table.count() <= MAX_BROADCAST_ROWS
+
+    def join(
+        self, rows: DataFrame, on: Sequence[str], spread_by: str, how: str = "left", *, costly: bool = False
+    ) -> DataFrame:
+        """See :func:`lookup`."""
+        if how not in ("left", "inner"):
+            raise ValueError(f"A lookup is a 'left' or 'inner' join, not {how!r}")
+        if self._is_small:
+            return rows.join(F.broadcast(self._table), list(on), how)
+        return _salted_join(materialize(rows, "rows") if costly else rows, self._table, on, spread_by, how)
 
 
 def top_per_key(
@@ -76,12 +87,6 @@ def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, tables)
 
 
-def _fits_broadcast(table: DataFrame) -> bool:
-    # Rows are counted as well, because sizes are those of files, where repeats compress to nothing.
-    is_light = estimated_bytes(table) <= broadcast_limit(table.sparkSession)
-    return is_light and table.count() <= MAX_BROADCAST_ROWS
-
-
 def _salted_join(
     rows: DataFrame, table: DataFrame, on: Sequence[str], spread_by: str, how: str
 ) -> DataFrame:
