@@ -1,7 +1,9 @@
 """Loading published extracts, code lists and diagnosis archives. All files are made up for the tests."""
 
+import re
 from collections import defaultdict
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -12,7 +14,8 @@ from tests.support import duckdb_over, rows_of
 from wardlake.operators.cleaning import clean_facilities
 from wardlake.plans import catalogs, new_stays
 from wardlake.plans import load_steps as steps
-from wardlake.queries import sql_forms, warehouse
+from wardlake.queries import sql_forms, warehouse, warehouse_sql
+from wardlake.sources.layouts import DIAGNOSIS_CATALOG, DISCHARGES
 from wardlake.sources.tables import literal_table
 
 
@@ -48,6 +51,40 @@ def test_extracts_load_each_stay_once_from_its_lowest_origin(spark, known):
     assert again.isEmpty() and known.read("fact_egresos").select("id_egreso").distinct().count() == 3
 
 
+def plain_records(name, content, layout, endings=(".csv", ".txt")):
+    """The member number, record number and fields of a file in any packaging."""
+    if name.lower().endswith(".dbf"):
+        return [(0, *row) for row in plain.dbase_rows(content, layout)]
+    entries = enumerate(plain.zip_entries(content), 1) if name.lower().endswith(".zip") else [(0, (name, content))]
+    return [
+        (number, *row)
+        for number, (path, data) in entries
+        if path.lower().endswith(endings)
+        for row in plain.delimited_rows(path, data, layout)
+    ]
+
+
+def landed(connection, source):
+    files = "SELECT file_id, file_name, content FROM landed_files WHERE source = ? AND content IS NOT NULL"
+    return connection.execute(f"{files} ORDER BY landed_at DESC, file_id DESC", [source]).fetchall()
+
+
+def test_the_sample_extracts_give_the_facts_that_plain_readers_and_sql_give(spark, sample_folder):
+    with duckdb_over(sample_folder) as connection:
+        files = landed(connection, "egresos")
+        records = sorted((file_id, *row) for file_id, *file in files for row in plain_records(*file, DISCHARGES))
+        connection.register("records", pd.DataFrame(records, columns=[*new_stays.ORIGIN, *DISCHARGES]).reset_index())
+        connection.execute(f"""
+            CREATE OR REPLACE VIEW raw_facilities AS FROM '{sample_folder}/raw_facilities.parquet' LIMIT 0;
+            CREATE OR REPLACE VIEW raw_discharges AS
+            SELECT index AS row_id, NULL::TEXT AS horas_estancia, NULL::TEXT AS complicacion, * FROM records""")
+        expected = connection.sql(f"""
+            FROM ({warehouse_sql.NEW_FACTS}) ANTI JOIN fact_egresos USING ({sql_forms.STAY})
+            QUALIFY row_id = min(row_id) OVER (PARTITION BY {sql_forms.STAY}) ORDER BY row_id""").fetchall()
+    found = rows_of(warehouse.load_published_extracts(spark, sample_folder).drop("id_egreso"))
+    assert found and found == [(*records[row_id][:3], *values) for row_id, *values in expected]
+
+
 def test_a_delivery_sent_again_under_new_ids_adds_nothing(spark, known):
     lines = [{"dias_estancia": "-1"}, {}, {"batch_id": 2, "dias_estancia": "9"}, {"batch_id": 3, "clues": None}]
     first = new_stays.load_new_stays(known, discharges(spark, *lines))
@@ -110,6 +147,27 @@ def test_the_sample_lists_of_sexes_give_what_a_plain_reading_gives(spark, sample
     assert rows_of(found) == sorted(expected)
 
 
+def test_the_sample_archives_give_the_dimension_that_a_plain_merge_gives(spark, sample_folder):
+    def compared(code):
+        return re.sub("[^a-z0-9]", "", (code or "").lower())
+
+    with duckdb_over(sample_folder) as connection:
+        archives = [file for file in landed(connection, "cie10") if file[1].lower().endswith(".zip")]
+        stored = connection.sql("FROM dim_cie10").fetchall()
+    winners = {}
+    for file_id, *file in archives:
+        for _, _, *fields in plain_records(*file, DIAGNOSIS_CATALOG, ".csv"):
+            code, *texts = ((value or "").strip() or None for value in fields)
+            if texts[0] and 0 < len(compared(code)) <= 10 and all(len(text or "") <= 250 for text in texts[1:]):
+                winners.setdefault(compared(code), (texts, file_id))
+    known = {compared(code) for code, *_ in stored}
+    expected = [(code.upper(), *texts, "inserted", by) for code, (texts, by) in winners.items() if code not in known]
+    for code, *own in stored:
+        texts, by = winners.get(compared(code) if own[0] == "Inferred/Desconocido" else "", (own, None))
+        expected.append((code, *texts, "kept" if by is None else "filled", by))
+    assert winners and rows_of(warehouse.load_diagnosis_catalog(spark, sample_folder)) == sorted(expected)
+
+
 def test_the_last_landed_catalog_fills_placeholders_and_adds_codes(spark, store):
     placeholder = "Inferred/Desconocido"
     stored = [("A01.1", placeholder, None, None), ("A011", placeholder, "g", None), ("B02", "Known", None, None)]
