@@ -79,6 +79,9 @@ def publish_batches(
 
 
 def forget_stream(store: TableStore, name: str) -> None:
-    """Let a stream go on from a new checkpoint. It takes all that its inbox holds as new."""
+    """Let a stream go on from a new checkpoint. It takes all that its inbox holds as new.
+
+    Running totals and the memory of seen stays lie in the checkpoint, so those streams start from nothing.
+    """
     with store.run() as run:
         run.streams.pop(name, None)
