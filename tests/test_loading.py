@@ -2,6 +2,7 @@ from dataclasses import replace
 from datetime import date
 from uuid import UUID
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.deliveries import (
@@ -18,9 +19,10 @@ from wardlake.operators import integrity, kpis
 from wardlake.operators.cleaning import clean_discharges, clean_facilities
 from wardlake.plans import load
 from wardlake.plans import load_steps as steps
-from wardlake.plans.ingest import ingest
+from wardlake.plans.ingest import ingest, read_delivery
 from wardlake.queries import warehouse, warehouse_sql
 from wardlake.schema import FACT_COLUMNS, SEX
+from wardlake.session import session_settings
 from wardlake.sources.tables import literal_table
 
 
@@ -55,6 +57,23 @@ def test_the_later_file_wins_whatever_its_size_and_periods_prune_partitions(spar
     assert "PartitionFilters: [isnotnull(anio_egreso" in physical_plan(period)
 
 
+def test_only_files_larger_than_a_split_are_spread(spark, tmp_path):
+    for name, n_rows in (("raw_discharges", 1000), ("raw_facilities", 1)):
+        (tmp_path / name).mkdir()
+        (tmp_path / name / "a.csv").write_text("\n".join(["row_id", *map(str, range(n_rows))]))
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "1k"}):
+        tables = read_delivery(spark, str(tmp_path), spread=True)
+    assert ["Exchange" in physical_plan(table) for table in tables.values()] == [True, False]
+
+
+def test_fact_files_are_sorted_by_discharge_date(spark, loaded):
+    days = [20240309, 20231231, 20240101, 20231226, 20240205]
+    load.load_increment(loaded, "first", discharges(spark, *({"fecha_egreso": str(day)} for day in days)))
+    files = sorted(loaded.read("fact_egresos").inputFiles())
+    stored = [pq.ParquetFile(path.removeprefix("file://")).read()["fecha_egreso_id"].to_pylist() for path in files]
+    assert stored == [sorted(days)[:2], sorted(days)[2:]]
+
+
 def test_from_files_to_indicators_and_once_more(spark, store, tmp_path):
     delivery = write_csv_delivery(tmp_path / "in")
     growth = load.full_etl(spark, delivery, store.folder)

@@ -17,6 +17,11 @@ def broadcast_limit(spark: SparkSession) -> int:
     return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
+def split_bytes(spark: SparkSession) -> int:
+    """``spark.sql.files.maxPartitionBytes``: how much of a file one task is meant to read."""
+    return spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 

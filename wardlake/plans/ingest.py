@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlake.operators.joins import union_all
+from wardlake.operators.partitioning import split_bytes
 from wardlake.session import concurrently
 from wardlake.sources.csv_folders import read_text_table
 from wardlake.sources.store import TableStore
@@ -22,12 +23,16 @@ def read_delivery(
 ) -> dict[str, DataFrame]:
     """Open the CSV files in the sub-folders ``raw_discharges`` and ``raw_facilities``.
 
-    With ``spread``, a file's rows go on in many tasks. Rows that have to be numbered always do.
+    With ``spread``, the rows go on in many tasks if a file is larger than one task's share. Rows that have
+    to be numbered always do.
     """
 
     def read(name: str) -> DataFrame:
-        rows = read_text_table(spark, f"{input_folder}/{name}", multiline=multiline)
-        return rows.repartition("row_id") if spread and "row_id" in rows.columns else with_row_ids(rows)
+        folder = f"{input_folder}/{name}"
+        rows = read_text_table(spark, folder, multiline=multiline)
+        if "row_id" not in rows.columns:
+            return with_row_ids(rows)
+        return rows.repartition("row_id") if spread and _has_large_file(spark, folder) else rows
 
     return dict(zip(RAW_TABLES, concurrently(spark, *(partial(read, name) for name in RAW_TABLES))))
 
@@ -40,6 +45,11 @@ def ingest(
     return _describe_text(TableStore(spark, output_folder).replace_all(delivery))
 
 
+def _has_large_file(spark: SparkSession, folder: str) -> bool:
+    (largest,) = spark.read.format("binaryFile").load(folder).agg(F.max("length")).first()
+    return (largest or 0) > split_bytes(spark)
+
+
 def _describe_text(tables: Mapping[str, DataFrame]) -> DataFrame:
     def figures(table: str, column: str) -> Column:
         values = F.col(f"`{column}`")
