@@ -5,6 +5,7 @@ from collections import Counter
 import corpus_pipeline
 from tests.llm.corpora import documents, prose, with_clashing_columns
 from tests.support import rows_of
+from tests.test_task_failures import dies_once
 from wardlake.sources.folders import materialize
 from wardlake.sources.tables import literal_table
 
@@ -25,12 +26,13 @@ def write_tables(spark, folder, rows):
     return docs
 
 
-def test_each_stage_removes_its_own_cases_and_no_others(spark, tmp_path):
+def test_each_stage_removes_just_its_own_cases_although_tasks_die(spark, tmp_path):
     docs = first = write_tables(spark, tmp_path, CLEAN + ODD + TOXIC + COPIES + LEAKED)
     after = {}
     for name, stage in corpus_pipeline.STAGES:
         assert docs.dtypes == first.dtypes
-        docs = materialize(stage(spark, docs, str(tmp_path)), name)
+        fragile = dies_once(docs.selectExpr("struct(*) AS packed")).select("packed.*")
+        docs = materialize(stage(spark, fragile, str(tmp_path)), name)
         after[name] = Counter(rows_of(docs, "doc_id", "text", "source"))
 
     assert after["toxicity"] == Counter(CLEAN + ODD + COPIES + LEAKED)

@@ -6,6 +6,7 @@ import pytest
 
 from tests.llm.corpora import documents, prose, with_clashing_columns
 from tests.support import in_order, rows_of
+from tests.test_task_failures import dies_once
 from wardlake.llm.sharding import matrix_row, shuffle_into_shards, write_shards
 
 
@@ -25,10 +26,10 @@ def test_with_too_few_rows_the_last_shards_stay_empty(spark, n_rows):
     assert rows_of(sharded, "shard", "slot") == [(shard, 0) for shard in range(n_rows)]
 
 
-def test_the_shuffle_mixes_and_depends_on_the_seed_but_not_on_the_layout(spark):
+def test_the_shuffle_mixes_and_depends_on_the_seed_but_not_on_layout_or_retries(spark):
     docs = spark.range(4000).toDF("doc_id")
     first = rows_of(shuffle_into_shards(docs, 4))
-    assert rows_of(shuffle_into_shards(docs.repartition(5), 4)) == first
+    assert rows_of(shuffle_into_shards(dies_once(docs.repartition(5)), 4)) == first
     assert rows_of(shuffle_into_shards(docs, 4, seed=1)) != first
     assert np.abs(np.corrcoef(np.transpose(first)) - np.eye(3)).max() < 0.06
 
