@@ -8,9 +8,27 @@ from tests.support import in_order, physical_plan, rows_of
 from wardlake.llm.fingerprints import coarsen, containment, merge, resemblance, sketch, with_sketches
 
 
+def spark_hash(*values):
+    """Spark's xxhash64: each value that is not null is hashed with the hash so far as its seed."""
+    state = 42
+    for value in (value for value in values if value is not None):
+        data = value.encode() if isinstance(value, str) else value.to_bytes(8, "little", signed=True)
+        state = xxhash.xxh64_intdigest(data, seed=state)
+    return (state + 2**63) % 2**64 - 2**63
+
+
+def shingle_hash(words):
+    def of_run(start, length):
+        if start >= len(words) or length == 1:
+            return dict(enumerate(words)).get(start)
+        part = {5: 4, 4: 2, 2: 1}[length]
+        return spark_hash(of_run(start, part), of_run(start + length - part, part))
+
+    return of_run(0, 5)
+
+
 def plain_sketch(text):
-    hashes = (xxhash.xxh64_intdigest(" ".join(shingle).encode(), seed=42) >> 1 for shingle in plain.shingles(text))
-    return sorted(value for value in hashes if value < 2**60)
+    return sorted(value for value in map(shingle_hash, plain.shingles(text)) if value + 2**63 < 2**64 / 8)
 
 
 def test_a_sketch_holds_every_hash_below_the_threshold(spark):

@@ -11,10 +11,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardlake.llm.expressions import SPACED_WORD, let, matches
+from wardlake.llm.expressions import let
 
 SCALE = 8
-_HASH_BITS = 63
 
 
 def sketch(text: Column, *, scale: int = SCALE, shingle_words: int = 5) -> Column:
@@ -24,14 +23,16 @@ def sketch(text: Column, *, scale: int = SCALE, shingle_words: int = 5) -> Colum
     one shingle. A null or empty text has an empty sketch, and one of a few words may have. A very long
     text is sketched whole. Equal texts have equal sketches, and a repeated shingle counts once.
     """
-
-    def of_words(words: Column) -> Column:
-        firsts = F.sequence(F.lit(0), F.greatest(F.size(words) - shingle_words, F.lit(0)))
-        hashes = F.transform(firsts, lambda first: _shingle_hash(words, first, shingle_words))
-        kept = F.sort_array(F.array_distinct(coarsen(hashes, scale)))
-        return F.when(F.size(words) > 0, kept).otherwise(F.array().cast("array<long>"))
-
-    return let(matches(F.lower(text), SPACED_WORD), of_words)
+    spaced = F.lower(F.coalesce(text, F.lit("")))
+    for blank in "\t\n\v\f\r":
+        spaced = F.replace(spaced, F.lit(blank), F.lit(" "))
+    # Each step hashes two runs of words that touch or overlap, which doubles the length covered.
+    runs, covered = F.array_remove(F.split(spaced, " "), ""), 1
+    for _ in range(max((shingle_words - 1).bit_length(), 1)):
+        step = min(covered, shingle_words - covered)
+        runs, covered = _hashed_with_later(runs, step), covered + step
+    whole = let(runs, lambda hashes: F.slice(hashes, 1, F.greatest(F.size(hashes) - shingle_words + 1, F.lit(1))))
+    return F.sort_array(F.array_distinct(coarsen(whole, scale)))
 
 
 def with_sketches(docs: DataFrame, *, scale: int = SCALE, shingle_words: int = 5) -> DataFrame:
@@ -43,7 +44,7 @@ def coarsen(hashes: Column, scale: int) -> Column:
     """The sketch that the same text has at a larger ``scale``."""
     if scale < 1:
         raise ValueError("scale must be at least 1")
-    return F.filter(hashes, lambda value: value <= (1 << _HASH_BITS) // scale - 1)
+    return F.filter(hashes, lambda value: value <= 2**64 // scale - 2**63 - 1)
 
 
 def merge(first: Column, second: Column) -> Column:
@@ -67,6 +68,8 @@ def as_text(hashes: Column) -> Column:
     return F.lower(F.array_join(F.transform(hashes, lambda value: F.hex(value)), ","))
 
 
-def _shingle_hash(words: Column, first: Column, width: int) -> Column:
-    shingle = F.concat_ws(" ", F.slice(words, first + 1, width))
-    return F.shiftrightunsigned(F.xxhash64(shingle), 64 - _HASH_BITS)
+def _hashed_with_later(runs: Column, step: int) -> Column:
+    def paired(own: Column) -> Column:
+        return F.zip_with(own, F.slice(own, step + 1, F.size(own)), lambda run, later: F.xxhash64(run, later))
+
+    return let(runs, paired)
