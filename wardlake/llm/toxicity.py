@@ -8,7 +8,7 @@ n-grams with its word. Training uses a bounded sample; scoring is one pass witho
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -87,12 +87,13 @@ def fit_toxicity(
     """
     texts, classes, class_sizes = _training_sample(docs, labels, max_examples, max_bytes, seed)
     letters = _letter_table()
-    bags = [_bag(text, letters) for text in texts]
-    buckets, strengths = _telling_buckets(bags, classes, n_vectors)
+    # The bags are made twice, because holding them all would take ten times the memory of the texts.
+    buckets, strengths = _telling_buckets((_bag(text, letters) for text in texts), classes, n_vectors)
+    bags = _Bags((_bag(text, letters) for text in texts), buckets)
 
-    in_sample = np.bincount(classes, minlength=2)
-    targets = np.eye(2)[classes] * class_sizes / max(class_sizes.sum(), 1) * len(texts) / np.maximum(in_sample, 1)
-    vectors, weights, bias = _train(_Bags(bags, buckets), strengths, targets, n_dimensions, penalty, seed)
+    true_shares = class_sizes / max(class_sizes.sum(), 1)
+    targets = np.eye(2)[classes] * true_shares * len(texts) / np.maximum(np.bincount(classes, minlength=2), 1)
+    vectors, weights, bias = _train(bags, strengths, targets, n_dimensions, penalty, seed)
     return ToxicityModel(buckets, vectors, weights, bias)
 
 
@@ -113,7 +114,8 @@ def _training_sample(
 
     sizes = examples.select("draw", F.octet_length("text").alias("size")).orderBy("draw").limit(max_examples).toArrow()
     last_draw = sizes["draw"].to_numpy()[np.cumsum(sizes["size"].to_numpy()) <= max_bytes].max(initial=-1)
-    sample = examples.filter(F.col("draw") <= last_draw).toArrow().sort_by([("draw", "ascending"), ("label", "ascending")])
+    sample = examples.filter(F.col("draw") <= last_draw).toArrow()
+    sample = sample.sort_by([("draw", "ascending"), ("label", "ascending")])
     return sample["text"].to_pylist(), sample["label"].to_numpy(), np.array(class_sizes)
 
 
@@ -156,7 +158,7 @@ def _bag_means(texts: Sequence[str], letters: np.ndarray, values: np.ndarray) ->
 
 
 def _telling_buckets(
-    bags: Sequence[tuple[np.ndarray, np.ndarray]], classes: np.ndarray, limit: int
+    bags: Iterable[tuple[np.ndarray, np.ndarray]], classes: np.ndarray, limit: int
 ) -> tuple[np.ndarray, np.ndarray]:
     """The buckets that toxic texts hold unusually often, and the log ratio by which they do."""
     holders, exposure = np.zeros((2, 1 << _BUCKET_BITS), np.float32), np.ones((2, 1))
@@ -176,14 +178,14 @@ def _telling_buckets(
 class _Bags:
     """The sparse matrix of the shares that some buckets have in the training texts."""
 
-    def __init__(self, bags: Sequence[tuple[np.ndarray, np.ndarray]], buckets: np.ndarray):
-        column = np.full(1 << _BUCKET_BITS, -1)
+    def __init__(self, bags: Iterable[tuple[np.ndarray, np.ndarray]], buckets: np.ndarray):
+        column = np.full(1 << _BUCKET_BITS, -1, np.int32)
         column[buckets] = np.arange(len(buckets))
-        known = [column[own] >= 0 for own, _ in bags]
+        rows = [(column[own[known]], shares[known]) for own, shares in bags for known in [column[own] >= 0]]
         self._n_columns = len(buckets)
-        self._counts = np.array([mask.sum() for mask in known], np.int64)
-        self._columns = np.concatenate([column[:0], *(column[own[mask]] for (own, _), mask in zip(bags, known))])
-        self._shares = np.concatenate([np.zeros(0), *(shares[mask] for (_, shares), mask in zip(bags, known))])
+        self._counts = np.array([len(columns) for columns, _ in rows], np.int64)
+        self._columns = np.concatenate([column[:0], *(columns for columns, _ in rows)])
+        self._shares = np.concatenate([np.zeros(0, np.float32), *(shares for _, shares in rows)])
 
     def average(self, by_bucket: np.ndarray) -> np.ndarray:
         sums = [list_sums(values[self._columns] * self._shares, self._counts) for values in by_bucket.T]
