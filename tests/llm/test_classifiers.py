@@ -85,7 +85,7 @@ def test_statistics_of_a_tiny_text():
 def test_unseen_misspellings_are_toxic_too(spark):
     model = fit_toxicity(*training_set(spark, clean, insulting), max_examples=80, max_bytes=30_000)
     misspelt = [insulting(i, ["blokhead", "NINCOMPOOOP", "scoundrell!"]) for i in range(500, 510)]
-    late = prose(0, 3000) + " blockhead" * 300
+    late = prose(0, 50_000) + " blockhead" * 20
     docs = with_clashing_columns(documents(spark, [clean(600), None, *misspelt, late]), "score")
     kept = model.drop_toxic(docs, 0.3)
     assert kept.dtypes == docs.dtypes and rows_of(kept, "doc_id") == [(0,), (1,)]

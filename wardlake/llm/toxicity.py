@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardlake.llm.arrays import blocks, list_sums
+from wardlake.llm.arrays import blocks, list_sums, ragged
 from wardlake.llm.documents import bounded_sample, columns_except, stored, uniform, whole_text
 from wardlake.llm.learning import cross_entropy, logistic, minimize
 from wardlake.operators.joins import union_all
@@ -30,6 +30,7 @@ _FIRST_UNLISTED = 0x3040
 _MIN_ASSOCIATION = 8.0
 # Every bag is padded with this many zero vectors, so that one word cannot decide a tiny text's score.
 _PADDING = 100
+# An n-gram has a tiny share of a bag, so its vector may be this much longer than the softmax weights.
 _SCALE = 100.0
 
 
@@ -42,11 +43,12 @@ class ToxicityModel:
     weights: np.ndarray
     bias: np.ndarray
 
-    def score(self, docs: DataFrame, name: str = "score") -> DataFrame:
-        """Add or replace the column ``name``: from 0 to 1, how likely the whole text is to be toxic.
+    def score(self, docs: DataFrame, *, passage_chars: int = 2000) -> DataFrame:
+        """Add or replace ``score``: from 0 to 1, how likely the text is to be toxic.
 
-        Every row stays as it is, and equal texts tie. A null or empty text has an empty bag and gets
-        the score of the bias alone. A very long text is read in full. An empty table stays empty.
+        A text is cut into equal passages of at most ``passage_chars`` and scores as its worst one, so
+        that a very long text cannot dilute its insults. Every row stays as it is, and equal texts tie. A
+        null or empty text has an empty bag and gets the score of the bias. An empty table stays empty.
         """
 
         @F.arrow_udf("double")
@@ -56,10 +58,11 @@ class ToxicityModel:
             leaning[self.buckets] = self.embeddings @ (self.weights[:, 1] - self.weights[:, 0])
             letters = _letter_table()
             for texts in batches:
-                means = [_bag_means(texts[block].to_pylist(), letters, leaning) for block in blocks(texts)]
+                parts = (texts[block].to_pylist() for block in blocks(texts))
+                means = [_highest_means(part, passage_chars, letters, leaning) for part in parts]
                 yield pa.array(logistic(np.concatenate(means) + self.bias[1] - self.bias[0]))
 
-        return docs.withColumn(name, chance(whole_text()))
+        return docs.withColumn("score", chance(whole_text()))
 
     def drop_toxic(self, docs: DataFrame, threshold: float) -> DataFrame:
         """The rows of ``docs``, unchanged, that score below ``threshold``."""
@@ -145,16 +148,19 @@ def _bag(text: str, letters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return buckets, (counts / (len(ngrams) + _PADDING)).astype(np.float32)
 
 
-def _bag_means(texts: Sequence[str], letters: np.ndarray, values: np.ndarray) -> np.ndarray:
-    """For each text, the average of its n-grams' ``values``."""
+def _highest_means(texts: Sequence[str], passage_chars: int, letters: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """For each text, the highest average of ``values`` over the n-grams that start in one passage."""
     lowered = [text.lower() for text in texts]
-    ends = np.cumsum([len(text) + 1 for text in lowered])
-    totals, sizes = np.zeros(len(texts)), np.full(len(texts), _PADDING)
+    lengths = np.array([len(text) + 1 for text in lowered])
+    n_passages = -(-lengths // passage_chars)
+    owner, place = ragged(n_passages)
+    ends = (np.cumsum(lengths) - lengths)[owner] + lengths[owner] * (place + 1) // n_passages[owner]
+    totals, sizes = np.zeros(len(ends)), np.full(len(ends), _PADDING)
     for positions, buckets in _ngrams(" ".join(lowered), letters):
         counts = np.diff(np.searchsorted(positions, ends), prepend=0)
         totals += list_sums(values.take(buckets), counts)
         sizes += counts
-    return totals / sizes
+    return np.maximum.reduceat(totals / sizes, np.flatnonzero(place == 0))
 
 
 def _telling_buckets(
