@@ -49,10 +49,16 @@ def connected_components(pairs: DataFrame) -> DataFrame:
     ends = pairs.columns
     edges = pairs.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))
     edges = materialize(edges.filter("high != low").distinct(), "edges")
-    while True:
+    while not _are_stars(edges):
         edges = _small_star(_large_star(edges))
-        if edges.filter("moved").isEmpty():
-            return edges.select("high", "low").toDF("node", "root")
+    return edges.toDF("node", "root")
+
+
+def _are_stars(edges: DataFrame) -> bool:
+    """Whether every node that has a lower neighbour has no other edge."""
+    ends = edges.select(F.posexplode(F.array("high", "low")).alias("side", "node"))
+    nodes = ends.groupBy("node").agg(F.min("side").alias("side"), F.count("*").alias("n_edges"))
+    return nodes.filter("side = 0 AND n_edges > 1").isEmpty()
 
 
 def _step(edges: DataFrame, end: str, move: Callable[[DataFrame], DataFrame]) -> DataFrame:
@@ -66,13 +72,11 @@ def _step(edges: DataFrame, end: str, move: Callable[[DataFrame], DataFrame]) ->
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Move the lower end of each edge on to that end's own lowest neighbour."""
-    columns = ["high", F.coalesce("lowest", "low").alias("low"), F.isnotnull("lowest").alias("moved")]
-    return _step(edges, "low", lambda joined: joined.select(*columns))
+    return _step(edges, "low", lambda joined: joined.select("high", F.coalesce("lowest", "low").alias("low")))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Connect each node's other lower neighbours to its lowest one instead."""
     moves = F.col("low") != F.col("lowest")
     ends = [F.when(moves, F.col("low")).otherwise(F.col("high")).alias("high"), F.col("lowest").alias("low")]
-    moved = F.bool_or(moves | F.col("moved")).alias("moved")
-    return _step(edges, "high", lambda joined: joined.groupBy(*ends).agg(moved))
+    return _step(edges, "high", lambda joined: joined.select(*ends).distinct())
