@@ -3,16 +3,25 @@ from math import comb
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.corpora import documents, prose, with_clashing_columns
-from tests.support import in_order, rows_of
+from tests.support import in_order, physical_plan, rows_of
 from tests.test_task_failures import dies_once
 from wardlake.llm.sharding import matrix_row, shuffle_into_shards, write_shards
+from wardlake.session import session_settings
+from wardlake.sources.folders import materialize
 
 
-def test_odd_rows_all_arrive_in_shards_of_exact_sizes(spark):
+@pytest.fixture(params=["computed", "in files"])
+def given(request):
+    """Hands a table to the shuffle as it is, or read straight from Parquet."""
+    return lambda docs: materialize(docs, "docs") if request.param == "in files" else docs
+
+
+def test_odd_rows_all_arrive_in_shards_of_exact_sizes(spark, given):
     rows = [(1, None), (2, ""), (None, None), (3, prose(0, 200_000)), *[(4, "again")] * 9, (4, "other")]
-    docs = with_clashing_columns(documents(spark, rows), "shard", "slot")
+    docs = given(with_clashing_columns(documents(spark, rows), "_metadata", "path", "file", "slab", "shard", "slot"))
     sharded = shuffle_into_shards(docs, 4)
     assert sharded.columns == docs.columns
     found = rows_of(sharded, "shard", "slot", "doc_id", "text", "`a.b`.clash")
@@ -21,8 +30,8 @@ def test_odd_rows_all_arrive_in_shards_of_exact_sizes(spark):
 
 
 @pytest.mark.parametrize("n_rows", [0, 2])
-def test_with_too_few_rows_the_last_shards_stay_empty(spark, n_rows):
-    sharded = shuffle_into_shards(documents(spark, ["x"] * n_rows), 8)
+def test_with_too_few_rows_the_last_shards_stay_empty(spark, given, n_rows):
+    sharded = shuffle_into_shards(given(documents(spark, ["x"] * n_rows)), 8)
     assert rows_of(sharded, "shard", "slot") == [(shard, 0) for shard in range(n_rows)]
 
 
@@ -34,6 +43,37 @@ def test_the_shuffle_mixes_and_depends_on_the_seed_but_not_on_layout_or_retries(
     assert np.abs(np.corrcoef(np.transpose(first)) - np.eye(3)).max() < 0.06
 
 
+def test_a_stored_table_is_exchanged_once_however_its_files_are_cut_and_split(spark, tmp_path):
+    def shuffled(n_files):
+        folder = str(tmp_path / str(n_files))
+        spark.range(0, 4000, 1, n_files).write.option("parquet.block.row.count.limit", 150).parquet(folder)
+        return shuffle_into_shards(spark.read.parquet(folder), 3, block_rows=700)
+
+    from_one_file = shuffled(1)
+    assert physical_plan(from_one_file).count("Exchange") == 1
+    first = rows_of(from_one_file)
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
+        assert rows_of(shuffled(7)) == first
+    places = [(shard, slot) for shard, n in enumerate([1334, 1333, 1333]) for slot in range(n)]
+    assert sorted(row[1:] for row in first) == places
+    assert np.abs(np.corrcoef(np.transpose(first)) - np.eye(3)).max() < 0.06
+
+
+def test_filtered_files_and_files_read_twice_leave_no_gaps(spark, tmp_path):
+    spark.range(0, 10, 1, 1).write.parquet(str(tmp_path / "docs"))
+    (file,) = spark.read.parquet(str(tmp_path / "docs")).inputFiles()
+    for docs in (spark.read.parquet(file).filter("id > 3"), spark.read.parquet(file, file)):
+        found = rows_of(shuffle_into_shards(docs, 1), "slot", "id")
+        assert [slot for slot, _ in found] == list(range(docs.count()))
+        assert in_order(row[1:] for row in found) == rows_of(docs)
+
+
+def test_copies_of_one_row_are_spread_evenly_over_the_tasks(spark, given):
+    sharded = shuffle_into_shards(given(documents(spark, [(7, "again")] * 800)), 2)
+    tasks = Counter(task for task, _ in rows_of(sharded, F.spark_partition_id(), "slot"))
+    assert tasks == dict.fromkeys(range(8), 100)
+
+
 def test_rows_drawn_apart_form_one_matrix_even_for_a_trillion_documents():
     blocks, slabs = np.array([7 * 10**11, 0, 5, 3 * 10**11 - 5]), np.full(5, 2 * 10**11)
     matrix = np.array([matrix_row(block, blocks, slabs, seed=3) for block in range(4)])

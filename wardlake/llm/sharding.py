@@ -1,64 +1,64 @@
 """A uniform shuffle into shards of exact sizes, by a hypergeometric communication matrix.
 
-Rows lie in source blocks and go to slabs, the consecutive parts of a shard. How many rows a uniform
-permutation sends from each block to each slab follows a multivariate hypergeometric law. Drawing that
-matrix, permuting every block, exchanging the rows and permuting every slab therefore gives a uniform
-permutation (Gustedt, "Efficient sampling of random permutations", 2008).
-
-Only the block sizes are collected. No task holds a whole shard or the whole matrix.
+Rows lie in blocks, the consecutive parts of a Parquet table, and go to slabs, the consecutive parts of a
+shard. How many rows a uniform permutation sends from each block to each slab follows a multivariate
+hypergeometric law. Drawing that matrix, permuting every block, exchanging the rows and permuting every
+slab therefore gives a uniform permutation (Gustedt, "Efficient sampling of random permutations", 2008).
+
+A row is known by its file and its index there, which neither a retry nor another split can change. So
+texts cross the network once, and only the files' row counts are collected. No task holds a whole shard
+or the whole matrix, and no value of any column can make a hot key.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import lru_cache
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardlake.llm.documents import columns_except, row_hash
+from wardlake.llm.documents import columns_except, row_hash, stored
 from wardlake.operators.partitioning import shuffle_partitions
 
-# Blocks and slabs reach their tasks by hash, which evens out only with several to a task.
-_PARTS_PER_TASK = 8
 
+class _Layout(NamedTuple):
+    """Each ``row`` with its ``file`` and ``index``; the hashes of the files in order, and their row counts."""
+
+    rows: DataFrame
+    files: np.ndarray
+    n_rows: np.ndarray
 
-def shuffle_into_shards(
-    docs: DataFrame, n_shards: int, *, seed: int = 0, n_blocks: int | None = None
-) -> DataFrame:
+
+def shuffle_into_shards(docs: DataFrame, n_shards: int, *, seed: int = 0, block_rows: int = 1 << 20) -> DataFrame:
     """Add a ``shard`` from 0 to ``n_shards - 1`` and a ``slot`` in it, gapless from 0.
 
-    Row counts of shards are at most one apart, the larger ones first. The result depends on the rows,
-    ``seed`` and ``n_blocks`` (by default a multiple of the shuffle partitions), and not on the
-    layout of the input or on retries. ``doc_id`` is read twice, so ``docs`` must be deterministic.
+    Row counts of shards are at most one apart, the larger ones first. A table read straight from Parquet
+    is shuffled from where it lies, in the order of its files' names. Any other is first stored in the
+    order of a hash. The result depends on that order, ``seed``, ``block_rows`` and the number of shuffle
+    partitions, and not on how the input is partitioned or on retries.
 
     Every row comes out once and unchanged: also one with nulls, an empty or very long text, or one
     that is repeated, whose copies are placed independently. An empty table stays empty, and with fewer
     rows than shards the last shards get none. Columns named ``shard`` or ``slot`` are replaced.
     """
-    if n_shards < 1:
-        raise ValueError("n_shards must be at least 1")
-    n_blocks = n_blocks or shuffle_partitions(docs.sparkSession) * _PARTS_PER_TASK
-    draw = F.xxhash64(F.lit(seed), "doc_id")
-    rows = docs.select(
-        F.struct(*columns_except(docs, "shard", "slot")).alias("row"),
-        F.pmod(draw, F.lit(n_blocks)).alias("block"),
-        F.xxhash64(draw).alias("draw"),
-        row_hash(docs).alias("tie"),
+    if n_shards < 1 or block_rows < 1:
+        raise ValueError("n_shards and block_rows must be at least 1")
+    layout = _layout_of(docs) or _layout_of(_stored_in_hash_order(docs))
+    slabs_per_shard = -(-shuffle_partitions(docs.sparkSession) // n_shards)
+    slab_sizes = np.array([_even_parts(size, slabs_per_shard) for size in _even_parts(layout.n_rows.sum(), n_shards)])
+
+    route = _route(layout.files, layout.n_rows, slab_sizes, block_rows, seed)
+    routed = layout.rows.select("row", route.alias("route")).select("row", "route.*")
+    in_slab = Window.partitionBy("slab").orderBy(F.xxhash64(F.lit(seed), "position"), "position")
+    return routed.repartitionById(slab_sizes.size, "slab").select(
+        "row.*",
+        F.floor(F.col("slab") / slabs_per_shard).cast("int").alias("shard"),
+        (F.col("first_slot") + F.row_number().over(in_slab) - 1).alias("slot"),
     )
-    block_sizes = np.zeros(n_blocks, np.int64)
-    for block, size in rows.groupBy("block").count().collect():
-        block_sizes[block] = size
-
-    in_block = Window.partitionBy("block").orderBy("draw", "tie")
-    permuted = rows.select("row", "block", (F.row_number().over(in_block) - 1).alias("place"))
-    routed = permuted.withColumn("slab", _slab_of_row(block_sizes, n_shards, seed)).select("*", "slab.*")
-    again = F.xxhash64(F.lit(seed), "block", "place")
-    in_slab = Window.partitionBy("shard", "first_slot").orderBy(again, "block", "place")
-    slot = F.col("first_slot") + F.row_number().over(in_slab) - 1
-    return routed.select("row.*", "shard", slot.alias("slot"))
 
 
 def write_shards(sharded: DataFrame, folder: str) -> None:
@@ -75,46 +75,84 @@ def matrix_row(block: int, block_sizes: np.ndarray, slab_sizes: np.ndarray, seed
     low, high, places = 0, len(block_sizes), slab_sizes
     while high - low > 1:
         middle = (low + high) // 2
-        random = np.random.default_rng([seed % 2**64, low, high])
-        lower = _hypergeometric(random, places, block_sizes[low:middle].sum())
+        lower = _hypergeometric(_generator(seed, low, high), places, block_sizes[low:middle].sum())
         low, high, places = (low, middle, lower) if block < middle else (middle, high, places - lower)
     return places
 
 
+def _generator(seed: int, first_block: int, end_block: int) -> np.random.Generator:
+    return np.random.default_rng([seed % 2**64, first_block, end_block])
+
+
 def _hypergeometric(random: np.random.Generator, urn: np.ndarray, n_draws: int) -> np.ndarray:
     """How many balls of each colour come up in draws without replacement.
 
-    NumPy's own sampler stops at a billion balls. Here balls are taken, or put back, by independent
-    coin flips until the number is right; no ball is favoured, so the subset is uniform.
+    NumPy's own sampler stops at a billion balls. Here balls are taken by independent coin flips, and the
+    few too many or too few are then picked at random. No ball is favoured, so the subset is uniform.
     """
-    taken = np.zeros_like(urn)
-    while missing := n_draws - taken.sum():
-        pool = urn - taken if missing > 0 else taken
-        taken += np.sign(missing) * random.binomial(pool, abs(missing) / pool.sum())
-    return taken
+    taken = random.binomial(urn, n_draws / max(urn.sum(), 1))
+    missing = n_draws - taken.sum()
+    pool = urn - taken if missing > 0 else taken
+    balls = np.sort(random.choice(pool.sum(), abs(missing), replace=False, shuffle=False))
+    colours = np.searchsorted(np.cumsum(pool), balls, "right")
+    return taken + np.sign(missing) * np.bincount(colours, minlength=len(urn))
 
 
 def _even_parts(total: int, n_parts: int) -> np.ndarray:
     return total // n_parts + (np.arange(n_parts) < total % n_parts)
 
 
-def _slab_of_row(block_sizes: np.ndarray, n_shards: int, seed: int) -> Column:
-    """The ``shard`` and ``first_slot`` of the slab that a ``place`` of a ``block`` is sent to."""
-    per_shard = -(-len(block_sizes) // n_shards)
-    sizes = np.array([_even_parts(size, per_shard) for size in _even_parts(block_sizes.sum(), n_shards)])
-    first_slots = (np.cumsum(sizes, axis=1) - sizes).ravel()
+def _layout_of(docs: DataFrame) -> _Layout | None:
+    """Where the rows lie, if ``docs`` is all the rows of some Parquet files, each once."""
+    plan = docs._jdf.queryExecution().analyzed()
+    if plan.nodeName() != "LogicalRelation" or plan.relation().toString() != "parquet":
+        return None
+    metadata = docs.metadataColumn("_metadata")
+    path, index = metadata["file_path"], metadata["row_index"]
+    files = (
+        docs.groupBy(path.alias("path"))
+        .agg(F.count("*").alias("n_rows"), F.max(index + 1).alias("n_places"))
+        # Shorter names first, so that numbered files are in order whatever their number of digits.
+        .orderBy(F.length("path"), "path")
+        .select(F.xxhash64("path"), "n_rows", "n_places")
+        .toArrow()
+    )
+    hashes, n_rows, n_places = (column.to_numpy() for column in files.columns)
+    row = F.struct(*columns_except(docs, "shard", "slot"))
+    rows = docs.select(row.alias("row"), F.xxhash64(path).alias("file"), index.alias("index"))
+    return _Layout(rows, hashes, n_rows) if np.array_equal(n_rows, n_places) else None
+
+
+def _stored_in_hash_order(docs: DataFrame) -> DataFrame:
+    rows = docs.select(F.struct(*columns_except(docs)).alias("row"), row_hash(docs).alias("hash"))
+    # The order of equal rows does not matter, so their partition can split a large group of them.
+    return stored(rows.withColumn("part", F.spark_partition_id()).orderBy("hash", "part").select("row.*"), "rows")
+
+
+def _route(files: np.ndarray, n_rows: np.ndarray, slab_sizes: np.ndarray, block_rows: int, seed: int) -> Column:
+    """A row's ``position`` in the input, the ``slab`` that it is sent to, and that slab's ``first_slot``.
+
+    ``slab_sizes`` has a row for each shard.
+    """
+    by_hash = np.argsort(files)
+    sorted_files, first_positions = files[by_hash], (np.cumsum(n_rows) - n_rows)[by_hash]
+    block_sizes = np.diff(np.arange(0, n_rows.sum(), block_rows), append=n_rows.sum())
+    first_slots = (np.cumsum(slab_sizes, axis=1) - slab_sizes).ravel()
 
-    @F.arrow_udf("shard int, first_slot long")
+    @F.arrow_udf("position long, slab int, first_slot long")
     def route(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        @lru_cache(maxsize=1)
-        def sent_so_far(block: int) -> np.ndarray:
-            return np.cumsum(matrix_row(block, block_sizes, sizes.ravel(), seed))
-
-        for batch in batches:
-            blocks, places = (column.to_numpy() for column in batch)
-            slabs = np.empty(len(blocks), np.int32)
-            for block in np.unique(blocks):
-                slabs[blocks == block] = np.searchsorted(sent_so_far(block), places[blocks == block], "right")
-            yield pa.StructArray.from_arrays([slabs // per_shard, first_slots[slabs]], ["shard", "first_slot"])
-
-    return route("block", "place")
+        @lru_cache(maxsize=4)
+        def destinations(block: int) -> np.ndarray:
+            # Permuting the destinations of a block's rows does the same as permuting the rows.
+            counts = matrix_row(block, block_sizes, slab_sizes.ravel(), seed)
+            return _generator(seed, block, block + 1).permutation(np.arange(len(counts), dtype=np.int32).repeat(counts))
+
+        for file, index in batches:
+            positions = first_positions[np.searchsorted(sorted_files, file.to_numpy())] + index.to_numpy()
+            blocks, places = np.divmod(positions, block_rows)
+            slabs = np.empty(len(positions), np.int32)
+            for block in np.unique(blocks).tolist():
+                slabs[blocks == block] = destinations(block)[places[blocks == block]]
+            yield pa.StructArray.from_arrays([positions, slabs, first_slots[slabs]], ["position", "slab", "first_slot"])
+
+    return route("file", "index")
