@@ -107,6 +107,31 @@ def test_publishing_touches_as_few_files_after_many_versions_as_after_some(spark
     assert paths_touched(10_000) == paths_touched(10)
 
 
+def test_named_runs_are_remembered_without_growing_the_listings(store, tmp_path, monkeypatch):
+    names = [f"week {number}/2024" for number in range(12)]
+    for name in [*names[:5], None, *names[5:]]:
+        store.begin(name).publish()
+    listings = (tmp_path / "store" / "_published").glob("*.json")
+    assert max(len(json.loads(path.read_text())["runs"]) for path in listings) == 1
+    assert store.completed_runs() == names
+
+    monkeypatch.delattr(SharedPath, "children")
+    assert all(map(store.has_completed, names)) and not any(map(store.has_completed, ["week 12/2024", None]))
+    with pytest.raises(ValueError, match="already"):
+        store.begin(names[0])
+
+
+def test_a_run_that_could_not_publish_does_not_count_as_complete(store):
+    store.begin("first").publish()
+    refused, accepted = store.begin("refused"), store.begin("accepted")
+    accepted.publish()
+    with pytest.raises(FileExistsError):
+        refused.publish()
+    assert not store.has_completed("refused")
+    store.begin("refused").publish()
+    assert store.completed_runs() == ["first", "accepted", "refused"]
+
+
 def test_listings_stay_short_and_a_broken_hint_does_no_harm(spark, store, tmp_path, monkeypatch):
     monkeypatch.setattr("wardlake.sources.store._PARTS_PER_LISTING", 2)
     for start in range(5):

@@ -72,7 +72,7 @@ def load_warehouse(
     the same ``run_id``. Returns each table's rows before (``filas_antes``) and after (``filas``).
     """
     before = store.tables()
-    if run_id not in store.completed_runs():
+    if not store.has_completed(run_id):
         with store.run(run_id) as run:
             _merge_staged(run, stage(run, raw_discharges, raw_facilities), strict, categories)
     return _growth(before, store.tables())
@@ -86,7 +86,7 @@ def load_increment(
     After a stop, call it again with the same id. Returns False, having done nothing, if that run is
     already complete. The known facilities are the store's, unless ``facilities`` is given.
     """
-    if run_id in store.completed_runs():
+    if store.has_completed(run_id):
         log.info("Run %s is already complete", run_id)
         return False
     with store.run(run_id) as run:

@@ -8,6 +8,7 @@ Publishing costs the same however many versions came before.
 
 from __future__ import annotations
 
+import hashlib
 import json
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
@@ -30,6 +31,8 @@ Partitioning = Mapping[str, str]
 # A listing names about this many of a table's folders, and points to an older one for the rest.
 _PARTS_PER_LISTING = 32
 _PART_COLUMN = "written"
+# A listing names only its own run. Before it is superseded, that run gets a receipt in this folder.
+_RECEIPTS = "_published/runs"
 
 
 class TableStore:
@@ -49,7 +52,14 @@ class TableStore:
 
     def completed_runs(self) -> list[str]:
         """The ids of the named runs that have been published, oldest first."""
-        return self._newest_listing()["runs"]
+        folder = f"{self.folder}/{_RECEIPTS}"
+        names = (name for name in SharedPath(self.spark, folder).children() if name.endswith(".json"))
+        receipts = sorted(json.loads(SharedPath(self.spark, f"{folder}/{name}").read_text()) for name in names)
+        return list(dict.fromkeys([*(run_id for *_, run_id in receipts), *self._newest_listing()["runs"]]))
+
+    def has_completed(self, run_id: str | None) -> bool:
+        """Whether a run of this name has been published. The cost does not grow with the number of runs."""
+        return self._is_known(run_id, self._newest_listing())
 
     def unused_folders(self) -> list[str]:
         """Folders left by replaced tables and unfinished runs, which may be cleared when idle."""
@@ -95,6 +105,18 @@ class TableStore:
     def _hint(self) -> SharedPath:
         return SharedPath(self.spark, f"{self.folder}/_published/newest")
 
+    def _receipt(self, run_id: str) -> SharedPath:
+        return SharedPath(self.spark, f"{self.folder}/{_RECEIPTS}/{hashlib.sha256(run_id.encode()).hexdigest()}.json")
+
+    def _is_known(self, run_id: str | None, listing: dict) -> bool:
+        return run_id is not None and (run_id in listing["runs"] or self._receipt(run_id).exists())
+
+    def _write_whole(self, target: SharedPath, content: dict | list) -> None:
+        """Make a new JSON file appear complete or not at all."""
+        draft = SharedPath(self.spark, f"{self.folder}/_published/{uuid.uuid4().hex}.draft")
+        draft.write_text(json.dumps(content))
+        draft.rename_to(target.uri)
+
     def _newest_listing(self) -> dict:
         # The hint is written after its listing, so it may be behind, half written or missing.
         try:
@@ -122,14 +144,15 @@ class Run:
     """
 
     def __init__(self, store: TableStore, listing: dict, run_id: str | None):
-        if run_id in listing["runs"]:
+        if store._is_known(run_id, listing):
             raise ValueError(f"Run {run_id!r} has already been published")
         self.spark = store.spark
         self.label = run_id or f"version {listing['version'] + 1}"
         self.streams: dict[str, dict] = listing.get("streams", {})
         self._store = store
         self._version = listing["version"] + 1
-        self._runs = listing["runs"] + ([] if run_id is None else [run_id])
+        self._runs = [] if run_id is None else [run_id]
+        self._superseded_runs = listing["runs"]
         self._tables = listing["tables"]
         for table in self._tables.values():
             if len(table["parts"]) >= _PARTS_PER_LISTING:
@@ -176,11 +199,13 @@ class Run:
 
     def publish(self) -> None:
         """Make all changes visible at once. Fails if another run was published meanwhile."""
-        listing = {"version": self._version, "runs": self._runs, "streams": self.streams}
-        draft = SharedPath(self.spark, f"{self._store.folder}/_published/{uuid.uuid4().hex}.draft")
-        draft.write_text(json.dumps(listing | {"tables": self._tables}))
-        draft.rename_to(self._store._published(self._version).uri)
-        self._store._hint().write_text(str(self._version))
+        store = self._store
+        for number, run_id in enumerate(self._superseded_runs):
+            if not store._receipt(run_id).exists():
+                store._write_whole(store._receipt(run_id), [self._version - 1, number, run_id])
+        listing = {"version": self._version, "runs": self._runs, "streams": self.streams, "tables": self._tables}
+        store._write_whole(store._published(self._version), listing)
+        store._hint().write_text(str(self._version))
 
     def _add(self, name: str, table: dict, df: DataFrame, partition_by: Partitioning | None) -> DataFrame:
         partition_by = table.get("partition_by") or dict(partition_by or {})
