@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from tests.llm import plain
 from tests.llm.corpora import documents, prose, with_clashing_columns
 from tests.support import in_order, physical_plan, rows_of
-from wardlake.llm.fingerprints import coarsen, containment, merge, resemblance, sketch, with_sketches
+from wardlake.llm.fingerprints import coarsen, containment, fingerprint, merge, resemblance, sketch, with_sketches
 
 
 def spark_hash(*values):
@@ -64,3 +64,20 @@ def test_coarsening_and_empty_sketches(spark):
         containment(nothing, sketch(text)),
     )
     assert rows_of(answers) == [(True, 1.0, 0.0, None)]
+
+
+def test_short_texts_have_fingerprints_of_their_own(spark):
+    texts = [None, "", " ", prose("long", 5000), *(f"{i} {prose(i, i % 9)}" for i in range(100))]
+    own = fingerprint(F.col("text"))
+    found = rows_of(documents(spark, texts), "doc_id", own, coarsen(own, 8))
+    for (_, hashes, sketched), text in zip(found, texts, strict=True):
+        assert hashes == (plain_sketch(text) or sorted(map(shingle_hash, plain.shingles(text)))[:1])
+        assert sketched == plain_sketch(text)
+    assert len({tuple(hashes) for _, hashes, _ in found[2:]}) == len(texts[2:])
+
+
+def test_the_resemblance_of_short_texts_is_right_on_average(spark):
+    # Each pair shares two of its four shingles.
+    docs = documents(spark, [prose(i, 6) for i in range(2000)])
+    first, second = (fingerprint(F.concat("text", F.lit(ending))) for ending in (" one", " other"))
+    assert docs.agg(F.avg(resemblance(first, second))).first()[0] == pytest.approx(0.5, abs=0.04)

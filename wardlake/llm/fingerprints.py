@@ -23,16 +23,22 @@ def sketch(text: Column, *, scale: int = SCALE, shingle_words: int = 5) -> Colum
     one shingle. A null or empty text has an empty sketch, and one of a few words may have. A very long
     text is sketched whole. Equal texts have equal sketches, and a repeated shingle counts once.
     """
-    spaced = F.lower(F.coalesce(text, F.lit("")))
-    for blank in "\t\n\v\f\r":
-        spaced = F.replace(spaced, F.lit(blank), F.lit(" "))
-    # Each step hashes two runs of words that touch or overlap, which doubles the length covered.
-    runs, covered = F.array_remove(F.split(spaced, " "), ""), 1
-    for _ in range(max((shingle_words - 1).bit_length(), 1)):
-        step = min(covered, shingle_words - covered)
-        runs, covered = _hashed_with_later(runs, step), covered + step
-    whole = let(runs, lambda hashes: F.slice(hashes, 1, F.greatest(F.size(hashes) - shingle_words + 1, F.lit(1))))
-    return F.sort_array(F.array_distinct(coarsen(whole, scale)))
+    return F.sort_array(F.array_distinct(coarsen(_shingle_hashes(text, shingle_words), scale)))
+
+
+def fingerprint(text: Column, *, scale: int = SCALE, shingle_words: int = 5) -> Column:
+    """A text's :func:`sketch` or, if no hash is low enough for that, its lowest hash.
+
+    Short texts would otherwise share the empty sketch and seem alike. With fingerprints,
+    :func:`resemblance` is unbiased at any length, and only a null or blank text has an empty one.
+    :func:`coarsen` to the same ``scale`` gives the sketch back, for merging and containment.
+    """
+
+    def sampled(hashes: Column) -> Column:
+        limit = F.greatest(F.array_min(hashes), F.lit(_highest_kept(scale)))
+        return let(limit, lambda highest: F.filter(hashes, lambda value: value <= highest))
+
+    return F.sort_array(F.array_distinct(let(_shingle_hashes(text, shingle_words), sampled)))
 
 
 def with_sketches(docs: DataFrame, *, scale: int = SCALE, shingle_words: int = 5) -> DataFrame:
@@ -42,9 +48,7 @@ def with_sketches(docs: DataFrame, *, scale: int = SCALE, shingle_words: int = 5
 
 def coarsen(hashes: Column, scale: int) -> Column:
     """The sketch that the same text has at a larger ``scale``."""
-    if scale < 1:
-        raise ValueError("scale must be at least 1")
-    return F.filter(hashes, lambda value: value <= 2**64 // scale - 2**63 - 1)
+    return F.filter(hashes, lambda value: value <= _highest_kept(scale))
 
 
 def merge(first: Column, second: Column) -> Column:
@@ -68,6 +72,24 @@ def as_text(hashes: Column) -> Column:
     return F.lower(F.array_join(F.transform(hashes, lambda value: F.hex(value)), ","))
 
 
+def _highest_kept(scale: int) -> int:
+    if scale < 1:
+        raise ValueError("scale must be at least 1")
+    return 2**64 // scale - 2**63 - 1
+
+
+def _shingle_hashes(text: Column, shingle_words: int) -> Column:
+    spaced = F.lower(F.coalesce(text, F.lit("")))
+    for blank in "\t\n\v\f\r":
+        spaced = F.replace(spaced, F.lit(blank), F.lit(" "))
+    # Each step hashes two runs of words that touch or overlap, which doubles the length covered.
+    runs, covered = F.array_remove(F.split(spaced, " "), ""), 1
+    for _ in range(max((shingle_words - 1).bit_length(), 1)):
+        step = min(covered, shingle_words - covered)
+        runs, covered = _hashed_with_later(runs, step), covered + step
+    return let(runs, lambda hashes: F.slice(hashes, 1, F.greatest(F.size(hashes) - shingle_words + 1, F.lit(1))))
+
+
 def _hashed_with_later(runs: Column, step: int) -> Column:
     def paired(own: Column) -> Column:
         return F.zip_with(own, F.slice(own, step + 1, F.size(own)), lambda run, later: F.xxhash64(run, later))
