@@ -5,9 +5,10 @@ import pytest
 
 from tests.llm import plain
 from tests.llm.corpora import documents, prose, with_clashing_columns
-from tests.support import rows_of
+from tests.support import physical_plan, rows_of
 from wardlake.llm import near_duplicates, setsketch
 from wardlake.llm.near_duplicates import Likeness, drop_near_duplicates, find_near_duplicates
+from wardlake.sources.tables import literal_table
 
 ELEMENTS = np.random.default_rng(0).integers(0, 2**63, 4000).astype(np.uint64)
 
@@ -72,5 +73,13 @@ def test_odd_rows(spark):
     assert [doc_id for (doc_id,) in rows_of(kept, "doc_id")] == [None, 1, 2, 3, 4, 5, 7, 8, 9, 11, 12, 14]
 
 
+def test_with_unique_ids_duplicates_are_dropped_without_shuffling_texts(spark):
+    docs = with_clashing_columns(documents(spark, ["same", "same", None]).select("text", "doc_id"))
+    groups = literal_table(spark, [(0, True), (1, False), (2, True)], "doc_id bigint, kept boolean")
+    kept = drop_near_duplicates(docs, groups)
+    assert kept.dtypes == docs.dtypes and "hashpartitioning" not in physical_plan(kept)
+    assert rows_of(kept, "doc_id", "text") == [(0, "same"), (2, None)]
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert find_near_duplicates(documents(spark, [])).isEmpty()

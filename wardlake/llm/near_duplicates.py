@@ -88,9 +88,15 @@ def find_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> Da
 
 
 def drop_near_duplicates(docs: DataFrame, groups: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that :func:`find_near_duplicates` kept, once for each id and text."""
-    rejected = stored(groups.filter("NOT kept").select("doc_id"), "duplicates")
-    rows = docs.join(rejected, "doc_id", "left_anti").select(
+    """The rows of ``docs`` that :func:`find_near_duplicates` kept, once for each id and text.
+
+    ``groups`` is its result for these very rows. Texts are sorted by id only if a kept id repeats.
+    """
+    ids = stored(groups.groupBy("doc_id", "kept").count().filter("NOT kept OR count > 1"), "duplicates")
+    kept = docs.join(ids.filter("NOT kept").select("doc_id"), "doc_id", "left_anti")
+    if ids.filter("kept").isEmpty():
+        return kept.select(*columns_except(docs))
+    rows = kept.select(
         "doc_id",
         F.xxhash64(whole_text()).alias("text_hash"),
         row_hash(docs).alias("tie"),
