@@ -13,6 +13,7 @@ from wardlake.operators.joins import lookup, top_per_key
 from wardlake.operators.partitioning import spread_if_small
 from wardlake.operators.quantiles import quantile, with_positions
 from wardlake.session import concurrently, session_settings
+from wardlake.sources.folders import materialize
 from wardlake.sources.tables import literal_table
 
 
@@ -107,3 +108,8 @@ def test_concurrent_actions_all_end_before_an_error_is_raised(spark):
     with pytest.raises(ZeroDivisionError):
         concurrently(spark, lambda: 1 / 0, lambda: done.append(spark.range(5).count()))
     assert done == [5]
+
+
+def test_a_lookup_does_not_copy_a_table_that_was_just_written(no_broadcast, skewed, names):
+    stored = materialize(names, "names")
+    assert set(stored.inputFiles()) <= set(lookup(skewed, stored, ["key"], "id").inputFiles())

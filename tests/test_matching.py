@@ -161,3 +161,27 @@ def test_a_word_that_all_documents_share_keeps_only_k_contenders(spark):
     neighbours = similarity.nearest(weights, similarity.as_vectors(weights), postings, 5)
     assert rows_of(neighbours.filter("doc_id = 1999"), "master_doc_id") == [(0,), (1,), (2,), (3,), (1999,)]
     assert "Cartesian" not in physical_plan(neighbours) and "NestedLoop" not in physical_plan(neighbours)
+
+
+@pytest.fixture
+def common_words(spark, monkeypatch):
+    """A matcher and inputs whose four words are all common, their cosines, and the pairs that get shuffled."""
+    rng, words = random.Random(0), [f"w{n}x" for n in range(25)]
+    master, inputs = ([" ".join(rng.sample(words, 4)) for _ in range(count)] for count in (1500, 50))
+    shuffled, cosines = [], similarity._cosines
+
+    def counting(pairs, *tables):
+        shuffled.append(pairs.count())
+        return cosines(pairs, *tables)
+
+    monkeypatch.setattr(similarity, "_cosines", counting)
+    theirs, ours = (literal_table(spark, enumerate(texts), "row_id bigint, text string") for texts in (master, inputs))
+    matcher = Matcher(replace(BY_TEXT, candidates=2, term_lengths=(1, 1))).fit(theirs)
+    return matcher, ours.selectExpr("row_id + 5000 AS row_id", "text"), all_cosines(inputs, master, (1, 1)), shuffled
+
+
+def test_listing_candidates_shuffles_at_most_k_pairs_per_word(common_words):
+    matcher, inputs, cosines, shuffled = common_words
+    best = [(5000 + i, cosine) for i, row in enumerate(cosines) for cosine in sorted(row)[-2:]]
+    assert_same_rows(matcher.candidates(inputs).select("row_id", "cosine").collect(), best)
+    assert sum(shuffled) <= 50 * 4 * 2

@@ -12,20 +12,25 @@ the *rarest* term that it shares, since all its other shared terms lie in that t
 3. The ``k``-th best of any candidates is a floor for the ``k`` nearest. A first pass over a few
    promising candidates per term gives each query a high one.
 
+The pairs that remain still outgrow both tables, so they are not shuffled. The weights travel to the
+join instead, once per term, and each pair is scored and mostly dropped in the task that forms it.
+
 Results are rows of (``scope``, ``doc_id``, ``master_doc_id``, ``cosine``), with cosines rounded to
 9 decimals, so that floating-point noise doesn't decide between equal ones.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardlake.operators.joins import lookup, top_per_key
+from wardlake.operators.joins import lookup, top_per_key, union_all
 from wardlake.operators.partitioning import spread
+from wardlake.sources.folders import materialize
 
 _QUERY = ["scope", "doc_id"]
 _TERM = ["scope", "term"]
+_PAIR = [*_QUERY, "master_doc_id"]
 
 # Cosines further apart than this cannot become equal by rounding.
 _ROUNDING = 2e-9
@@ -33,6 +38,10 @@ _ROUNDING = 2e-9
 # A term's documents are cut by tail length into one band per 32 of them, up to 16 bands.
 _DOCUMENTS_PER_BAND, _MAX_BANDS = 32, 16
 
+# Copying a document's weights to each of its terms is quadratic in its length. Beyond this many terms
+# they stay behind, and are fetched for each pair.
+_MAX_CARRIED_TERMS = 64
+
 _QUERY_BYTES_PER_TASK = 50_000
 
 
@@ -43,13 +52,14 @@ def rank_postings(master: DataFrame, k: int) -> DataFrame:
     rows that are equal in all three, only the ``k`` with the lowest ids are kept, as they win ties.
     """
     tail = [*_TERM, "tail_key"]
-    kth_best = top_per_key(master, tail, [F.desc("weight")], k).filter(F.col("rank") == k)
-    cutoffs = kth_best.select(*tail, F.col("weight").alias("cutoff"))
-    untied = top_per_key(master, [*tail, "weight"], ["doc_id"], k)
+    columns = [*_TERM, "doc_id", "doc_freq", "weight", "tail_length"]
+    rare, common = master.filter(F.col("doc_freq") <= k), master.filter(F.col("doc_freq") > k)
+    kth_best = top_per_key(common, tail, [F.desc("weight")], k).filter(F.col("rank") == k)
+    cutoffs = materialize(kth_best.select(*tail, F.col("weight").alias("cutoff")), "cutoffs")
+    untied = top_per_key(common, [*tail, "weight"], ["doc_id"], k)
     shortfall = F.coalesce(F.col("cutoff") - F.col("weight"), F.lit(0.0))
-    return lookup(untied, cutoffs, tail, "doc_id").select(
-        *_TERM, "doc_id", "doc_freq", "weight", "tail_length", shortfall.alias("shortfall")
-    )
+    ranked = lookup(untied, cutoffs, tail, "doc_id").select(*columns, shortfall.alias("shortfall"))
+    return ranked.unionByName(rare.select(*columns, F.lit(0.0).alias("shortfall")))
 
 
 def as_vectors(master: DataFrame) -> DataFrame:
@@ -60,9 +70,7 @@ def as_vectors(master: DataFrame) -> DataFrame:
 
 def pairs_above(queries: DataFrame, master: DataFrame, vectors: DataFrame, floor: float) -> DataFrame:
     """All pairs of documents whose cosine is at least ``floor`` and above 0."""
-    queries = _by_query(queries)
-    candidates = _candidates(queries.withColumn("floor", F.lit(floor)), master)
-    return _cosines(candidates, queries, vectors).filter(F.col("cosine") >= floor)
+    return _once_per_pair(_scores_above(_by_query(queries), master, vectors, floor))
 
 
 def nearest(
@@ -78,12 +86,16 @@ def nearest(
     contenders = postings.filter(F.col("shortfall") <= _ROUNDING / lightest)
     queries = _by_query(queries)
     if floor > 0:
-        probes = queries.withColumn("floor", F.lit(floor))
+        scored = _best_per_term(_scores_above(queries, contenders, vectors, floor), k)
     else:
-        floors = _first_pass(queries, vectors, contenders, k)
-        probes = queries.join(floors, _QUERY, "left").fillna({"floor": 0.0})
-    scored = _cosines(_candidates(probes, contenders), queries, vectors)
-    return _best(scored.filter(F.col("cosine") >= floor), k).drop("rank")
+        first = materialize(_first_pass(queries, vectors, contenders, k), "first-pass")
+        floors = first.filter(F.col("rank") == k).select(*_QUERY, F.col("cosine").alias("floor"))
+        # The first pass has already seen all documents of the rarer terms.
+        is_common = F.col("doc_freq") > k
+        probes = _with_tails(queries).filter(is_common).join(floors, _QUERY, "left").fillna({"floor": 0.0})
+        second = _scores(probes, contenders.filter(is_common), queries, vectors)
+        scored = _best_per_term(second, k).unionByName(first.drop("rank"))
+    return _best(_once_per_pair(scored.repartition(*_QUERY)), k).drop("rank")
 
 
 def _by_query(queries: DataFrame) -> DataFrame:
@@ -95,35 +107,70 @@ def _best(scored: DataFrame, k: int) -> DataFrame:
     return top_per_key(scored, _QUERY, [F.desc("cosine"), "master_doc_id"], k)
 
 
+def _best_per_term(scored: DataFrame, k: int) -> DataFrame:
+    # The limit applies before the shuffle, however many pairs reach the floor.
+    return top_per_key(scored, [*_QUERY, "term"], [F.desc("cosine"), "master_doc_id"], k).select(*_PAIR, "cosine")
+
+
+def _once_per_pair(scored: DataFrame) -> DataFrame:
+    return scored.groupBy(*_PAIR).agg(F.max("cosine").alias("cosine"))
+
+
 def _first_pass(queries: DataFrame, vectors: DataFrame, postings: DataFrame, k: int) -> DataFrame:
     heaviest = top_per_key(postings, _TERM, [F.desc("weight"), "doc_id"], k)
     heads = heaviest.select(*_TERM, F.col("doc_id").alias("master_doc_id"))
-    pairs = lookup(queries, heads, _TERM, "doc_id", "inner").select(*_QUERY, "master_doc_id")
-    kth_best = _best(_cosines(pairs.distinct(), queries, vectors), k).filter(F.col("rank") == k)
-    return kth_best.select(*_QUERY, F.col("cosine").alias("floor"))
+    pairs = lookup(queries, heads, _TERM, "doc_id", "inner").select(*_PAIR)
+    return _best(_cosines(pairs.distinct(), queries, vectors), k)
+
+
+def _with_tails(queries: DataFrame) -> DataFrame:
+    """Add the weights of each term's ``tail``; null if they are too many to carry."""
+    document = Window.partitionBy(*_QUERY).orderBy(F.desc("doc_freq"), F.desc("term"))
+    tail = F.collect_list("entry").over(document.rowsBetween(1 - _MAX_CARRIED_TERMS, Window.currentRow))
+    is_whole = F.row_number().over(document) <= _MAX_CARRIED_TERMS
+    entries = queries.withColumn("entry", F.struct(_term_hash(), "weight"))
+    return entries.withColumn("tail", F.when(is_whole, tail)).drop("entry")
+
 
+def _scores_above(queries: DataFrame, postings: DataFrame, vectors: DataFrame, floor: float) -> DataFrame:
+    """:func:`_scores` with one floor for all queries."""
+    probes = _with_tails(queries).withColumn("floor", F.lit(float(floor)))
+    return _scores(probes, postings.filter(F.col("tail_length") >= floor - _ROUNDING), queries, vectors)
 
-def _candidates(probes: DataFrame, postings: DataFrame) -> DataFrame:
-    """The pairs that share a term whose tails are long enough to reach the query's ``floor``."""
+
+def _scores(probes: DataFrame, postings: DataFrame, queries: DataFrame, vectors: DataFrame) -> DataFrame:
+    """The pairs that reach their query's ``floor``, under each shared ``term`` through which they do.
+
+    Under the rarest term that a pair shares its ``cosine`` is exact; under others it may be lower.
+    """
     needed = F.greatest(F.col("floor") - _ROUNDING, F.lit(0.0)) / F.col("tail_length")
-    bands = F.sequence(_band(F.col("needed")), _band(F.lit(1.0)))
-    wanted = (
-        probes.withColumn("needed", needed)
-        .filter(F.col("needed") <= 1)
-        .select(*_QUERY, "term", "needed", F.explode(bands).alias("band"))
-    )
+    wanted = probes.select(*_QUERY, "term", "doc_freq", "tail", "floor", needed.alias("needed"))
+    wanted = materialize(wanted.filter(F.col("needed") <= 1), "probes")
     offered = postings.select(
         *_TERM,
         _band(F.col("tail_length")).alias("band"),
         F.col("doc_id").alias("master_doc_id"),
         "tail_length",
     )
-    return (
-        lookup(wanted, offered, [*_TERM, "band"], "doc_id", "inner", costly=True)
-        .filter(F.col("tail_length") >= F.col("needed"))
-        .select(*_QUERY, "master_doc_id")
-        .distinct()
-    )
+    short = vectors.filter(F.size("vector") <= _MAX_CARRIED_TERMS)
+    offered = materialize(offered.join(short, ["scope", "master_doc_id"], "left"), "offers")
+    bands = F.sequence(_band(F.col("needed")), _band(F.lit(1.0)))
+    pairs = lookup(wanted.withColumn("band", F.explode(bands)), offered, [*_TERM, "band"], "doc_id", "inner")
+    pairs = pairs.filter(F.col("tail_length") >= F.col("needed"))
+
+    def add(total: Column, entry: Column) -> Column:
+        return total + F.coalesce(_product(entry["term_hash"], entry["weight"]), F.lit(0))
+
+    cosine = _rounded(F.aggregate("tail", F.lit(0).cast("long"), add))
+    scored = pairs.withColumn("cosine", cosine).filter(F.col("cosine") >= F.greatest("floor", F.lit(1e-9)))
+    scored = scored.select(*_PAIR, "term", "cosine")
+    sides = {"tail": wanted, "vector": offered}
+    unscored = [pairs.filter(F.isnull(name)) for name, side in sides.items() if side.filter(F.isnull(name)).count()]
+    if not unscored:
+        return scored
+    long_pairs = materialize(union_all(part.select(*_PAIR, "floor") for part in unscored).distinct(), "pairs")
+    fetched = _cosines(long_pairs, queries, vectors).filter(F.col("cosine") >= F.col("floor"))
+    return scored.unionByName(fetched.drop("floor"), allowMissingColumns=True)
 
 
 def _band(tail_length: Column) -> Column:
@@ -136,16 +183,23 @@ def _term_hash() -> Column:
     return F.xxhash64("term").alias("term_hash")
 
 
+def _product(term_hash: Column, weight: Column) -> Column:
+    # Summed as integers, the products give the same total in any order.
+    return (weight * F.try_element_at("vector", term_hash) * 1e18).cast("long")
+
+
+def _rounded(products: Column) -> Column:
+    return F.floor(products / 1e9 + 0.5) / 1e9
+
+
 def _cosines(pairs: DataFrame, queries: DataFrame, vectors: DataFrame) -> DataFrame:
     """Look each of the query's terms up in the master's vector, and sum the products."""
-    # Summed as integers, the products give the same total in any order.
-    product = (F.col("weight") * F.try_element_at("vector", "term_hash") * 1e18).cast("long")
     # Sorted while they are narrow, the pairs need no sort for the join with the query's terms.
     in_order = pairs.sortWithinPartitions(*_QUERY)
     return (
         lookup(in_order, vectors, ["scope", "master_doc_id"], "doc_id", "inner", costly=True)
         .join(queries.select(*_QUERY, _term_hash(), "weight"), _QUERY)
-        .groupBy(*_QUERY, "master_doc_id")
-        .agg((F.floor(F.sum(product) / 1e9 + 0.5) / 1e9).alias("cosine"))
+        .groupBy(*pairs.columns)
+        .agg(_rounded(F.sum(_product(F.col("term_hash"), F.col("weight")))).alias("cosine"))
         .filter(F.col("cosine") > 0)
     )

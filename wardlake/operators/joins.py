@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardlake.operators.partitioning import broadcast_limit, estimated_bytes, shuffle_partitions
-from wardlake.sources.folders import materialize
+from wardlake.sources.folders import is_materialized, materialize
 
 MAX_BROADCAST_ROWS = 2_000_000
 
@@ -45,7 +45,8 @@ class LookupTable:
         limit = broadcast_limit(table.sparkSession)
         # Estimates for joined tables are far too high; writing one out gives its true size. Its rows
         # are counted as well, because in files repeats compress to almost nothing.
-        self._table = table if estimated_bytes(table) <= limit else materialize(table, "lookup")
+        is_sized = is_materialized(table) or estimated_bytes(table) <= limit
+        self._table = table if is_sized else materialize(table, "lookup")
         self._is_small = estimated_bytes(self._table) <= limit and self._table.count() <= MAX_BROADCAST_ROWS
 
     def join(

@@ -81,6 +81,11 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
     return copy
 
 
+def is_materialized(table: DataFrame) -> bool:
+    """Whether this very table is a copy from :func:`materialize`."""
+    return _OWN_FOLDER in vars(table)
+
+
 def release(*tables: DataFrame) -> None:
     """Free the space of copies from :func:`materialize` that nothing will read again.
 
