@@ -185,3 +185,10 @@ def test_listing_candidates_shuffles_at_most_k_pairs_per_word(common_words):
     best = [(5000 + i, cosine) for i, row in enumerate(cosines) for cosine in sorted(row)[-2:]]
     assert_same_rows(matcher.candidates(inputs).select("row_id", "cosine").collect(), best)
     assert sum(shuffled) <= 50 * 4 * 2
+
+
+def test_finding_best_matches_shuffles_at_most_k_pairs_per_word(common_words):
+    matcher, inputs, cosines, shuffled = common_words
+    best = [(5000 + i, row.index(max(row))) for i, row in enumerate(cosines)]
+    assert rows_of(matcher.match(inputs), "row_id", "master_id") == best
+    assert sum(shuffled) <= 50 * 4 * 2
