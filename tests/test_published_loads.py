@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tests import plain_readers as plain
 from tests.deliveries import GENERAL, discharges, facilities
 from tests.made_up_files import dbf_of, file_table, zip_of
-from tests.support import duckdb_over, rows_of
+from tests.support import duckdb_over, physical_plan, rows_of
 from wardlake.operators.cleaning import clean_facilities
 from wardlake.plans import catalogs, new_stays
 from wardlake.plans import load_steps as steps
@@ -194,3 +194,13 @@ def test_the_last_landed_catalog_fills_placeholders_and_adds_codes(spark, store)
     assert rows_of(store.read("dim_cie10")) == [row[:4] for row in merged]
     counts = [store.read(name).count() for name in ("published_diagnoses", "rejected_diagnoses", "damaged_files")]
     assert counts == [5, 2, 1]
+
+
+def test_only_stored_or_repeated_stays_are_joined_back_and_without_a_sort(spark, known, monkeypatch):
+    new_stays.load_new_stays(known, discharges(spark, {"edad": "1"}, {"edad": "9"}))
+    written, materialize = {}, new_stays.materialize
+    monkeypatch.setattr(new_stays, "materialize", lambda df, label: materialize(written.setdefault(label, df), label))
+    accounts = new_stays.load_new_stays(known, discharges(spark, *({"edad": age} for age in "12234")))
+    assert rows_of(accounts) == [(1, 5, 5, 1, 1, 3, 15)]
+    assert "SortAggregate" not in physical_plan(written["stays"])
+    assert rows_of(written["stays"], "edad_anios") == [(1,), (2,)]

@@ -5,12 +5,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlake.operators.cleaning import clean_discharges, conform_discharges
 from wardlake.operators.constraints import DROPPED, LOADED, judge_discharges, with_outcome
-from wardlake.operators.joins import lookup
 from wardlake.plans import load_steps as steps
 from wardlake.schema import STAY_KEY
 from wardlake.session import concurrently
@@ -85,13 +84,36 @@ def load_extracts(store: TableStore, extracts: DataFrame) -> DataFrame:
 
 def sift_stays(valid: DataFrame, facts: DataFrame | None, order: Sequence[str]) -> DataFrame:
     """Leave the ``outcome`` 'loaded' only on the first line, by ``order``, of each stay that is new."""
-    place, key = F.struct(*order), list(STAY_KEY)
-    new = valid.groupBy(*key).agg(F.min(place).alias("_first"))
+    # The minimum of a struct takes a sort, that of a number only a hash table.
+    place = F.struct(*order) if len(order) > 1 else F.col(order[0])
+    contested = materialize(_contested_stays(valid, facts, place), "stays")
+    outcome = (
+        F.when(F.col("_stored"), STORED)
+        .when(F.isnull("_stored") | place.eqNullSafe(F.col("_first")), LOADED)
+        .otherwise(REPEATED)
+    )
+    # Led by a hash, the join sorts numbers rather than facility keys, which repeat. Adaptive execution
+    # splits a stay that has very many lines.
+    stay_hash = F.xxhash64(*(F.col(name).cast(valid.schema[name].dataType) for name in STAY_KEY))
+    lines, stays = (side.withColumn("_stay", stay_hash) for side in (valid, contested))
+    sifted = lines.join(stays, ["_stay", *STAY_KEY], "left").withColumn("outcome", outcome)
+    return sifted.drop("_stay", "_first", "_stored")
+
+
+def _contested_stays(valid: DataFrame, facts: DataFrame | None, place: Column) -> DataFrame:
+    """The delivered stays that are ``_stored`` or have several lines, with the ``_first`` place of those."""
+    sightings = valid.select(*STAY_KEY, place.alias("_place"), F.lit(False).alias("_is_fact"))
     if facts is not None:
         # Only facts of the delivered admission days are shuffled. Clean dates span under 600 years,
         # which bounds the broadcast.
         days = F.broadcast(materialize(valid.select("fecha_ingreso_id").distinct(), "days"))
-        stays = facts.join(days, "fecha_ingreso_id", "left_semi").select(*key).distinct()
-        new = new.join(stays, key, "left_anti")
-    outcome = F.when(F.isnull("_first"), STORED).when(place == F.col("_first"), LOADED).otherwise(REPEATED)
-    return lookup(valid, materialize(new, "stays"), key, "row_id").withColumn("outcome", outcome).drop("_first")
+        stored = facts.join(days, "fecha_ingreso_id", "left_semi").select(*STAY_KEY, F.lit(True).alias("_is_fact"))
+        sightings = sightings.unionByName(stored, allowMissingColumns=True)
+    n_lines = F.count_if(~F.col("_is_fact"))
+    stays = sightings.groupBy(*STAY_KEY).agg(
+        # A line without a place comes before all others.
+        F.when(F.count("_place") == n_lines, F.min("_place")).alias("_first"),
+        F.max("_is_fact").alias("_stored"),
+        n_lines.alias("_lines"),
+    )
+    return stays.filter(F.col("_lines") > F.when(F.col("_stored"), 0).otherwise(1)).drop("_lines")
