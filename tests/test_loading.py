@@ -208,3 +208,23 @@ def test_a_missing_input_is_an_error(spark, store, tmp_path):
     with pytest.raises(FileNotFoundError, match="raw_discharges"):
         ingest(spark, str(tmp_path), store.folder)
     assert store.tables() == {}
+
+
+def test_only_one_job_computes_the_lines_of_an_increment(spark, loaded, monkeypatch):
+    events = []
+
+    def logged(name):
+        step = getattr(steps, name)
+
+        def run_step(*arguments):
+            events.append(f"begin {name}")
+            step(*arguments)
+            events.append(f"end {name}")
+
+        return run_step
+
+    for name in ("append_facts", "quarantine_discharges", "extend_stored_dimensions"):
+        monkeypatch.setattr(steps, name, logged(name))
+    load.load_increment(loaded, "first", discharges(spark, {}, {"edad": "130"}))
+    assert events[:2] == ["begin append_facts", "end append_facts"]
+    assert [loaded.read(name).count() for name in ("fact_egresos", "rejected_discharges", "dim_cie10")] == [1, 1, 1]

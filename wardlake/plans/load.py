@@ -98,8 +98,10 @@ def write_increment(run: Run, raw_discharges: DataFrame, facilities: DataFrame |
     """Write the facts, refused rows and new members of some deliveries, without publishing."""
     known = run.read(steps.FACILITIES) if facilities is None else facilities
     with cached(judge_discharges(clean_discharges(raw_discharges), known)) as judged:
-        steps.extend_stored_dimensions(run, judged)
-        _split_into_facts_and_quarantine(run, judged)
+        # The facts fill the cache alone: another reader's tasks would hold their cores just to wait for it.
+        steps.append_facts(run, judged)
+        others = steps.quarantine_discharges, steps.extend_stored_dimensions
+        concurrently(run.spark, *(partial(write, run, judged) for write in others))
 
 
 def load_whole_batches(
