@@ -1,10 +1,12 @@
 import random
+import re
 
 import pytest
 
 from tests.llm import plain
 from tests.llm.corpora import documents, prose, with_clashing_columns
-from tests.support import in_order, rows_of
+from tests.support import in_order, physical_plan, rows_of
+from wardlake.llm import decontamination
 from wardlake.llm.decontamination import drop_contaminated, find_contamination
 
 ITEM = prose("item", 16)
@@ -50,3 +52,13 @@ def test_empty_tables(spark):
     unharmed = find_contamination(documents(spark, [ITEM]), benchmark_of(spark, []))
     assert rows_of(unharmed, "n_words", "n_hit", "contaminated") == [(16, 0, False)]
     assert find_contamination(documents(spark, []), benchmark_of(spark, [ITEM])).isEmpty()
+
+
+def test_words_are_cut_at_every_separator_without_matching_a_pattern(spark):
+    # Made-up texts: each character at both ends, alone and doubled.
+    characters = [*map(chr, range(256)), *"İΣ\N{KELVIN SIGN}\N{LINE SEPARATOR}\N{GRINNING FACE}"]
+    texts = ["", *(f"{c}Ab{c}9{c}{c}Z{c}" for c in characters)]
+    words = documents(spark, texts).repartition(2).select("doc_id", decontamination._words().alias("words"))
+    expected = [re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", text.encode().lower().decode()) for text in texts]
+    assert rows_of(words, "doc_id", "words") == list(enumerate(expected))
+    assert "regexp" not in physical_plan(words)

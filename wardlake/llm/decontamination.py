@@ -18,11 +18,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlake.llm.documents import IDENTITY, beside_results, identified, stored, whole_text
-from wardlake.llm.expressions import joined_spans, let, matches, total_length
+from wardlake.llm.expressions import joined_spans, let, total_length
 from wardlake.operators.joins import union_all
 
-# A run of lower-case ASCII letters, digits and anything beyond ASCII.
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# A word is a run of ASCII letters, digits and anything beyond ASCII. These are all other characters.
+_SEPARATORS = "".join(character for character in map(chr, range(128)) if not character.isalnum())
 
 _SHINGLE_WORDS = 3
 # What a word or an item id takes in a broadcast row besides its characters.
@@ -71,7 +71,9 @@ def drop_contaminated(docs: DataFrame, findings: DataFrame) -> DataFrame:
 
 
 def _words() -> Column:
-    return matches(F.translate(whole_text(), string.ascii_uppercase, string.ascii_lowercase), WORD)
+    # The pass that lower-cases also blanks the separators. Matching a character class costs far more.
+    old, new = string.ascii_uppercase + _SEPARATORS, string.ascii_lowercase + " " * len(_SEPARATORS)
+    return F.array_remove(F.split(F.translate(whole_text(), old, new), " "), "")
 
 
 def _windows(benchmark: DataFrame, window_words: int) -> DataFrame:
