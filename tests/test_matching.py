@@ -8,6 +8,7 @@ import pytest
 from tests.support import assert_same_rows, physical_plan, rows_of
 from wardlake.matching import similarity, specs, tfidf
 from wardlake.matching.matcher import Matcher
+from wardlake.session import session_settings
 from wardlake.sources.folders import materialize
 from wardlake.sources.tables import literal_table
 
@@ -192,3 +193,22 @@ def test_finding_best_matches_shuffles_at_most_k_pairs_per_word(common_words):
     best = [(5000 + i, row.index(max(row))) for i, row in enumerate(cosines)]
     assert rows_of(matcher.match(inputs), "row_id", "master_id") == best
     assert sum(shuffled) <= 50 * 4 * 2
+
+
+def shuffled_bytes(plan):
+    """What the exchanges of an executed plan have moved, before compression."""
+    own = plan.metrics().apply("dataSize").value() if plan.nodeName() == "Exchange" else 0
+    return own + sum(shuffled_bytes(plan.children().apply(n)) for n in range(plan.children().size()))
+
+
+def test_a_pair_does_not_carry_the_weights_that_its_query_lacks(spark, no_broadcast):
+    weights = spark.range(10 * 400).selectExpr(
+        "0 AS scope", "id div 400 AS doc_id", "concat('w', id % 400) AS term", "0.05D AS weight"
+    )
+    queries = spark.range(200).selectExpr("0 AS scope", "id AS doc_id", "concat('w', id) AS term", "1D AS weight")
+    pairs = spark.range(2000).selectExpr("0 AS scope", "id div 10 AS doc_id", "id % 10 AS master_doc_id")
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        cosines = similarity._cosines(pairs, queries, similarity.as_vectors(weights))
+        assert rows_of(cosines) == [(0, n // 10, n % 10, 0.05) for n in range(2000)]
+    # A whole vector takes 6,400 bytes.
+    assert 0 < shuffled_bytes(cosines._jdf.queryExecution().executedPlan()) < 2000 * 1600

@@ -120,7 +120,7 @@ def _first_pass(queries: DataFrame, vectors: DataFrame, postings: DataFrame, k:
     heaviest = top_per_key(postings, _TERM, [F.desc("weight"), "doc_id"], k)
     heads = heaviest.select(*_TERM, F.col("doc_id").alias("master_doc_id"))
     pairs = lookup(queries, heads, _TERM, "doc_id", "inner").select(*_PAIR)
-    return _best(_cosines(pairs.distinct(), queries, vectors), k)
+    return _best(_cosines(pairs, queries, vectors), k)
 
 
 def _with_tails(queries: DataFrame) -> DataFrame:
@@ -183,6 +183,10 @@ def _term_hash() -> Column:
     return F.xxhash64("term").alias("term_hash")
 
 
+def _term_bit(term_hash: Column) -> Column:
+    return F.call_function("shiftleft", F.lit(1).cast("long"), term_hash.bitwiseAND(63).cast("int"))
+
+
 def _product(term_hash: Column, weight: Column) -> Column:
     # Summed as integers, the products give the same total in any order.
     return (weight * F.try_element_at("vector", term_hash) * 1e18).cast("long")
@@ -193,11 +197,18 @@ def _rounded(products: Column) -> Column:
 
 
 def _cosines(pairs: DataFrame, queries: DataFrame, vectors: DataFrame) -> DataFrame:
-    """Look each of the query's terms up in the master's vector, and sum the products."""
+    """For each distinct pair, look the query's terms up in the master's vector, and sum the products.
+
+    A pair fetches only the weights that it may need: each of its query's terms sets one of 64 bits, and
+    a term whose bit is not set cannot be shared.
+    """
+    term_bits = queries.groupBy(*_QUERY).agg(F.bit_or(_term_bit(_term_hash())).alias("term_bits"))
+    needed = F.map_filter("vector", lambda term_hash, _: _term_bit(term_hash).bitwiseAND(F.col("term_bits")) != 0)
     # Sorted while they are narrow, the pairs need no sort for the join with the query's terms.
-    in_order = pairs.sortWithinPartitions(*_QUERY)
+    in_order = pairs.join(term_bits, _QUERY).distinct().sortWithinPartitions(*_QUERY)
     return (
         lookup(in_order, vectors, ["scope", "master_doc_id"], "doc_id", "inner", costly=True)
+        .withColumn("vector", needed)
         .join(queries.select(*_QUERY, _term_hash(), "weight"), _QUERY)
         .groupBy(*pairs.columns)
         .agg(_rounded(F.sum(_product(F.col("term_hash"), F.col("weight")))).alias("cosine"))
