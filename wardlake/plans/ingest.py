@@ -9,11 +9,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlake.operators.joins import union_all
-from wardlake.operators.partitioning import split_bytes
+from wardlake.operators.partitioning import shuffle_partitions, split_bytes
 from wardlake.session import concurrently
 from wardlake.sources.csv_folders import read_text_table
 from wardlake.sources.store import TableStore
-from wardlake.sources.tables import with_row_ids
 
 RAW_TABLES = ("raw_discharges", "raw_facilities")
 
@@ -23,16 +22,18 @@ def read_delivery(
 ) -> dict[str, DataFrame]:
     """Open the CSV files in the sub-folders ``raw_discharges`` and ``raw_facilities``.
 
-    With ``spread``, the rows go on in many tasks if a file is larger than one task's share. Rows that have
-    to be numbered always do.
+    With ``spread``, the rows go on in more tasks if a file is larger than one task's share and they lie in
+    fewer files, or pieces of files, than a shuffle has tasks.
     """
 
     def read(name: str) -> DataFrame:
         folder = f"{input_folder}/{name}"
-        rows = read_text_table(spark, folder, multiline=multiline)
-        if "row_id" not in rows.columns:
-            return with_row_ids(rows)
-        return rows.repartition("row_id") if spread and _has_large_file(spark, folder) else rows
+        rows = read_text_table(spark, folder, multiline=multiline, numbered=True)
+        # Rows that had to be numbered were written out on the way, and are read on by many tasks as they are.
+        if not spread or dict(rows.dtypes).get("origin", "").startswith("struct"):
+            return rows
+        is_narrow = len(rows.inputFiles()) < shuffle_partitions(spark) and _has_large_file(spark, folder)
+        return rows.repartition("row_id") if is_narrow else rows
 
     return dict(zip(RAW_TABLES, concurrently(spark, *(partial(read, name) for name in RAW_TABLES))))
 

@@ -48,8 +48,8 @@ def full_etl(
 ) -> DataFrame:
     """Go from a folder of Latin-1 files to the star schema; see :func:`load_warehouse`.
 
-    A file that may hold quoted line breaks is parsed by one task, but cleaned by many. With
-    ``multiline=False`` it is split from the start.
+    A large file is first cut between its records, since it may hold quoted line breaks. With
+    ``multiline=False`` it is split where it lies.
     """
     delivery = read_delivery(spark, input_folder, multiline=multiline, spread=multiline)
     store = TableStore(spark, warehouse_folder)

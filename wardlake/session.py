@@ -49,6 +49,14 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.set(key, value)
 
 
+def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A second session that differs from ``spark`` only in some SQL settings, and keeps those for good."""
+    other = spark.newSession()
+    for key, value in {**spark.conf.getAll, **settings}.items() - other.conf.getAll.items():
+        other.conf.set(key, value)
+    return other
+
+
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Keep a table on the executors while a block reads it several times.

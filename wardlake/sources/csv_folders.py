@@ -1,4 +1,4 @@
-"""Delimited files of one known layout, read in place by Spark's own CSV reader."""
+"""Delimited files of one known layout, parsed by Spark's own CSV reader."""
 
 from __future__ import annotations
 
@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlake.functions.sentinels import NULL_WORDS, null_if_in
+from wardlake.sources.csv_pieces import Pieces, cut_large_files
 from wardlake.sources.folders import SharedPath
+from wardlake.sources.tables import with_row_ids
 
 LATIN_1 = "ISO-8859-1"
 ID_COLUMNS = ("row_id", "batch_id")
@@ -22,30 +24,46 @@ def read_text_table(
     separator: str = ",",
     encoding: str = LATIN_1,
     multiline: bool = True,
+    numbered: bool = False,
 ) -> DataFrame:
     """Read a headed file, or a folder of them, as untrimmed text with leading zeros intact.
 
     Empty fields and null words become null, and ``row_id`` and ``batch_id`` become integers. A
-    missing input, or a file with other columns than the rest, is an error. If no value holds a
-    line break, ``multiline=False`` lets Spark split large files between tasks.
+    missing input, or a file with other columns than the rest, is an error. Large files are first
+    cut between their records, so that many tasks parse them. If no value holds a line break,
+    ``multiline=False`` saves that work. With ``numbered``, files without a ``row_id`` get one; see
+    :func:`with_row_ids`.
     """
     if not SharedPath(spark, path).exists():
         raise FileNotFoundError(f"Input not found: {path}")
-    text = spark.read.csv(
-        str(path),
-        sep=separator,
-        encoding=encoding,
-        header=True,
-        enforceSchema=False,
-        escape='"',
-        multiLine=multiline,
-    )
+    options = {
+        "sep": separator,
+        "encoding": encoding,
+        "header": True,
+        "enforceSchema": False,
+        "escape": '"',
+        "multiLine": multiline,
+    }
+    text = spark.read.csv(str(path), **options)
     columns = []
     for header in text.columns:
         name, value = _without_mark(header), F.col("`" + header.replace("`", "``") + "`")
         typed = value.cast("long") if name in ID_COLUMNS else null_if_in(value, NULL_WORDS)
         columns.append(typed.alias(name))
-    return text.select(*columns)
+    rows = text.withColumns({"_file": F.col("_metadata.file_path"), "_split": F.col("_metadata.file_block_start")})
+    if multiline and (pieces := cut_large_files(spark, str(path), separator, encoding)):
+        text = rows = _from_pieces(rows, pieces, options)
+    table = text.select(*columns)
+    if numbered and "row_id" not in table.columns:
+        return with_row_ids(rows.select(*columns, "_file", "_split"), "_file", "_split")
+    return table
+
+
+def _from_pieces(rows: DataFrame, pieces: Pieces, options: dict) -> DataFrame:
+    """The same rows, with those of the files that were cut taken from their pieces."""
+    schema = rows.drop(*pieces.origins.columns).schema
+    cut = rows.sparkSession.read.csv(pieces.folder, schema, **options).join(F.broadcast(pieces.origins), "_piece")
+    return rows.filter(~F.col("_file").isin(pieces.files)).unionByName(cut.drop("_piece"))
 
 
 def _without_mark(header: str) -> str:

@@ -45,6 +45,14 @@ class SharedPath:
         finally:
             stream.close()
 
+    def read_start(self, n_bytes: int) -> bytes:
+        """The first bytes of a file, or all of a shorter one."""
+        stream = self._fs.open(self._path)
+        try:
+            return bytes(stream.readNBytes(n_bytes))
+        finally:
+            stream.close()
+
     def write_text(self, text: str) -> None:
         """Write a small UTF-8 file, creating missing parent folders."""
         stream = self._fs.create(self._path)

@@ -35,17 +35,20 @@ def tables_by_name(spark: SparkSession, folder: str, names: Sequence[str]) -> di
     return dict(zip(names, read_tables(spark, folder, *names)))
 
 
-def with_row_ids(scanned: DataFrame) -> DataFrame:
+def with_row_ids(
+    scanned: DataFrame, file: str = "_metadata.file_path", split: str = "_metadata.file_block_start"
+) -> DataFrame:
     """Number rows fresh from their files by file name and position, if they have no ``row_id``.
 
     ``origin`` then has each row's ``file`` and its ``record_no`` there. The rows are written out on the
     way, so that their numbers survive retries and even a single file is read on by many tasks.
+    The columns ``file`` and ``split`` tell from which file, and from which offset on, a row was read.
     """
     if "row_id" in scanned.columns:
         return scanned
     marks = {
-        "_file": F.col("_metadata.file_path"),
-        "_split": F.col("_metadata.file_block_start"),
+        "_file": F.col(file),
+        "_split": F.col(split),
         "_serial": F.monotonically_increasing_id(),
     }
     rows = materialize(scanned.withColumns(marks), "delivered")
