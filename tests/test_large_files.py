@@ -7,9 +7,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import rows_of
-from wardlake.plans.ingest import read_delivery
+from wardlake.plans.ingest import ingest, read_delivery
 from wardlake.session import session_settings
 from wardlake.sources.csv_folders import read_text_table
+from wardlake.sources.store import TableStore
 
 SMALL_SPLITS = {"spark.sql.files.maxPartitionBytes": "2k"}
 # These notes are made up for the test. The long one spans several splits, and its lines look like records.
@@ -57,3 +58,12 @@ def test_a_large_file_with_other_columns_is_still_refused(spark, tmp_path):
         (tmp_path / f"{name}.csv").write_text(f"row_id,{name}\n" + "1,x\n" * 2_000)
     with session_settings(spark, SMALL_SPLITS), pytest.raises(Exception, match="header does not conform"):
         read_text_table(spark, str(tmp_path)).collect()
+
+
+def test_many_tasks_ingest_one_large_file(spark, tmp_path):
+    with session_settings(spark, SMALL_SPLITS):
+        report = ingest(spark, write_delivery(tmp_path / "in"), str(tmp_path / "out"))
+    assert rows_of(report)[0] == ("raw_discharges", "nota", len(NOTES), 0, sum(map(len, NOTES)), "latin-1")
+    stored = TableStore(spark, str(tmp_path / "out")).read("raw_discharges")
+    assert rows_of(stored) == list(enumerate(NOTES))
+    assert len(stored.inputFiles()) >= 9
