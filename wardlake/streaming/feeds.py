@@ -8,6 +8,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from wardlake.operators.partitioning import shuffle_partitions
 from wardlake.schema import FACILITY_COLUMNS, RAW_DISCHARGE_COLUMNS
 from wardlake.sources.folders import SharedPath
 from wardlake.sources.store import Run, TableStore
@@ -17,17 +18,30 @@ DISCHARGE_FEED = "row_id bigint, batch_id bigint, received_at timestamp_ntz, " +
 )
 FACILITY_FEED = "row_id bigint, " + ", ".join(f"{name} string" for name in FACILITY_COLUMNS)
 
+# A task's share of a micro-batch, as Parquet. In memory the rows are many times as large.
+BYTES_PER_TASK = 16 << 20
+
 
 class CheckpointMismatch(RuntimeError):
     """A stream was started from another checkpoint than the one that has fed its store."""
 
 
 def read_feed(
-    spark: SparkSession, inbox: str, schema: str, files_per_batch: int | None = None
+    spark: SparkSession,
+    inbox: str,
+    schema: str,
+    files_per_batch: int | None = None,
+    bytes_per_task: int = BYTES_PER_TASK,
 ) -> DataFrame:
-    """The rows of the Parquet files that arrive anywhere below ``inbox``."""
+    """The rows of the Parquet files that arrive anywhere below ``inbox``.
+
+    A stream cannot add shuffle partitions, so a backlog is worked off in micro-batches of ``bytes_per_task``
+    for each partition, or else of ``files_per_batch`` files. A batch always takes at least one file.
+    """
     reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
-    if files_per_batch is not None:
+    if files_per_batch is None:
+        reader = reader.option("maxBytesPerTrigger", shuffle_partitions(spark) * bytes_per_task)
+    else:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(str(inbox))
 
