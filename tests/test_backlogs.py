@@ -45,3 +45,9 @@ def known_facilities(spark, store):
 def test_stays_are_recognised_across_the_batches_of_a_backlog(store, work_off):
     assert work_off(loads.dedup_stays) == [2, 2]
     assert rows_of(store.read("stays"), "edad_anios") == [(40,), (41,), (42,)]
+
+
+def test_facts_are_sorted_in_small_splits_whatever_the_session_allows(store, known_facilities, work_off):
+    work_off(loads.load_facts)
+    assert rows_of(store.read("fact_egresos"), "row_id") == [(1,), (2,), (3,), (4,)]
+    assert len(store.read("fact_egresos").inputFiles()) == 4

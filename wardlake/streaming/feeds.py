@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import json
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from wardlake.operators.partitioning import shuffle_partitions
+from wardlake.operators.partitioning import shuffle_partitions, split_bytes
 from wardlake.schema import FACILITY_COLUMNS, RAW_DISCHARGE_COLUMNS
+from wardlake.session import session_with
 from wardlake.sources.folders import SharedPath
 from wardlake.sources.store import Run, TableStore
 
@@ -36,14 +38,18 @@ def read_feed(
     """The rows of the Parquet files that arrive anywhere below ``inbox``.
 
     A stream cannot add shuffle partitions, so a backlog is worked off in micro-batches of ``bytes_per_task``
-    for each partition, or else of ``files_per_batch`` files. A batch always takes at least one file.
+    for each partition, or else of ``files_per_batch`` files. A batch always takes at least one file, and
+    is read in splits of at most ``bytes_per_task``.
     """
-    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
+    # Each batch is split by the current settings of the session that opened the files, not by those that the
+    # stream started with. So the files get a session of their own.
+    opener = session_with(spark, {"spark.sql.files.maxPartitionBytes": str(min(split_bytes(spark), bytes_per_task))})
+    reader = opener.readStream.schema(schema).option("recursiveFileLookup", True)
     if files_per_batch is None:
         reader = reader.option("maxBytesPerTrigger", shuffle_partitions(spark) * bytes_per_task)
     else:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(str(inbox))
+    return _hand_over(reader.parquet(str(inbox)), spark)
 
 
 def publish_batches(
@@ -99,3 +105,13 @@ def forget_stream(store: TableStore, name: str) -> None:
     """
     with store.run() as run:
         run.streams.pop(name, None)
+
+
+def _hand_over(feed: DataFrame, spark: SparkSession) -> DataFrame:
+    """The same feed in ``spark``, whose listeners and list of active streams then see what runs on it."""
+    view = f"feed_{uuid.uuid4().hex}"
+    feed.createGlobalTempView(view)
+    try:
+        return spark.readStream.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)
