@@ -51,3 +51,8 @@ def test_facts_are_sorted_in_small_splits_whatever_the_session_allows(store, kno
     work_off(loads.load_facts)
     assert rows_of(store.read("fact_egresos"), "row_id") == [(1,), (2,), (3,), (4,)]
     assert len(store.read("fact_egresos").inputFiles()) == 4
+
+
+def test_monthly_totals_cover_a_backlog_that_is_joined_batch_by_batch(store, known_facilities, work_off, no_broadcast):
+    assert work_off(monitors.track_monthly_alos) == [2, 2]
+    assert rows_of(store.read("monthly_alos")) == [(202312, "SSA", 4, 5.0, 0)]
