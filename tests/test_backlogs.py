@@ -56,3 +56,8 @@ def test_facts_are_sorted_in_small_splits_whatever_the_session_allows(store, kno
 def test_monthly_totals_cover_a_backlog_that_is_joined_batch_by_batch(store, known_facilities, work_off, no_broadcast):
     assert work_off(monitors.track_monthly_alos) == [2, 2]
     assert rows_of(store.read("monthly_alos")) == [(202312, "SSA", 4, 5.0, 0)]
+
+
+def test_daily_quality_counts_every_batch_of_a_backlog(store, work_off):
+    assert work_off(monitors.track_daily_quality) == [2, 2]
+    assert rows_of(store.read("daily_quality")) == [(date(2024, 1, 5), 4, 0, 0, 0, 0, True)]
